@@ -32,3 +32,16 @@ LOAN_FEED = FeedSpec(
     tidy={"state": normalize_state},
     sort_by=("servicer_name",),
 )
+
+# The header names and types that a loan file must have, in order. A new warehouse starts with these.
+LOAN_FILE_COLUMNS = {
+    "reporting_month": "TEXT",
+    "loan_id": "TEXT",
+    "servicer_name": "TEXT",
+    "balance": "NUMBER(8, 2)",
+    "interest_rate": "TEXT",
+    "state": "TEXT",
+    "updated_at": "TIMESTAMP_NTZ",
+    "loan_id + reporting_month": "TEXT",
+    "testing_note": "TEXT",
+}

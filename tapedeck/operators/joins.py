@@ -49,7 +49,7 @@ def lookup_join(
         joined = rows.join(F.broadcast(table), keys, how)
     else:
         joined = _salted_join(rows, table, keys, how, [spread_by] if spread_by else rows.columns)
-    return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
+    return joined.selectExpr(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: list[str]) -> DataFrame:
@@ -63,5 +63,5 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, s
     salts = shuffle_partitions(rows.sparkSession) * 4
     salt = F.when(is_hot, F.pmod(F.hash(F.xxhash64(*spread_by)), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    joined = rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how)
+    joined = rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt).hint("merge"), [*keys, "_salt"], how)
     return joined.drop("_salt")

@@ -39,4 +39,4 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], ranking: Ranking, **agg
     values = [name for name in rows.columns if name not in keys]
     extras = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     best = rows.groupBy(*keys).agg(F.max(ranked(ranking, values)).alias("_best"), *extras)
-    return best.select(*(name if name in keys else f"_best.{name}" for name in rows.columns), *aggregates)
+    return best.selectExpr(*(name if name in keys else f"_best.{name}" for name in rows.columns), *aggregates)

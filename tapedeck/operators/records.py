@@ -45,7 +45,7 @@ def number_within(rows: DataFrame, groups: DataFrame, keys: Sequence[str], posit
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocked.groupBy(*block).count().select(*block, F.sum("count").over(earlier).alias("_offset"))
     return (
-        blocked.join(offsets.join(groups, list(keys)), block)
+        blocked.join(offsets.join(groups, list(keys)).hint("shuffle_hash"), block)
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*block).orderBy(position)))
         .withColumn(name, F.expr("coalesce(_offset, 0L) + _rank - 1"))
         .drop("_block", "_offset", "_rank")

@@ -34,8 +34,8 @@ def clean_view(
         columns: The columns wanted, if not all. Spark cannot prune them later, as whole rows compete.
     """
     columns = columns or bronze.columns
-    competing = trusted_rows(bronze, spec, loads).select(*_with_ranking(columns, spec))
-    return best_versions(competing, spec).select(*columns)
+    competing = trusted_rows(bronze, spec, loads).selectExpr(*_with_ranking(columns, spec))
+    return best_versions(competing, spec).selectExpr(*columns)
 
 
 def sort_clean(rows: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -74,7 +74,7 @@ def clean_view_by_month(
     dated = trusted_rows(bronze, spec).select(*_with_ranking(columns, spec), read_month(month_column).alias("month_start"))
     keys = [spec.key, "month_start"]
     best = latest_per_key(dated.dropna(subset="month_start"), keys, by_text(spec), version_count=F.count("*"))
-    return tidy(best, spec).select(*columns, "month_start", "version_count")
+    return tidy(best, spec).selectExpr(*columns, "month_start", "version_count")
 
 
 def _with_ranking(columns: Sequence[str], spec: FeedSpec) -> list[str]:

@@ -5,6 +5,7 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapedeck.functions.rules import breaks_any
 from tapedeck.functions.times import utc_month
@@ -30,6 +31,8 @@ def backfill_gold(warehouse: Warehouse, months_per_pass: int = MAX_MONTHS_PER_PA
     """
     gold = warehouse.gold
     with audited_run(warehouse, "a backfill") as run:
+        if "merged_month" not in gold.read().columns:
+            gold.publish(columns=StructType().add("merged_month", "string"))
         bronze, done = warehouse.bronze.read(), gold.note("replayed_through") or ""
         load_months = bronze.select(utc_month("loaded_at").alias("month")).distinct().where(F.col("month") > done)
         for months in batched(sorted(row.month for row in load_months.collect()), months_per_pass):

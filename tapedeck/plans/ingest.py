@@ -145,7 +145,7 @@ def prepare_load(
     memories: dict[Memory, Callable[[], DataFrame]] = {
         Memory.GOLD: warehouse.gold.read,
         Memory.LEDGER: lambda: receipts(ledger),
-        Memory.RESULTS: lambda: warehouse.file_results.read().where("file_status <> 'HELD_BACK'"),
+        Memory.RESULTS: lambda: warehouse.file_results.read().where("blocking_file IS NULL"),
     }
     candidates = mark_loaded_before(new_files(files, *(memories[memory]() for memory in policy.remember)), ledger)
     stamped = candidates.select(PATH, "run_id", "loaded_before", F.lit(loaded_at or datetime.now(UTC)).alias("loaded_at"))

@@ -31,11 +31,14 @@ def compact_files(stage: Stage, contract: Contract, root: str, max_file_bytes: i
     ingested like any landing folder. Returns the records as read back, with ``output_file`` and ``file_month``.
 
     Raises:
+        FileExistsError: If ``root`` holds anything.
         RuntimeError: If a month reads back with another number of records than was staged.
     """
     files = store(stage.listing().select(PATH))
     spark = files.rows.sparkSession
     output = LandingFolder(spark, root)
+    if not Location(spark, root).is_vacant():
+        raise FileExistsError(f"{root} is not empty")
     Location(spark, root).make_folder()
     staged = store(_dated_records(stage.lines_of(files), contract, files.rows).drop("fields")).rows
 

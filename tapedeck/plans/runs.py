@@ -142,7 +142,7 @@ def audited_run(warehouse: Warehouse, job: str) -> Iterator[Run]:
             yield run
     except Exception as error:
         run.result.outcome, run.result.error = Outcome.OTHER_ERROR, error
-        run.log("SYSTEM", _describe(error), "EXCEPTION")
+        run.log("SYSTEM", describe_error(error), "EXCEPTION")
     run.log("END", f"Closed with outcome {run.result.outcome}")
     run.save()
 
@@ -153,7 +153,7 @@ def apply_logged_events(warehouse: Warehouse) -> int:
     return history.upsert(updated_rows(warehouse.audit_events.read(), history.read())).row_count
 
 
-def _describe(error: Exception) -> str:
+def describe_error(error: Exception) -> str:
     """The error's message without a stack trace."""
     text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else f"{type(error).__name__}: {error}"
     return text.partition("\n\tat ")[0].strip()

@@ -14,7 +14,7 @@ class Memory(StrEnum):
     LEDGER = "ledger"
     """The ledger says that it was loaded."""
     RESULTS = "results"
-    """An earlier run judged it, even if only to reject it."""
+    """An earlier run judged it, even if only to reject it. The files of a stopped pool are judged again."""
 
 
 class Gate(StrEnum):

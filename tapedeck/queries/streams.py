@@ -43,7 +43,7 @@ def stream_drop_repeated_records(spark: SparkSession, data_dir: str) -> DataFram
     data = Dataset(spark, data_dir)
     warehouse = data.working_copy()
     replay_table(data.bronze, RECORD_KEY, lambda rows: records.drop_repeated_records(rows, warehouse))
-    return records.read_distinct_records(warehouse).select(RECORD_KEY, *LOAN_FEED.payload)
+    return records.distinct_records(warehouse).read().select(RECORD_KEY, *LOAN_FEED.payload)
 
 
 def stream_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

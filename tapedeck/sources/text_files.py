@@ -33,7 +33,8 @@ def pack_blocks(lines: DataFrame, keys: Sequence[str], order_by: Sequence[str],
             packed = [gzip.compress(content, GZIP_LEVEL, mtime=0) if wanted else content for content, wanted in blocks]
             yield batch.set_column(0, "content", pa.array(packed, batch["content"].type))
 
-    texts = F.sort_array(F.collect_list(F.struct(*order_by, "line_text")))["line_text"]
+    one_line = F.expr(r"IF(contains(line_text, '\n'), raise_error('A line holds a line feed'), line_text) AS line_text")
+    texts = F.sort_array(F.collect_list(F.struct(*order_by, one_line)))["line_text"]
     content = F.concat(F.array_join(texts, "\n"), F.lit("\n")).cast("binary")
     plain = lines.groupBy(*keys).agg(content.alias("content")).select("content", compress.alias("compress"), *keys)
     return plain.mapInArrow(pack, plain.schema).drop("compress")
@@ -42,7 +43,8 @@ def pack_blocks(lines: DataFrame, keys: Sequence[str], order_by: Sequence[str],
 def write_files(blocks: DataFrame, root: str) -> None:
     """Write each ``relative_path`` below the qualified folder ``root`` from its ``content`` in ``block`` order.
 
-    A file appears only when it is whole, so a task can be retried. A null block stands for one empty line.
+    A file appears only when it is whole and one that exists is left alone, so a task can be retried. A null block
+    stands for one empty line.
     """
     uri = quote(root.replace("s3a://", "s3://", 1), safe=":/@")
 
@@ -52,6 +54,8 @@ def write_files(blocks: DataFrame, root: str) -> None:
         for path, pieces in groupby(rows, itemgetter(0)):
             if {"", ".", ".."} & set(path.split("/")):
                 raise ValueError(f"Not a path inside the folder: {path!r}")
+            if file_system.get_file_info(f"{base}/{path}").is_file:
+                continue
             folder = posixpath.dirname(f"{base}/{path}")
             draft = f"{folder}/.{uuid.uuid4().hex}"
             file_system.create_dir(folder)

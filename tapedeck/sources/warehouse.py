@@ -1,15 +1,16 @@
 """The tables of one feed, under one root folder."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
 from tapedeck.operators.audit import EVENTS_SCHEMA, RUNS_SCHEMA
 from tapedeck.operators.expected import EXPECTED_COLUMNS_SCHEMA, Contract
 from tapedeck.operators.loading import FILE_RESULTS_SCHEMA, LEDGER_SCHEMA, REJECTED_LINES_SCHEMA
+from tapedeck.session import small_frame
 from tapedeck.spec import FeedSpec
 from tapedeck.storage.files import Location
-from tapedeck.storage.tables import KeyedTable, Table
+from tapedeck.storage.tables import KeyedTable, Table, open_table
 
 
 class Warehouse:
@@ -45,9 +46,20 @@ class Warehouse:
     def keyed_table(self, name: str, keys: Sequence[str], schema: str | None = None) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", keys, schema)
 
+    def register_views(self) -> None:
+        """Offer every table that has been written to Spark SQL, under its name."""
+        for versions in Location(self.spark, f"{self.root}/*/_versions").matches():
+            path = versions.removesuffix("/_versions")
+            open_table(self.spark, path).read().createOrReplaceTempView(path.rpartition("/")[2])
+
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: beside the tables that it feeds, so that they cannot drift apart."""
         return f"{self.root}/_checkpoints/{stream}"
 
     def contract(self) -> Contract:
         return Contract.read(self.expected_columns.read(), self.spec)
+
+    def expect(self, columns: Mapping[str, str]) -> None:
+        """Set the schema contract to these header names and types, in order."""
+        rows = [(order_id, name, data_type) for order_id, (name, data_type) in enumerate(columns.items())]
+        self.expected_columns.replace(small_frame(self.spark, rows, EXPECTED_COLUMNS_SCHEMA))

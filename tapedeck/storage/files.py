@@ -19,6 +19,14 @@ class Location:
         """How many files match the path, read as a glob."""
         return len(self._fs.globStatus(self._path) or ())
 
+    def matches(self) -> list[str]:
+        """The qualified paths that match the path, read as a glob."""
+        return [status.getPath().toString() for status in self._fs.globStatus(self._path) or ()]
+
+    def is_vacant(self) -> bool:
+        """Whether the path is unused or an empty folder."""
+        return not self._fs.exists(self._path) or not self._fs.listStatusIterator(self._path).hasNext()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

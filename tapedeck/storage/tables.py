@@ -30,6 +30,7 @@ class Version:
     schema: dict[str, Any] | None = None
     parts: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
+    keys: list[str] = field(default_factory=list)
 
 
 class Table:
@@ -38,6 +39,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
         self.spark = spark
         self.path = path
+        self.keys: list[str] = []
         self._declared = schema
 
     def version(self, number: int | None = None) -> Version:
@@ -82,7 +84,7 @@ class Table:
         schema = self._schema(state)
         widened = StructType([*schema, *(column for column in columns or () if column.name not in schema.names)])
         parts = [part for part in state.parts if part not in drop] + [self.part_name(path) for path in add]
-        following = Version(state.number + 1, widened.jsonValue(), parts, {**state.notes, **(notes or {})})
+        following = Version(state.number + 1, widened.jsonValue(), parts, {**state.notes, **(notes or {})}, self.keys)
         draft = Location(self.spark, f"{self.path}/_versions/{uuid.uuid4().hex}.draft")
         draft.write_bytes(json.dumps(asdict(following)).encode())
         draft.rename(self._version_path(following.number))
@@ -166,3 +168,10 @@ class KeyedTable(Table):
         aged = (part.selectExpr(*self.keys, "struct(*) AS _row", f"{age} AS _age") for age, part in enumerate(parts))
         latest = reduce(DataFrame.union, aged).groupBy(self.keys).agg(F.expr("max_by(_row, _age) AS _row"))
         return latest.select("_row.*")
+
+
+def open_table(spark: SparkSession, path: str) -> Table:
+    """An existing table, of the kind that it was written as."""
+    table = Table(spark, path)
+    keys = table.version().keys
+    return KeyedTable(spark, path, keys) if keys else table

@@ -32,16 +32,23 @@ def split_by_quality(rows: DataFrame, warehouse: Warehouse, every: str | None =
     return start(each_batch(rows, route), warehouse, name, every)
 
 
-def read_distinct_records(warehouse: Warehouse) -> DataFrame:
-    """What :func:`drop_repeated_records` has passed on."""
-    return warehouse.spark.read.schema(warehouse.spec.schema).parquet(_distinct_path(warehouse))
+def distinct_records(warehouse: Warehouse) -> Table:
+    return warehouse.table("distinct_records", warehouse.spec.schema)
 
 
 def drop_repeated_records(rows: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Pass on the first row with each payload, whatever its lineage. The state is one digest per distinct payload."""
-    firsts = rows.withColumn("_digest", content_digest(warehouse.spec.payload)).dropDuplicates(["_digest"]).drop("_digest")
-    writer = firsts.writeStream.format("parquet").option("path", _distinct_path(warehouse))
-    return start_with_large_state(writer, warehouse, "drop_repeated_records", every)
+    """Append the first row with each payload to :func:`distinct_records`. The state is one digest per payload."""
+    name, table = "drop_repeated_records", distinct_records(warehouse)
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        if has_batch(table, name, batch_id):
+            # The table has these rows, but the state learns of them only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(batch, {name: batch_id})
+
+    firsts = rows.withColumn("_digest", content_digest(warehouse.spec.payload)).dropDuplicates(["_digest"])
+    return start_with_large_state(each_batch(firsts.drop("_digest"), pass_on), warehouse, name, every)
 
 
 def upsert_on_arrival(rows: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -55,7 +62,3 @@ def upsert_on_arrival(rows: DataFrame, warehouse: Warehouse, every: str | None =
         upsert_rows(warehouse, clean_view_by_row(batch, warehouse.spec))
 
     return start(each_batch(rows, upsert), warehouse, "upsert_on_arrival", every)
-
-
-def _distinct_path(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/distinct_records"
