@@ -3,7 +3,6 @@
 import argparse
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +43,7 @@ class Call:
     def policy(self, default: LoadPolicy) -> LoadPolicy:
         args = self.args
         remember = tuple(args.remember or default.remember)
-        return replace(default, remember=remember, gate=args.gate, on_error=args.on_error, separators=tuple(args.separators))
+        return LoadPolicy(remember, args.gate, args.on_error, tuple(args.separators))
 
 
 def _init(call: Call) -> None:
@@ -128,7 +127,7 @@ def _query(call: Call) -> DataFrame:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tapedeck", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one that Spark is configured with")
-    parser.add_argument("--output", help="write a resulting table to this new Parquet folder instead of showing its top")
+    parser.add_argument("--output", help="write a resulting table to this new Parquet folder instead of showing it")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     loading = argparse.ArgumentParser(add_help=False)
@@ -156,7 +155,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_watch, "warehouse", "landing", loads=True).add_argument(
         "--every", help="keep running and look this often, such as '5 minutes'"
     )
-    command(_merge, "warehouse").add_argument("--upsert", action="store_true", help="keep one current row per loan instead")
+    command(_merge, "warehouse").add_argument("--upsert", action="store_true", help="keep one current row per loan")
     for handler in (_backfill, _quarantine, _purge):
         command(handler, "warehouse")
     command(_reload, "warehouse", "landing")

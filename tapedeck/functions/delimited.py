@@ -8,6 +8,7 @@ faults, so lines are split with regular expressions instead. The quantifiers are
 the length of the line and uses no stack.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -23,9 +24,9 @@ def quote(value: Column | str) -> Column:
 
 def unquote(field: Column | str) -> Column:
     """The value of one field from :func:`split_fields`."""
-    field = as_column(field)
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).when(field != "", field)
+    field, mark = as_column(field), F.lit('"')
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), mark)
+    return F.coalesce(F.when(F.startswith(field, mark), inner), F.nullif(field, F.lit("")))
 
 
 def split_fields(line: Column | str, separator: str) -> Column:
@@ -34,11 +35,18 @@ def split_fields(line: Column | str, separator: str) -> Column:
     Unquoting is left to the caller, who can do it after picking or exploding fields and so stay in generated code.
     """
     line = as_column(line)
-    mark = rf"\x{{{ord(separator):x}}}"
-    field = rf'"(?:[^"]++|"")*+"|[^"{mark}]*+'
-    sound = line.rlike(rf"\A(?:{field})(?:{mark}(?:{field}))*+\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({field}){mark}"), 1)
-    return F.when(sound, fields).otherwise(F.array(quote(line)))
+    mark = re.escape(separator)
+
+    def field(unquotable: str = "") -> str:
+        return rf'"(?:[^"{unquotable}]++|"")*+"|[^"{mark}]*+'
+
+    def consists_of(field: str) -> Column:
+        return F.rlike(line, F.lit(rf"\A(?:{field})(?:{mark}(?:{field}))*+\z"))
+
+    # Few lines have a separator inside quotes, and cutting the others at every separator is three times as fast.
+    cut = F.split(line, mark)
+    matched = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({field()}){mark}"), 1)
+    return F.when(consists_of(field(mark)), cut).when(consists_of(field()), matched).otherwise(F.array(quote(line)))
 
 
 def split_fields_by(line: Column | str, separator: Column | str, choices: Sequence[str]) -> Column:
@@ -57,9 +65,5 @@ def detect_separator(header: Column | str, choices: Sequence[str]) -> Column:
     if len(choices) == 1:
         return F.lit(choices[0])
     lengths_without = F.array(*(F.length(F.replace(header, F.lit(choice))) for choice in choices))
-    return F.element_at(F.lit(list(choices)), F.array_position(lengths_without, F.array_min(lengths_without)).cast("int"))
-
-
-def join_fields(values: Sequence[Column | str], separator: str) -> Column:
-    """A line that splits back into exactly ``values``."""
-    return F.concat_ws(separator, *(F.coalesce(quote(value), F.lit("")) for value in values))
+    shortest = F.array_position(lengths_without, F.array_min(lengths_without))
+    return F.element_at(F.lit(list(choices)), shortest.cast("int"))

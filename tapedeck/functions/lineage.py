@@ -23,14 +23,19 @@ def file_month(path: Column | str, spec: FeedSpec) -> Column:
     return F.overlay(digits, F.lit("-"), 5, 0)
 
 
-def file_key(loaded_at: Column | str, path: Column | str) -> Column:
+def load_label(loaded_at: Column | str, path: Column | str) -> Column:
+    """The text from which a load's keys are made: its UTC time, then its path. It is worth computing once per file."""
+    return F.concat(utc_text(loaded_at), path)
+
+
+def file_key(label: Column | str) -> Column:
     """The key of one load of one file. Loading the file again gives another key."""
-    return F.md5(F.concat(utc_text(loaded_at), path))
+    return F.md5(label)
 
 
-def record_key(loaded_at: Column | str, path: Column | str, row_number: Column | str) -> Column:
+def record_key(label: Column | str, row_number: Column | str) -> Column:
     """The key of one record of one load."""
-    return F.md5(F.concat(utc_text(loaded_at), path, as_column(row_number).cast("string")))
+    return F.md5(F.concat(label, as_column(row_number).cast("string")))
 
 
 def content_digest(columns: Sequence[str]) -> Column:

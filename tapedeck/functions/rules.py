@@ -9,7 +9,7 @@ from typing import Protocol
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapedeck.functions.values import read_amount, strip_percent
+from tapedeck.functions.values import DIGITS, MAX_DIGITS, read_amount, strip_percent
 
 
 def check_required(*columns: Column | str) -> Column:
@@ -19,14 +19,25 @@ def check_required(*columns: Column | str) -> Column:
 
 def check_amount(text: Column | str, high: float | None = None) -> Column:
     """True if ``text``, rounded to two decimals, is negative or above ``high``, or is no number. Null passes."""
-    amount = read_amount(text)
-    outside = amount < 0 if high is None else ~amount.between(0, high)
-    return F.coalesce(outside, F.isnotnull(text))
+    return F.when(_plainly_within(text, high), False).otherwise(_out_of_range(text, high))
 
 
 def check_percent(text: Column | str, high: float | None = None) -> Column:
     """:func:`check_amount` for a rate, which may carry ``%`` signs."""
-    return check_amount(strip_percent(text), high)
+    return F.when(_plainly_within(text, high, "%?"), False).otherwise(_out_of_range(strip_percent(text), high))
+
+
+def _plainly_within(text: Column | str, high: float | None, suffix: str = "") -> Column:
+    """True for an unsigned number with too few digits to exceed ``high``. Most values are, and need no conversion."""
+    digits = MAX_DIGITS if high is None else min(len(str(int(high))) - 1, MAX_DIGITS)
+    if not digits:
+        return F.lit(False)
+    return F.rlike(text, F.lit(rf"\A[0-9]{{1,{digits}}}(?:\.{DIGITS})?{suffix}\z"))
+
+
+def _out_of_range(text: Column | str, high: float | None) -> Column:
+    amount = read_amount(text)
+    return F.coalesce(amount < 0 if high is None else ~amount.between(0, high), F.isnotnull(text))
 
 
 class Rule(Protocol):

@@ -8,8 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The accepted spellings. Years run from 1900 to 2999 and UTC offsets up to 18:00.
+MAX_DIGITS = 18
+DIGITS = rf"[0-9]{{1,{MAX_DIGITS}}}"
+NUMBER = rf"\A *[+-]?{DIGITS}(?:\.{DIGITS})? *\z"
 YEAR = r"(?:19|2[0-9])[0-9]{2}"
-NUMBER = r"\A *[+-]?[0-9]{1,18}(?:\.[0-9]{1,18})? *\z"
 MONTH = rf"\A{YEAR}-(?:0?[1-9]|1[0-2])\z"
 CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 OFFSET = r"[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00)"

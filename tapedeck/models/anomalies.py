@@ -31,14 +31,16 @@ def _bins() -> dict[str, Column]:
         "reporting_month": month_number(read_month("file_month")) - month_number(read_month("reporting_month")),
         "updated_at": F.floor(F.asinh(weeks_to_load) * 2),
     }
-    return {name: F.pmod(F.hash(F.isnull(name), F.isnull(place), place), F.lit(_BINS)) for name, place in places.items()}
+    hashes = {name: F.hash(F.isnull(name), F.isnull(place), place) for name, place in places.items()}
+    return {name: F.pmod(value, F.lit(_BINS)) for name, value in hashes.items()}
 
 
 def fit(records: DataFrame) -> DataFrame:
     """The ``rarity`` of every ``bin`` of every ``aspect`` that occurs in ``records``."""
     bins = _bins()
-    binned = records.select(*(place.alias(name) for name, place in bins.items())).unpivot([], list(bins), "aspect", "bin")
-    counts = binned.groupBy("aspect", "bin").count().withColumn("fullest", F.max("count").over(Window.partitionBy("aspect")))
+    binned = records.withColumns(bins).unpivot([], list(bins), "aspect", "bin")
+    fullest = F.max("count").over(Window.partitionBy("aspect"))
+    counts = binned.groupBy("aspect", "bin").count().withColumn("fullest", fullest)
     return counts.selectExpr("aspect", "bin", "ln(fullest / count) AS rarity", "ln(fullest * 2) AS unseen_rarity")
 
 
@@ -51,7 +53,9 @@ def score(records: DataFrame, model: DataFrame) -> DataFrame:
     terms = {name: f"coalesce(_{name}, _unseen)" for name in bins}
     candidates = ", ".join(f"named_struct('rarity', {term}, 'aspect', '{name}')" for name, term in terms.items())
     return scored.withColumn("_unseen", model.selectExpr("max(unseen_rarity)").scalar()).selectExpr(
-        *records.columns, f"{' + '.join(terms.values())} AS anomaly_score", f"greatest({candidates}).aspect AS main_reason"
+        *records.columns,
+        f"{' + '.join(terms.values())} AS anomaly_score",
+        f"greatest({candidates}).aspect AS main_reason",
     )
 
 
@@ -59,5 +63,7 @@ def rank_unusual_records(warehouse: Warehouse) -> DataFrame:
     """Learn from all of bronze, save the model, and give every record a ``review_rank``: 1 is the most unusual."""
     bronze, model = warehouse.bronze.read(), warehouse.table("anomaly_model")
     model.replace(fit(bronze))
-    scored = score(bronze, model.read()).selectExpr(*_SHOWN, "anomaly_score", "main_reason", "-anomaly_score AS usualness")
+    scored = score(bronze, model.read()).selectExpr(
+        *_SHOWN, "anomaly_score", "main_reason", "-anomaly_score AS usualness"
+    )
     return number_rows(scored, ["usualness", RECORD_KEY], "review_rank").drop("usualness")

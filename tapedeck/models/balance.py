@@ -24,10 +24,12 @@ _WEIGHT_STEPS = 10
 
 
 def examples(bronze: DataFrame) -> DataFrame:
-    """The monthly reports with a positive ``balance`` and ``previous_balance``, with features from earlier months only."""
-    reports = loan_months(bronze, "balance").withColumn("before", F.lag(F.struct("month_start", "balance")).over(by_month()))
+    """The monthly reports whose ``balance`` and ``previous_balance`` are positive. Features use earlier months only."""
+    before = F.lag(F.struct("month_start", "balance")).over(by_month())
+    reports = loan_months(bronze, "balance").withColumn("before", before)
     follows = "before.month_start = add_months(month_start, -1) AND before.balance > 0 AND balance > 0"
-    stepped = reports.withColumn("step", F.expr(f"IF({follows}, bigint(1e6 * (ln(balance) - ln(before.balance))), NULL)"))
+    step = "bigint(1e6 * (ln(balance) - ln(before.balance)))"
+    stepped = reports.selectExpr("*", f"IF({follows}, {step}, NULL) AS step")
     earlier_steps = F.sort_array(F.collect_list(F.expr(_capped("step"))).over(by_month().rowsBetween(-_MEMORY, -1)))
     return stepped.withColumn("steps", earlier_steps).where("step IS NOT NULL").selectExpr(
         "loan_id",
@@ -63,7 +65,7 @@ def score(reports: DataFrame, model: DataFrame) -> DataFrame:
         .where("size(entries) > 0")
         .selectExpr(*reports.columns, f"{nearest} AS entry")
         .selectExpr("*", "entry.typical_step", "entry.pace_weight")
-        .selectExpr(*reports.columns, f"double(previous_balance) * exp({_blend('pace_weight')} / 1e6) AS expected_balance")
+        .selectExpr(*reports.columns, f"previous_balance * exp({_blend('pace_weight')} / 1e6) AS expected_balance")
         .selectExpr("*", f"{_relative_error('expected_balance')} AS anomaly_score")
     )
 

@@ -6,7 +6,7 @@ which it was seen, in proportion to how often. Neither the sample's name nor its
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapedeck.functions.delimited import unquote
@@ -19,20 +19,34 @@ from tapedeck.storage.scratch import store
 
 SAMPLE = (PATH, "order_id", "column_name")
 
-# Traits are hashed into this many buckets, which bounds the model and what is kept of a sample.
+# Traits are hashed into this many buckets, which bounds the model.
 _TRAIT_BUCKETS = 1 << 16
 _FULL_VOTE = 10_000
 
 
-def sample_traits(files: DataFrame, lines: DataFrame, separator: str) -> DataFrame:
-    """How many non-null values ``n`` of each sample show each ``trait``, with the file's ``last_modified``."""
+def sample_wordings(files: DataFrame, lines: DataFrame, separator: str) -> DataFrame:
+    """How many values ``n`` of each sample have each ``length`` and ``wording``: their text with numbers blanked."""
     headers = file_headers(lines, [separator]).join(files.select(PATH, "last_modified"), PATH)
-    fields = sound_records(lines, headers, separator).selectExpr("*", "posexplode_outer(fields) AS (position, field)")
-    values = fields.withColumn("value", unquote("field")).where("value IS NOT NULL")
-    traits = values.withColumn("trait", F.explode(_traits("value"))).selectExpr(
-        PATH, "bigint(position) AS order_id", "names[position] AS column_name", "last_modified", "trait"
+    fields = sound_records(lines, headers, separator).selectExpr("*", "posexplode(fields) AS (position, field)")
+    values = fields.where("field <> ''").withColumn("value", unquote("field"))
+    wordings = values.selectExpr(
+        PATH,
+        "bigint(position) AS order_id",
+        "names[position] AS column_name",
+        "last_modified",
+        "regexp_replace(value, '[0-9]+', '9') AS wording",
+        "length(value) AS length",
     )
-    return traits.groupBy(traits.columns).agg(F.count("*").alias("n"))
+    return wordings.groupBy(wordings.columns).agg(F.count("*").alias("n"))
+
+
+def sample_traits(wordings: DataFrame) -> DataFrame:
+    """One row per ``trait`` of a wording: itself, its outline of letters and numbers, and that with its length."""
+    outline = F.regexp_replace(F.regexp_replace("wording", r"\p{Lu}+", "A"), r"\p{Ll}+", "a")
+    hashes = ["hash(1, wording)", "hash(2, outline)", "hash(3, outline, length)"]
+    traits = ", ".join(f"pmod({value}, {_TRAIT_BUCKETS})" for value in hashes)
+    outlined = wordings.withColumn("outline", outline)
+    return outlined.selectExpr(*SAMPLE, "last_modified", "n", f"explode(array({traits})) AS trait")
 
 
 def fit(labelled: DataFrame) -> DataFrame:
@@ -64,7 +78,7 @@ def suggest_column_names(stage: Stage, warehouse: Warehouse, learn_before: datet
     The accuracy on the later columns that carry an expected name is recorded.
     """
     contract, files = warehouse.contract(), store(stage.listing())
-    traits = store(sample_traits(files.rows, stage.lines_of(files), warehouse.spec.separator)).rows
+    traits = store(sample_traits(sample_wordings(files.rows, stage.lines_of(files), warehouse.spec.separator))).rows
     earlier, labelled = F.col("last_modified") < F.lit(learn_before), F.col("column_name").isin(contract.names)
     model = warehouse.table("column_name_model")
     learned = model.replace(fit(traits.where(earlier & labelled))).row_count > 0
@@ -74,11 +88,3 @@ def suggest_column_names(stage: Stage, warehouse: Warehouse, learn_before: datet
     )
     record_metrics(warehouse, "column_names", suggestions.metrics)
     return suggestions.rows
-
-
-def _traits(value: str) -> Column:
-    """A value's wording with its numbers blanked, its outline of letters and numbers, and that outline with its length."""
-    wording = F.regexp_replace(value, "[0-9]+", "9")
-    outline = F.regexp_replace(F.regexp_replace(wording, r"\p{Lu}+", "A"), r"\p{Ll}+", "a")
-    hashes = [F.hash(F.lit(1), wording), F.hash(F.lit(2), outline), F.hash(F.lit(3), outline, F.length(value))]
-    return F.array(*(F.pmod(value, F.lit(_TRAIT_BUCKETS)) for value in hashes))

@@ -39,7 +39,9 @@ def fit(loads: DataFrame) -> DataFrame:
     a few thousand strays at three decimals.
     """
     (overall,) = loads.agg(F.median("record_count")).first()
-    pools = store(loads.groupBy("pool").agg(F.median("record_count").alias("expected_rows"), F.count("*").alias("history")))
+    pools = store(
+        loads.groupBy("pool").agg(F.median("record_count").alias("expected_rows"), F.count("*").alias("history"))
+    )
     compared = lookup_join(loads, pools.rows, "pool", size_bound=pools.byte_count, spread_by=LOAD_KEY)
     within_pools, across_pools = compared.withColumn("overall", F.lit(overall).cast("double")).selectExpr(
         f"median(IF(history >= {_MIN_HISTORY}, round(abs(ln(record_count / expected_rows)), 3), NULL))",
@@ -50,7 +52,10 @@ def fit(loads: DataFrame) -> DataFrame:
     unseen = [] if overall is None else [(None, overall, max(_STRAYS * across_pools, known_width))]
     widths = pools.rows.select("pool", "expected_rows", F.lit(known_width).alias("width"))
     return widths.union(small_frame(loads.sparkSession, unseen, "pool string, rows double, width double")).selectExpr(
-        "pool", "expected_rows", "expected_rows / exp(width) AS lower_limit", "expected_rows * exp(width) AS upper_limit"
+        "pool",
+        "expected_rows",
+        "expected_rows / exp(width) AS lower_limit",
+        "expected_rows * exp(width) AS upper_limit",
     )
 
 
@@ -60,7 +65,7 @@ def score(loads: DataFrame, model: DataFrame) -> DataFrame:
     fallback = predictions.where("pool IS NULL").select("own").scalar()
     joined = lookup_join(loads, predictions, "pool", "left", spread_by=LOAD_KEY).withColumn("fallback", fallback)
     return (
-        joined.selectExpr(*loads.columns, "coalesce(own, fallback) AS prediction", "fallback.expected_rows AS baseline_rows")
+        joined.selectExpr("*", "coalesce(own, fallback) AS prediction", "fallback.expected_rows AS baseline_rows")
         .where("prediction IS NOT NULL")
         .selectExpr(*loads.columns, "prediction.*", "baseline_rows")
         .withColumn("flagged", F.expr("record_count NOT BETWEEN lower_limit AND upper_limit"))

@@ -96,7 +96,7 @@ def file_events(results: DataFrame, event_time: Column) -> DataFrame:
 
 
 def as_events(steps: DataFrame, event_time: Column) -> DataFrame:
-    """Give steps a time, a position and an id derived from their content, which makes them rows of ``EVENTS_SCHEMA``."""
+    """Make steps rows of ``EVENTS_SCHEMA`` by giving them a time, a position and an id derived from their content."""
     return steps.select(
         F.expr("xxhash64(run_id, step_name, message, result_json) AS event_id"),
         "run_id",

@@ -36,7 +36,7 @@ class Contract:
     def read(cls, expected_columns: DataFrame, spec: FeedSpec) -> "Contract":
         columns = tuple(ExpectedColumn(*row) for row in _fetch_columns(ordered_contract(expected_columns)))
         if len(columns) < len(spec.payload):
-            raise ValueError(f"Feed {spec.name} has {len(spec.payload)} payload columns, but {len(columns)} are expected")
+            raise ValueError(f"Feed {spec.name} needs {len(spec.payload)} expected columns, but has {len(columns)}")
         return cls(spec, columns)
 
     @property
@@ -78,7 +78,7 @@ def added_columns(profiles: DataFrame, contract: Contract) -> list[ExpectedColum
 
     A column keeps its inferred type if all files with values for it agree, and is ``TEXT`` otherwise.
     """
-    unknown = profiles.select(F.inline("columns")).where(~F.array_contains(contract.names_array(), F.col("column_name")))
+    unknown = profiles.select(F.inline("columns")).where(~F.col("column_name").isin(contract.names))
     typed = unknown.selectExpr("column_name", "IF(value_count > 0, data_type, NULL) AS seen")
     agreed = typed.groupBy("column_name").agg(F.expr("IF(min(seen) = max(seen), min(seen), 'TEXT')"))
     first_free = contract.columns[-1].order_id + 1

@@ -144,5 +144,7 @@ def header_alerts(files: DataFrame, lines: DataFrame, contract: Contract) -> Dat
     alert = """CASE WHEN expected_position IS NULL THEN 'ADDED'
                     WHEN file_position IS NULL THEN 'MISSING'
                     WHEN same_names AND file_position <> expected_position THEN 'MOVED' END AS alert"""
-    alerts = placed.selectExpr(PATH, "column_name", alert, "file_position", "expected_position", "last_modified AS arrived_at")
+    alerts = placed.selectExpr(
+        PATH, "column_name", alert, "file_position", "expected_position", "last_modified AS arrived_at"
+    )
     return alerts.where("alert IS NOT NULL")

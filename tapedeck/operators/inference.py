@@ -37,7 +37,7 @@ def file_profiles(lines: DataFrame, separators: Sequence[str]) -> DataFrame:
     A column is ``NUMBER(p, s)`` if all are numbers, ``TIMESTAMP_NTZ`` if all are instants, and otherwise ``TEXT``.
     """
     headers, split = _split_lines(lines, separators)
-    cells = split.selectExpr(PATH, "line_number", "size(fields) AS width", "posexplode_outer(fields) AS (order_id, field)")
+    cells = split.selectExpr("*", "size(fields) AS width", "posexplode_outer(fields) AS (order_id, field)")
     shapes = (
         cells.withColumn("value", unquote("field"))
         .groupBy(PATH, "width", "order_id", _shape("value").alias("shape"))
@@ -55,7 +55,9 @@ def file_profiles(lines: DataFrame, separators: Sequence[str]) -> DataFrame:
         "IF(records > 0 AND NOT malformed, shape, NULL) AS shape",
     )
     columns = counted.groupBy(PATH, "separator", "order_id", "column_name").agg(
-        F.expr(f"{_DATA_TYPE} AS data_type"), F.expr("sum(IF(shape IS NULL, 0, records)) AS value_count"), *_record_totals()
+        F.expr(f"{_DATA_TYPE} AS data_type"),
+        F.expr("sum(IF(shape IS NULL, 0, records)) AS value_count"),
+        *_record_totals(),
     )
     # Every record has a first field, so the first column's totals are the file's.
     return columns.groupBy(PATH, "separator").agg(

@@ -63,5 +63,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, s
     salts = shuffle_partitions(rows.sparkSession) * 4
     salt = F.when(is_hot, F.pmod(F.hash(F.xxhash64(*spread_by)), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    joined = rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt).hint("merge"), [*keys, "_salt"], how)
+    # The table is known to be large, so Spark must not broadcast it on the strength of its compressed size.
+    copies = table.withColumn("_salt", every_salt).hint("merge")
+    joined = rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how)
     return joined.drop("_salt")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapedeck.functions.delimited import unquote
-from tapedeck.functions.lineage import file_key, file_month, pool_of, record_key
+from tapedeck.functions.lineage import file_key, file_month, load_label, pool_of, record_key
 from tapedeck.operators.expected import Contract
 from tapedeck.operators.gate import mismatch_report
 from tapedeck.operators.inference import COLUMNS_TYPE
@@ -14,7 +14,7 @@ from tapedeck.operators.joins import lookup_join
 from tapedeck.operators.records import PATH, file_records
 from tapedeck.policy import STANDARD, Gate, LoadPolicy, OnError
 from tapedeck.spec import FeedSpec
-from tapedeck.storage.scratch import store
+from tapedeck.storage.scratch import Stored, store
 
 FILE_RESULTS_SCHEMA = f"""
     run_id string, loaded_at timestamp, file_name string, file_status string, rows_parsed bigint, rows_loaded bigint,
@@ -25,11 +25,13 @@ LEDGER_SCHEMA = """
     attempt_id bigint, run_id string, file_name string, attempted_at timestamp, load_status string,
     rows_parsed bigint, rows_loaded bigint, errors_seen bigint, error_limit bigint, first_error string
 """
-REJECTED_LINES_SCHEMA = "file_name string, loaded_at timestamp, file_row_number bigint, line_number bigint, raw_line string"
+REJECTED_LINES_SCHEMA = """
+    file_name string, loaded_at timestamp, file_row_number bigint, line_number bigint, raw_line string
+"""
 
 
 def load_results(gated: DataFrame, on_error: OnError = OnError.SKIP_FILE) -> DataFrame:
-    """One row of ``FILE_RESULTS_SCHEMA`` per gated file, which must have ``run_id``, ``loaded_at`` and ``loaded_before``.
+    """One row of ``FILE_RESULTS_SCHEMA`` per gated file, given its ``run_id``, ``loaded_at`` and ``loaded_before``.
 
     ``file_status`` is the first that applies of ``SCHEMA_REJECTED``, ``LOAD_SKIPPED`` (loaded before), ``LOAD_FAILED``
     (has a malformed record), ``HELD_BACK`` (another file of its pool failed) and ``LOADED``.
@@ -88,8 +90,9 @@ def loaded_records(lines: DataFrame, results: DataFrame, spec: FeedSpec, separat
 
 
 def attach_file_metadata(files: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Add ``file_month`` and ``file_unique_key`` to rows that have a path and ``loaded_at``."""
-    return files.withColumns({"file_month": file_month(PATH, spec), "file_unique_key": file_key("loaded_at", PATH)})
+    """Add ``file_month``, ``load_label`` and ``file_unique_key`` to rows that have a path and ``loaded_at``."""
+    labelled = files.withColumns({"file_month": file_month(PATH, spec), "load_label": load_label("loaded_at", PATH)})
+    return labelled.withColumn("file_unique_key", file_key("load_label"))
 
 
 def project_by_contract(contract: Contract, *, by_name: bool = False) -> list[Column]:
@@ -110,15 +113,18 @@ def bronze_rows(records: DataFrame, contract: Contract, policy: LoadPolicy = STA
         "file_month",
         "file_unique_key",
         "file_row_number",
-        record_key("loaded_at", PATH, "file_row_number").alias("file_record_unique_key"),
+        record_key("load_label", "file_row_number").alias("file_record_unique_key"),
         *project_by_contract(contract, by_name=policy.gate is Gate.EVOLVING),
         *policy.provenance,
     )
 
 
-def rejected_lines(records: DataFrame) -> DataFrame:
-    """The malformed records from :func:`loaded_records`, as they were sent."""
-    return records.where("malformed").selectExpr(
+def rejected_lines(lines: DataFrame, results: Stored, spec: FeedSpec, separators: Sequence[str]) -> DataFrame:
+    """The malformed records of the ``LOADED`` files, as they were sent. Only files with errors are looked at again."""
+    faulty = results.rows.where("errors_seen > 0").selectExpr(f"file_name AS {PATH}")
+    suspects = lookup_join(lines, faulty, PATH, "left_semi", size_bound=results.byte_count, spread_by="line_number")
+    malformed = loaded_records(suspects, results.rows, spec, separators).where("malformed")
+    return malformed.selectExpr(
         f"{PATH} AS file_name", "loaded_at", "file_row_number", "line_number", "line_text AS raw_line"
     )
 

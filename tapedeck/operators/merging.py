@@ -39,7 +39,7 @@ def convert(column: str, source_type: str, target_type: str) -> Column:
 
 
 def conversion_checks(rows: DataFrame, target_types: Mapping[str, str]) -> dict[str, Column]:
-    """For each column whose type differs from the target's: its value as text where it cannot be converted, else null."""
+    """For each column of another type than the target's: its value as text where that does not convert, else null."""
     return {
         name: F.when(F.isnull(convert(name, source_type, target_types[name])), F.col(name).cast("string"))
         for name, source_type in rows.dtypes
@@ -66,7 +66,7 @@ def validated(rows: DataFrame, target_types: Mapping[str, str]) -> DataFrame:
 
 
 def conform_to_target(rows: DataFrame, target_types: Mapping[str, str]) -> DataFrame:
-    """``rows`` converted to the target's column types. Unlike a cast, a failure names the column; see :func:`validated`."""
+    """``rows`` converted to the target's column types, once they are :func:`validated`."""
     converted = {
         name: convert(name, source_type, target_types[name])
         for name, source_type in rows.dtypes

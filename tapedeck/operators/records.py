@@ -6,7 +6,7 @@ its header; the others are its records, numbered from 1.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapedeck.functions.delimited import detect_separator, split_fields, split_fields_by, unquote
@@ -31,7 +31,8 @@ def file_headers(lines: DataFrame, separators: Sequence[str]) -> DataFrame:
         F.expr("count(*) - 1 AS record_count"),
     )
     names = F.transform(split_fields_by("header", "separator", separators), lambda f: F.coalesce(unquote(f), F.lit("")))
-    return firsts.withColumn("separator", detect_separator("header", separators)).withColumn("names", names).drop("header")
+    separated = firsts.withColumn("separator", detect_separator("header", separators))
+    return separated.withColumn("names", names).drop("header")
 
 
 def number_within(rows: DataFrame, groups: DataFrame, keys: Sequence[str], position: str, name: str) -> DataFrame:
@@ -66,7 +67,7 @@ def file_records(lines: DataFrame, files: DataFrame, separators: Sequence[str])
     return (
         number_lines(lines, files)
         .where("file_row_number > 0")
-        .withColumn("fields", split_fields_by("line_text", "separator", separators))
+        .withColumn("fields", _computed_once(split_fields_by("line_text", "separator", separators)))
         .withColumn("malformed", F.expr("size(fields) <> size(names)"))
     )
 
@@ -79,6 +80,11 @@ def sound_records(lines: DataFrame, headers: DataFrame, separator: str) -> DataF
     return (
         lookup_join(content_lines(lines), headers, PATH, spread_by="line_number")
         .where("line_number > header_line")
-        .withColumn("fields", split_fields("line_text", separator))
+        .withColumn("fields", _computed_once(split_fields("line_text", separator)))
         .where("size(fields) = size(names)")
     )
+
+
+def _computed_once(value: Column) -> Column:
+    """Spark copies a column's expression into every filter on it, but cannot copy the output of a generator."""
+    return F.explode(F.array(value))

@@ -58,7 +58,9 @@ def cut_into_ranges(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str
     return store(ranged).rows
 
 
-def accumulate_ranges(ranged: DataFrame, keys: Sequence[str], order_by: Sequence[str], **measures: Running) -> DataFrame:
+def accumulate_ranges(
+    ranged: DataFrame, keys: Sequence[str], order_by: Sequence[str], **measures: Running
+) -> DataFrame:
     """Add one column per measure to rows from :func:`cut_into_ranges`, which may have been filtered since."""
     # Joining on a struct matches null keys too.
     piece = F.struct(*keys, RANGE).alias("_piece")

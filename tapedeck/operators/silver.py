@@ -13,7 +13,7 @@ from tapedeck.spec import RECORD_KEY, FeedSpec
 
 def tidy(rows: DataFrame, spec: FeedSpec) -> DataFrame:
     """Apply the feed's clean-up expressions in place."""
-    return rows.withColumns({name: clean_up(F.col(name)) for name, clean_up in spec.tidy.items() if name in rows.columns})
+    return rows.withColumns({name: spec.tidy[name](F.col(name)) for name in rows.columns if name in spec.tidy})
 
 
 def best_versions(rows: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -69,9 +69,10 @@ def clean_view_by_instant(bronze: DataFrame, spec: FeedSpec) -> DataFrame:
 def clean_view_by_month(
     bronze: DataFrame, spec: FeedSpec, month_column: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """The best record of each key for every readable ``month_start``, with the ``version_count`` that competed for it."""
+    """The best record of each key for every readable ``month_start``, with the ``version_count`` that competed."""
     columns = columns or bronze.columns
-    dated = trusted_rows(bronze, spec).select(*_with_ranking(columns, spec), read_month(month_column).alias("month_start"))
+    month_start = read_month(month_column).alias("month_start")
+    dated = trusted_rows(bronze, spec).select(*_with_ranking(columns, spec), month_start)
     keys = [spec.key, "month_start"]
     best = latest_per_key(dated.dropna(subset="month_start"), keys, by_text(spec), version_count=F.count("*"))
     return tidy(best, spec).selectExpr(*columns, "month_start", "version_count")

@@ -72,7 +72,8 @@ def replay_merges(bronze: DataFrame, spec: FeedSpec, months: Sequence[str]) -> D
 
 def _trusting_merges(rows: DataFrame, spec: FeedSpec, merges: int) -> DataFrame:
     """For each load, the set ``_trusted`` of the merges at which it is large enough and has no bad row so far."""
-    arrived = rows.groupBy(LOAD_KEY, "_since").agg(F.count("*").alias("n"), F.count_if(breaks_any(spec.rules)).alias("bad"))
+    bad_rows = F.count_if(breaks_any(spec.rules))
+    arrived = rows.groupBy(LOAD_KEY, "_since").agg(F.count("*").alias("n"), bad_rows.alias("bad"))
     so_far = store(
         arrived.selectExpr("*", f"explode(sequence(_since, {merges - 1})) AS merge")
         .groupBy(LOAD_KEY, "merge")

@@ -59,7 +59,9 @@ def ingest(
     return run.result
 
 
-def ingest_previous_month(stage: Stage, warehouse: Warehouse, run_date: date, policy: LoadPolicy = STANDARD) -> RunResult:
+def ingest_previous_month(
+    stage: Stage, warehouse: Warehouse, run_date: date, policy: LoadPolicy = STANDARD
+) -> RunResult:
     """Ingest only the files named for the month before ``run_date``, with the start of that day as load time."""
     files = select_period_files(stage.listing(), run_date, warehouse.spec)
     return ingest(stage, warehouse, policy, loaded_at=datetime.combine(run_date, time(), UTC), files=files)
@@ -83,7 +85,8 @@ def ingest_by_delivery(
         publish_load(warehouse, load)
         results = load.results.rows
     listed = files.selectExpr(f"{PATH} AS file_name", "run_id", *delivery)
-    totals = store(audit.run_totals(listed.join(results.drop("run_id"), "file_name", "left"), ["run_id", *delivery])).rows
+    described = listed.join(results.drop("run_id"), "file_name", "left")
+    totals = store(audit.run_totals(described, ["run_id", *delivery])).rows
 
     def bracket(step: str, message: str) -> DataFrame:
         return totals.selectExpr("run_id", f"'{step}' AS step_name", "'INFO' AS severity", f"{message} AS message")
@@ -148,7 +151,8 @@ def prepare_load(
         Memory.RESULTS: lambda: warehouse.file_results.read().where("blocking_file IS NULL"),
     }
     candidates = mark_loaded_before(new_files(files, *(memories[memory]() for memory in policy.remember)), ledger)
-    stamped = candidates.select(PATH, "run_id", "loaded_before", F.lit(loaded_at or datetime.now(UTC)).alias("loaded_at"))
+    load_time = F.lit(loaded_at or datetime.now(UTC)).alias("loaded_at")
+    stamped = candidates.select(PATH, "run_id", "loaded_before", load_time)
     new, contract = concurrently(spark, partial(store, stamped), warehouse.contract)
     if not new.row_count:
         return None
@@ -161,9 +165,10 @@ def prepare_load(
     if policy.gate is Gate.EVOLVING:
         added = added_columns(results.rows.where("file_status = 'LOADED'"), contract)
         extras["expected_columns"] = small_frame(spark, added, EXPECTED_COLUMNS_SCHEMA)
-    records = loading.loaded_records(lines, results.rows, spec, policy.separators or [spec.separator])
+    separators = policy.separators or [spec.separator]
+    records = loading.loaded_records(lines, results.rows, spec, separators)
     if policy.on_error is OnError.SKIP_RECORD:
-        extras["rejected_lines"] = loading.rejected_lines(records)
+        extras["rejected_lines"] = loading.rejected_lines(lines, results, spec, separators)
         records = records.where("NOT malformed")
     bronze_rows = loading.bronze_rows(records, contract.extended(added), policy)
 

@@ -37,7 +37,7 @@ def typed_loans(loans: DataFrame, *extra: str) -> DataFrame:
 
 
 def publish_typed_gold(warehouse: Warehouse) -> tuple[Table, Table]:
-    """Rebuild and return ``gold_typed``, and ``gold_rejects`` with the original text of the rows that do not convert."""
+    """Rebuild and return ``gold_typed``, and ``gold_rejects`` with the original text of rows that do not convert."""
     checked = with_failed_columns(warehouse.gold.read())
     typed, rejects = warehouse.table("gold_typed"), warehouse.table("gold_rejects")
     concurrently(

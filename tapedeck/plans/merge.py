@@ -35,7 +35,8 @@ def merge_step(run: Run, declared_types: Mapping[str, str] | None = None) -> Non
     try:
         conformed = conform_to_target(validated(pending, declared_types or {}), dict(gold.dtypes))
     except ConversionError as error:
-        result.outcome, result.failed_column, result.unconvertible_rows = Outcome.MERGE_FAILURE, error.column, error.rows
+        result.outcome = Outcome.MERGE_FAILURE
+        result.failed_column, result.unconvertible_rows = error.column, error.rows
         run.log("MERGE", str(error), "EXCEPTION")
         return
     inserted = result.gold_rows_inserted = warehouse.gold.append(conformed, {_MERGED_NOTE: bronze_version}).row_count

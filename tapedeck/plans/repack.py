@@ -50,9 +50,10 @@ def compact_files(stage: Stage, contract: Contract, root: str, max_file_bytes: i
     write_files(_assign_files(blocks, contract, max_file_bytes), output.root)
 
     read_back = _dated_records(output.lines(), contract)
-    surplus = read_back.selectExpr("month", "-1L AS records").union(counts).groupBy("month").agg(F.sum("records").alias("n"))
+    entries = read_back.selectExpr("month", "-1L AS records").union(counts)
+    surplus = entries.groupBy("month").agg(F.sum("records").alias("n"))
     if differing := surplus.where("n <> 0").first():
-        raise RuntimeError(f"The files for month {differing.month!r} in {root} do not hold the staged number of records")
+        raise RuntimeError(f"Month {differing.month!r} in {root} does not hold the staged number of records")
     month = F.expr("nullif(month, '') AS file_month")
     return read_back.select(F.col(PATH).alias("output_file"), month, *project_by_contract(contract))
 

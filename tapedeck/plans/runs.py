@@ -69,7 +69,8 @@ class RunResult:
 
 def results_frame(spark: SparkSession, results: Sequence[RunResult]) -> DataFrame:
     """Run results as rows, with a column for every field but ``error``."""
-    types = {field.name: "bigint" if field.type is int else "string" for field in fields(RunResult) if field.name != "error"}
+    columns = (field for field in fields(RunResult) if field.name != "error")
+    types = {field.name: "bigint" if field.type is int else "string" for field in columns}
     rows = [[getattr(result, name) for name in types] for result in results]
     return small_frame(spark, rows, ", ".join(f"{name} {data_type}" for name, data_type in types.items()))
 
@@ -101,7 +102,8 @@ class Run:
         """Note a step. It is stored by the next :meth:`save`."""
         event_id, seq = self._first_event_id + len(self._events), STEPS.index(step) + 1
         result_json = json.dumps([counts]) if counts else None
-        self._events.append(Event(event_id, self.result.run_id, seq, datetime.now(UTC), step, severity, message, result_json))
+        event = Event(event_id, self.result.run_id, seq, datetime.now(UTC), step, severity, message, result_json)
+        self._events.append(event)
         logger.info("Run %s, %s: %s", self.result.run_id, step, message)
 
     def save(self) -> None:

@@ -11,7 +11,8 @@ results AS (
 
 def _whole_number_sum(key: str) -> str:
     value = f"""json_extract(e, '$."{key}"')"""
-    numbers = f"list_transform(elements, lambda e: IF(json_type({value}) LIKE '%BIGINT', TRY_CAST({value} AS BIGINT), 0))"
+    whole = f"IF(json_type({value}) LIKE '%BIGINT', TRY_CAST({value} AS BIGINT), 0)"
+    numbers = f"list_transform(elements, lambda e: {whole})"
     return f"CAST(coalesce(list_sum({numbers}), 0) AS BIGINT)"
 
 
@@ -21,7 +22,8 @@ SELECT run_id, start_time, end_time, processing_time_hhmmss, procedure_run_repor
 FROM audit_runs WHERE run_id NOT IN (SELECT run_id FROM logged_runs)
 UNION ALL
 SELECT run_id, coalesce(start_time, started), ended,
-       strftime(TIMESTAMP '2000-01-01' + to_seconds({seconds_between("coalesce(start_time, started)", "ended")}), '%H:%M:%S'),
+       strftime(TIMESTAMP '2000-01-01' + to_seconds({seconds_between("coalesce(start_time, started)", "ended")}),
+           '%H:%M:%S'),
        report, exceptions
 FROM logged_runs LEFT JOIN audit_runs USING (run_id)
 """
@@ -34,7 +36,8 @@ rejections AS (
 courses AS (
     SELECT run_id, first(step_name ORDER BY seq, event_id) FILTER (severity = 'EXCEPTION') AS failed_step,
            bool_or(severity = 'WARNING') AS warned,
-           CAST(sum(IF(step_name = 'MERGE', {_whole_number_sum("number of rows inserted")}, 0)) AS BIGINT) AS rows_inserted
+           CAST(sum(IF(step_name = 'MERGE', {_whole_number_sum("number of rows inserted")}, 0)) AS BIGINT)
+               AS rows_inserted
     FROM results GROUP BY run_id)
 SELECT run_id,
        CASE WHEN failed_step IS NOT NULL
@@ -49,7 +52,8 @@ FROM logged_runs r JOIN courses USING (run_id)
 COPY_RESULT_CHECK = f"""
 WITH {_RESULTS},
 copies AS (
-    SELECT *, coalesce(len(list_filter(elements, lambda e: json_type(e) IS DISTINCT FROM 'OBJECT')) = 0, false) AS readable
+    SELECT *, coalesce(len(list_filter(elements, lambda e: json_type(e) IS DISTINCT FROM 'OBJECT')) = 0, false)
+               AS readable
     FROM results WHERE step_name = 'COPY')
 SELECT event_id, run_id, readable, len(elements) AS file_count,
        len(list_filter(elements, lambda e: json_extract_string(e, '$.status') <> 'LOADED')) AS not_loaded,
@@ -63,7 +67,8 @@ LATEST_RUN = "FROM audit_runs ORDER BY start_time DESC, run_id DESC LIMIT 1"
 
 EXCEPTION_MESSAGE_COUNTS = f"""
 WITH pieces AS (
-    SELECT *, list_filter(string_split(exception_messages, chr(10) || '--'), lambda m: m <> '') AS messages FROM audit_runs)
+    SELECT *, list_filter(string_split(exception_messages, chr(10) || '--'), lambda m: m <> '') AS messages
+    FROM audit_runs)
 SELECT {utc_month("start_time")} AS run_month, message, count(*) AS occurrences, count(DISTINCT run_id) AS run_count,
        count(DISTINCT run_id) FILTER (message = messages[-1]) AS times_last, min(start_time) AS first_seen,
        max(start_time) AS last_seen
@@ -78,7 +83,8 @@ runs AS (
     FROM logged_runs r),
 months AS (
     SELECT {utc_month("started")} AS run_month, count(*) AS run_count, count(*) FILTER (failed) AS failed_runs,
-           count(*) - count(ended) AS unfinished_runs, list(seconds ORDER BY seconds) FILTER (ended IS NOT NULL) AS durations,
+           count(*) - count(ended) AS unfinished_runs,
+           list(seconds ORDER BY seconds) FILTER (ended IS NOT NULL) AS durations,
            CAST(coalesce(sum(loaded), 0) AS BIGINT) AS rows_loaded
     FROM runs GROUP BY run_month)
 SELECT run_month, run_count, failed_runs, unfinished_runs, durations[(len(durations) + 1) // 2] AS median_seconds,

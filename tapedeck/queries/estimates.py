@@ -21,7 +21,8 @@ def approx_distinct_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries = data.working_copy().table("loan_sketches")
     summaries.replace(sketches.distinct_summaries(data.bronze, "loan_id", keys))
     grain = "array('TOTAL', 'SERVICER', 'MONTH')[depth] AS grain"
-    return sketches.roll_up_distinct(summaries.read(), keys).selectExpr(grain, *keys, "row_count", "estimate AS approx_loans")
+    totals = sketches.roll_up_distinct(summaries.read(), keys)
+    return totals.selectExpr(grain, *keys, "row_count", "estimate AS approx_loans")
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,15 +32,19 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placeholder ids and other values that make up at least 1% of a key, servicer or state column."""
-    return sketches.frequent_values(Dataset(spark, data_dir).bronze, ["loan_id", "business_key", "servicer_name", "state"])
+    columns = ["loan_id", "business_key", "servicer_name", "state"]
+    return sketches.frequent_values(Dataset(spark, data_dir).bronze, columns)
 
 
 def near_duplicate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of loads that have at least 80% of their distinct records in common."""
-    return similar_loads(Dataset(spark, data_dir).bronze, LOAN_FEED).withColumnRenamed("similarity", "approx_similarity")
+    pairs = similar_loads(Dataset(spark, data_dir).bronze, LOAN_FEED)
+    return pairs.withColumnRenamed("similarity", "approx_similarity")
 
 
-def expected_row_count_model(spark: SparkSession, data_dir: str, learn_before: datetime = LOAD_HISTORY_END) -> DataFrame:
+def expected_row_count_model(
+    spark: SparkSession, data_dir: str, learn_before: datetime = LOAD_HISTORY_END
+) -> DataFrame:
     """Learn each pool's usual file size from the earlier loads, and flag the unusual ones among the later."""
     return flag_unusual_loads(Dataset(spark, data_dir).working_copy("bronze"), learn_before)
 
@@ -49,7 +54,9 @@ def expected_balance_model(spark: SparkSession, data_dir: str, learn_before: dat
     return score_balances(Dataset(spark, data_dir).working_copy("bronze"), learn_before.date())
 
 
-def renamed_column_suggestions(spark: SparkSession, data_dir: str, learn_before: datetime = ARRIVAL_HISTORY_END) -> DataFrame:
+def renamed_column_suggestions(
+    spark: SparkSession, data_dir: str, learn_before: datetime = ARRIVAL_HISTORY_END
+) -> DataFrame:
     """Learn what each expected column's values look like, and name every column of the later files from its values."""
     data = Dataset(spark, data_dir)
     return suggest_column_names(data.stage(), data.working_copy("expected_columns"), learn_before)

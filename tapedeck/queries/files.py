@@ -38,7 +38,7 @@ def schema_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_gate_widened(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's verdict under the gate that tolerates precision and refuses reordering, beside the standard gate's."""
+    """Each file's verdict under the gate that tolerates precision and refuses reordering, beside the standard one."""
     data = Dataset(spark, data_dir)
     return reports.compare_gates(staged_profiles(data), data.contract)
 

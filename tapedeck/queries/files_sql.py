@@ -28,14 +28,16 @@ SCHEMA_DRIFT_LAYOUTS = f"""
 WITH {PARSED},
 counted AS (
     SELECT names, count(*) AS file_count, count(DISTINCT split_part(relative_path, '/', 1)) AS pool_count,
-           CAST(sum(record_count) AS BIGINT) AS record_count, min(last_modified) AS first_seen, max(last_modified) AS last_seen,
+           CAST(sum(record_count) AS BIGINT) AS record_count, min(last_modified) AS first_seen,
+           max(last_modified) AS last_seen,
            (SELECT list(column_name) FROM expected_columns) AS wanted
     FROM layouts WHERE len(names) > 0 GROUP BY names)
 SELECT array_to_string(list_transform(names, lambda n: '"' || replace(n, '"', '""') || '"'), '|') AS layout,
        * EXCLUDE (names, wanted),
        coalesce(array_to_string(list_sort(list_filter(wanted, lambda n: NOT list_contains(names, n))), ','), '')
            AS missing_names,
-       coalesce(array_to_string(list_sort(list_distinct(list_filter(names, lambda n: NOT list_contains(wanted, n)))), ','), '')
+       coalesce(array_to_string(list_sort(list_distinct(list_filter(names, lambda n: NOT list_contains(wanted, n)))),
+           ','), '')
            AS extra_names
 FROM counted
 """
@@ -57,10 +59,12 @@ WITH paths AS (
           UNION ALL SELECT file_name, 'ledger', NULL FROM load_ledger
           UNION ALL SELECT DISTINCT file_name, 'bronze', NULL FROM bronze_loans)),
 owed AS (
-    SELECT pool, strftime(unnest(generate_series(DATE '2023-01-01', DATE '2024-03-01', INTERVAL 1 MONTH)), '%Y-%m') AS due_month
+    SELECT pool, strftime(unnest(generate_series(DATE '2023-01-01', DATE '2024-03-01', INTERVAL 1 MONTH)), '%Y-%m')
+               AS due_month
     FROM (SELECT DISTINCT pool FROM paths)),
 counted AS (
-    SELECT pool, due_month, count(*) FILTER (place = 'stage') AS staged_files, count(*) FILTER (place = 'ledger') AS attempts,
+    SELECT pool, due_month, count(*) FILTER (place = 'stage') AS staged_files,
+           count(*) FILTER (place = 'ledger') AS attempts,
            min(arrived) AS waiting_since
     FROM owed LEFT JOIN paths USING (pool, due_month) GROUP BY ALL HAVING count(*) FILTER (place = 'bronze') = 0)
 SELECT pool, due_month, IF(staged_files > 0, 'WAITING', IF(attempts > 0, 'ATTEMPTED', 'NOT_RECEIVED')) AS finding,

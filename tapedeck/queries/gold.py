@@ -15,11 +15,12 @@ def merge_into_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Dataset(spark, data_dir).working_copy("bronze", "gold")
     gold, before = warehouse.gold, warehouse.gold.version().number
     merge.merge_into_gold(warehouse).raise_for_error()
-    return gold.read(before).selectExpr("*", "false AS inserted").union(gold.added_since(before).selectExpr("*", "true"))
+    old, new = gold.read(before), gold.added_since(before)
+    return old.selectExpr("*", "false AS inserted").union(new.selectExpr("*", "true AS inserted"))
 
 
 def merge_retry_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: merge with ``file_month`` wrongly declared an integer, then twice as text; one row per attempt."""
+    """A recovery drill: merge with ``file_month`` wrongly declared an integer, then twice as text; one row each."""
     warehouse = Dataset(spark, data_dir).working_copy("bronze", "gold")
     rows = []
     for attempt, month_type in enumerate(["int", "string", "string"], 1):

@@ -28,7 +28,8 @@ attempts AS (
     FROM (SELECT count(*) AS pending, count(*) FILTER (NOT regexp_full_match(file_month, '[0-9]{{1,9}}')) AS unfit
           FROM silver WHERE {UNMERGED}))
 SELECT attempt, IF(attempt < first_success, 'MERGE_FAILURE', 'SUCCESS') AS outcome,
-       IF(attempt < first_success, 'file_month', NULL) AS failed_column, IF(attempt = 1, unfit, 0) AS unconvertible_rows,
+       IF(attempt < first_success, 'file_month', NULL) AS failed_column,
+       IF(attempt = 1, unfit, 0) AS unconvertible_rows,
        IF(attempt = first_success, pending, 0) AS rows_inserted,
        (SELECT count(*) FROM gold_loans) + IF(attempt < first_success, 0, pending) AS gold_rows
 FROM attempts
@@ -61,10 +62,11 @@ _TYPED = {
     "interest_rate": RATE,
     "updated_at": instant("updated_at"),
 }
+_CONVERTED = ", ".join(f"{sql} AS {name}" for name, sql in _TYPED.items())
+_FAILURES = ", ".join(f"IF({name} IS NOT NULL AND {sql} IS NULL, '{name}', NULL)" for name, sql in _TYPED.items())
 GOLD_TYPED_TABLE = f"""
-SELECT file_record_unique_key, loan_id, servicer_name, state, {", ".join(f"{sql} AS {name}" for name, sql in _TYPED.items())},
-       nullif(concat_ws(',', {", ".join(f"IF({name} IS NOT NULL AND {sql} IS NULL, '{name}', NULL)" for name, sql in _TYPED.items())}),
-              '') AS failed_columns
+SELECT file_record_unique_key, loan_id, servicer_name, state, {_CONVERTED},
+       nullif(concat_ws(',', {_FAILURES}), '') AS failed_columns
 FROM gold_loans
 """
 
@@ -86,7 +88,8 @@ sources AS (
     SELECT file_record_unique_key, [{PAYLOAD}] AS source_payload, small OR spoiled AS rejected
     FROM (SELECT * REPLACE ({TIDY_STATE} AS state) FROM bronze_loans) JOIN silver_loads USING (file_unique_key))
 SELECT file_record_unique_key, loan_id,
-       CASE WHEN source_payload IS NULL THEN 'SOURCE_MISSING' WHEN source_payload IS DISTINCT FROM [{PAYLOAD}] THEN 'ALTERED'
+       CASE WHEN source_payload IS NULL THEN 'SOURCE_MISSING'
+           WHEN source_payload IS DISTINCT FROM [{PAYLOAD}] THEN 'ALTERED'
             WHEN rejected THEN 'LOAD_REJECTED'
             WHEN file_record_unique_key IN (SELECT file_record_unique_key FROM silver) THEN 'CURRENT'
             ELSE 'SUPERSEDED' END AS finding,

@@ -51,7 +51,8 @@ def monthly_run_to_gold(spark: SparkSession, data_dir: str, loaded_at: datetime
     data = Dataset(spark, data_dir)
     warehouse = data.working_copy("expected_columns", "bronze", "gold", "ledger")
     before = warehouse.gold.version().number
-    landing = data.stage(ingestion.without_halting_files(data.stage(), data.ledger, LOAN_FEED.separator)).restore()
+    archive = data.stage()
+    landing = archive.only(ingestion.without_halting_files(archive, data.ledger, LOAN_FEED.separator)).restore()
     run_monthly(landing, warehouse, loaded_at=loaded_at).raise_for_error()
     return warehouse.gold.added_since(before)
 
@@ -91,7 +92,8 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         ingestion.publish_rows(warehouse, load)
 
     ingest(data.stage(), warehouse, policy, loaded_at=RUN_TIME).raise_for_error()
-    return warehouse.bronze.added_since(before).select("file_name", "file_row_number", "loaded_at", "file_unique_key", *PAYLOAD)
+    gained = warehouse.bronze.added_since(before)
+    return gained.select("file_name", "file_row_number", "loaded_at", "file_unique_key", *PAYLOAD)
 
 
 def ingest_previous_month(spark: SparkSession, data_dir: str, run_date: date = RUN_TIME.date()) -> DataFrame:
@@ -134,7 +136,13 @@ def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest(data.stage(), warehouse, policy, loaded_at=RUN_TIME).raise_for_error()
     candidates = warehouse.file_results.read().where("file_status <> 'SCHEMA_REJECTED'")
     return candidates.withColumn("pool", pool_of("file_name")).selectExpr(
-        "file_name", "pool", "file_status AS load_status", "rows_parsed", "rows_loaded", "blocking_file", "blocking_line"
+        "file_name",
+        "pool",
+        "file_status AS load_status",
+        "rows_parsed",
+        "rows_loaded",
+        "blocking_file",
+        "blocking_line",
     )
 
 

@@ -69,7 +69,8 @@ runs AS (
            (SELECT count(*) FROM added1) AS bronze_rows_added, (SELECT count(*) FROM merged1) AS gold_rows_inserted
     FROM gated WHERE {_EARLY} AND NOT loaded_before
     UNION ALL
-    SELECT 2, count(*), count(*) FILTER (status = 'LOADED'), (SELECT count(*) FROM added2), (SELECT count(*) FROM merged2)
+    SELECT 2, count(*), count(*) FILTER (status = 'LOADED'), (SELECT count(*) FROM added2),
+           (SELECT count(*) FROM merged2)
     FROM gated WHERE NOT {_EARLY} AND NOT loaded_before
     UNION ALL
     SELECT 3, 0, 0, 0, 0)
@@ -96,7 +97,8 @@ _PAYLOAD_BY_NAME = ", ".join(
 )
 INGEST_EVOLVING_SCHEMA = f"""
 WITH {PARSED}
-SELECT relative_path AS file_name, TIMESTAMPTZ '2024-04-10 00:00:00+00' AS loaded_at, file_row_number, {_PAYLOAD_BY_NAME},
+SELECT relative_path AS file_name, TIMESTAMPTZ '2024-04-10 00:00:00+00' AS loaded_at, file_row_number,
+       {_PAYLOAD_BY_NAME},
        fields[list_position(names, 'days_past_due')] AS days_past_due,
        fields[list_position(names, 'escrow_balance')] AS escrow_balance,
        fields[list_position(names, 'investor_code')] AS investor_code
@@ -118,14 +120,16 @@ WHERE relative_path IN (SELECT relative_path FROM layouts WHERE expected_header)
 
 LOAD_ALL_OR_NOTHING = f"""
 WITH {PARSED},
-candidates AS (SELECT *, split_part(relative_path, '/', 1) AS pool FROM layouts WHERE expected_header AND NOT loaded_before),
+candidates AS (SELECT *, split_part(relative_path, '/', 1) AS pool FROM layouts
+      WHERE expected_header AND NOT loaded_before),
 faults AS (
     SELECT pool, min(relative_path) AS blocking_file, arg_min(malformed_line, relative_path) AS blocking_line
     FROM candidates WHERE malformed_count > 0 GROUP BY pool)
 SELECT relative_path AS file_name, pool,
        CASE WHEN malformed_count > 0 THEN 'LOAD_FAILED' WHEN blocking_file IS NULL THEN 'LOADED' ELSE 'HELD_BACK' END
            AS load_status,
-       record_count AS rows_parsed, IF(blocking_file IS NULL, record_count, 0) AS rows_loaded, blocking_file, blocking_line
+       record_count AS rows_parsed, IF(blocking_file IS NULL, record_count, 0) AS rows_loaded, blocking_file,
+       blocking_line
 FROM candidates LEFT JOIN faults USING (pool)
 """
 
@@ -150,7 +154,8 @@ RELOAD_CORRECTED_FILES = f"""
 WITH {PARSED},
 staged AS (
     SELECT relative_path AS file_name, list(fields ORDER BY file_row_number) AS content FROM records
-    WHERE relative_path IN (SELECT relative_path FROM layouts WHERE expected_header AND malformed_count = 0) GROUP BY ALL),
+    WHERE relative_path IN (SELECT relative_path FROM layouts WHERE expected_header AND malformed_count = 0)
+    GROUP BY ALL),
 newest AS (
     SELECT file_name, list([{PAYLOAD}] ORDER BY file_row_number) AS content FROM bronze_loans b
     WHERE loaded_at = (SELECT max(loaded_at) FROM bronze_loans WHERE file_name = b.file_name) GROUP BY ALL),
@@ -165,7 +170,8 @@ FROM records WHERE relative_path IN (FROM corrected)
 PURGE_PARTIAL_LOADS = f"""
 WITH {LOADS},
 checked AS (
-    SELECT l.*, max(r.rows_loaded) AS rows_expected, coalesce(bool_or(r.rows_loaded = l.record_count), false) AS complete
+    SELECT l.*, max(r.rows_loaded) AS rows_expected,
+           coalesce(bool_or(r.rows_loaded = l.record_count), false) AS complete
     FROM loads l LEFT JOIN load_ledger r
       ON r.file_name = l.file_name AND r.attempted_at = l.loaded_at AND r.load_status = 'LOADED'
     GROUP BY ALL)

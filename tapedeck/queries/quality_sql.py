@@ -59,7 +59,8 @@ drops AS (
     FROM (SELECT pass, mean, unnest(kept) AS record_count FROM passes)
     GROUP BY record_count HAVING max(pass) < (SELECT max(pass) FROM passes))
 SELECT file_unique_key, record_count, dropped_in_round,
-       CASE WHEN record_count < mean THEN 'TOO_SMALL' WHEN record_count > mean THEN 'TOO_LARGE' ELSE 'NORMAL' END AS verdict,
+       CASE WHEN record_count < mean THEN 'TOO_SMALL'
+           WHEN record_count > mean THEN 'TOO_LARGE' ELSE 'NORMAL' END AS verdict,
        (SELECT mean FROM passes ORDER BY pass DESC LIMIT 1) AS final_mean,
        (SELECT deviation FROM passes ORDER BY pass DESC LIMIT 1) AS final_deviation
 FROM loads LEFT JOIN drops USING (record_count)
@@ -84,7 +85,8 @@ WHERE business_key IS NOT NULL GROUP BY business_key HAVING count(*) > 1
 """
 
 BUSINESS_KEY_MISMATCHES = f"""
-SELECT file_record_unique_key, file_name, loan_id, reporting_month, business_key, loan_id || reporting_month AS expected_key,
+SELECT file_record_unique_key, file_name, loan_id, reporting_month, business_key,
+       loan_id || reporting_month AS expected_key,
        CASE WHEN NOT starts_with(business_key, loan_id) OR {month("rest")} IS NULL THEN 'GARBLED'
             WHEN {month("rest")} = {month("reporting_month")} THEN 'PADDING' ELSE 'OTHER_MONTH' END AS kind
 FROM (SELECT *, substr(business_key, length(loan_id) + 1) AS rest FROM bronze_loans) WHERE business_key <> expected_key
@@ -92,7 +94,8 @@ FROM (SELECT *, substr(business_key, length(loan_id) + 1) AS rest FROM bronze_lo
 
 PAYLOAD_COLUMN_PROFILE = f"""
 SELECT file_month, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
-       count(*) FILTER (cell = '') AS empty_count, count(DISTINCT cell) AS distinct_count, max(length(cell)) AS max_length,
+       count(*) FILTER (cell = '') AS empty_count, count(DISTINCT cell) AS distinct_count,
+       max(length(cell)) AS max_length,
        count(cell) FILTER (CASE column_name WHEN 'reporting_month' THEN {month("cell")} IS NULL
                                             WHEN 'balance' THEN NOT {is_number("cell")}
                                             WHEN 'interest_rate' THEN NOT {is_number("replace(cell, '%', '')")}
@@ -105,12 +108,14 @@ WITH {SILVER},
 receipts AS (FROM load_ledger WHERE load_status = 'LOADED'),
 counted AS (
     SELECT file_name,
-           (SELECT CAST(coalesce(sum(rows_loaded), 0) AS BIGINT) FROM receipts WHERE file_name = f.file_name) AS ledger_rows,
+           (SELECT CAST(coalesce(sum(rows_loaded), 0) AS BIGINT) FROM receipts WHERE file_name = f.file_name)
+               AS ledger_rows,
            (SELECT count(*) FROM bronze_loans WHERE file_name = f.file_name) AS bronze_rows,
            (SELECT count(*) FROM silver WHERE file_name = f.file_name) AS silver_rows,
            (SELECT count(*) FROM gold_loans WHERE file_name = f.file_name) AS gold_rows,
            (SELECT count(*) FROM (FROM silver WHERE {UNMERGED}) WHERE file_name = f.file_name) AS unmerged_rows
-    FROM (SELECT file_name FROM receipts UNION SELECT file_name FROM bronze_loans UNION SELECT file_name FROM gold_loans) f)
+    FROM (SELECT file_name FROM receipts UNION SELECT file_name FROM bronze_loans UNION SELECT file_name
+          FROM gold_loans) f)
 SELECT *, CASE WHEN bronze_rows = 0 THEN 'NOT_IN_BRONZE' WHEN ledger_rows <> bronze_rows THEN 'COUNT_DIFFERS'
                WHEN unmerged_rows > 0 THEN 'MERGE_PENDING' ELSE 'RECONCILED' END AS finding
 FROM counted
@@ -118,7 +123,8 @@ FROM counted
 
 SERVICER_QUALITY_SCORECARD = f"""
 SELECT servicer_name, count(*) AS row_count, count(DISTINCT loan_id) AS loan_count, count(*) FILTER (bad) AS bad_rows,
-       count(DISTINCT file_unique_key) FILTER (bad) AS loads_spoiled, count(*) FILTER (spoiled AND NOT bad) AS good_rows_lost,
+       count(DISTINCT file_unique_key) FILTER (bad) AS loads_spoiled,
+       count(*) FILTER (spoiled AND NOT bad) AS good_rows_lost,
        count(*) - count(DISTINCT [{PAYLOAD}]) AS repeated_rows
 FROM (SELECT *, {IS_BAD} AS bad, bool_or(bad) OVER (PARTITION BY file_unique_key) AS spoiled FROM bronze_loans)
 GROUP BY servicer_name

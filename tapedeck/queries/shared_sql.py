@@ -27,11 +27,13 @@ def is_number(text: str) -> str:
 
 
 def amount(text: str) -> str:
-    return f"CASE WHEN {is_number(text)} THEN CAST(round(TRY_CAST(trim({text}) AS DECIMAL(38, 18)), 2) AS DECIMAL(38, 2)) END"
+    rounded = f"round(TRY_CAST(trim({text}) AS DECIMAL(38, 18)), 2)"
+    return f"CASE WHEN {is_number(text)} THEN CAST({rounded} AS DECIMAL(38, 2)) END"
 
 
 def month(text: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '(19|2[0-9])[0-9]{{2}}-[0-9]{{1,2}}') THEN TRY_CAST({text} || '-01' AS DATE) END"
+    spelling = "(19|2[0-9])[0-9]{2}-[0-9]{1,2}"
+    return f"CASE WHEN regexp_full_match({text}, '{spelling}') THEN TRY_CAST({text} || '-01' AS DATE) END"
 
 
 def instant(text: str) -> str:
@@ -46,7 +48,8 @@ def utc_month(timestamp: str) -> str:
 
 
 def seconds_between(start: str, end: str) -> str:
-    return f"date_diff('second', date_trunc('second', timezone('UTC', {start})), date_trunc('second', timezone('UTC', {end})))"
+    start, end = (f"date_trunc('second', timezone('UTC', {moment}))" for moment in (start, end))
+    return f"date_diff('second', {start}, {end})"
 
 
 def month_of_path(path: str) -> str:
@@ -60,7 +63,8 @@ RATE = amount("replace(interest_rate, '%', '')")
 IS_BAD = f"""(reporting_month IS NULL OR loan_id IS NULL OR business_key IS NULL
     OR (balance IS NOT NULL AND coalesce({BALANCE} < 0, true))
     OR (interest_rate IS NOT NULL AND coalesce({RATE} NOT BETWEEN 0 AND 25, true)))"""
-TIDY_STATE = r"""coalesce(MAP {'GUAM': 'GU', 'OHIO': 'OH', 'D.C.': 'DC'}[state], regexp_replace(state, '^NEW (.?).*', 'N\1', 's'))"""
+TIDY_STATE = r"""coalesce(MAP {'GUAM': 'GU', 'OHIO': 'OH', 'D.C.': 'DC'}[state],
+    regexp_replace(state, '^NEW (.?).*', 'N\1', 's'))"""
 
 
 def silver(source: str = "bronze_loans", name: str = "silver") -> str:
@@ -100,10 +104,12 @@ records AS (
     FROM split_lines JOIN headers USING (relative_path) WHERE file_row_number > 0),
 layouts AS (
     SELECT f.*, coalesce(h.names, []) AS names,
-           coalesce(h.names = (SELECT list(column_name ORDER BY order_id) FROM expected_columns), false) AS expected_header,
+           coalesce(h.names = (SELECT list(column_name ORDER BY order_id) FROM expected_columns), false)
+               AS expected_header,
            (SELECT count(*) FROM records r WHERE r.relative_path = f.relative_path) AS record_count,
            (SELECT count(*) FROM records r WHERE r.relative_path = f.relative_path AND malformed) AS malformed_count,
-           (SELECT min(line_number) FROM records r WHERE r.relative_path = f.relative_path AND malformed) AS malformed_line,
+           (SELECT min(line_number) FROM records r WHERE r.relative_path = f.relative_path AND malformed)
+               AS malformed_line,
            f.relative_path IN (SELECT file_name FROM load_ledger WHERE load_status = 'LOADED') AS loaded_before
     FROM stage_files f LEFT JOIN headers h USING (relative_path))"""
 
@@ -127,14 +133,16 @@ file_columns AS (
            CASE WHEN numbers THEN printf('NUMBER(%d, %d)', whole + decimals, decimals)
                 WHEN instants THEN 'TIMESTAMP_NTZ' ELSE 'TEXT' END AS data_type,
            coalesce(value_count, 0) AS value_count
-    FROM (SELECT relative_path, generate_subscripts(names, 1) - 1 AS order_id, unnest(names) AS column_name FROM headers)
+    FROM (SELECT relative_path, generate_subscripts(names, 1) - 1 AS order_id, unnest(names) AS column_name
+          FROM headers)
     LEFT JOIN value_kinds USING (relative_path, order_id)),
 fitting AS (
     SELECT relative_path FROM file_columns GROUP BY ALL
     HAVING list_sort(list(DISTINCT [column_name, data_type]))
            = (SELECT list_sort(list([column_name, data_type])) FROM expected_columns)),
 gated AS (
-    SELECT *, relative_path IN (FROM fitting) AS fits, relative_path NOT IN (SELECT file_name FROM gold_loans) AS is_new,
+    SELECT *, relative_path IN (FROM fitting) AS fits,
+           relative_path NOT IN (SELECT file_name FROM gold_loans) AS is_new,
            CASE WHEN relative_path NOT IN (FROM fitting) THEN 'SCHEMA_REJECTED' WHEN loaded_before THEN 'LOAD_SKIPPED'
                 WHEN malformed_count > 0 THEN 'LOAD_FAILED' ELSE 'LOADED' END AS status
     FROM layouts)"""
@@ -151,7 +159,8 @@ def loaded_rows(condition: str, day: str = "2024-04-10") -> str:
     """The bronze rows of the ``gated`` files that load and meet ``condition``, loaded at the start of ``day``."""
     return f"""
     SELECT TIMESTAMPTZ '{day} 00:00:00+00' AS loaded_at, relative_path AS file_name,
-           {month_of_path("relative_path")} AS file_month, md5('{day} 00:00:00.000' || relative_path) AS file_unique_key,
+           {month_of_path("relative_path")} AS file_month,
+           md5('{day} 00:00:00.000' || relative_path) AS file_unique_key,
            file_row_number, md5('{day} 00:00:00.000' || relative_path || file_row_number) AS file_record_unique_key,
            {PAYLOAD_BY_POSITION}
     FROM records WHERE relative_path IN (SELECT relative_path FROM gated WHERE status = 'LOADED' AND {condition})"""
@@ -164,7 +173,8 @@ def widened(data_type: str) -> str:
 def mismatches(types_match: str = "c.data_type = e.data_type") -> str:
     """One row per unmatched file column ``c`` or expected column ``e``; needs ``GATED``."""
     return f"""
-    SELECT relative_path AS inbound_file_name, column_name AS inbound_file_column_name, order_id AS inbound_file_order_id,
+    SELECT relative_path AS inbound_file_name, column_name AS inbound_file_column_name,
+           order_id AS inbound_file_order_id,
            {widened("data_type")} AS inbound_file_datatype, 'expected_columns' AS admin_file_name,
            NULL AS admin_file_schema_column_name, NULL AS admin_file_schema_order_id, NULL AS admin_file_schema_datatype
     FROM file_columns c JOIN stage_files USING (relative_path)

@@ -4,7 +4,8 @@ from tapedeck.queries.shared_sql import BALANCE, COLUMNS, IS_BAD, RATE, SILVER,
 
 _LOAN_MONTHS = f"""{SILVER},
 dated AS (
-    SELECT *, {month("reporting_month")} AS month_start, count(*) OVER (PARTITION BY loan_id, month_start) AS version_count
+    SELECT *, {month("reporting_month")} AS month_start,
+           count(*) OVER (PARTITION BY loan_id, month_start) AS version_count
     FROM silver_trusted WHERE month_start IS NOT NULL),
 loan_months AS ({best_per("dated", "loan_id, month_start")})"""
 
@@ -51,11 +52,13 @@ compared AS (
     SELECT n.loan_id, n.month_start,
            IF(o.loan_id IS NULL, NULL, concat_ws(',',
                IF(n.servicer_name IS DISTINCT FROM o.servicer_name, 'servicer_name', NULL),
-               IF(n.amount IS DISTINCT FROM o.amount, 'balance', NULL), IF(n.rate IS DISTINCT FROM o.rate, 'interest_rate', NULL),
+               IF(n.amount IS DISTINCT FROM o.amount, 'balance', NULL),
+               IF(n.rate IS DISTINCT FROM o.rate, 'interest_rate', NULL),
                IF(n.state IS DISTINCT FROM o.state, 'state', NULL))) AS changed_columns,
            date_diff('month', o.month_start, n.month_start) - 1 AS months_skipped, n.amount - o.amount AS balance_change
     FROM priced n ASOF LEFT JOIN priced o ON n.loan_id = o.loan_id AND n.month_start > o.month_start)
-SELECT loan_id, month_start, IF(changed_columns IS NULL, 'NEW', IF(changed_columns = '', 'NO_CHANGE', 'CHANGED')) AS change_kind,
+SELECT loan_id, month_start, IF(changed_columns IS NULL, 'NEW', IF(changed_columns = '', 'NO_CHANGE', 'CHANGED'))
+           AS change_kind,
        changed_columns, months_skipped, balance_change
 FROM compared
 """
@@ -64,8 +67,10 @@ BALANCE_ROLL_FORWARD = f"""
 WITH {_LOAN_MONTHS},
 held AS (SELECT loan_id, servicer_name, month_start, coalesce({BALANCE}, 0) AS amount FROM loan_months),
 carried AS (SELECT * REPLACE (CAST(month_start + INTERVAL 1 MONTH AS DATE) AS month_start) FROM held)
-SELECT coalesce(n.servicer_name, o.servicer_name) AS servicer_name, coalesce(n.month_start, o.month_start) AS month_start,
-       coalesce(sum(o.amount), 0) AS opening_balance, coalesce(sum(n.amount) FILTER (o.loan_id IS NULL), 0) AS gained_balance,
+SELECT coalesce(n.servicer_name, o.servicer_name) AS servicer_name,
+       coalesce(n.month_start, o.month_start) AS month_start,
+       coalesce(sum(o.amount), 0) AS opening_balance,
+       coalesce(sum(n.amount) FILTER (o.loan_id IS NULL), 0) AS gained_balance,
        coalesce(sum(o.amount) FILTER (n.loan_id IS NULL), 0) AS lost_balance,
        coalesce(sum(n.amount - o.amount), 0) AS kept_change, coalesce(sum(n.amount), 0) AS closing_balance,
        count(*) FILTER (o.loan_id IS NULL) AS loans_gained, count(*) FILTER (n.loan_id IS NULL) AS loans_lost

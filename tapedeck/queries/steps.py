@@ -57,13 +57,15 @@ def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = Dataset(spark, data_dir).stage().restore().lines()
     records = file_records(lines, file_headers(lines, [SEPARATOR]), [SEPARATOR])
     fields = records.selectExpr(PATH, "file_row_number", "posexplode_outer(fields) AS (position, field)")
-    return fields.select(PATH, "file_row_number", F.expr("bigint(position) AS order_id"), unquote("field").alias("value"))
+    values = fields.withColumn("value", unquote("field"))
+    return values.selectExpr(PATH, "file_row_number", "bigint(position) AS order_id", "value")
 
 
 def file_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's number within its file, beside its line number."""
     data = Dataset(spark, data_dir)
-    return number_lines(data.lines, data.files).where("file_row_number > 0").select(PATH, "line_number", "file_row_number")
+    records = number_lines(data.lines, data.files).where("file_row_number > 0")
+    return records.select(PATH, "line_number", "file_row_number")
 
 
 def attach_file_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,12 +147,12 @@ def scan_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load's stored key beside the key computed afresh from its time and name."""
     loads = quality.file_row_counts(Dataset(spark, data_dir).bronze)
-    return loads.select(LOAD_KEY, lineage.file_key("loaded_at", "file_name").alias("computed_key"))
+    return loads.select(LOAD_KEY, lineage.file_key(lineage.load_label("loaded_at", "file_name")).alias("computed_key"))
 
 
 def record_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's stored key beside the key computed afresh from its lineage."""
-    computed = lineage.record_key("loaded_at", "file_name", "file_row_number")
+    computed = lineage.record_key(lineage.load_label("loaded_at", "file_name"), "file_row_number")
     return Dataset(spark, data_dir).bronze.select(RECORD_KEY, computed.alias("computed_key"))
 
 

@@ -57,7 +57,8 @@ FILE_ROW_NUMBER = f"WITH {PARSED} SELECT relative_path, line_number, file_row_nu
 ATTACH_FILE_METADATA = f"""
 WITH {PARSED}
 SELECT TIMESTAMPTZ '2024-04-10 00:00:00+00' AS loaded_at, relative_path AS file_name,
-       {month_of_path("relative_path")} AS file_month, md5({_LOAD_TIME} || relative_path) AS file_unique_key, file_row_number
+       {month_of_path("relative_path")} AS file_month, md5({_LOAD_TIME} || relative_path) AS file_unique_key,
+       file_row_number
 FROM {_STAGED_RECORDS}
 """
 
@@ -80,7 +81,8 @@ FROM ({SCHEMA_MISMATCH_REPORT}) GROUP BY inbound_file_name
 """
 
 LOAD_RESULTS = f"""
-WITH {GATED} SELECT relative_path AS file_name, file_status, {LOAD_COUNTS} FROM (SELECT *, status AS file_status FROM gated)
+WITH {GATED} SELECT relative_path AS file_name, file_status, {LOAD_COUNTS}
+FROM (SELECT *, status AS file_status FROM gated)
 """
 
 COPY_INTO_BRONZE = f"""
@@ -93,8 +95,10 @@ LOAD_FAILED = f"SELECT run_id, bool_or(failed) AS failed FROM ({COPY_RESULT_CHEC
 
 RUN_OUTCOME = """
 SELECT run_id, count(*) AS new_files, count(*) FILTER (load_status = 'LOAD_SKIPPED') AS skipped_files,
-       count(*) FILTER (load_status = 'LOAD_FAILED') AS failed_files, count(*) FILTER (load_status = 'LOADED') AS loaded_files,
-       CAST(sum(rows_loaded) AS BIGINT) AS rows_loaded, IF(skipped_files + failed_files > 0, 'LOAD_FAILURE', 'SUCCESS') AS outcome
+       count(*) FILTER (load_status = 'LOAD_FAILED') AS failed_files,
+       count(*) FILTER (load_status = 'LOADED') AS loaded_files,
+       CAST(sum(rows_loaded) AS BIGINT) AS rows_loaded,
+       IF(skipped_files + failed_files > 0, 'LOAD_FAILURE', 'SUCCESS') AS outcome
 FROM load_ledger WHERE run_id IS NOT NULL GROUP BY run_id
 """
 
@@ -111,7 +115,8 @@ SELECT file_record_unique_key, list_count([reporting_month, loan_id, business_ke
 """
 
 CHECK_AMOUNT = f"""
-SELECT file_record_unique_key, balance, balance IS NOT NULL AND coalesce({BALANCE} < 0, true) AS broken FROM bronze_loans
+SELECT file_record_unique_key, balance, balance IS NOT NULL AND coalesce({BALANCE} < 0, true) AS broken
+FROM bronze_loans
 """
 
 CHECK_PERCENT = f"""
@@ -145,7 +150,8 @@ CONFORM_TO_TARGET = f"WITH {SILVER} SELECT * REPLACE ({BALANCE} AS balance) FROM
 MERGE_METRICS = f"WITH {SILVER} SELECT 'SUCCESS' AS outcome, count(*) AS rows_inserted FROM silver WHERE {UNMERGED}"
 
 AUDIT_OPEN = f"""
-WITH {LOGGED_RUNS} SELECT run_id, started AS start_time FROM logged_runs WHERE run_id NOT IN (SELECT run_id FROM audit_runs)
+WITH {LOGGED_RUNS} SELECT run_id, started AS start_time FROM logged_runs
+WHERE run_id NOT IN (SELECT run_id FROM audit_runs)
 """
 
 RUN_REPORT = f"WITH {LOGGED_RUNS} SELECT run_id, report AS procedure_run_report FROM logged_runs"

@@ -1,8 +1,20 @@
 """The final results of ``streams`` in DuckDB SQL. A statement leaves out the columns that depend on arrival."""
 
-from tapedeck.queries.shared_sql import BEST_FIRST, COLUMNS, GATED, IS_BAD, PARSED, PAYLOAD, SILVER, TIDY_STATE, loaded_rows
+from tapedeck.queries.shared_sql import (
+    BEST_FIRST,
+    COLUMNS,
+    GATED,
+    IS_BAD,
+    PARSED,
+    PAYLOAD,
+    SILVER,
+    TIDY_STATE,
+    loaded_rows,
+)
 
-STREAM_INGEST_ON_ARRIVAL = f"WITH {GATED} SELECT file_name, file_row_number, file_month, {PAYLOAD} FROM ({loaded_rows('true')})"
+STREAM_INGEST_ON_ARRIVAL = f"""
+WITH {GATED} SELECT file_name, file_row_number, file_month, {PAYLOAD} FROM ({loaded_rows("true")})
+"""
 
 STREAM_SCHEMA_ALERTS = f"""
 WITH {PARSED},
@@ -10,7 +22,8 @@ placed AS (
     SELECT relative_path, column_name, CAST(list_position(names, column_name) - 1 AS BIGINT) AS file_position,
            order_id AS expected_position, last_modified AS arrived_at,
            bool_and(file_position IS NOT NULL AND order_id IS NOT NULL) OVER (PARTITION BY relative_path) AS same_names
-    FROM (SELECT *, unnest(list_distinct(names || (SELECT list(column_name) FROM expected_columns))) AS column_name FROM layouts)
+    FROM (SELECT *, unnest(list_distinct(names || (SELECT list(column_name) FROM expected_columns))) AS column_name
+          FROM layouts)
     LEFT JOIN expected_columns USING (column_name))
 SELECT relative_path, column_name,
        CASE WHEN expected_position IS NULL THEN 'ADDED' WHEN file_position IS NULL THEN 'MISSING'
@@ -28,7 +41,8 @@ STREAM_SILVER_REFRESH = f"WITH {SILVER} FROM silver"
 STREAM_GOLD_UPSERT = f"""
 SELECT DISTINCT ON (loan_id) {COLUMNS}, from_stream
 FROM (SELECT *, false AS from_stream FROM gold_loans
-      UNION ALL BY NAME SELECT * REPLACE ({TIDY_STATE} AS state), true AS from_stream FROM bronze_loans WHERE NOT {IS_BAD})
+      UNION ALL BY NAME SELECT * REPLACE ({TIDY_STATE} AS state), true AS from_stream FROM bronze_loans
+      WHERE NOT {IS_BAD})
 ORDER BY loan_id, {BEST_FIRST}, from_stream
 """
 

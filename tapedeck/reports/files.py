@@ -63,7 +63,9 @@ def duplicate_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     return copies.where(f"{PATH} <> original_path").select(PATH, "original_path", "group_size", "record_count")
 
 
-def missing_months(bronze: DataFrame, files: DataFrame, ledger: DataFrame, spec: FeedSpec, due: Sequence[str]) -> DataFrame:
+def missing_months(
+    bronze: DataFrame, files: DataFrame, ledger: DataFrame, spec: FeedSpec, due: Sequence[str]
+) -> DataFrame:
     """For every known pool, the ``due`` months (``yyyy-MM``) that bronze has no file for.
 
     ``finding`` tells whether such a file is ``WAITING`` in the stage, was ``ATTEMPTED``, or was ``NOT_RECEIVED``.

@@ -35,7 +35,7 @@ def record_dispositions(bronze: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def gold_lineage(gold: DataFrame, bronze: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Each gold row's ``finding``: ``SOURCE_MISSING``, ``ALTERED``, ``LOAD_REJECTED``, ``CURRENT`` or ``SUPERSEDED``."""
+    """Each gold row as ``SOURCE_MISSING``, ``ALTERED``, ``LOAD_REJECTED``, ``CURRENT`` or ``SUPERSEDED``."""
     loads, payload = judge_loads(bronze, spec), content_digest(spec.payload)
     current = clean_view(bronze, spec, loads, [spec.key, RECORD_KEY]).withColumnRenamed(RECORD_KEY, "current_key")
     sources = _with_rejections(tidy(bronze, spec).select(RECORD_KEY, LOAD_KEY, payload.alias("source")), loads)

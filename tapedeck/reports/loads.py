@@ -22,7 +22,9 @@ def threshold_history(bronze: DataFrame, spec: FeedSpec) -> DataFrame:
     running = accumulate(arrivals, [], ["loaded_at"], **{f"{name}_before": total_before(name) for name in moments})
     so_far = {name: f"{name}_before + {name}" for name in moments}
     thresholds = running.select(
-        "loaded_at", F.expr(f"{so_far['loads']} AS loads_then"), row_count_threshold(spec, **so_far).alias("threshold_then")
+        "loaded_at",
+        F.expr(f"{so_far['loads']} AS loads_then"),
+        row_count_threshold(spec, **so_far).alias("threshold_then"),
     )
     compared = lookup_join(loads.rows, thresholds, "loaded_at", size_bound=loads.size_bound, spread_by=LOAD_KEY)
     return compared.withColumn("passed", is_large_enough("threshold_then")).selectExpr(

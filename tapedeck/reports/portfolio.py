@@ -50,10 +50,11 @@ def monthly_changes(bronze: DataFrame) -> DataFrame:
     reports = loan_months(bronze, *_TERMS).withColumn("month", month_number("month_start"))
     compared = reports.withColumn("before", F.lag(F.struct("month", *_TERMS)).over(by_month()))
     differing = ", ".join(f"IF({name} <=> before.{name}, NULL, '{name}')" for name in _TERMS)
-    return compared.selectExpr("*", f"IF(before IS NULL, NULL, concat_ws(',', {differing})) AS changed_columns").selectExpr(
+    described = compared.selectExpr("*", f"IF(before IS NULL, NULL, concat_ws(',', {differing})) AS changed_columns")
+    return described.selectExpr(
         "loan_id",
         "month_start",
-        "CASE WHEN before IS NULL THEN 'NEW' WHEN changed_columns = '' THEN 'NO_CHANGE' ELSE 'CHANGED' END AS change_kind",
+        "IF(before IS NULL, 'NEW', IF(changed_columns = '', 'NO_CHANGE', 'CHANGED')) AS change_kind",
         "changed_columns",
         "month - before.month - 1 AS months_skipped",
         f"CAST(balance - before.balance AS {AMOUNT}) AS balance_change",
@@ -64,7 +65,8 @@ def balance_roll_forward(bronze: DataFrame) -> DataFrame:
     """Each servicer's balance from month to month: opening + gained - lost + change on kept loans = closing."""
     holdings = loan_months(bronze, "servicer_name", "balance").withColumn("balance", F.expr("coalesce(balance, 0)"))
     holding = F.struct("servicer_name", "month_start")
-    linked = holdings.withColumns({"before": F.lag(holding).over(by_month()), "after": F.lead(holding).over(by_month())})
+    neighbours = {"before": F.lag(holding).over(by_month()), "after": F.lead(holding).over(by_month())}
+    linked = holdings.withColumns(neighbours)
     # A holding closes its own month and opens the next; `moved` says that the neighbouring month does not continue it.
     entries = linked.selectExpr(
         "servicer_name",

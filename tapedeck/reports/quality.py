@@ -21,7 +21,12 @@ from tapedeck.spec import LOAD_KEY, RECORD_KEY
 from tapedeck.storage.scratch import store
 
 # The payload columns that are more than text, and how each is read.
-_READERS = {"reporting_month": read_month, "balance": read_amount, "interest_rate": read_percent, "updated_at": read_instant}
+_READERS = {
+    "reporting_month": read_month,
+    "balance": read_amount,
+    "interest_rate": read_percent,
+    "updated_at": read_instant,
+}
 
 
 def duplicate_business_keys(bronze: DataFrame) -> DataFrame:
@@ -30,7 +35,9 @@ def duplicate_business_keys(bronze: DataFrame) -> DataFrame:
     ``kind`` is ``REPEATED`` if all rows are equal, ``CONFLICT`` if the newest rows disagree, and else ``REVISED``.
     """
     keyed = bronze.where("business_key IS NOT NULL")
-    loads = keyed.groupBy("business_key").agg(F.count("*").alias("row_count"), F.count_distinct(LOAD_KEY).alias("load_count"))
+    loads = keyed.groupBy("business_key").agg(
+        F.count("*").alias("row_count"), F.count_distinct(LOAD_KEY).alias("load_count")
+    )
     versions = keyed.groupBy("business_key", "updated_at").agg(
         F.count_distinct(content_digest(LOAN_FEED.payload)).alias("payloads")
     )
@@ -45,11 +52,14 @@ def duplicate_business_keys(bronze: DataFrame) -> DataFrame:
 def business_key_mismatches(bronze: DataFrame) -> DataFrame:
     """The rows whose business key is not their loan id followed by their month.
 
-    ``kind`` is ``PADDING`` if it only spells the month differently, ``OTHER_MONTH`` if it names another, else ``GARBLED``.
+    ``kind`` is ``PADDING`` if it only spells the month differently, ``OTHER_MONTH`` if it names another month, and
+    else ``GARBLED``.
     """
     columns = [RECORD_KEY, "file_name", "loan_id", "reporting_month", "business_key"]
-    differing = bronze.selectExpr(*columns, "loan_id || reporting_month AS expected_key").where("business_key <> expected_key")
-    key_month = read_month(F.expr("IF(startswith(business_key, loan_id), substr(business_key, length(loan_id) + 1), NULL)"))
+    compared = bronze.selectExpr(*columns, "loan_id || reporting_month AS expected_key")
+    differing = compared.where("business_key <> expected_key")
+    after_loan_id = "IF(startswith(business_key, loan_id), substr(business_key, length(loan_id) + 1), NULL)"
+    key_month = read_month(F.expr(after_loan_id))
     kind = F.when(F.isnull(key_month), "GARBLED").when(key_month == read_month("reporting_month"), "PADDING")
     return differing.withColumn("kind", kind.otherwise("OTHER_MONTH"))
 
@@ -81,14 +91,17 @@ def servicer_scorecard(bronze: DataFrame) -> DataFrame:
         )
     )
     spoiled = shares.rows.where("bad > 0").selectExpr(LOAD_KEY, "true AS spoiled").distinct()
-    damage = lookup_join(shares.rows, spoiled, LOAD_KEY, "left", size_bound=shares.byte_count).groupBy("servicer_name").agg(
+    marked = lookup_join(shares.rows, spoiled, LOAD_KEY, "left", size_bound=shares.byte_count)
+    damage = marked.groupBy("servicer_name").agg(
         F.expr("sum(n) AS row_count"),
         F.expr("sum(bad) AS bad_rows"),
         F.expr("count_if(bad > 0) AS loads_spoiled"),
         F.expr("sum(IF(spoiled, n - bad, 0)) AS good_rows_lost"),
     )
-    payloads = bronze.select(F.col("servicer_name").alias("name"), "loan_id", content_digest(LOAN_FEED.payload)).distinct()
-    variety = payloads.groupBy("name").agg(F.count("*").alias("payloads"), F.count_distinct("loan_id").alias("loan_count"))
+    payloads = bronze.select("servicer_name", "loan_id", content_digest(LOAN_FEED.payload).alias("digest")).distinct()
+    variety = payloads.groupBy(F.col("servicer_name").alias("name")).agg(
+        F.count("*").alias("payloads"), F.count_distinct("loan_id").alias("loan_count")
+    )
     return damage.join(variety, F.expr("servicer_name <=> name")).selectExpr(
         "servicer_name",
         "row_count",
@@ -104,7 +117,11 @@ def late_record_profile(bronze: DataFrame) -> DataFrame:
     """Rows per servicer and months of delay, and how many brought an older version than an earlier load already had."""
     months_late = month_number(read_month("file_month")) - month_number(read_month("reporting_month"))
     described = bronze.select(
-        "loan_id", "loaded_at", read_instant("updated_at").alias("instant"), "servicer_name", months_late.alias("months_late")
+        "loan_id",
+        "loaded_at",
+        read_instant("updated_at").alias("instant"),
+        "servicer_name",
+        months_late.alias("months_late"),
     )
     reports = described.groupBy(described.columns).count()
     # Rows of one load time ascend by instant, so a newer version before a row always comes from an earlier load.
@@ -117,12 +134,13 @@ def late_record_profile(bronze: DataFrame) -> DataFrame:
 
 def state_cleanup_audit(bronze: DataFrame, state_names: DataFrame) -> DataFrame:
     """Each spelling of a state, what the clean view makes of it, and whether a full lookup agrees."""
-    spellings = state_names.selectExpr("state_code", "posexplode(array(state_name, state_code)) AS (preference, spelling)")
+    spellings = state_names.selectExpr("*", "posexplode(array(state_name, state_code)) AS (preference, spelling)")
     lookup = spellings.groupBy("spelling").agg(F.min_by("state_code", "preference").alias("looked_up"))
     # upper() would also fold letters outside ASCII into state names.
     spelling = F.translate(F.regexp_replace(F.trim("state"), " +", " "), ascii_lowercase, ascii_uppercase)
     states = bronze.where("state IS NOT NULL").groupBy("state").agg(F.count("*").alias("row_count"))
-    compared = states.withColumns({"tidied": normalize_state("state"), "spelling": spelling}).join(lookup, "spelling", "left")
+    spelt = states.withColumns({"tidied": normalize_state("state"), "spelling": spelling})
+    compared = spelt.join(lookup, "spelling", "left")
     return compared.selectExpr(
         "state",
         "row_count",

@@ -42,7 +42,8 @@ def run_outcomes(events: DataFrame) -> DataFrame:
              WHEN warned THEN 'SUCCESS_WITH_SKIPS'
              ELSE 'SUCCESS' END AS outcome
     """
-    elapsed, counts = elapsed_seconds("start_time", "end_time").alias("elapsed_seconds"), ["rejected_files", "rows_inserted"]
+    elapsed = elapsed_seconds("start_time", "end_time").alias("elapsed_seconds")
+    counts = ["rejected_files", "rows_inserted"]
     joined = runs.join(rejections, "run_id", "left").join(merges, "run_id", "left")
     return joined.select("run_id", F.expr(outcome), elapsed, *counts).fillna(0, counts)
 
@@ -88,16 +89,20 @@ def exception_counts(history: DataFrame) -> DataFrame:
 
 def monthly_health(events: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per month of their start: runs, failures, unfinished runs, exact duration percentiles and rows loaded."""
-    runs = events.groupBy("run_id").agg(F.expr(_START_TIME), F.expr(_END_TIME), F.expr(f"bool_or({IS_FAILURE}) AS failed"))
+    runs = events.groupBy("run_id").agg(
+        F.expr(_START_TIME), F.expr(_END_TIME), F.expr(f"bool_or({IS_FAILURE}) AS failed")
+    )
     loaded = receipts(ledger).groupBy("run_id").agg(F.sum("rows_loaded").alias("rows_loaded"))
-    month, seconds = utc_month("start_time").alias("run_month"), elapsed_seconds("start_time", "end_time").alias("seconds")
+    month = utc_month("start_time").alias("run_month")
+    seconds = elapsed_seconds("start_time", "end_time").alias("seconds")
     durations = runs.join(loaded, "run_id", "left").groupBy(month, seconds).agg(
         F.expr("count(*) AS runs"),
         F.expr("count(end_time) AS finished"),
         F.expr("count_if(failed) AS failed"),
         F.expr("sum(rows_loaded) AS rows_loaded"),
     )
-    placed = accumulate(durations, ["run_month"], ["seconds"], faster=total_before("finished"), slower=total_after("finished"))
+    faster, slower = total_before("finished"), total_after("finished")
+    placed = accumulate(durations, ["run_month"], ["seconds"], faster=faster, slower=slower)
 
     def percentile(percent: int) -> str:
         return f"min(IF(100 * (faster + finished) >= {percent} * (faster + finished + slower), seconds, NULL))"

@@ -23,26 +23,26 @@ _TILE_SIZE = 256
 def similar_loads(bronze: DataFrame, spec: FeedSpec, min_similarity: float = 0.8) -> DataFrame:
     """``first_load``, the greater ``second_load`` and their ``similarity``. Identical loads are never missed."""
     payload = F.xxhash64(F.to_json(F.array(*spec.payload)))
-    contents = store(bronze.select(F.col(LOAD_KEY).alias("load"), payload.alias("payload")).distinct()).rows
-    loads = store(_signatures(contents))
+    records = store(bronze.select(F.col(LOAD_KEY).alias("load"), payload.alias("payload"))).rows
+    loads = store(_signatures(records))
     groups = store(
         loads.rows.groupBy("content").agg(
             F.expr("min(load) AS load"), F.expr("any_value(bands) AS bands"), F.expr("count(*) AS members")
         )
     )
-    similar = _verified(_proposals(groups.rows, min_similarity), contents).where(F.col("similarity") >= min_similarity)
+    similar = _verified(_proposals(groups.rows, min_similarity), records).where(F.col("similarity") >= min_similarity)
     identical = groups.rows.where("members > 1").selectExpr("content AS left_content", "content", "1d")
     return _expand(similar.union(identical), loads)
 
 
-def _signatures(contents: DataFrame) -> DataFrame:
-    """Per load: its size with a fingerprint as ``content``, and one hash per band of minimum hashes."""
+def _signatures(records: DataFrame) -> DataFrame:
+    """Per load: the size and fingerprint of its set of payloads as ``content``, and one hash per band of minima."""
+    content = "struct(count(*) AS size, bit_xor(payload) AS a, bit_xor(xxhash64(payload)) AS b) AS content"
+    contents = records.distinct().groupBy("load").agg(F.expr(content))
+    # Repeats cannot change a minimum, so the minima are taken while each load's records still lie together.
     minima = [f"min(xxhash64({seed}, payload))" for seed in range(BANDS * HASHES_PER_BAND)]
     bands = [f"xxhash64({band}, {', '.join(minima[band::BANDS])})" for band in range(BANDS)]
-    return contents.groupBy("load").agg(
-        F.expr("struct(count(*) AS size, bit_xor(payload) AS a, bit_xor(xxhash64(payload)) AS b) AS content"),
-        F.expr(f"array({', '.join(bands)}) AS bands"),
-    )
+    return contents.join(records.groupBy("load").agg(F.expr(f"array({', '.join(bands)}) AS bands")), "load")
 
 
 def _proposals(groups: DataFrame, min_similarity: float) -> DataFrame:
@@ -51,9 +51,10 @@ def _proposals(groups: DataFrame, min_similarity: float) -> DataFrame:
     A crowded bucket is cut into tiles, which spreads its pairs over many tasks and leaves none out.
     """
     members = groups.selectExpr("load", "content", "bands", "posexplode(bands) AS (band, bucket)")
-    crowds = members.groupBy("bucket").count().where("count > 1").selectExpr("bucket", f"count DIV {_TILE_SIZE} + 1 AS tiles")
+    sizes = members.groupBy("bucket").count()
+    crowds = sizes.where("count > 1").selectExpr("bucket", f"count DIV {_TILE_SIZE} + 1 AS tiles")
     shared = lookup_join(members, crowds, "bucket", spread_by="load")
-    left = shared.selectExpr("bucket", "band", "struct(load, content, bands) AS l", "pmod(xxhash64(load), tiles) AS tile")
+    left = shared.selectExpr("bucket", "band", "struct(load, content, bands) AS l", "pmod(hash(load), tiles) AS tile")
     right = shared.selectExpr("bucket", "struct(load, content, bands) AS r", "explode(sequence(0L, tiles - 1)) AS tile")
     return (
         left.join(right.hint("merge"), ["bucket", "tile"])
@@ -64,15 +65,13 @@ def _proposals(groups: DataFrame, min_similarity: float) -> DataFrame:
     )
 
 
-def _verified(proposals: DataFrame, contents: DataFrame) -> DataFrame:
+def _verified(proposals: DataFrame, records: DataFrame) -> DataFrame:
     """The exact ``similarity`` of each proposed pair of contents."""
-    probes = lookup_join(contents, proposals, "load", spread_by="payload")
-    common = probes.join(contents.selectExpr("load AS partner", "payload"), ["partner", "payload"], "left_semi")
-    return (
-        common.groupBy("left_content", "content")
-        .count()
-        .selectExpr("left_content", "content", "count / (left_content.size + content.size - count) AS similarity")
-    )
+    probes = lookup_join(records, proposals, "load", spread_by="payload").distinct()
+    held = records.selectExpr("load AS partner", "payload").distinct()
+    common = probes.join(held, ["partner", "payload"]).groupBy("left_content", "content").count()
+    jaccard = "count / (left_content.size + content.size - count)"
+    return common.selectExpr("left_content", "content", f"{jaccard} AS similarity")
 
 
 def _expand(pairs: DataFrame, loads: Stored) -> DataFrame:

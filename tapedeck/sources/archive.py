@@ -9,7 +9,7 @@ from tapedeck.operators.joins import broadcast_limit
 from tapedeck.operators.records import BLOCK_LINES, PATH
 from tapedeck.sources.landing import LandingFolder
 from tapedeck.sources.text_files import pack_blocks, write_files
-from tapedeck.storage.scratch import Stored, scratch_folder
+from tapedeck.storage.scratch import Stored, scratch_folder, store
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,11 @@ class ArchivedStage:
             return self.lines
         return self.lines.join(F.broadcast(files.rows.select(PATH)), PATH, "left_semi")
 
+    def only(self, files: DataFrame) -> "ArchivedStage":
+        """The same stage with just a part of its listing."""
+        listed = store(files)
+        return ArchivedStage(listed.rows, self.lines_of(listed))
+
     def restore(self, root: str | None = None) -> LandingFolder:
         """Write the listed files below ``root``, or into scratch space, gzipped if their paths end in ``.gz``."""
         spark = self.files.sparkSession

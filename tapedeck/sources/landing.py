@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tapedeck.operators.joins import lookup_join
 from tapedeck.operators.records import PATH
 from tapedeck.session import using_setting
+from tapedeck.sources.stage import LISTING_COLUMNS
 from tapedeck.storage.files import Location
 from tapedeck.storage.scratch import Stored, store
 
@@ -43,7 +44,7 @@ class LandingFolder:
     def lines_of(self, files: Stored) -> DataFrame:
         if files.row_count > MAX_NAMED_FILES:
             return self.lines()
-        return self._read_lines([f"{self.root}/{path}" for path, in files.rows.select(PATH).collect()])
+        return self._read_lines([f"{self.root}/{path}" for (path,) in files.rows.select(PATH).collect()])
 
     def lines(self) -> DataFrame:
         """The numbered lines of all files."""
@@ -61,14 +62,16 @@ class LandingFolder:
         by many. Ids are consecutive within each split of a file, so a line's number is its id plus a shift per split.
         """
         # Splitting at line feeds alone keeps a carriage return inside a field from ending the record.
-        text = self._load(self.spark.read.format("text").option("lineSep", "\n"), paths)
+        text = self._load(self.spark.read.format("text").options(lineSep="\n", ignoreCorruptFiles=False), paths)
         scan = text.selectExpr(
             "_metadata.file_path AS url",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS id",
             r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
         )
-        lines = store(scan).rows
+        # By default Spark reckons 4 MB for opening a file, which would give every few small files a task of their own.
+        with using_setting(self.spark, "spark.sql.files.openCostInBytes", "256k"):
+            lines = store(scan).rows
         splits = lines.groupBy("url", "split").agg(F.expr("min(id) AS first_id"), F.expr("count(*) AS lines"))
         earlier = Window.partitionBy("url").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
         shifts = splits.withColumn("lines_before", F.sum("lines").over(earlier)).select(
@@ -87,7 +90,9 @@ class LandingFolder:
             return reader.option("recursiveFileLookup", True).load([_escape_glob(path) for path in paths])
 
     def _as_listing(self, files: DataFrame) -> DataFrame:
-        return files.select(self._relative("path"), F.expr("length AS size_bytes"), F.expr("modificationTime AS last_modified"))
+        # Spark sizes tasks by the bytes in the files, but a listing reads none of them.
+        few_tasks = files.coalesce(self.spark.sparkContext.defaultParallelism)
+        return few_tasks.select(self._relative("path"), "length", "modificationTime").toDF(*LISTING_COLUMNS)
 
     def _relative(self, path: Column | str) -> Column:
         return F.substr(path, F.lit(len(self.root) + 2)).alias(PATH)

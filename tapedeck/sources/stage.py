@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tapedeck.storage.scratch import Stored
 
+LISTING_COLUMNS = ("relative_path", "size_bytes", "last_modified")
 LISTING_SCHEMA = "relative_path string, size_bytes bigint, last_modified timestamp"
 LINES_SCHEMA = "relative_path string, line_number bigint, line_text string"
 

@@ -57,7 +57,7 @@ class FeedSpec:
         if len(set(self.columns)) != len(self.columns):
             raise ValueError(f"Payload columns of feed {self.name} must differ from each other and from lineage")
         if not all(name.isascii() and name.isidentifier() for name in (self.name, *self.payload)):
-            raise ValueError(f"Feed {self.name} and its payload columns must be named with letters, digits and underscores")
+            raise ValueError(f"Feed {self.name} and its columns must be named with letters, digits and underscores")
         if len(self.separator) != 1 or self.separator == '"':
             raise ValueError(f"The separator must be one character other than a quote, not {self.separator!r}")
 

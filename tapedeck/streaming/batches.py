@@ -30,7 +30,9 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def start_with_large_state(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
+def start_with_large_state(
+    writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None
+) -> StreamingQuery:
     """:func:`start` for state that grows with the input, which is kept on disk and checkpointed by its changes."""
     with (
         using_setting(warehouse.spark, f"{_STATE_STORE}.providerClass", _ROCKSDB),

@@ -41,12 +41,15 @@ def schema_alerts(warehouse: Warehouse) -> Table:
     return warehouse.table("schema_alerts", ALERTS_SCHEMA)
 
 
-def alert_on_schema_drift(arrivals: DataFrame, stage: Stage, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def alert_on_schema_drift(
+    arrivals: DataFrame, stage: Stage, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Append to :func:`schema_alerts` whenever a file in the streamed listing adds, lacks or moves a column."""
     name, contract = "alert_on_schema_drift", warehouse.contract()
 
     def check(batch: DataFrame, batch_id: int) -> None:
         files = store(batch)
-        append_once(schema_alerts(warehouse), header_alerts(files.rows, stage.lines_of(files), contract), name, batch_id)
+        alerts = header_alerts(files.rows, stage.lines_of(files), contract)
+        append_once(schema_alerts(warehouse), alerts, name, batch_id)
 
     return start(each_batch(arrivals, check), warehouse, name, every)

@@ -40,7 +40,7 @@ def track_daily_volume(attempts: DataFrame, warehouse: Warehouse, every: str | N
 
 def track_runs(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep one status row per run current; read them with :func:`read_run_status`. Repeated events count once."""
-    runs = events.select("event_id", "run_id", "seq", "event_time", "step_name", "severity").dropDuplicates(["event_id"])
+    runs = events.drop("message", "result_json").dropDuplicates(["event_id"])
     status = runs.groupBy("run_id").agg(
         F.expr("count(*) AS event_count"),
         F.expr("min(event_time) AS started_at"),
@@ -54,7 +54,7 @@ def track_runs(events: DataFrame, warehouse: Warehouse, every: str | None = None
 
 
 def read_run_status(warehouse: Warehouse) -> DataFrame:
-    """Every run as ``FAILED``, ``FINISHED``, ``RUNNING``, or ``STALLED`` if it has long been silent while others logged.
+    """Every run as ``FAILED``, ``FINISHED``, ``RUNNING``, or ``STALLED`` if it fell silent while others logged on.
 
     Stalling is judged on reading, since it happens to a run precisely when nothing updates its row.
     """

@@ -18,7 +18,9 @@ from tapedeck.storage.scratch import scratch_folder
 PORTIONS = 3
 
 
-def replay_table(rows: DataFrame, id_column: str, job: Callable[[DataFrame], StreamingQuery], portions: int = PORTIONS) -> None:
+def replay_table(
+    rows: DataFrame, id_column: str, job: Callable[[DataFrame], StreamingQuery], portions: int = PORTIONS
+) -> None:
     """Run ``job`` over ``rows`` as a stream. A hash of ``id_column`` deals them into portions of even size."""
     spark = rows.sparkSession
     inbox = scratch_folder(spark, "inbox")
@@ -27,12 +29,14 @@ def replay_table(rows: DataFrame, id_column: str, job: Callable[[DataFrame], Str
         job(spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox)).awaitTermination()
 
 
-def replay_deliveries(archive: ArchivedStage, job: Callable[[LandingFolder], StreamingQuery], portions: int = PORTIONS) -> None:
+def replay_deliveries(
+    archive: ArchivedStage, job: Callable[[LandingFolder], StreamingQuery], portions: int = PORTIONS
+) -> None:
     """Run ``job`` over a landing folder into which the archived files are restored portion by portion."""
     spark = archive.files.sparkSession
     root = scratch_folder(spark, "landing")
     for folder in _deal(archive.files, PATH, portions):
-        arriving = ArchivedStage(spark.read.schema(archive.files.schema).parquet(folder), archive.lines)
+        arriving = archive.only(spark.read.schema(archive.files.schema).parquet(folder))
         job(arriving.restore(root)).awaitTermination()
 
 
@@ -40,7 +44,8 @@ def _deal(rows: DataFrame, id_column: str, portions: int) -> Iterator[str]:
     """Write every row to one of ``portions`` Parquet folders in a single pass, and yield the folders."""
     spark = rows.sparkSession
     root = f"{scratch_folder(spark, 'portions')}/rows"
-    rows.withColumn("portion", F.pmod(F.xxhash64(id_column), F.lit(portions))).write.partitionBy("portion").parquet(root)
+    dealt = rows.withColumn("portion", F.pmod(F.xxhash64(id_column), F.lit(portions)))
+    dealt.write.partitionBy("portion").parquet(root)
     for number in range(portions):
         folder = f"{root}/portion={number}"
         Location(spark, folder).make_folder()

@@ -39,14 +39,15 @@ def refresh_silver(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> Non
     spec, silver = warehouse.spec, silver_table(warehouse)
     if has_batch(silver, _STREAM, batch_id):
         return
-    received, verdicts = warehouse.table("silver_received", spec.schema), warehouse.table("silver_verdicts", _VERDICTS_SCHEMA)
+    received = warehouse.table("silver_received", spec.schema)
+    verdicts = warehouse.table("silver_verdicts", _VERDICTS_SCHEMA)
     earlier = verdicts.read(silver.note("verdicts_version") or 0)
     _, loads = concurrently(
         warehouse.spark,
         partial(append_once, received, batch, _STREAM, batch_id),
         partial(judge_sizes, _add_counts(earlier, batch, spec), spec),
     )
-    judged = loads.rows.selectExpr(LOAD_KEY, "record_count", "bad_rows", "was_trusted", "NOT small AND bad_rows = 0 AS trusted")
+    judged = loads.rows.selectExpr("*", "NOT small AND bad_rows = 0 AS trusted").drop("threshold", "small")
     written = verdicts.replace(judged, changed=F.expr("count_if(trusted <> was_trusted)"))
 
     winners, challengers = silver.read(), batch.select(*spec.columns)
@@ -60,7 +61,9 @@ def refresh_silver(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> Non
 def _add_counts(verdicts: DataFrame, batch: DataFrame, spec: FeedSpec) -> DataFrame:
     """Each load's counts with the batch included, and whether it ``was_trusted`` before; null for a new load."""
     return verdicts.unionByName(load_counts(batch, spec), allowMissingColumns=True).groupBy(LOAD_KEY).agg(
-        F.expr("sum(record_count) AS record_count"), F.expr("sum(bad_rows) AS bad_rows"), F.expr("max(trusted) AS was_trusted")
+        F.sum("record_count").alias("record_count"),
+        F.sum("bad_rows").alias("bad_rows"),
+        F.max("trusted").alias("was_trusted"),
     )
 
 

@@ -34,7 +34,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, free_columns:
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
 def _rows(table: pa.Table) -> list[tuple]:

@@ -16,12 +16,16 @@ from tapedeck.loans import LOAN_FILE_COLUMNS
 from tapedeck.sources.dataset import SCHEMAS
 
 NAMES = list(LOAN_FILE_COLUMNS)
+WIDER_NAMES = ["days_past_due", *NAMES, 'a.b "c"', "Balance", None, "file_name"]
 ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
 
-LOAN_IDS = ["000000000"] * 12 + ["", "a1", "A1", "A1 ", "007", "7", "é", "\U0001d7d8", "￮"] + [f"L{n}" for n in range(16)]
-MONTHS = ["2023-01", "2023-02", "2023-2", "2023-03", "2023-05", "2023-10", "2023-11", "2022-12", "2023-13", "", "1899-12", "2023-03\u2028"]
+ODD_IDS = ["", "a1", "A1", "A1 ", "007", "7", "é", "\U0001d7d8", "￮"]
+LOAN_IDS = ["000000000"] * 12 + ODD_IDS + [f"L{n}" for n in range(16)]
+NOT_MONTHS = ["2023-13", "", "1899-12", "2023-03 "]
+MONTHS = ["2023-01", "2023-02", "2023-2", "2023-03", "2023-05", "2023-10", "2023-11", "2022-12", *NOT_MONTHS]
 SERVICERS = ["ALDER", "ALDER", "ALDER", "alder", "BIRCH & CO", "", None]
-STATES = ["CO", "GUAM", "OHIO", "D.C.", "NEW YORK", "NEW ", "NEW  YORK", "NEW \U0001d7d8x", " new  york", "ohıo", "NEW ENGLAND", "", None]
+ODD_STATES = ["NEW ", "NEW  YORK", "NEW \U0001d7d8x", " new  york", "ohıo", "NEW ENGLAND", "", None]
+STATES = ["CO", "GUAM", "OHIO", "D.C.", "NEW YORK", *ODD_STATES]
 NOTES = [None, None, "", "a|b", 'say "hi"', "back\\", " padded ", "#1", "é;,", '"', "\\N", "a\rb", "x" * 9000]
 GOOD_BALANCES = ["100.00", "100.0", "100.004", "100.005", " +250000.10 ", "-0.004", "0", "9" * 18 + ".995", None]
 BAD_BALANCES = ["-0.005", "", "1e3", "NaN", ".5", "5.", "1,000", "\t5", "5\n", "９", "9" * 19]
@@ -35,7 +39,13 @@ INSTANTS = [
     "2024-02-29T00:00:00+18:00",
     "1900-01-01T00:00:00-01:00",
 ]
-NOT_INSTANTS = ["2023-02-29T00:00:00+00:00", "2023-03-01T24:00:00+00:00", "2023-03-01T10:00:00+18:01", "2023-03-01T10:00:00Z", ""]
+NOT_INSTANTS = [
+    "2023-02-29T00:00:00+00:00",
+    "2023-03-01T24:00:00+00:00",
+    "2023-03-01T10:00:00+18:01",
+    "2023-03-01T10:00:00Z",
+    "",
+]
 RESULTS = [
     None,
     "",
@@ -125,7 +135,8 @@ def _bronze(rng: random.Random) -> list[tuple]:
 
 
 def _gold(rng: random.Random, bronze: list[tuple]) -> list[list]:
-    usable = [row for row in bronze if None not in (row[6], row[7], row[13]) and row[7] != "L1" and "pool2" not in row[1]]
+    keyed = [row for row in bronze if None not in (row[6], row[7], row[13])]
+    usable = [row for row in keyed if row[7] != "L1" and "pool2" not in row[1]]
     gold = [list(row) for row in rng.sample(usable, 160)]
     for row in gold[:8]:
         row[9] = rng.choice([*BAD_BALANCES, None])
@@ -145,7 +156,8 @@ def _ledger(rng: random.Random, bronze: list[tuple]) -> list[tuple]:
             attempts.append((name, attempted_at, status, 3, 0, 1, None, rng.choice(["bad", "", None])))
     attempts.append(("ledger only/LOAN_MONTHLY_202305.csv.gz", _time(6), "LOAD_FAILED", 1, 0, 1, 1, "bad"))
     ids = rng.sample(range(1000), len(attempts))
-    return [(i, rng.choice([None, f"run{rng.randint(0, 50)}"]), *attempt) for i, attempt in zip(ids, attempts, strict=True)]
+    numbered = zip(ids, attempts, strict=True)
+    return [(i, rng.choice([None, f"run{rng.randint(0, 50)}"]), *attempt) for i, attempt in numbered]
 
 
 def _stage(rng: random.Random, bronze: list[tuple]) -> tuple[list[tuple], list[tuple]]:
@@ -191,7 +203,7 @@ def _stage(rng: random.Random, bronze: list[tuple]) -> tuple[list[tuple], list[t
         "pool4/repeated.csv": text([[*row, row[5]] for row in (NAMES, *records())]),
         "pool4/lacking.csv": text([row[:4] + row[5:] for row in (NAMES, *records())]),
         "pool4/upper.csv": text([[name.upper() for name in NAMES], *records()]),
-        "pool4/wider.csv": text([["days_past_due", *NAMES, 'a.b "c"', "Balance", None, "file_name"], *(["3", *r, *"wxyz"] for r in records())]),
+        "pool4/wider.csv": text([WIDER_NAMES, *(["3", *row, *"wxyz"] for row in records())]),
         "pool4/narrow.csv": text([NAMES, *([*row[:3], "1.25", *row[4:]] for row in records())]),
         "pool4/unfilled.csv": text([NAMES, *([*row[:3], None, *row[4:]] for row in records())]),
         "pool4/whole.csv": text([NAMES, *([*row[:3], "123456", *row[4:]] for row in records())]),
@@ -201,7 +213,10 @@ def _stage(rng: random.Random, bronze: list[tuple]) -> tuple[list[tuple], list[t
         old[3]: text([*resent(old[3]), *records(1)]),
         old[5]: text([NAMES, *records()]),
     }
-    files = [(path, sum(map(len, texts)), _time(rng.randint(14, 16), rng.choice([-1, 0, 2]))) for path, texts in contents.items()]
+    files = [
+        (path, sum(map(len, texts)), _time(rng.randint(14, 16), rng.choice([-1, 0, 2])))
+        for path, texts in contents.items()
+    ]
     lines = []
     for path, texts in {**contents, "unlisted/LOAN_MONTHLY_202403.csv.gz": twin}.items():
         step = rng.choice([1, 1, 3000])
@@ -222,7 +237,8 @@ def _audit(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
             moment = start + timedelta(seconds=rng.choice([-0.1, 0.9, 1.1, 61, 3600, 86_400, 90_000]))
             severity = rng.choice(["INFO"] * 6 + ["WARNING", "EXCEPTION"])
             message = rng.choice([None, "", "done", "two\n--parts"])
-            event = (10_000 - len(events), run_id, rng.choice([-1, 1, 2, 2, 9000]), moment, rng.choice(steps), severity, message)
+            seq, step = rng.choice([-1, 1, 2, 2, 9000]), rng.choice(steps)
+            event = (10_000 - len(events), run_id, seq, moment, step, severity, message)
             events += [(*event, rng.choice(RESULTS))] * rng.choice([1, 1, 3])
     return runs, events
 

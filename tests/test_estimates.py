@@ -7,7 +7,6 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from tapedeck import LOAN_FEED
 from tapedeck.models.anomalies import rank_unusual_records
@@ -82,7 +81,8 @@ def test_quantiles_are_real_values_near_their_rank(spark, export):
 def test_frequent_values_are_complete_and_closely_counted(spark, export):
     estimated = rows_of(estimates.approx_frequent_values(spark, export))
     for column in ("loan_id", "business_key", "servicer_name", "state"):
-        exact = dict(fetch(export, f"SELECT {column}, count(*) FROM bronze_loans WHERE {column} IS NOT NULL GROUP BY ALL"))
+        sql = f"SELECT {column}, count(*) FROM bronze_loans WHERE {column} IS NOT NULL GROUP BY ALL"
+        exact = dict(fetch(export, sql))
         total, found = sum(exact.values()), {row[1]: row[2:] for row in estimated if row[0] == column}
         assert {value for value, count in exact.items() if count >= 0.01 * total} <= set(found)
         for value, (count, value_total) in found.items():
@@ -127,7 +127,8 @@ def test_pool_sizes_beat_one_size_for_all(data):
 
 
 def test_load_sizes_are_judged_by_pool_and_unseen_pools_by_all(spark, warehouse):
-    history = [load(f"{pool}/f", loans(size), at(month)) for pool, size in [("a", 10), ("b", 40)] for month in (1, 2, 3)]
+    sizes = {"a": 10, "b": 40}
+    history = [load(f"{pool}/f", loans(size), at(month)) for pool, size in sizes.items() for month in (1, 2, 3)]
     later = [load(f"{pool}/f", loans(10), at(9)) for pool in "abc"]
     warehouse.bronze.append(bronze_of(spark, *history, *later))
     scores = flag_unusual_loads(warehouse, at(6))
@@ -148,9 +149,11 @@ def test_expected_balances_beat_the_previous_balance(data):
 def test_a_slipped_point_scores_high_and_does_not_steer_its_own_prediction(spark, warehouse):
     def report(loan_id, month):
         slip = 10 if (loan_id, month) == ("typo", 6) else 1
-        return loan(loan_id, month, balance=None if (loan_id, month) == ("gap", 5) else f"{slip * 1000 * 0.99**month:.2f}")
+        balance = None if (loan_id, month) == ("gap", 5) else f"{slip * 1000 * 0.99**month:.2f}"
+        return loan(loan_id, month, balance=balance)
 
-    months = [load(f"f{month}", [report(loan_id, month) for loan_id in ("sound", "typo", "gap")]) for month in range(1, 7)]
+    loan_ids = ("sound", "typo", "gap")
+    months = [load(f"f{month}", [report(loan_id, month) for loan_id in loan_ids]) for month in range(1, 7)]
     warehouse.bronze.append(bronze_of(spark, *months))
     sound, typo = rows_of(score_balances(warehouse, at(6).date()), "loan_id", "expected_balance", "anomaly_score")
     assert sound[1] == typo[1] and sound[2] < 0.001 and typo[2] == pytest.approx(0.9, abs=0.001)
@@ -172,16 +175,16 @@ def test_a_suggestion_ignores_name_and_position(spark, warehouse):
     contents = {"old": [HEADER, *records], "same": [HEADER, *records], "mirrored": ["|".join("abcdefghi"), *mirrored]}
     stage = ArchivedStage(
         small_frame(spark, [(path, 0, at(1 if path == "old" else 9)) for path in contents], LISTING_SCHEMA),
-        small_frame(spark, [(path, *row) for path, texts in contents.items() for row in enumerate(texts, 1)], LINES_SCHEMA),
+        small_frame(spark, [(path, *row) for path in contents for row in enumerate(contents[path], 1)], LINES_SCHEMA),
     )
-    found = rows_of(suggest_column_names(stage, warehouse, at(6)), "relative_path", "order_id", "suggested_name", "confidence")
+    found = rows_of(suggest_column_names(stage, warehouse, at(6)).drop("column_name"))
     assert [row[2:] for row in found[:9]] == [row[2:] for row in found[9:]][::-1]
     assert [row[2] for row in found[9:]] == HEADER.split("|")
     assert suggest_column_names(stage, warehouse, at(1)).count() == 0
 
 
 def test_planted_oddities_rank_first_for_the_right_reason(spark, warehouse):
-    oddities = {"balance": "99999999999", "interest_rate": "24%", "state": None, "servicer_name": "", "updated_at": "never"}
+    oddities = {"balance": "9" * 11, "interest_rate": "24%", "state": None, "servicer_name": "", "updated_at": "never"}
     planted = [loan(aspect, **{aspect: value}) for aspect, value in oddities.items()]
     warehouse.bronze.append(bronze_of(spark, load("a", [*loans(100), *planted])))
     ranked = rows_of(rank_unusual_records(warehouse), "review_rank", "loan_id", "main_reason", "anomaly_score")

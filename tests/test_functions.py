@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapedeck import LOAN_FEED
-from tapedeck.functions.delimited import detect_separator, join_fields, split_fields, unquote
-from tapedeck.functions.lineage import file_key, file_month, pool_of, record_key
+from tapedeck.functions.delimited import detect_separator, quote, split_fields, unquote
+from tapedeck.functions.lineage import file_key, file_month, load_label, pool_of, record_key
 from tapedeck.functions.rules import check_amount, check_percent
 from tapedeck.functions.states import normalize_state
 from tapedeck.functions.times import run_duration, utc_month
@@ -46,7 +46,7 @@ def split_by_hand(line):
 
 def test_splitting_agrees_with_a_hand_parser_on_every_short_line(spark):
     lines = ["".join(chars) for length in range(1, 7) for chars in itertools.product('a"|\\', repeat=length)]
-    assert evaluate(spark, F.transform(split_fields("x", "|"), unquote), lines) == [split_by_hand(line) for line in lines]
+    assert evaluate(spark, F.transform(split_fields("x", "|"), unquote), lines) == list(map(split_by_hand, lines))
 
 
 def test_very_long_lines_split(spark):
@@ -55,10 +55,10 @@ def test_very_long_lines_split(spark):
 
 
 @pytest.mark.parametrize("separator", ["|", ",", "\t", "^", "]"])
-def test_joined_fields_split_back(spark, separator):
+def test_quoted_fields_split_back(spark, separator):
     values = [None, "", " a ", '"', '""', "\\", "é\U0001d7d8", separator]
     records = [list(record) for record in itertools.product(values, repeat=2)]
-    line = join_fields([F.col("x")[0], F.col("x")[1]], separator)
+    line = F.array_join(F.transform("x", quote), separator, "")
     assert evaluate(spark, F.transform(split_fields(line, separator), unquote), records, "array<string>") == records
 
 
@@ -76,12 +76,14 @@ def test_amounts_round_halves_away_from_zero_and_refuse_other_spellings(spark, a
 
 def test_months(spark):
     readable = {"2023-4": date(2023, 4, 1), "2023-04": date(2023, 4, 1), "2999-12": date(2999, 12, 1)}
-    assert_maps(spark, read_month("x"), readable | dict.fromkeys(["2023-13", "2023-00", "1899-12", "2023-04-01", " 2023-04"]))
+    unreadable = ["2023-13", "2023-00", "1899-12", "2023-04-01", " 2023-04", "2023-04\n"]
+    assert_maps(spark, read_month("x"), readable | dict.fromkeys(unreadable))
 
 
 def test_instants_apply_their_offset_and_must_exist(spark):
     readable = {"2025-03-01T09:00:00+09:00": at(3), "2025-02-28T06:00:00-18:00": at(3)}
-    unreadable = ["2025-02-29T00:00:00+00:00", "2025-03-01T24:00:00+00:00", "2025-03-01T00:00:00+18:01", "2025-03-01T00:00:00Z"]
+    unreadable = ["2025-02-29T00:00:00+00:00", "2025-03-01T24:00:00+00:00", "2025-03-01T00:00:00+18:01"]
+    unreadable += ["2025-03-01T00:00:00Z", "2025-03-01"]
     assert_maps(spark, read_instant("x"), readable | dict.fromkeys(unreadable))
 
 
@@ -93,19 +95,22 @@ def test_rules_judge_rounded_amounts(spark):
 
 def test_state_cleanup_is_partial_and_case_sensitive(spark):
     changed = {"GUAM": "GU", "OHIO": "OH", "D.C.": "DC", "NEW MEXICO": "NM", "NEW ": "N"}
-    assert_maps(spark, normalize_state("x"), changed | {state: state for state in ["New York", "PUERTO RICO", "NEW", "", None]})
+    kept = {state: state for state in ["New York", "PUERTO RICO", "NEW", "", None]}
+    assert_maps(spark, normalize_state("x"), changed | kept)
 
 
 def test_paths(spark):
     months = {"a/v2_LOAN_MONTHLY_202403.csv.gz": "2024-03", "LOAN_MONTHLY_190001.csv.gz": "1900-01"}
-    others = ["LOAN_MONTHLY_202413.csv.gz", "loan_monthly_202403.csv.gz", "LOAN_MONTHLY_202403.csv", "LOAN_MONTHLY_202403xcsv.gz"]
+    others = [f"LOAN_MONTHLY_{ending}" for ending in ("202413.csv.gz", "202403.csv", "202403xcsv.gz")]
+    others.append("loan_monthly_202403.csv.gz")
     assert_maps(spark, file_month("x", LOAN_FEED), months | dict.fromkeys(others))
     assert_maps(spark, pool_of("x"), {"a/b/c": "a", "alone": "alone"})
 
 
 def test_keys_hash_the_utc_load_time_even_in_a_local_clock_gap(spark):
     moment = datetime(2025, 3, 9, 2, 30, 0, 50_999, tzinfo=UTC)
-    keys = F.array(file_key("x", F.lit("é")), record_key("x", F.lit("é"), F.lit(12)))
+    label = load_label("x", F.lit("é"))
+    keys = F.array(file_key(label), record_key(label, F.lit(12)))
     expected = [hashlib.md5(f"2025-03-09 02:30:00.050é{row}".encode()).hexdigest() for row in ("", 12)]
     assert_maps(spark, keys, {moment: expected}, "timestamp")
     assert_maps(spark, utc_month("x"), {at(3): "2025-03"}, "timestamp")

@@ -96,7 +96,9 @@ def test_each_delivery_has_its_own_closed_run(sender, warehouse):
     sender.send(monthly(1, "west"), [], header="hello")
     runs = ingest_by_delivery(sender.landing, warehouse)
 
-    assert rows_of(runs, "pool", "outcome") == [("north", "SUCCESS"), ("south", "LOAD_FAILURE"), ("west", "ALL_REJECTED")]
+    outcomes = [("north", "SUCCESS"), ("south", "LOAD_FAILURE"), ("west", "ALL_REJECTED")]
+    assert rows_of(runs, "pool", "outcome") == outcomes
     assert rows_of(warehouse.audit_runs.read().where("end_time IS NOT NULL"), "run_id") == rows_of(runs, "run_id")
-    assert rows_of(run_outcomes(warehouse.audit_events.read()), "run_id", "outcome") == rows_of(runs, "run_id", "outcome")
+    logged = run_outcomes(warehouse.audit_events.read())
+    assert rows_of(logged, "run_id", "outcome") == rows_of(runs, "run_id", "outcome")
     assert warehouse.ledger.read().join(runs, "run_id").count() == warehouse.bronze.read().count() == 2

@@ -52,7 +52,8 @@ def test_a_withdrawn_file_is_kept_but_not_listed(sender):
 
 def archive(spark, path, lines):
     return ArchivedStage(
-        small_frame(spark, [(path, 0, at(1))], LISTING_SCHEMA), small_frame(spark, [(path, *line) for line in lines], LINES_SCHEMA)
+        small_frame(spark, [(path, 0, at(1))], LISTING_SCHEMA),
+        small_frame(spark, [(path, *line) for line in lines], LINES_SCHEMA),
     )
 
 

@@ -6,9 +6,9 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tapedeck import LOAN_FEED, FeedSpec, Outcome, Warehouse, merge_into_gold, run_incremental, run_monthly, upsert_into_gold
+from tapedeck import LOAN_FEED, FeedSpec, Outcome, Warehouse, run_incremental, run_monthly
 from tapedeck.functions.rules import Amount
-from tapedeck.plans.merge import current_gold
+from tapedeck.plans.merge import current_gold, merge_into_gold, upsert_into_gold
 from tapedeck.plans.runs import apply_logged_events
 from tapedeck.reports.runs import latest_run, run_outcomes
 from tests.builders import HEADER, Sender, at, bronze_of, line, load, loan, loans, monthly, rows_of
@@ -45,7 +45,7 @@ def test_success_with_rejected_files(sender, warehouse):
     assert (result.outcome, result.rejected_files, result.loaded_files) == (Outcome.SUCCESS_WITH_SKIPS, 2, 3)
     assert (result.bronze_rows_added, result.gold_rows_inserted) == (27, 12)
     assert rows_of(warehouse.gold.read().groupBy("file_month").count()) == [("2025-01", 3), ("2025-02", 9)]
-    assert rows_of(warehouse.ledger.read(), "load_status", "rows_loaded") == [("LOADED", 5), ("LOADED", 10), ("LOADED", 12)]
+    assert rows_of(warehouse.ledger.read(), "load_status", "rows_loaded") == [("LOADED", n) for n in (5, 10, 12)]
 
     reports = dict(rows_of(warehouse.file_results.read(), "file_name", "mismatch_report"))
     assert [m["ADMIN_FILE_SCHEMA_COLUMN_NAME"] for m in json.loads(f"[{reports[monthly(4)]}]")] == ["interest_rate"]
@@ -129,9 +129,12 @@ def test_a_merge_keeps_versions_and_an_upsert_replaces_them(spark, warehouse):
 
 
 def test_another_feed_needs_only_a_specification(spark, sender, tmp_path):
-    spec = FeedSpec("meters", "METERS_", ("meter", "reading", "read_at"), "meter", "read_at", (Amount("reading", "reading"),))
+    rules = (Amount("reading", "reading"),)
+    spec = FeedSpec("meters", "METERS_", ("meter", "reading", "read_at"), "meter", "read_at", rules)
     warehouse = Warehouse(spark, str(tmp_path / "meters"), replace(spec, separator=",", file_suffix=".txt", min_rows=1))
     warehouse.expect({"Meter": "TEXT", "Reading (kWh)": "NUMBER(2, 0)", "Day": "TEXT"})
-    sender.send("METERS_202501.txt", ["a,10,2025-01-01", "a,12,2025-01-02", "b,7,2025-01-01"], header="Meter,Reading (kWh),Day")
+    readings = ["a,10,2025-01-01", "a,12,2025-01-02", "b,7,2025-01-01"]
+    sender.send("METERS_202501.txt", readings, header="Meter,Reading (kWh),Day")
     assert run_monthly(sender.landing, warehouse).outcome is Outcome.SUCCESS
-    assert rows_of(warehouse.gold.read(), "file_month", "meter", "reading") == [("2025-01", "a", "12"), ("2025-01", "b", "7")]
+    merged = rows_of(warehouse.gold.read(), "file_month", "meter", "reading")
+    assert merged == [("2025-01", "a", "12"), ("2025-01", "b", "7")]

@@ -19,7 +19,13 @@ ANY_SIZE = replace(LOAN_FEED, min_rows=0)
 
 @pytest.mark.parametrize(
     ("sizes", "threshold", "passing"),
-    [([10, 12, 5], 10, [10, 12]), ([10, 12, 5, 100], 114, []), ([4, 4], 0, [4, 4]), ([9], None, []), ([3, 5, 7], 5, [5, 7])],
+    [
+        ([10, 12, 5], 10, [10, 12]),
+        ([10, 12, 5, 100], 114, []),
+        ([4, 4], 0, [4, 4]),
+        ([9], None, []),
+        ([3, 5, 7], 5, [5, 7]),
+    ],
 )
 def test_the_threshold_comes_from_the_spread_alone(spark, sizes, threshold, passing):
     verdicts = row_count_verdicts(bronze_of(spark, *(load(f"f{i}", loans(n)) for i, n in enumerate(sizes))), LOAN_FEED)
@@ -31,7 +37,7 @@ def test_the_threshold_is_exact_for_huge_loads(spark):
     samples = [[10**11 - 2, 10**11, 10**11 + 2], [3 * 10**11, 1, 1, 70], [10**11] * 3]
     moments = [(i, len(sizes), sum(sizes), str(sum(n * n for n in sizes))) for i, sizes in enumerate(samples)]
     frame = small_frame(spark, moments, "id int, loads long, total long, squares string")
-    thresholds = frame.select("id", row_count_threshold(LOAN_FEED, squares="CAST(squares AS decimal(38, 0))").alias("t"))
+    thresholds = frame.select("id", row_count_threshold(LOAN_FEED, squares="CAST(squares AS decimal(38, 0))"))
     for (_, threshold), sizes in zip(rows_of(thresholds), samples, strict=True):
         square = Fraction(5, 2) ** 2 * statistics.variance(map(Fraction, sizes))
         assert (threshold - 1) * abs(threshold - 1) < square <= threshold**2
@@ -45,19 +51,22 @@ def test_one_bad_row_costs_its_whole_load(spark):
 
 def test_text_order_and_instant_order_disagree_on_offsets_and_nulls(spark):
     times = ["2025-01-01T10:00:00+09:00", "2025-01-01T08:00:00-05:00"]
-    bronze = bronze_of(spark, load("a", [*(loan("A", updated_at=t) for t in times), loan("B", updated_at=None), loan("B")]))
+    versions = [*(loan("A", updated_at=time) for time in times), loan("B", updated_at=None), loan("B")]
+    bronze = bronze_of(spark, load("a", versions))
     assert rows_of(clean_view(bronze, ANY_SIZE), "file_row_number") == [1, 3]
-    assert rows_of(clean_view_by_instant(bronze, ANY_SIZE), "file_row_number", "text_order_differs") == [(2, True), (4, True)]
+    by_instant = clean_view_by_instant(bronze, ANY_SIZE)
+    assert rows_of(by_instant, "file_row_number", "text_order_differs") == [(2, True), (4, True)]
 
 
 def test_ties_go_to_the_greater_file_then_row_then_load_time(spark):
     twice = [loan("A"), loan("A")]
-    bronze = bronze_of(spark, load("a", twice * 2, at(9)), load("b", twice, at(7)), load("b", twice, at(8)), load("b", twice[:1], at(9)))
+    reloads = [load("b", twice, at(7)), load("b", twice, at(8)), load("b", twice[:1], at(9))]
+    bronze = bronze_of(spark, load("a", twice * 2, at(9)), *reloads)
     assert rows_of(clean_view(bronze, ANY_SIZE), "file_name", "file_row_number", "loaded_at") == [("b", 2, at(8))]
 
 
 def test_the_named_view_is_sorted_with_nulls_last(spark):
-    rows = [loan("1", servicer_name=None), loan("3", servicer_name="B"), loan("2", servicer_name="B"), loan("4", servicer_name="A")]
+    rows = [loan(loan_id, servicer_name=name) for loan_id, name in [("1", None), ("3", "B"), ("2", "B"), ("4", "A")]]
     register_clean_view(bronze_of(spark, load("a", rows)), ANY_SIZE)
     assert [row.loan_id for row in spark.sql("SELECT * FROM loan_monthly_clean").collect()] == ["4", "2", "3", "1"]
 
@@ -65,13 +74,18 @@ def test_the_named_view_is_sorted_with_nulls_last(spark):
 def test_a_feed_can_bring_its_own_rules(spark):
     spec = replace(LOAN_FEED, rules=(*LOAN_FEED.rules, Forbidden("no_placeholder", "loan_id = '000'")))
     bronze = bronze_of(spark, load("a", [loan("A"), loan("000", interest_rate="26%"), loan(None)]))
-    assert rows_of(explain_bad_records(bronze, spec), "broken_rules") == ["loan_missing", "rate_too_high,no_placeholder"]
+    reasons = rows_of(explain_bad_records(bronze, spec), "broken_rules")
+    assert reasons == ["loan_missing", "rate_too_high,no_placeholder"]
 
 
-@pytest.mark.parametrize("changes", [{"key": "nope"}, {"payload": ("id", "seen", "file_name")}, {"payload": ("id", "seen", "a b")}, {"separator": '"'}])
+@pytest.mark.parametrize(
+    "changes",
+    [{"key": "nope"}, {"payload": ("id", "seen", "file_name")}, {"payload": ("id", "seen", "a b")}, {"separator": '"'}],
+)
 def test_an_inconsistent_feed_is_refused(changes):
+    sound = FeedSpec("f", "F_", ("id", "seen"), key="id", updated_at="seen")
     with pytest.raises(ValueError):
-        FeedSpec(**{"name": "f", "file_stem": "F_", "payload": ("id", "seen"), "key": "id", "updated_at": "seen", **changes})
+        replace(sound, **changes)
 
 
 def test_the_view_shuffles_once_after_reducing_and_runs_no_python(spark, data_root, capsys):

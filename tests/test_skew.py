@@ -51,11 +51,18 @@ def test_a_table_that_only_compresses_well_is_not_broadcast(spark, skewed, capsy
 
 def test_running_measures_equal_windows(skewed):
     ordered = Window.partitionBy("key").orderBy("id")
-    before, after = ordered.rowsBetween(Window.unboundedPreceding, -1), ordered.rowsBetween(1, Window.unboundedFollowing)
-    windows = [F.zeroifnull(F.sum("value").over(before)), F.zeroifnull(F.sum("value").over(after)), F.max("value").over(before)]
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    after = ordered.rowsBetween(1, Window.unboundedFollowing)
+    windows = [*(F.zeroifnull(F.sum("value").over(frame)) for frame in (before, after)), F.max("value").over(before)]
     expected = skewed.withColumns(dict(zip("abcd", [*windows, F.lead("id").over(ordered)], strict=True)))
     actual = accumulate(
-        skewed, ["key"], ["id"], a=total_before("value"), b=total_after("value"), c=greatest_before("value"), d=least_after("id")
+        skewed,
+        ["key"],
+        ["id"],
+        a=total_before("value"),
+        b=total_after("value"),
+        c=greatest_before("value"),
+        d=least_after("id"),
     )
     assert rows_of(actual) == rows_of(expected)
     assert largest_share(actual) < 0.25

@@ -28,7 +28,8 @@ def test_corrections_and_purges_touch_only_their_own_parts(spark, warehouse, tmp
 
     sender.send(monthly(2), loans(2)[::-1])
     reloaded = reload_corrected_files(sender.landing, warehouse, at(4))
-    assert rows_of(reloaded.rows, "file_name", "file_row_number", "loan_id") == [(monthly(2), 1, "L1"), (monthly(2), 2, "L0")]
+    assert set(rows_of(reloaded.rows, "file_name")) == {monthly(2)}
+    assert rows_of(reloaded.rows, "file_row_number", "loan_id") == [(1, "L1"), (2, "L0")]
     assert old_keys.isdisjoint(rows_of(reloaded.rows, "file_record_unique_key"))
     assert unconfirmed_part in bronze.version().parts and bronze.read().count() == 8
     assert reload_corrected_files(sender.landing, warehouse, at(5)) is None
