@@ -3,11 +3,14 @@
 import argparse
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapedeck.loans import LOAN_FEED, LOAN_FILE_COLUMNS
+from tapedeck.operators.records import PATH
 from tapedeck.operators.silver import register_clean_view
 from tapedeck.plans import upkeep
 from tapedeck.plans.backfill import backfill_gold
@@ -22,6 +25,7 @@ from tapedeck.session import build_session
 from tapedeck.sources.dataset import EXPORTED_AS, Dataset
 from tapedeck.sources.landing import LandingFolder
 from tapedeck.sources.warehouse import Warehouse
+from tapedeck.storage.tables import open_table
 from tapedeck.streaming.files import ON_ARRIVAL, ingest_on_arrival
 
 
@@ -69,9 +73,13 @@ def _run(call: Call) -> RunResult:
 
 def _ingest(call: Call) -> RunResult:
     """Load new files into bronze."""
+    landing, warehouse, policy = call.landing, call.warehouse, call.policy(STANDARD)
     if call.args.run_date:
-        return ingest_previous_month(call.landing, call.warehouse, call.args.run_date, call.policy(STANDARD))
-    return ingest(call.landing, call.warehouse, call.policy(STANDARD))
+        return ingest_previous_month(landing, warehouse, call.args.run_date, policy)
+    if call.args.force:
+        named = landing.listing().where(F.col(PATH).isin(call.args.force))
+        return ingest(landing, warehouse, replace(policy, remember=(), force=True), files=named)
+    return ingest(landing, warehouse, policy)
 
 
 def _watch(call: Call) -> None:
@@ -110,6 +118,11 @@ def _repack(call: Call) -> DataFrame:
     return compact_files(call.landing, call.warehouse.contract(), call.args.target).groupBy("output_file").count()
 
 
+def _compact(call: Call) -> None:
+    """Rewrite a table that many runs have added to as one part."""
+    open_table(call.spark, f"{call.warehouse.root}/{call.args.table}").compact()
+
+
 def _sql(call: Call) -> DataFrame:
     """Run Spark SQL on the warehouse's tables and the clean view."""
     warehouse = call.warehouse
@@ -149,9 +162,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(_run, "warehouse", "landing", loads=True).add_argument(
         "--incremental", action="store_true", help="judge each path once, and let no bad file halt the merge"
     )
-    command(_ingest, "warehouse", "landing", loads=True).add_argument(
-        "--run-date", type=date.fromisoformat, help="load only the files named for the month before this date"
-    )
+    choice = command(_ingest, "warehouse", "landing", loads=True).add_mutually_exclusive_group()
+    choice.add_argument("--run-date", type=date.fromisoformat, help="load only the files named for the month before")
+    choice.add_argument("--force", nargs="+", metavar="PATH", help="load only these files, even if loaded before")
     command(_watch, "warehouse", "landing", loads=True).add_argument(
         "--every", help="keep running and look this often, such as '5 minutes'"
     )
@@ -160,6 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
         command(handler, "warehouse")
     command(_reload, "warehouse", "landing")
     command(_repack, "warehouse", "landing", "target")
+    command(_compact, "warehouse", "table")
     command(_sql, "warehouse", "statement")
     command(_query, "export").add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     return parser

@@ -4,6 +4,7 @@ Everything here handles any number of runs at once. Events may be repeated, late
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,6 +79,19 @@ def ingestion_steps(totals: DataFrame) -> DataFrame:
     return totals.selectExpr("*", f"inline(slice({steps}, 1, {reached})) AS (step_name, severity, message)")
 
 
+def ingestion_events(totals: DataFrame, subject: Column, start: datetime, end: datetime) -> DataFrame:
+    """All events of runs that ingested a ``subject`` each and did nothing else, from ``START`` to ``END``."""
+
+    def step(name: str, message: Column) -> DataFrame:
+        return totals.withColumns({"step_name": F.lit(name), "severity": F.lit("INFO"), "message": message})
+
+    opening = step("START", F.concat(F.lit("Opened the ingestion of "), subject))
+    closing = step("END", F.concat(F.lit("Closed with outcome "), "outcome"))
+    steps = opening.unionByName(ingestion_steps(totals)).unionByName(closing)
+    event_time = F.when(F.expr("step_name = 'START'"), start).otherwise(end)
+    return _as_events(steps.selectExpr("*", "CAST(NULL AS string) AS result_json"), event_time)
+
+
 def file_events(results: DataFrame, event_time: Column) -> DataFrame:
     """One event per file with its mismatches or its load result as JSON, so that no event grows with the run."""
     load_result = """
@@ -92,10 +106,10 @@ def file_events(results: DataFrame, event_time: Column) -> DataFrame:
         "coalesce(mismatch_report, to_json(named_struct('INBOUND_FILE_NAME', file_name))) AS rejection",
         f"concat('[', IF(file_status = 'SCHEMA_REJECTED', rejection, {load_result}), ']') AS result_json",
     )
-    return as_events(steps, event_time)
+    return _as_events(steps, event_time)
 
 
-def as_events(steps: DataFrame, event_time: Column) -> DataFrame:
+def _as_events(steps: DataFrame, event_time: Column) -> DataFrame:
     """Make steps rows of ``EVENTS_SCHEMA`` by giving them a time, a position and an id derived from their content."""
     return steps.select(
         F.expr("xxhash64(run_id, step_name, message, result_json) AS event_id"),

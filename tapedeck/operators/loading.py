@@ -14,7 +14,7 @@ from tapedeck.operators.joins import lookup_join
 from tapedeck.operators.records import PATH, file_records
 from tapedeck.policy import STANDARD, Gate, LoadPolicy, OnError
 from tapedeck.spec import FeedSpec
-from tapedeck.storage.scratch import Stored, store
+from tapedeck.storage.scratch import store
 
 FILE_RESULTS_SCHEMA = f"""
     run_id string, loaded_at timestamp, file_name string, file_status string, rows_parsed bigint, rows_loaded bigint,
@@ -83,9 +83,8 @@ def _hold_back_pools(results: DataFrame) -> DataFrame:
 
 
 def loaded_records(lines: DataFrame, results: DataFrame, spec: FeedSpec, separators: Sequence[str]) -> DataFrame:
-    """The split records of the ``LOADED`` files, with the lineage that all records of a file share."""
-    loaded = results.where("file_status = 'LOADED'")
-    files = loaded.selectExpr(f"file_name AS {PATH}", "loaded_at", "separator", "columns.column_name AS names")
+    """The split records of the files in ``results``, with the lineage that all records of a file share."""
+    files = results.selectExpr(f"file_name AS {PATH}", "loaded_at", "separator", "columns.column_name AS names")
     return file_records(lines, attach_file_metadata(files, spec), separators)
 
 
@@ -119,12 +118,9 @@ def bronze_rows(records: DataFrame, contract: Contract, policy: LoadPolicy = STA
     )
 
 
-def rejected_lines(lines: DataFrame, results: Stored, spec: FeedSpec, separators: Sequence[str]) -> DataFrame:
-    """The malformed records of the ``LOADED`` files, as they were sent. Only files with errors are looked at again."""
-    faulty = results.rows.where("errors_seen > 0").selectExpr(f"file_name AS {PATH}")
-    suspects = lookup_join(lines, faulty, PATH, "left_semi", size_bound=results.byte_count, spread_by="line_number")
-    malformed = loaded_records(suspects, results.rows, spec, separators).where("malformed")
-    return malformed.selectExpr(
+def rejected_lines(records: DataFrame) -> DataFrame:
+    """The malformed records from :func:`loaded_records`, as they were sent."""
+    return records.where("malformed").selectExpr(
         f"{PATH} AS file_name", "loaded_at", "file_row_number", "line_number", "line_text AS raw_line"
     )
 

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapedeck.functions.delimited import detect_separator, split_fields, split_fields_by, unquote
-from tapedeck.operators.joins import lookup_join
+from tapedeck.operators.joins import broadcast_limit, lookup_join
+from tapedeck.storage.scratch import store
 
 PATH = "relative_path"
 
 # The most lines of one file that are ever sorted together.
-BLOCK_LINES = 8192
+BLOCK_LINES = 32_768
 
 
 def content_lines(lines: DataFrame) -> DataFrame:
@@ -38,19 +39,30 @@ def file_headers(lines: DataFrame, separators: Sequence[str]) -> DataFrame:
 def number_within(rows: DataFrame, groups: DataFrame, keys: Sequence[str], position: str, name: str) -> DataFrame:
     """Number each group's rows from 0, without gaps, along the unique whole number ``position``.
 
-    Only rows whose keys are in ``groups`` are kept, and they gain its other columns. Rows are ranked within blocks
-    of neighbouring positions and shifted by the size of the earlier blocks, so a huge group spreads over many tasks.
+    Only rows whose keys are in ``groups`` are kept, and they gain its other columns. A row's number is its rank in a
+    block of neighbouring positions plus the size of the earlier blocks, so a huge group spreads over many tasks.
+    In a block without gaps the rank is a subtraction: if the blocks can be broadcast, those rows are not shuffled.
     """
     block = [*keys, "_block"]
-    blocked = rows.withColumn("_block", F.expr(f"{position} DIV {BLOCK_LINES}"))
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocked.groupBy(*block).count().select(*block, F.sum("count").over(earlier).alias("_offset"))
-    return (
-        blocked.join(offsets.join(groups, list(keys)).hint("shuffle_hash"), block)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*block).orderBy(position)))
-        .withColumn(name, F.expr("coalesce(_offset, 0L) + _rank - 1"))
-        .drop("_block", "_offset", "_rank")
+    blocked = rows.selectExpr("*", f"{position} DIV {BLOCK_LINES} AS _block")
+    sizes = blocked.groupBy(*block).agg(
+        F.expr("count(*) AS _size"),
+        F.expr(f"min({position}) AS _first"),
+        F.expr(f"max({position}) - min({position}) >= count(*) AS _has_gaps"),
     )
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.zeroifnull(F.sum("_size").over(earlier)))
+    blocks = store(offsets.join(groups, list(keys)), with_gaps=F.count_if("_has_gaps"))
+
+    by_rank = F.col("_offset") + F.row_number().over(Window.partitionBy(*block).orderBy(position)) - 1
+    if blocks.byte_count > broadcast_limit(rows.sparkSession):
+        numbered = blocked.join(blocks.rows.hint("shuffle_hash"), block).withColumn(name, by_rank)
+    else:
+        placed = blocked.join(F.broadcast(blocks.rows), block)
+        numbered = placed.where("NOT _has_gaps").selectExpr("*", f"_offset + {position} - _first AS {name}")
+        if blocks.metrics["with_gaps"]:
+            numbered = numbered.union(placed.where("_has_gaps").withColumn(name, by_rank))
+    return numbered.drop("_block", "_size", "_first", "_has_gaps", "_offset")
 
 
 def number_lines(lines: DataFrame, files: DataFrame) -> DataFrame:

@@ -1,45 +1,23 @@
-"""Ingestion: find new files, check their schemas, and append their records to bronze exactly once.
-
-A load first writes everything it has to say as unpublished parts. Publishing bronze's part is the point of no
-return, and names the other parts in a note. Whoever runs next publishes any that a stop left behind, so rows never
-stay without their ledger entries and are never loaded twice.
-"""
+"""Ingestion: find new files, check their schemas, and append their records to bronze, as an audited run."""
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapedeck.functions.lineage import pool_of
 from tapedeck.functions.times import utc_month
-from tapedeck.operators import audit, loading
-from tapedeck.operators.discovery import mark_loaded_before, new_files, receipts, select_period_files
-from tapedeck.operators.expected import EXPECTED_COLUMNS_SCHEMA, Contract, ExpectedColumn, added_columns
-from tapedeck.operators.gate import schema_gate
-from tapedeck.operators.inference import file_layouts, file_profiles, with_profiles
+from tapedeck.operators import audit
+from tapedeck.operators.discovery import new_files, receipts, select_period_files
+from tapedeck.operators.inference import file_layouts
 from tapedeck.operators.records import PATH
+from tapedeck.plans.loads import prepare_load, publish_load
 from tapedeck.plans.runs import Outcome, Run, RunResult, audited_run
-from tapedeck.policy import STANDARD, Gate, LoadPolicy, Memory, OnError
-from tapedeck.session import concurrently, small_frame
+from tapedeck.policy import STANDARD, LoadPolicy
 from tapedeck.sources.stage import Stage
 from tapedeck.sources.warehouse import Warehouse
-from tapedeck.storage.scratch import Stored, store
-
-_LOAD_NOTE = "load"
-
-
-@dataclass(frozen=True)
-class PreparedLoad:
-    """A load that is written but not visible: its file results, its bronze rows and the other tables' parts by name."""
-
-    results: Stored
-    rows: Stored
-    companions: Mapping[str, str]
-    added_columns: Sequence[ExpectedColumn] = ()
+from tapedeck.storage.scratch import store
 
 
 def ingest(
@@ -50,7 +28,7 @@ def ingest(
     loaded_at: datetime | None = None,
     files: DataFrame | None = None,
 ) -> RunResult:
-    """Ingest the stage's new files, or those among the listing ``files``, as one audited run.
+    """Ingest the stage's new files, or the new ones among the listing ``files``.
 
     The run fails if a file that passed the gate was not loaded; the files that were loaded stay.
     """
@@ -63,8 +41,35 @@ def ingest_previous_month(
     stage: Stage, warehouse: Warehouse, run_date: date, policy: LoadPolicy = STANDARD
 ) -> RunResult:
     """Ingest only the files named for the month before ``run_date``, with the start of that day as load time."""
-    files = select_period_files(stage.listing(), run_date, warehouse.spec)
-    return ingest(stage, warehouse, policy, loaded_at=datetime.combine(run_date, time(), UTC), files=files)
+    with audited_run(warehouse, "an ingestion of the previous month") as run:
+        files = select_period_files(stage.listing(), run_date, warehouse.spec)
+        ingestion_step(run, stage, policy, datetime.combine(run_date, time(), UTC), files)
+    return run.result
+
+
+def ingestion_step(
+    run: Run, stage: Stage, policy: LoadPolicy, loaded_at: datetime | None, files: DataFrame | None = None
+) -> None:
+    """Ingest within ``run``, log the steps and fill in the run's result."""
+    warehouse, result = run.warehouse, run.result
+    files = (stage.listing() if files is None else files).withColumn("run_id", F.lit(result.run_id))
+    if load := prepare_load(stage, warehouse, policy, files, loaded_at):
+        publish_load(warehouse, load)
+        results, added_columns = load.results.rows, load.added_columns
+    else:
+        results, added_columns = warehouse.file_results.no_rows(), ()
+
+    steps = audit.ingestion_steps(audit.run_totals(results)).collect()
+    for step in steps:
+        run.log(step.step_name, step.message, step.severity)
+    for column in added_columns:
+        run.log("COPY", f"Added the column {column.column_name!r} as {column.data_type}", "WARNING")
+
+    totals = steps[0]
+    result.outcome = Outcome(totals.outcome)
+    result.new_files, result.rejected_files = totals.new_files, totals.rejected_files
+    result.skipped_files, result.failed_files = totals.skipped_files, totals.failed_files
+    result.loaded_files, result.bronze_rows_added = totals.loaded_files, totals.rows_loaded
 
 
 def ingest_by_delivery(
@@ -74,30 +79,19 @@ def ingest_by_delivery(
 
     The runs share one pass over the data, so their number does not change the number of Spark jobs.
     """
-    started = F.lit(datetime.now(UTC))
+    started = datetime.now(UTC)
     delivery = {"pool": pool_of(PATH), "arrival_month": utc_month("last_modified")}
     run_id = F.md5(F.concat(F.lit(uuid.uuid4().hex), "arrival_month", "pool"))
     files = stage.listing().withColumns(delivery).withColumn("run_id", run_id)
-
-    load = prepare_load(stage, warehouse, policy, files, loaded_at)
-    results = warehouse.file_results.read_parts([])
-    if load:
+    if load := prepare_load(stage, warehouse, policy, files, loaded_at):
         publish_load(warehouse, load)
-        results = load.results.rows
-    listed = files.selectExpr(f"{PATH} AS file_name", "run_id", *delivery)
-    described = listed.join(results.drop("run_id"), "file_name", "left")
-    totals = store(audit.run_totals(described, ["run_id", *delivery])).rows
 
-    def bracket(step: str, message: str) -> DataFrame:
-        return totals.selectExpr("run_id", f"'{step}' AS step_name", "'INFO' AS severity", f"{message} AS message")
-
-    opening = bracket("START", "concat('Opened the ingestion of ', pool, ' for ', arrival_month)")
-    closing = bracket("END", "concat('Closed with outcome ', outcome)")
-    steps = opening.union(audit.ingestion_steps(totals).select(*opening.columns)).union(closing)
-    event_time = F.when(F.expr("step_name = 'START'"), started).otherwise(datetime.now(UTC))
-    events = audit.as_events(steps.withColumn("result_json", F.lit(None).cast("string")), event_time)
-    logged = warehouse.audit_events.append(events).rows
-    warehouse.audit_runs.upsert(audit.updated_rows(logged, warehouse.audit_runs.read_parts([])))
+    results = load.results.rows if load else warehouse.file_results.no_rows()
+    described = files.withColumnRenamed(PATH, "file_name").join(results.drop("run_id"), "file_name", "left")
+    totals = store(audit.run_totals(described, ["run_id", *delivery])).rows
+    subject = F.expr("concat(pool, ' for ', arrival_month)")
+    events = warehouse.audit_events.append(audit.ingestion_events(totals, subject, started, datetime.now(UTC)))
+    warehouse.audit_runs.upsert(audit.updated_rows(events.rows, warehouse.audit_runs.no_rows()))
     return totals
 
 
@@ -106,107 +100,3 @@ def without_halting_files(stage: Stage, ledger: DataFrame, separator: str) -> Da
     unloaded = store(new_files(stage.listing(), receipts(ledger)))
     malformed = file_layouts(stage.lines_of(unloaded), [separator]).where("malformed_count > 0")
     return unloaded.rows.join(malformed, PATH, "left_anti")
-
-
-def ingestion_step(
-    run: Run, stage: Stage, policy: LoadPolicy, loaded_at: datetime | None, files: DataFrame | None = None
-) -> None:
-    """Ingest within ``run``, log the steps and fill in the run's result."""
-    warehouse, result = run.warehouse, run.result
-    files = (stage.listing() if files is None else files).withColumn("run_id", F.lit(result.run_id))
-    load = prepare_load(stage, warehouse, policy, files, loaded_at)
-    results = warehouse.file_results.read_parts([])
-    if load:
-        publish_load(warehouse, load)
-        results, result.bronze_rows_added = load.results.rows, load.rows.row_count
-
-    steps = audit.ingestion_steps(audit.run_totals(results)).collect()
-    for step in steps:
-        run.log(step.step_name, step.message, step.severity)
-    for column in load.added_columns if load else ():
-        run.log("COPY", f"Added the column {column.column_name!r} as {column.data_type}", "WARNING")
-    totals = steps[0]
-    result.outcome = Outcome(totals.outcome)
-    result.new_files, result.rejected_files = totals.new_files, totals.rejected_files
-    result.skipped_files, result.failed_files = totals.skipped_files, totals.failed_files
-    result.loaded_files = totals.loaded_files
-
-
-def judge_files(files: DataFrame, lines: DataFrame, contract: Contract, policy: LoadPolicy) -> DataFrame:
-    """The file results of ``files``, which have ``run_id``, ``loaded_at`` and ``loaded_before``."""
-    describe = file_layouts if policy.gate is Gate.SAME_HEADER else file_profiles
-    profiles = with_profiles(files, describe(lines, policy.separators or [contract.spec.separator]))
-    return loading.load_results(schema_gate(profiles, contract, policy.gate), policy.on_error)
-
-
-def prepare_load(
-    stage: Stage, warehouse: Warehouse, policy: LoadPolicy, files: DataFrame, loaded_at: datetime | None
-) -> PreparedLoad | None:
-    """Judge the new ones among ``files``, a listing with ``run_id``, and write the load. None if no file is new."""
-    finish_last_load(warehouse)
-    spark, spec, ledger = warehouse.spark, warehouse.spec, warehouse.ledger.read()
-    memories: dict[Memory, Callable[[], DataFrame]] = {
-        Memory.GOLD: warehouse.gold.read,
-        Memory.LEDGER: lambda: receipts(ledger),
-        Memory.RESULTS: lambda: warehouse.file_results.read().where("blocking_file IS NULL"),
-    }
-    candidates = mark_loaded_before(new_files(files, *(memories[memory]() for memory in policy.remember)), ledger)
-    load_time = F.lit(loaded_at or datetime.now(UTC)).alias("loaded_at")
-    stamped = candidates.select(PATH, "run_id", "loaded_before", load_time)
-    new, contract = concurrently(spark, partial(store, stamped), warehouse.contract)
-    if not new.row_count:
-        return None
-
-    lines = stage.lines_of(new)
-    judged = judge_files(new.rows, lines, contract, policy)
-    results = warehouse.file_results.write(judged, rows_loaded=F.sum("rows_loaded"))
-
-    extras, added = {}, []
-    if policy.gate is Gate.EVOLVING:
-        added = added_columns(results.rows.where("file_status = 'LOADED'"), contract)
-        extras["expected_columns"] = small_frame(spark, added, EXPECTED_COLUMNS_SCHEMA)
-    separators = policy.separators or [spec.separator]
-    records = loading.loaded_records(lines, results.rows, spec, separators)
-    if policy.on_error is OnError.SKIP_RECORD:
-        extras["rejected_lines"] = loading.rejected_lines(lines, results, spec, separators)
-        records = records.where("NOT malformed")
-    bronze_rows = loading.bronze_rows(records, contract.extended(added), policy)
-
-    rows, companions = concurrently(
-        spark, partial(warehouse.bronze.write, bronze_rows), partial(write_companions, warehouse, results, **extras)
-    )
-    if rows.row_count != results.metrics["rows_loaded"]:
-        raise RuntimeError(f"Wrote {rows.row_count} rows for files that hold {results.metrics['rows_loaded']} records")
-    return PreparedLoad(results, rows, companions, added)
-
-
-def write_companions(warehouse: Warehouse, results: Stored, **extras: DataFrame) -> dict[str, str]:
-    """Write the ledger rows and events of a part of ``file_results``, and ``extras``; return all parts by table."""
-    frames = {
-        "ledger": loading.ledger_rows(results.rows, warehouse.ledger.read()),
-        "audit_events": audit.file_events(results.rows, F.lit(datetime.now(UTC))),
-        **extras,
-    }
-    writes = (partial(getattr(warehouse, name).write, rows) for name, rows in frames.items())
-    parts = {**dict(zip(frames, concurrently(warehouse.spark, *writes), strict=True)), "file_results": results}
-    return {name: getattr(warehouse, name).part_name(part.path) for name, part in parts.items() if part.row_count}
-
-
-def publish_load(warehouse: Warehouse, load: PreparedLoad, add: Sequence[str] = (), drop: Sequence[str] = ()) -> None:
-    """Make a load visible in all tables."""
-    publish_rows(warehouse, load, add, drop)
-    finish_last_load(warehouse)
-
-
-def publish_rows(warehouse: Warehouse, load: PreparedLoad, add: Sequence[str] = (), drop: Sequence[str] = ()) -> None:
-    """Make a load's rows visible in bronze, in the same step as adding and dropping other parts of it."""
-    parts = [*add, load.rows.path] if load.rows.row_count else add
-    warehouse.bronze.publish(parts, drop, load.rows.rows.schema, {_LOAD_NOTE: load.companions})
-
-
-def finish_last_load(warehouse: Warehouse) -> None:
-    """Publish whatever the newest load in bronze has not yet published elsewhere. Safe to repeat."""
-    for name, part in (warehouse.bronze.note(_LOAD_NOTE) or {}).items():
-        table = getattr(warehouse, name)
-        if table.note(_LOAD_NOTE) != part:
-            table.publish([part], notes={_LOAD_NOTE: part})

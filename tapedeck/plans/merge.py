@@ -30,7 +30,8 @@ def merge_into_gold(warehouse: Warehouse, declared_types: Mapping[str, str] | No
 def merge_step(run: Run, declared_types: Mapping[str, str] | None = None) -> None:
     """Merge within ``run``, log the step and fill in the run's result."""
     warehouse, result = run.warehouse, run.result
-    bronze_version, gold = warehouse.bronze.version().number, warehouse.gold.read()
+    bronze_version, gold_version = warehouse.bronze.version().number, warehouse.gold.version().number
+    gold = warehouse.gold.read(gold_version)
     pending = missing_rows(clean_view(warehouse.bronze.read(bronze_version), warehouse.spec), gold)
     try:
         conformed = conform_to_target(validated(pending, declared_types or {}), dict(gold.dtypes))
@@ -39,7 +40,8 @@ def merge_step(run: Run, declared_types: Mapping[str, str] | None = None) -> Non
         result.failed_column, result.unconvertible_rows = error.column, error.rows
         run.log("MERGE", str(error), "EXCEPTION")
         return
-    inserted = result.gold_rows_inserted = warehouse.gold.append(conformed, {_MERGED_NOTE: bronze_version}).row_count
+    inserted = warehouse.gold.append(conformed, {_MERGED_NOTE: bronze_version}, based_on=gold_version).row_count
+    result.gold_rows_inserted = inserted
     run.log("MERGE", f"Rows inserted into gold: {inserted}", counts={ROWS_INSERTED: inserted})
 
 
@@ -75,6 +77,7 @@ def upsert_into_gold(warehouse: Warehouse) -> RunResult:
 def upsert_rows(warehouse: Warehouse, source: DataFrame) -> tuple[int, int]:
     """Upsert one row per key into :func:`current_gold`; return how many were inserted and how many updated."""
     target = current_gold(warehouse)
-    changes = upsert_changes(source, target.read(), warehouse.spec)
-    written = target.upsert(changes, updated=F.expr("count_if(merge_action = 'UPDATED')"))
+    version = target.version().number
+    changes = upsert_changes(source, target.read(version), warehouse.spec)
+    written = target.upsert(changes, based_on=version, updated=F.expr("count_if(merge_action = 'UPDATED')"))
     return written.row_count - written.metrics["updated"], written.metrics["updated"]

@@ -9,10 +9,10 @@ from tapedeck.functions.lineage import file_month
 from tapedeck.operators.expected import Contract
 from tapedeck.operators.gate import has_expected_header
 from tapedeck.operators.loading import project_by_contract
-from tapedeck.operators.records import BLOCK_LINES, PATH, file_headers, sound_records
+from tapedeck.operators.records import PATH, file_headers, sound_records
 from tapedeck.sources.landing import LandingFolder
 from tapedeck.sources.stage import Stage
-from tapedeck.sources.text_files import pack_blocks, write_files
+from tapedeck.sources.text_files import LINES_PER_BLOCK, pack_blocks, write_files
 from tapedeck.storage.files import Location
 from tapedeck.storage.scratch import store
 
@@ -44,7 +44,7 @@ def compact_files(stage: Stage, contract: Contract, root: str, max_file_bytes: i
 
     # There are at most 13,201 file months, so tables with a row per month can be broadcast.
     counts = staged.groupBy("month").agg(F.count("*").alias("records"))
-    block = f"pmod(xxhash64({PATH}, line_number DIV {_NEIGHBOURS}), records DIV {BLOCK_LINES} + 1) AS block"
+    block = f"pmod(xxhash64({PATH}, line_number DIV {_NEIGHBOURS}), records DIV {LINES_PER_BLOCK} + 1) AS block"
     blocked = staged.join(F.broadcast(counts), "month").selectExpr("*", block)
     blocks = store(pack_blocks(blocked, ["month", "block"], [PATH, "line_number"], F.lit(True))).rows
     write_files(_assign_files(blocks, contract, max_file_bytes), output.root)

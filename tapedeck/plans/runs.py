@@ -143,6 +143,7 @@ def audited_run(warehouse: Warehouse, job: str) -> Iterator[Run]:
         with scratch_scope():
             yield run
     except Exception as error:
+        logger.exception("Run %s failed", run.result.run_id)
         run.result.outcome, run.result.error = Outcome.OTHER_ERROR, error
         run.log("SYSTEM", describe_error(error), "EXCEPTION")
     run.log("END", f"Closed with outcome {run.result.outcome}")

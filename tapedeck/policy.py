@@ -45,6 +45,7 @@ class LoadPolicy:
     Attributes:
         separators: Detect each file's separator among these, instead of using the feed's.
         provenance: Further facts to store with each bronze row: ``line_number``, ``separator`` or both.
+        force: Load a new file even if the ledger shows it as loaded, as is needed after its rows were purged.
     """
 
     remember: tuple[Memory, ...] = (Memory.GOLD,)
@@ -52,6 +53,7 @@ class LoadPolicy:
     on_error: OnError = OnError.SKIP_FILE
     separators: tuple[str, ...] = ()
     provenance: tuple[str, ...] = ()
+    force: bool = False
 
     def __post_init__(self) -> None:
         if unknown := set(self.provenance) - set(PROVENANCE_COLUMNS):

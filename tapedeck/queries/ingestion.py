@@ -11,6 +11,7 @@ from tapedeck.operators.records import PATH
 from tapedeck.plans import ingest as ingestion
 from tapedeck.plans import upkeep
 from tapedeck.plans.ingest import ingest
+from tapedeck.plans.loads import prepare_load, publish_rows
 from tapedeck.plans.monthly import run_incremental, run_monthly
 from tapedeck.plans.repack import compact_files
 from tapedeck.plans.runs import open_run, results_frame
@@ -88,8 +89,8 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     stopped = open_run(warehouse, "an ingestion")
     reached = _early_files(data).withColumn("run_id", F.lit(stopped.result.run_id))
-    if load := ingestion.prepare_load(data.stage(), warehouse, policy, reached, EARLIER_RUN_TIME):
-        ingestion.publish_rows(warehouse, load)
+    if load := prepare_load(data.stage(), warehouse, policy, reached, EARLIER_RUN_TIME):
+        publish_rows(warehouse, load)
 
     ingest(data.stage(), warehouse, policy, loaded_at=RUN_TIME).raise_for_error()
     gained = warehouse.bronze.added_since(before)

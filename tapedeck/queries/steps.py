@@ -10,7 +10,8 @@ from tapedeck.loans import LOAN_FEED, MAX_RATE_PERCENT
 from tapedeck.operators import audit, discovery, gate, loading, merging, quality, ranking, silver
 from tapedeck.operators.inference import infer_file_schemas
 from tapedeck.operators.records import PATH, file_headers, file_records, number_lines, sound_records
-from tapedeck.plans.ingest import ingest, judge_files
+from tapedeck.plans.ingest import ingest
+from tapedeck.plans.loads import judge_files
 from tapedeck.plans.merge import merge_into_gold
 from tapedeck.plans.runs import results_frame
 from tapedeck.policy import STANDARD

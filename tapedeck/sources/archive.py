@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapedeck.operators.joins import broadcast_limit
-from tapedeck.operators.records import BLOCK_LINES, PATH
+from tapedeck.operators.records import PATH
 from tapedeck.sources.landing import LandingFolder
-from tapedeck.sources.text_files import pack_blocks, write_files
+from tapedeck.sources.text_files import LINES_PER_BLOCK, pack_blocks, write_files
 from tapedeck.storage.scratch import Stored, scratch_folder, store
 
 
@@ -37,7 +37,7 @@ class ArchivedStage:
         """Write the listed files below ``root``, or into scratch space, gzipped if their paths end in ``.gz``."""
         spark = self.files.sparkSession
         landing = LandingFolder(spark, root or scratch_folder(spark, "landing"))
-        blocked = self.lines.selectExpr("*", f"line_number DIV {BLOCK_LINES} AS block")
+        blocked = self.lines.selectExpr("*", f"line_number DIV {LINES_PER_BLOCK} AS block")
         blocks = pack_blocks(blocked, [PATH, "block"], ["line_number"], F.col(PATH).endswith(".gz"))
         write_files(self.files.select(PATH).join(blocks.hint("merge"), PATH, "left"), landing.root)
         return landing

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from tapedeck.operators.records import PATH
 
+# So many lines make a block that compresses well and is still small.
+LINES_PER_BLOCK = 8192
 GZIP_LEVEL = 4
 
 

@@ -2,7 +2,7 @@
 
 Plain Parquet folders cannot be overwritten while they are read, and a failed append can leave half of its files
 behind. So every write goes to a folder of its own, a *part*, and takes effect when a small numbered JSON file that
-lists the table's parts is published. Nothing is ever deleted. A table takes one writer at a time.
+lists the table's parts is published. Nothing is ever deleted.
 """
 
 import json
@@ -22,6 +22,10 @@ from tapedeck.storage.scratch import Stored, write_measured
 Notes = Mapping[str, Any]
 
 
+class ConcurrentChange(RuntimeError):
+    """Two runs overlapped, and this one would have repeated or undone the other's work."""
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table. ``notes`` let a writer record its progress in the same step as its rows."""
@@ -63,6 +67,10 @@ class Table:
         """The rows of some parts, published or not."""
         return self._scan(self.version(), parts)
 
+    def no_rows(self) -> DataFrame:
+        """An empty DataFrame with the table's columns."""
+        return self.read_parts([])
+
     def added_since(self, version: int) -> DataFrame:
         """The rows of the parts that were published after ``version``."""
         state, earlier = self.version(), set(self.version(version).parts)
@@ -78,9 +86,16 @@ class Table:
         drop: Sequence[str] = (),
         columns: StructType | None = None,
         notes: Notes | None = None,
+        based_on: int | None = None,
     ) -> None:
-        """In one step add and drop parts, widen the schema to hold ``columns`` and update the notes."""
+        """In one step add and drop parts, widen the schema to hold ``columns`` and update the notes.
+
+        Raises:
+            ConcurrentChange: If the change was worked out from version ``based_on`` and that is no longer the newest.
+        """
         state = self.version()
+        if based_on not in (None, state.number):
+            raise ConcurrentChange(f"Another run changed {self.path} after version {based_on}")
         schema = self._schema(state)
         widened = StructType([*schema, *(column for column in columns or () if column.name not in schema.names)])
         parts = [part for part in state.parts if part not in drop] + [self.part_name(path) for path in add]
@@ -89,13 +104,20 @@ class Table:
         draft.write_bytes(json.dumps(asdict(following)).encode())
         draft.rename(self._version_path(following.number))
 
-    def append(self, rows: DataFrame, notes: Notes | None = None, **metrics: Column) -> Stored:
+    def append(
+        self, rows: DataFrame, notes: Notes | None = None, based_on: int | None = None, **metrics: Column
+    ) -> Stored:
         """Add rows. Columns that the table lacks are added, and are null in older rows."""
-        return self._write_and_publish(rows, [], notes, metrics)
+        part = self.write(rows, **metrics)
+        self.publish(filled(part), columns=rows.schema, notes=notes, based_on=based_on)
+        return part
 
     def replace(self, rows: DataFrame, notes: Notes | None = None, **metrics: Column) -> Stored:
         """Make ``rows`` the whole content. They may be computed from the table itself."""
-        return self._write_and_publish(rows, self.version().parts, notes, metrics)
+        state = self.version()
+        part = self.write(rows, **metrics)
+        self.publish(filled(part), state.parts, rows.schema, notes, based_on=state.number)
+        return part
 
     def adopt(self, parquet_path: str) -> None:
         """Add existing Parquet data without copying it. It is only ever read."""
@@ -109,13 +131,6 @@ class Table:
         """How versions list a part: relative to the table if it lies inside, so that the table can be moved."""
         return path.removeprefix(f"{self.path}/")
 
-    def _write_and_publish(
-        self, rows: DataFrame, drop: Sequence[str], notes: Notes | None, metrics: Mapping[str, Column]
-    ) -> Stored:
-        part = self.write(rows, **metrics)
-        self.publish([part.path] if part.row_count else [], drop, rows.schema, notes)
-        return part
-
     def _version_path(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 
@@ -155,11 +170,12 @@ class KeyedTable(Table):
         same_key = [base[key].eqNullSafe(changed_keys[key]) for key in self.keys]
         return base.join(changed_keys, same_key, "left_anti").unionByName(changes)
 
-    def upsert(self, rows: DataFrame, notes: Notes | None = None, **metrics: Column) -> Stored:
+    def upsert(self, rows: DataFrame, based_on: int | None = None, **metrics: Column) -> Stored:
         """Insert or replace ``rows``, which must be unique by key."""
-        if len(self.version().parts) >= self.MAX_PARTS:
+        part = self.append(rows, based_on=based_on, **metrics)
+        if len(self.version().parts) > self.MAX_PARTS:
             self.compact()
-        return self.append(rows, notes, **metrics)
+        return part
 
     def _latest_changes(self, state: Version) -> DataFrame:
         parts = [self._scan(state, [part]) for part in state.parts[1:]]
@@ -170,6 +186,11 @@ class KeyedTable(Table):
         return latest.select("_row.*")
 
 
+def filled(*parts: Stored) -> list[str]:
+    """The paths of those parts that have rows; the others are not worth publishing."""
+    return [part.path for part in parts if part.row_count]
+
+
 def open_table(spark: SparkSession, path: str) -> Table:
     """An existing table, of the kind that it was written as."""
     table = Table(spark, path)

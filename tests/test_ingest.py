@@ -4,9 +4,10 @@ import pytest
 
 from tapedeck import Gate, LoadPolicy, Memory, OnError, Outcome, Warehouse, ingest
 from tapedeck.plans.ingest import ingest_by_delivery
-from tapedeck.policy import INCREMENTAL
+from tapedeck.plans.loads import prepare_load, publish_load
+from tapedeck.policy import INCREMENTAL, STANDARD
 from tapedeck.reports.runs import run_outcomes
-from tapedeck.storage.tables import Table
+from tapedeck.storage.tables import ConcurrentChange, Table
 from tests.builders import HEADER, Sender, line, loan, loans, monthly, rows_of
 
 
@@ -42,6 +43,22 @@ def test_a_stop_before_any_publication_loses_and_repeats_nothing(spark, sender,
     assert [end is None for end in rows_of(restarted.audit_runs.read(), "end_time")] == [True, False]
 
 
+def test_of_two_overlapping_loads_only_one_is_published(sender, warehouse):
+    sender.send(monthly(1), loans(3))
+    files = sender.landing.listing().selectExpr("*", "'slow' AS run_id")
+    slow = prepare_load(sender.landing, warehouse, STANDARD, files, None)
+    assert ingest(sender.landing, warehouse).outcome is Outcome.SUCCESS
+    with pytest.raises(ConcurrentChange):
+        publish_load(warehouse, slow)
+    assert (warehouse.bronze.read().count(), warehouse.ledger.read().count()) == (3, 1)
+
+
+def test_only_force_loads_a_file_again(sender, warehouse):
+    sender.send(monthly(1), loans(3))
+    runs = [ingest(sender.landing, warehouse, LoadPolicy(force=force)) for force in (False, False, True)]
+    assert [(run.skipped_files, run.bronze_rows_added) for run in runs] == [(0, 3), (1, 0), (0, 3)]
+
+
 @pytest.mark.parametrize(("gate", "loaded"), [(Gate.STANDARD, "swapped.csv"), (Gate.WIDENED, "narrow.csv")])
 def test_the_gates_disagree_on_order_and_precision(sender, warehouse, gate, loaded):
     sender.send("swapped.csv", loans(1), header=HEADER.replace("loan_id|servicer_name", "servicer_name|loan_id"))

@@ -74,9 +74,19 @@ def test_rows_are_numbered_without_one_task_holding_them(skewed):
     assert largest_share(numbered) < 0.25
 
 
-def test_numbering_within_groups_crosses_blocks_and_gaps(spark, skewed):
+@pytest.mark.parametrize("limit", ["-1", "10MB"])
+def test_numbering_within_groups_crosses_blocks_and_gaps(spark, skewed, limit):
     rows = skewed.dropna(subset="key").withColumn("position", F.col("id") * (BLOCK_LINES // 50))
-    numbered = number_within(rows, spark.range(499).selectExpr("id AS key"), ["key"], "position", "number")
     expected = rows.withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy("id")) - 1)
-    assert rows_of(numbered, "id", "number") == rows_of(expected, "id", "number")
-    assert largest_share(numbered.where("number >= 0")) < 0.25
+    with using_setting(spark, "spark.sql.autoBroadcastJoinThreshold", limit):
+        numbered = number_within(rows, spark.range(499).selectExpr("id AS key"), ["key"], "position", "number")
+        assert rows_of(numbered, "id", "number") == rows_of(expected, "id", "number")
+        assert largest_share(numbered.where("number >= 0")) < 0.25
+
+
+def test_rows_without_gaps_are_numbered_without_a_shuffle(spark, capsys):
+    rows = spark.range(5, 3 * BLOCK_LINES).selectExpr("IF(id < 20000, 0L, 1L) AS key", "id AS position")
+    numbered = number_within(rows, spark.range(2).selectExpr("id AS key"), ["key"], "position", "number")
+    numbered.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert numbered.where("number = position - IF(key = 0, 5, 20000)").count() == rows.count()
