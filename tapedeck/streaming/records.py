@@ -11,7 +11,7 @@ from tapedeck.plans.upkeep import failover_table
 from tapedeck.session import concurrently
 from tapedeck.sources.warehouse import Warehouse
 from tapedeck.storage.tables import Table
-from tapedeck.streaming.batches import append_once, each_batch, start, start_with_large_state
+from tapedeck.streaming.batches import append_once, each_batch, has_batch, start, start_with_large_state
 
 
 def accepted_table(warehouse: Warehouse) -> Table:

@@ -15,7 +15,13 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A session whose time zone is not UTC, because no result may depend on it."""
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "4g",
+        # Tests run thousands of tiny stages, for which the optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
