@@ -9,30 +9,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapedeck.operators.joins import lookup_join
+from tapedeck.session import shuffle_partitions
 from tapedeck.spec import LOAD_KEY, FeedSpec
 from tapedeck.storage.scratch import Stored, store
 
 # A pair at similarity 0.8 is proposed with probability 1 - (1 - 0.8^5)^16 = 0.998, one at 0.2 with 0.005.
+MIN_SIMILARITY = 0.8
 BANDS = 16
 HASHES_PER_BAND = 5
 
 # A task pairs a load with at most about this many others of its bucket.
 _TILE_SIZE = 256
+# Sets are compared in shards of between this many and four times as many payloads.
+_SHARD_SIZE = 512
 
 
-def similar_loads(bronze: DataFrame, spec: FeedSpec, min_similarity: float = 0.8) -> DataFrame:
+def similar_loads(bronze: DataFrame, spec: FeedSpec) -> DataFrame:
     """``first_load``, the greater ``second_load`` and their ``similarity``. Identical loads are never missed."""
     payload = F.xxhash64(F.to_json(F.array(*spec.payload)))
     records = store(bronze.select(F.col(LOAD_KEY).alias("load"), payload.alias("payload"))).rows
     loads = store(_signatures(records))
-    groups = store(
-        loads.rows.groupBy("content").agg(
-            F.expr("min(load) AS load"), F.expr("any_value(bands) AS bands"), F.expr("count(*) AS members")
-        )
-    )
-    similar = _verified(_proposals(groups.rows, min_similarity), records).where(F.col("similarity") >= min_similarity)
-    identical = groups.rows.where("members > 1").selectExpr("content AS left_content", "content", "1d")
-    return _expand(similar.union(identical), loads)
+    groups = loads.rows.groupBy("content", "bands").agg(F.min("load").alias("load"), F.count("*").alias("members"))
+
+    candidates = store(_in_shared_buckets(groups))
+    similar = _verified(_proposals(candidates.rows), _shards(records, candidates))
+    identical = groups.where("members > 1").selectExpr("content AS left_content", "content", "1d AS similarity")
+    return _expand(similar.where(F.col("similarity") >= MIN_SIMILARITY).union(identical), loads)
 
 
 def _signatures(records: DataFrame) -> DataFrame:
@@ -45,42 +47,74 @@ def _signatures(records: DataFrame) -> DataFrame:
     return contents.join(records.groupBy("load").agg(F.expr(f"array({', '.join(bands)}) AS bands")), "load")
 
 
-def _proposals(groups: DataFrame, min_similarity: float) -> DataFrame:
+def _in_shared_buckets(groups: DataFrame) -> DataFrame:
+    """One row per load and ``band`` whose ``bucket`` holds other loads too, with the bucket's number of ``tiles``."""
+    members = groups.selectExpr("load", "content", "bands", "posexplode(bands) AS (band, bucket)")
+    sizes = members.groupBy("bucket").count()
+    shared = sizes.where("count > 1").selectExpr("bucket", f"count DIV {_TILE_SIZE} + 1 AS tiles")
+    return lookup_join(members, shared, "bucket", spread_by="load")
+
+
+def _proposals(candidates: DataFrame) -> DataFrame:
     """Pairs that share a band and whose sizes allow the similarity, each once, from the first band that they share.
 
     A crowded bucket is cut into tiles, which spreads its pairs over many tasks and leaves none out.
     """
-    members = groups.selectExpr("load", "content", "bands", "posexplode(bands) AS (band, bucket)")
-    sizes = members.groupBy("bucket").count()
-    crowds = sizes.where("count > 1").selectExpr("bucket", f"count DIV {_TILE_SIZE} + 1 AS tiles")
-    shared = lookup_join(members, crowds, "bucket", spread_by="load")
-    left = shared.selectExpr("bucket", "band", "struct(load, content, bands) AS l", "pmod(hash(load), tiles) AS tile")
-    right = shared.selectExpr("bucket", "struct(load, content, bands) AS r", "explode(sequence(0L, tiles - 1)) AS tile")
+    load = "struct(load, content, bands)"
+    left = candidates.selectExpr("bucket", "band", f"{load} AS l", "pmod(hash(load), tiles) AS tile")
+    right = candidates.selectExpr("bucket", f"{load} AS r", "explode(sequence(0L, tiles - 1)) AS tile")
     return (
-        left.join(right.hint("merge"), ["bucket", "tile"])
+        _over_all_tasks(left, "bucket", "tile")
+        .join(right.hint("merge"), ["bucket", "tile"])
         .where("l.load < r.load")
-        .where(f"least(l.content.size, r.content.size) / greatest(l.content.size, r.content.size) >= {min_similarity}d")
+        .where(f"least(l.content.size, r.content.size) / greatest(l.content.size, r.content.size) >= {MIN_SIMILARITY}d")
         .where("NOT arrays_overlap(slice(l.bands, 1, band), slice(r.bands, 1, band))")
-        .selectExpr("l.load AS load", "r.load AS partner", "l.content AS left_content", "r.content AS content")
+        .selectExpr("l.load AS left_load", "r.load AS load", "l.content AS left_content", "r.content AS content")
     )
 
 
-def _verified(proposals: DataFrame, records: DataFrame) -> DataFrame:
+def _shards(records: DataFrame, candidates: Stored) -> Stored:
+    """The candidates' sets of ``payloads``, cut by hash into a power of two of ``shards``.
+
+    Similar loads differ in size by less than half, so each is cut twice: for its own size and for smaller partners.
+    """
+    sizes = candidates.rows.selectExpr("load", f"{_shard_count('content.size')} AS own").distinct()
+    sized = lookup_join(records, sizes, "load", size_bound=candidates.byte_count, spread_by="payload")
+    cut = sized.selectExpr("load", "payload", "explode(array_distinct(array(own, greatest(own DIV 2, 1)))) AS shards")
+    shards = cut.groupBy("load", "shards", F.expr("pmod(payload, shards) AS shard"))
+    return store(shards.agg(F.collect_set("payload").alias("payloads")))
+
+
+def _verified(proposals: DataFrame, shards: Stored) -> DataFrame:
     """The exact ``similarity`` of each proposed pair of contents."""
-    probes = lookup_join(records, proposals, "load", spread_by="payload").distinct()
-    held = records.selectExpr("load AS partner", "payload").distinct()
-    common = probes.join(held, ["partner", "payload"]).groupBy("left_content", "content").count()
-    jaccard = "count / (left_content.size + content.size - count)"
-    return common.selectExpr("left_content", "content", f"{jaccard} AS similarity")
+
+    def with_payloads(probes: DataFrame, load: str, name: str, other: str) -> DataFrame:
+        sets = shards.rows.withColumnsRenamed({"load": load, "payloads": name})
+        return lookup_join(probes, sets, [load, "shards", "shard"], size_bound=shards.byte_count, spread_by=other)
+
+    cut = proposals.withColumn("shards", F.expr(_shard_count("least(left_content.size, content.size)")))
+    probes = cut.selectExpr("*", "explode(sequence(0L, shards - 1)) AS shard")
+    paired = with_payloads(with_payloads(probes, "left_load", "ours", "load"), "load", "theirs", "left_load")
+    common = paired.groupBy("left_content", "content").agg(F.expr("sum(size(array_intersect(ours, theirs))) AS n"))
+    return common.selectExpr("left_content", "content", "n / (left_content.size + content.size - n) AS similarity")
 
 
 def _expand(pairs: DataFrame, loads: Stored) -> DataFrame:
-    """From pairs of contents to pairs of the loads that have them. Every row made here is a row of the result."""
+    """From pairs of contents to the pairs of loads that have them, which are the result."""
     firsts = loads.rows.selectExpr("load AS one", "content AS left_content")
-    halves = lookup_join(firsts, pairs, "left_content", spread_by="one").repartition("one")
+    halves = _over_all_tasks(lookup_join(firsts, pairs, "left_content", spread_by="one"), "one")
     seconds = loads.rows.selectExpr("load AS other", "content")
     return (
         lookup_join(halves, seconds, "content", size_bound=loads.byte_count, spread_by="one")
         .where("left_content <> content OR one < other")
         .selectExpr("least(one, other) AS first_load", "greatest(one, other) AS second_load", "similarity")
     )
+
+
+def _shard_count(size: str) -> str:
+    return f"shiftleft(1L, int(log2(greatest({size} DIV {_SHARD_SIZE}, 1))))"
+
+
+def _over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that a join is about to multiply; going by their size, Spark would give them to a single task."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -111,7 +111,8 @@ def test_near_duplicate_loads_against_all_pairs(spark, export):
 
 def test_a_crowd_of_copies_and_near_copies_is_paired_in_full(spark, no_broadcasts, monkeypatch):
     monkeypatch.setattr(similarity, "_TILE_SIZE", 3)
-    loads = [load(f"f{i}", loans(40, first=i % 12)) for i in range(36)]
+    monkeypatch.setattr(similarity, "_SHARD_SIZE", 10)
+    loads = [load(f"f{i}", loans(38 + i % 4, first=i % 12)) for i in range(36)]
     exact = exact_similarities({rows[0][3]: {row[6:] for row in rows} for rows in loads})
     assert_finds_similar(rows_of(similarity.similar_loads(bronze_of(spark, *loads), LOAN_FEED)), exact)
 
