@@ -54,8 +54,8 @@ def compact_files(stage: Stage, contract: Contract, root: str, max_file_bytes: i
     surplus = entries.groupBy("month").agg(F.sum("records").alias("n"))
     if differing := surplus.where("n <> 0").first():
         raise RuntimeError(f"Month {differing.month!r} in {root} does not hold the staged number of records")
-    month = F.expr("nullif(month, '') AS file_month")
-    return read_back.select(F.col(PATH).alias("output_file"), month, *project_by_contract(contract))
+    output_file = F.concat(F.lit(f"{output.root}/"), PATH).alias("output_file")
+    return read_back.select(output_file, F.expr("nullif(month, '') AS file_month"), *project_by_contract(contract))
 
 
 def _dated_records(lines: DataFrame, contract: Contract, files: DataFrame | None = None) -> DataFrame:
