@@ -32,12 +32,34 @@ IS_FAILURE = "severity = 'EXCEPTION' AND step_name <> 'DISCOVER'"
 # The most positions of one run whose messages are sorted together.
 _PASSAGE_LENGTH = 4096
 
+# The name, severity and message of each step of an ingestion, from the columns of :func:`run_totals`.
+_DISCOVER_STEP = """
+    IF(new_files = 0,
+       ('DISCOVER', 'EXCEPTION', 'Nothing new in the landing folder; stopping as expected'),
+       ('DISCOVER', 'INFO', concat('New files in the landing folder: ', new_files)))
+"""
+_SCHEMA_CHECK_STEP = """
+    IF(rejected_files = 0,
+       ('SCHEMA_CHECK', 'INFO', 'Every new file has the expected columns'),
+       ('SCHEMA_CHECK', IF(outcome = 'ALL_REJECTED', 'EXCEPTION', 'WARNING'),
+        format_string('Rejected %d of %d files for their columns; the first in file_results is %s',
+                      rejected_files, new_files, first_rejection)))
+"""
+_COPY_STEP = """
+    ('COPY', IF(outcome = 'LOAD_FAILURE', 'EXCEPTION', 'INFO'),
+     concat_ws('; the first error in the ledger is ',
+               format_string('Load results: %d files loaded with %d rows, %d skipped, %d failed',
+                             loaded_files, rows_loaded, skipped_files, failed_files),
+               first_error))
+"""
+
 
 def run_totals(results: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Count the file results of each run, identified by ``keys``, and classify its ingestion in ``outcome``.
 
     Rows without a ``file_status`` stand for files that are not new.
     """
+    rejection = "concat_ws(': ', file_name, mismatch_report)"
     totals = results.groupBy(*keys).agg(
         F.expr("count(file_status) AS new_files"),
         F.expr("count_if(file_status = 'SCHEMA_REJECTED') AS rejected_files"),
@@ -46,6 +68,7 @@ def run_totals(results: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.expr("count_if(file_status = 'LOADED') AS loaded_files"),
         F.expr("coalesce(sum(rows_loaded), 0) AS rows_loaded"),
         F.expr("min(concat(file_name, ': ', first_error)) AS first_error"),
+        F.expr(f"min(IF(file_status = 'SCHEMA_REJECTED', {rejection}, NULL)) AS first_rejection"),
     )
     return totals.selectExpr(
         "*",
@@ -59,22 +82,7 @@ def run_totals(results: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def ingestion_steps(totals: DataFrame) -> DataFrame:
     """One row per run and step that its ingestion reached, adding ``step_name``, ``severity`` and ``message``."""
-    steps = """
-        array(
-            ('DISCOVER', IF(new_files = 0, 'EXCEPTION', 'INFO'),
-             IF(new_files = 0, 'Nothing new in the landing folder; stopping as expected',
-                concat('New files in the landing folder: ', new_files))),
-            ('SCHEMA_CHECK',
-             CASE rejected_files WHEN new_files THEN 'EXCEPTION' WHEN 0 THEN 'INFO' ELSE 'WARNING' END,
-             CASE rejected_files WHEN new_files THEN 'No new file has the expected columns; see file_results'
-                                 WHEN 0 THEN 'Every new file has the expected columns'
-                                 ELSE 'Files without the expected columns were left out; see file_results' END),
-            ('COPY', IF(outcome = 'LOAD_FAILURE', 'EXCEPTION', 'INFO'),
-             concat_ws('; first error in ',
-                       format_string('Load results: %d files loaded with %d rows, %d skipped, %d failed, %d rejected',
-                                     loaded_files, rows_loaded, skipped_files, failed_files, rejected_files),
-                       first_error)))
-    """
+    steps = f"array({_DISCOVER_STEP}, {_SCHEMA_CHECK_STEP}, {_COPY_STEP})"
     reached = "CASE outcome WHEN 'NO_NEW_FILES' THEN 1 WHEN 'ALL_REJECTED' THEN 2 ELSE 3 END"
     return totals.selectExpr("*", f"inline(slice({steps}, 1, {reached})) AS (step_name, severity, message)")
 

@@ -20,7 +20,6 @@ from tapedeck.operators.discovery import mark_loaded_before, new_files, receipts
 from tapedeck.operators.expected import EXPECTED_COLUMNS_SCHEMA, Contract, ExpectedColumn, added_columns
 from tapedeck.operators.gate import schema_gate
 from tapedeck.operators.inference import file_layouts, file_profiles, with_profiles
-from tapedeck.operators.records import PATH
 from tapedeck.policy import Gate, LoadPolicy, Memory, OnError
 from tapedeck.session import concurrently, small_frame
 from tapedeck.sources.stage import Stage
@@ -134,5 +133,5 @@ def _discover(files: DataFrame, warehouse: Warehouse, policy: LoadPolicy) -> Dat
         Memory.LEDGER: lambda: receipts(ledger),
         Memory.RESULTS: lambda: warehouse.file_results.read().where("blocking_file IS NULL"),
     }
-    unknown = new_files(files.select(PATH, "run_id"), *(memories[memory]() for memory in policy.remember))
+    unknown = new_files(files, *(memories[memory]() for memory in policy.remember))
     return unknown.withColumn("loaded_before", F.lit(False)) if policy.force else mark_loaded_before(unknown, ledger)

@@ -136,8 +136,9 @@ def load_failed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals and outcome of each run's load, as far as the ledger shows them."""
-    attempts = Dataset(spark, data_dir).ledger.dropna(subset="run_id").withColumnRenamed("load_status", "file_status")
-    return audit.run_totals(attempts, ["run_id"]).drop("rejected_files", "first_error")
+    attempts = Dataset(spark, data_dir).ledger.dropna(subset="run_id")
+    results = attempts.selectExpr("*", "load_status AS file_status", "NULL AS mismatch_report")
+    return audit.run_totals(results, ["run_id"]).drop("rejected_files", "first_error", "first_rejection")
 
 
 def scan_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

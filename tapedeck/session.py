@@ -52,9 +52,9 @@ def using_setting(spark: SparkSession, key: str, value: object) -> Iterator[None
             spark.conf.set(key, previous)
 
 
-def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """A few rows, such as a run's summary, as one partition. Arrow spares them the start of a Python worker."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in rows], to_arrow_schema(struct))
     return spark.createDataFrame(table, struct).coalesce(1)
 

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tapedeck.sources.stage import LISTING_COLUMNS
 from tapedeck.storage.files import Location
 from tapedeck.storage.scratch import Stored, store
 
-# Up to this many files are named to the reader one by one. For more, the whole folder is scanned.
+# Up to this many files are named to the reader one by one. For more, it scans all that arrived since the oldest.
 MAX_NAMED_FILES = 20_000
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -42,9 +43,12 @@ class LandingFolder:
         return self._as_listing(reader.options(**options).load(_escape_glob(self.root)))
 
     def lines_of(self, files: Stored) -> DataFrame:
-        if files.row_count > MAX_NAMED_FILES:
-            return self.lines()
-        return self._read_lines([f"{self.root}/{path}" for (path,) in files.rows.select(PATH).collect()])
+        """The numbered lines of some listed files."""
+        if files.row_count <= MAX_NAMED_FILES:
+            return self._read_lines([f"{self.root}/{path}" for (path,) in files.rows.select(PATH).collect()])
+        (oldest,) = files.rows.agg(F.min(F.unix_seconds("last_modified"))).first()
+        since = datetime.fromtimestamp(oldest - 1, UTC).isoformat()
+        return self._read_lines([self.root], files.rows, modifiedAfter=since)
 
     def lines(self) -> DataFrame:
         """The numbered lines of all files."""
@@ -55,15 +59,15 @@ class LandingFolder:
         folder, _, name = f"{self.root}/{relative_path}".rpartition("/")
         Location(self.spark, f"{folder}/{name}").rename(f"{folder}/_withdrawn_{name}")
 
-    def _read_lines(self, paths: Sequence[str]) -> DataFrame:
+    def _read_lines(self, paths: Sequence[str], wanted: DataFrame | None = None, **options: str) -> DataFrame:
         """Read the files once into a stored table and number their lines without sorting them.
 
         Checking and loading then see the same bytes, and a large gzip file, which only one task can unpack, is parsed
         by many. Ids are consecutive within each split of a file, so a line's number is its id plus a shift per split.
         """
         # Splitting at line feeds alone keeps a carriage return inside a field from ending the record.
-        text = self._load(self.spark.read.format("text").options(lineSep="\n", ignoreCorruptFiles=False), paths)
-        scan = text.selectExpr(
+        reader = self.spark.read.format("text").options(lineSep="\n", ignoreCorruptFiles=False, **options)
+        scan = self._load(reader, paths).selectExpr(
             "_metadata.file_path AS url",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS id",
@@ -80,6 +84,8 @@ class LandingFolder:
             self._relative(F.expr("url_decode(replace(url, '+', '%2B'))")),
             F.expr("coalesce(lines_before, 0) + 1 - first_id AS shift"),
         )
+        if wanted is not None:
+            shifts = shifts.join(wanted, PATH, "left_semi")
         shifted = lookup_join(lines, shifts, ["url", "split"], spread_by="id")
         return shifted.selectExpr(PATH, "id + shift AS line_number", "line_text")
 

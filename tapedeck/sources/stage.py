@@ -18,4 +18,4 @@ class Stage(Protocol):
         """One row of ``LISTING_SCHEMA`` per file."""
 
     def lines_of(self, files: Stored) -> DataFrame:
-        """The lines of the listed ``files`` as ``LINES_SCHEMA``. Other files' lines may be included where cheaper."""
+        """The lines of some rows of the listing, as ``LINES_SCHEMA``. Others may be included where that is cheaper."""

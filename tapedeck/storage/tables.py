@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapedeck.session import small_frame
 from tapedeck.storage.files import Location
 from tapedeck.storage.scratch import Stored, write_measured
 
@@ -143,6 +144,8 @@ class Table:
         schema = self._schema(state)
         if not schema.names:
             raise FileNotFoundError(f"Nothing has been written to the table at {self.path}")
+        if not parts:
+            return small_frame(self.spark, [], schema)
         paths = [part if "/" in part else f"{self.path}/{part}" for part in parts]
         return self.spark.read.schema(schema).parquet(*paths)
 

@@ -1,6 +1,8 @@
 """Real files: listing, numbering lines, and repacking."""
 
 import gzip
+import os
+import time
 
 import pytest
 
@@ -30,6 +32,17 @@ def test_awkward_names_survive_listing_and_reading(sender, monkeypatch, named_fi
     assert rows_of(sender.landing.lines_of(listing)) == [(path, 1, path) for path in paths]
 
 
+def test_many_files_are_read_without_opening_older_ones(sender, monkeypatch):
+    monkeypatch.setattr(landing_module, "MAX_NAMED_FILES", 0)
+    # Made up for the test: these bytes are not gzip.
+    sender.send_bytes("old.gz", b"not an archive")
+    os.utime(sender.folder / "old.gz", (0, time.time() - 60))
+    for path in ("wanted", "unwanted"):
+        sender.send(path, [], header=path)
+    files = store(sender.landing.listing().where("relative_path = 'wanted'"))
+    assert rows_of(sender.landing.lines_of(files), "line_text") == ["wanted"]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, sender):
     for path in ("plain.csv", "packed.csv.gz"):
         sender.send(path, map(str, range(2, 5001)), header="1")

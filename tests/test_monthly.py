@@ -54,6 +54,7 @@ def test_success_with_rejected_files(sender, warehouse):
 
     row = audit_row(warehouse, result)
     assert "gold: 12" in row.procedure_run_report and row.exception_messages.count("\n--") == 1
+    assert monthly(4) in row.exception_messages and "interest_rate" in row.exception_messages
     logged = run_outcomes(warehouse.audit_events.read())
     assert rows_of(logged, "outcome", "rejected_files", "rows_inserted") == [("SUCCESS_WITH_SKIPS", 2, 12)]
     assert apply_logged_events(warehouse) == 1
