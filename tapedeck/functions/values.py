@@ -16,6 +16,7 @@ MONTH = rf"\A{YEAR}-(?:0?[1-9]|1[0-2])\z"
 CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 OFFSET = r"[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00)"
 INSTANT = rf"\A{YEAR}-[0-9]{{2}}-[0-9]{{2}}T{CLOCK}{OFFSET}\z"
+INSTANT_LENGTH = len("yyyy-MM-ddTHH:mm:ss+HH:mm")
 
 AMOUNT = "decimal(38,2)"
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapedeck.functions.delimited import split_fields_by, unquote
-from tapedeck.functions.values import NUMBER, read_instant
+from tapedeck.functions.values import INSTANT_LENGTH, NUMBER, read_instant
 from tapedeck.operators.joins import lookup_join
 from tapedeck.operators.records import PATH, content_lines, file_headers
 from tapedeck.storage.scratch import store
@@ -114,11 +114,10 @@ def _split_lines(lines: DataFrame, separators: Sequence[str]) -> tuple[DataFrame
 def _shape(name: str) -> Column:
     before = F.length(F.regexp_extract(name, "[0-9]+", 0))
     after = F.length(F.regexp_extract(name, r"\.([0-9]+)", 1))
-    return (
-        F.when(F.col(name).rlike(NUMBER), before * 100 + after)
-        .when(F.isnotnull(read_instant(name)), _INSTANT)
-        .when(F.isnotnull(name), _TEXT)
-    )
+    # The first character and the length rule out most values before a regular expression has to.
+    is_number = F.expr(f"ascii({name}) <= ascii('9')") & F.rlike(name, F.lit(NUMBER))
+    is_instant = F.expr(f"octet_length({name}) = {INSTANT_LENGTH}") & F.isnotnull(read_instant(name))
+    return F.when(is_number, before * 100 + after).when(is_instant, _INSTANT).when(F.isnotnull(name), _TEXT)
 
 
 def _record_totals() -> list[Column]:

@@ -13,7 +13,7 @@ from tapedeck.operators.audit import ROWS_INSERTED
 from tapedeck.operators.joins import lookup_join
 from tapedeck.operators.merging import missing_rows
 from tapedeck.operators.quality import count_moments, is_large_enough, row_count_threshold
-from tapedeck.operators.ranking import by_text, latest_per_key, ranked
+from tapedeck.operators.ranking import by_text, latest_per_key
 from tapedeck.operators.silver import tidy
 from tapedeck.plans.runs import RunResult, audited_run
 from tapedeck.sources.warehouse import Warehouse
@@ -63,7 +63,7 @@ def replay_merges(bronze: DataFrame, spec: FeedSpec, months: Sequence[str]) -> D
     competing = trusted.selectExpr(*bronze.columns, "shiftleft(shiftright(_trusted, _since), _since) AS _merges")
     # One candidate per key and set of merges leaves even the hottest key few rows for the window.
     candidates = latest_per_key(competing.where("_merges <> 0"), [spec.key, "_merges"], by_text(spec))
-    better = Window.partitionBy(spec.key).orderBy(ranked(by_text(spec), [RECORD_KEY]).desc())
+    better = Window.partitionBy(spec.key).orderBy(*map(F.desc, [*by_text(spec), RECORD_KEY]))
     taken = F.bit_or("_merges").over(better.rowsBetween(Window.unboundedPreceding, -1))
     winners = candidates.withColumn("_taken", taken).selectExpr("*", "_merges & ~coalesce(_taken, 0L) AS _won")
     first_won = f"{month_list}[bit_count((_won & -_won) - 1)] AS merged_month"

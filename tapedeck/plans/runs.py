@@ -143,7 +143,7 @@ def audited_run(warehouse: Warehouse, job: str) -> Iterator[Run]:
         with scratch_scope():
             yield run
     except Exception as error:
-        logger.exception("Run %s failed", run.result.run_id)
+        logger.debug("Run %s failed", run.result.run_id, exc_info=True)
         run.result.outcome, run.result.error = Outcome.OTHER_ERROR, error
         run.log("SYSTEM", describe_error(error), "EXCEPTION")
     run.log("END", f"Closed with outcome {run.result.outcome}")
@@ -157,6 +157,10 @@ def apply_logged_events(warehouse: Warehouse) -> int:
 
 
 def describe_error(error: Exception) -> str:
-    """The error's message without a stack trace."""
-    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else f"{type(error).__name__}: {error}"
-    return text.partition("\n\tat ")[0].strip()
+    """The error's message, and those of its causes in the JVM, without stack traces."""
+    texts, cause = [], error.java_exception if isinstance(error, Py4JJavaError) else None
+    while cause is not None:
+        texts.append(cause.toString())
+        cause = cause.getCause()
+    texts = texts or [f"{type(error).__name__}: {error}"]
+    return "; caused by ".join(text.partition("\n\tat ")[0].strip() for text in texts)

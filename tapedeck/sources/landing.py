@@ -47,8 +47,8 @@ class LandingFolder:
         if files.row_count <= MAX_NAMED_FILES:
             return self._read_lines([f"{self.root}/{path}" for (path,) in files.rows.select(PATH).collect()])
         (oldest,) = files.rows.agg(F.min(F.unix_seconds("last_modified"))).first()
-        since = datetime.fromtimestamp(oldest - 1, UTC).isoformat()
-        return self._read_lines([self.root], files.rows, modifiedAfter=since)
+        since = f"{datetime.fromtimestamp(oldest - 1, UTC):%Y-%m-%dT%H:%M:%S}"
+        return self._read_lines([self.root], files.rows, modifiedAfter=since, timeZone="UTC")
 
     def lines(self) -> DataFrame:
         """The numbered lines of all files."""

@@ -117,6 +117,26 @@ def test_a_crowd_of_copies_and_near_copies_is_paired_in_full(spark, no_broadcast
     assert_finds_similar(rows_of(similarity.similar_loads(bronze_of(spark, *loads), LOAN_FEED)), exact)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        estimates.expected_row_count_model,
+        estimates.expected_balance_model,
+        estimates.renamed_column_suggestions,
+        estimates.record_anomaly_scores,
+    ],
+)
+def test_models_of_odd_data_are_finite_and_do_not_depend_on_partitioning(spark, tmp_path, query):
+    write_odd_export(tmp_path)
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", 3)
+    other.conf.set("spark.sql.adaptive.enabled", False)
+    other.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = rows_of(query(spark, str(tmp_path)))
+    assert rows and all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
+    assert rows == rows_of(query(other, str(tmp_path)))
+
+
 def test_pool_sizes_beat_one_size_for_all(data):
     warehouse = data.working_copy("bronze")
     scores = flag_unusual_loads(warehouse, LOAD_HISTORY_END).collect()

@@ -94,6 +94,7 @@ def test_repacking_splits_only_months_that_exceed_the_size(spark, sender, wareho
     assert rows_of(records.groupBy("file_month").count()) == [(None, 2), ("2025-01", 4000), ("2025-02", 3)]
     assert len(list(target.glob("*LOAN_MONTHLY_202501.csv.gz"))) > 1
     assert len(list(target.glob("*LOAN_MONTHLY_202502.csv.gz"))) == 1
+    assert set(rows_of(records, "output_file")) == {f"file:{path}" for path in target.iterdir()}
     headers = LandingFolder(spark, str(target)).lines().where("line_number = 1")
     assert {text.replace('"', "") for text in rows_of(headers, "line_text")} == {HEADER}
 

@@ -96,6 +96,7 @@ def test_a_corrupt_archive_is_an_outcome_and_changes_nothing(sender, warehouse):
     sender.send_bytes(monthly(3), b"not an archive")
     failed = run_monthly(sender.landing, warehouse)
     assert failed.outcome is Outcome.OTHER_ERROR and monthly(3) in audit_row(warehouse, failed).exception_messages
+    assert "not a gzip file" in audit_row(warehouse, failed).exception_messages
     assert warehouse.bronze.version().number == warehouse.ledger.version().number == 0
     with pytest.raises(type(failed.error)):
         failed.raise_for_error()

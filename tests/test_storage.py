@@ -1,6 +1,7 @@
 """Tables change wholly or not at all, and scratch space is shared and cleaned up."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -73,3 +74,12 @@ def test_storing_measures_rows_and_lasts_for_the_scope(spark):
         assert folder.is_dir() and folder.is_relative_to(urlparse(shared_folder(spark)).path)
         assert (stored.row_count, stored.byte_count, stored.metrics) == (10, 10 * (24 + 100), {"top": 9})
     assert not folder.exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_folder(cluster) == "hdfs:///shared"
+    cluster.conf.clear()
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)

@@ -11,17 +11,28 @@ from pyspark.errors import StreamingQueryException
 from tapedeck import LOAN_FEED, Warehouse, clean_view
 from tapedeck.plans.merge import current_gold
 from tapedeck.plans.upkeep import failover_table
+from tapedeck.session import small_frame
+from tapedeck.sources.archive import ArchivedStage
 from tapedeck.sources.dataset import Dataset
+from tapedeck.sources.stage import LINES_SCHEMA
 from tapedeck.streaming import files, monitoring, records
+from tapedeck.streaming.replay import replay_table
 from tapedeck.streaming.silver import keep_silver_current, refresh_silver, silver_table
 from tests.builders import Sender, bronze_of, load, loan, loans, monthly, rows_of
 
+
+def alert_on_empty_files(arrivals, warehouse):
+    stage = ArchivedStage(arrivals, small_frame(warehouse.spark, [], LINES_SCHEMA))
+    return files.alert_on_schema_drift(arrivals, stage, warehouse)
+
+
 JOBS = {
     "split": ("bronze_loans", records.split_by_quality, lambda w: records.accepted_table(w).read()),
     "failover": ("bronze_loans", records.split_by_quality, lambda w: failover_table(w).read()),
     "distinct": ("bronze_loans", records.drop_repeated_records, lambda w: records.distinct_records(w).read()),
     "upsert": ("bronze_loans", records.upsert_on_arrival, lambda w: current_gold(w).read()),
     "silver": ("bronze_loans", keep_silver_current, lambda w: silver_table(w).read()),
+    "alerts": ("stage_files", alert_on_empty_files, lambda w: files.schema_alerts(w).read()),
     "volume": ("load_ledger", monitoring.track_daily_volume, lambda w: monitoring.daily_volume(w).read()),
     "status": ("audit_events", monitoring.track_runs, monitoring.read_run_status),
 }
@@ -62,9 +73,19 @@ def test_arriving_files_load_once_however_old_and_after_an_error(spark, warehous
     files.ingest_on_arrival(sender.landing, restarted).awaitTermination()
 
     assert rows_of(restarted.bronze.read().groupBy("file_name").count()) == [(monthly(1), 2), (monthly(2), 3)]
+    assert restarted.bronze.read().select("file_name", "loaded_at").dropna().distinct().count() == 2
     assert rows_of(restarted.file_results.read(), "file_status") == ["LOADED", "LOADED", "SCHEMA_REJECTED"]
 
 
+def test_a_repeat_is_dropped_after_a_restart_and_the_survivor_is_a_real_row(spark, warehouse):
+    payloads = [loan("A"), loan("A", testing_note=""), loan("A", testing_note=None), dict.fromkeys(loan("A"))]
+    bronze = bronze_of(spark, *(load(f"f{copy}", payloads) for copy in range(6)))
+    replay_table(bronze, "file_name", lambda rows: records.drop_repeated_records(rows, warehouse))
+    passed_on = rows_of(records.distinct_records(warehouse).read())
+    assert len(passed_on) == len({row[6:] for row in passed_on}) == 4 and set(passed_on) <= set(rows_of(bronze))
+    assert records.distinct_records(warehouse).note("drop_repeated_records") > 0
+
+
 def test_silver_follows_withdrawals_and_readmissions(spark, warehouse):
     january, february = load("a", loans(6)), load("b", [*loans(6, 2, first=3), loan(None)])
     march = load("c", loans(6, 3, first=5))
