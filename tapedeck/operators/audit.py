@@ -26,6 +26,10 @@ EXCEPTION_PREFIX = "\n--"
 ROWS_INSERTED = "number of rows inserted"
 ROWS_UPDATED = "number of rows updated"
 
+# When a run began and ended, as aggregates of its events.
+START_TIME = "min(event_time) AS start_time"
+END_TIME = "max(IF(step_name = 'END', event_time, NULL)) AS end_time"
+
 # Finding nothing new is logged as an exception, but is an expected stop.
 IS_FAILURE = "severity = 'EXCEPTION' AND step_name <> 'DISCOVER'"
 
@@ -138,8 +142,8 @@ def summarize_runs(events: DataFrame) -> DataFrame:
     each after ``EXCEPTION_PREFIX``. A long run is assembled in passages, so that only finished text meets in one task.
     """
     passages = events.groupBy("run_id", F.expr(f"seq DIV {_PASSAGE_LENGTH} AS passage")).agg(
-        F.expr("min(event_time) AS start_time"),
-        F.expr("max(IF(step_name = 'END', event_time, NULL)) AS end_time"),
+        F.expr(START_TIME),
+        F.expr(END_TIME),
         F.expr("sort_array(collect_set(IF(message IS NULL, NULL, struct(seq, event_id, severity, message)))) AS said"),
     )
     texts = passages.withColumn("prefix", F.lit(EXCEPTION_PREFIX)).selectExpr(
@@ -164,7 +168,7 @@ def summarize_runs(events: DataFrame) -> DataFrame:
 
 def opening_rows(events: DataFrame, history: DataFrame) -> DataFrame:
     """``run_id`` and ``start_time`` of the runs that have logged something and have no row in the history yet."""
-    starts = events.groupBy("run_id").agg(F.expr("min(event_time) AS start_time"))
+    starts = events.groupBy("run_id").agg(F.expr(START_TIME))
     return starts.join(history.select("run_id"), "run_id", "left_anti")
 
 

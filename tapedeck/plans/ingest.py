@@ -77,7 +77,8 @@ def ingest_by_delivery(
 ) -> DataFrame:
     """Ingest each pool's files of each arrival month as a run of its own, and return the runs' totals and outcomes.
 
-    The runs share one pass over the data, so their number does not change the number of Spark jobs.
+    The runs share one pass over the data, so their number does not change the number of Spark jobs. It also means
+    that an unexpected error, such as a corrupt archive, is raised for all of them, with nothing loaded.
     """
     started = datetime.now(UTC)
     delivery = {"pool": pool_of(PATH), "arrival_month": utc_month("last_modified")}

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapedeck.functions.values import read_amount, read_instant, read_month, read_percent
+from tapedeck.functions.values import read_month
+from tapedeck.loans import LOAN_READERS
 from tapedeck.operators.history import version_history
 from tapedeck.operators.quality import trusted_rows
 from tapedeck.session import concurrently
@@ -13,13 +14,7 @@ from tapedeck.storage.tables import Table
 
 # The columns of the typed table: those that stay text, and how each of the others is read.
 TEXT_COLUMNS = (RECORD_KEY, "loan_id", "servicer_name", "state")
-READERS = {
-    "file_month": read_month,
-    "reporting_month": read_month,
-    "balance": read_amount,
-    "interest_rate": read_percent,
-    "updated_at": read_instant,
-}
+READERS = {"file_month": read_month, **LOAN_READERS}
 
 # A change in any of these starts a new version of a loan.
 VERSIONED_COLUMNS = ("servicer_name", "balance", "interest_rate", "state")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapedeck.functions.times import month_number
-from tapedeck.functions.values import AMOUNT, read_amount, read_percent
-from tapedeck.loans import LOAN_FEED
+from tapedeck.functions.values import AMOUNT
+from tapedeck.loans import LOAN_FEED, LOAN_READERS
 from tapedeck.operators.silver import clean_view, clean_view_by_month
 from tapedeck.storage.scratch import store
 
@@ -93,5 +93,5 @@ def balance_roll_forward(bronze: DataFrame) -> DataFrame:
 
 
 def _with_amounts(loans: DataFrame) -> DataFrame:
-    readers = {"balance": read_amount, "interest_rate": read_percent}
-    return loans.withColumns({name: read(name) for name, read in readers.items() if name in loans.columns})
+    amounts = [name for name in ("balance", "interest_rate") if name in loans.columns]
+    return loans.withColumns({name: LOAN_READERS[name](name) for name in amounts})

@@ -13,21 +13,13 @@ from tapedeck.functions.lineage import content_digest
 from tapedeck.functions.rules import breaks_any
 from tapedeck.functions.states import normalize_state
 from tapedeck.functions.times import month_number
-from tapedeck.functions.values import read_amount, read_instant, read_month, read_percent
-from tapedeck.loans import LOAN_FEED
+from tapedeck.functions.values import read_instant, read_month
+from tapedeck.loans import LOAN_FEED, LOAN_READERS
 from tapedeck.operators.joins import lookup_join
 from tapedeck.operators.running import accumulate, greatest_before
 from tapedeck.spec import LOAD_KEY, RECORD_KEY
 from tapedeck.storage.scratch import store
 
-# The payload columns that are more than text, and how each is read.
-_READERS = {
-    "reporting_month": read_month,
-    "balance": read_amount,
-    "interest_rate": read_percent,
-    "updated_at": read_instant,
-}
-
 
 def duplicate_business_keys(bronze: DataFrame) -> DataFrame:
     """The business keys with several rows.
@@ -68,7 +60,7 @@ def column_profile(bronze: DataFrame) -> DataFrame:
     """Per file month and payload column: nulls, empty texts, distinct values, the longest, and the unreadable."""
     cells = bronze.unpivot("file_month", list(LOAN_FEED.payload), "column_name", "value")
     values = cells.groupBy("file_month", "column_name", "value").agg(F.count("*").alias("n"))
-    checks = [F.when(F.col("column_name") == name, F.isnull(read("value"))) for name, read in _READERS.items()]
+    checks = [F.when(F.col("column_name") == name, F.isnull(read("value"))) for name, read in LOAN_READERS.items()]
     return (
         values.withColumn("unreadable", F.coalesce(*checks))
         .groupBy("file_month", "column_name")

@@ -5,13 +5,10 @@ from pyspark.sql import functions as F
 
 from tapedeck.functions.json_arrays import is_object, json_elements, sum_whole_numbers, text_field
 from tapedeck.functions.times import elapsed_seconds, utc_month
-from tapedeck.operators.audit import EXCEPTION_PREFIX, IS_FAILURE, ROWS_INSERTED
+from tapedeck.operators.audit import END_TIME, EXCEPTION_PREFIX, IS_FAILURE, ROWS_INSERTED, START_TIME
 from tapedeck.operators.discovery import receipts
 from tapedeck.operators.running import accumulate, total_after, total_before
 
-_START_TIME = "min(event_time) AS start_time"
-_END_TIME = "max(IF(step_name = 'END', event_time, NULL)) AS end_time"
-
 
 def step_results(events: DataFrame, step: str) -> DataFrame:
     """The distinct events of a step with the ``elements`` of their JSON array, null if it is not a complete one."""
@@ -22,8 +19,8 @@ def step_results(events: DataFrame, step: str) -> DataFrame:
 def run_outcomes(events: DataFrame) -> DataFrame:
     """How each run ended, judged by its first exception, with its duration, rejected files and merged rows."""
     runs = events.groupBy("run_id").agg(
-        F.expr(_START_TIME),
-        F.expr(_END_TIME),
+        F.expr(START_TIME),
+        F.expr(END_TIME),
         F.expr("min(IF(severity = 'EXCEPTION', struct(seq, event_id, step_name), NULL)).step_name AS failed_step"),
         F.expr("bool_or(severity = 'WARNING') AS warned"),
     )
@@ -90,7 +87,7 @@ def exception_counts(history: DataFrame) -> DataFrame:
 def monthly_health(events: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per month of their start: runs, failures, unfinished runs, exact duration percentiles and rows loaded."""
     runs = events.groupBy("run_id").agg(
-        F.expr(_START_TIME), F.expr(_END_TIME), F.expr(f"bool_or({IS_FAILURE}) AS failed")
+        F.expr(START_TIME), F.expr(END_TIME), F.expr(f"bool_or({IS_FAILURE}) AS failed")
     )
     loaded = receipts(ledger).groupBy("run_id").agg(F.sum("rows_loaded").alias("rows_loaded"))
     month = utc_month("start_time").alias("run_month")

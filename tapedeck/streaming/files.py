@@ -28,7 +28,7 @@ def ingest_on_arrival(
     """Ingest each batch of arriving files as an audited run.
 
     A rejected or malformed file is recorded and halts nothing. An unexpected error stops the stream, so that the
-    batch is tried again.
+    batch is tried again; a corrupt file can be replaced or withdrawn before that.
     """
 
     def load(files: DataFrame, _: int) -> None:
