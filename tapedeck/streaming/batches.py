@@ -5,11 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tapedeck.session import using_setting
+from tapedeck.session import is_local, shuffle_partitions, using_setting
 from tapedeck.sources.warehouse import Warehouse
 from tapedeck.storage.scratch import scratch_scope
 from tapedeck.storage.tables import Table
 
+_SMALL_STATE_PARTITIONS = 4
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -30,13 +31,29 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
+def start_with_small_state(
+    writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None
+) -> StreamingQuery:
+    """:func:`start` for state of a bounded size. It gets few partitions, since each commits files in every batch."""
+    partitions = min(shuffle_partitions(warehouse.spark), _SMALL_STATE_PARTITIONS)
+    with using_setting(warehouse.spark, "spark.sql.shuffle.partitions", partitions):
+        return start(writer, warehouse, name, every)
+
+
 def start_with_large_state(
     writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None
 ) -> StreamingQuery:
-    """:func:`start` for state that grows with the input, which is kept on disk and checkpointed by its changes."""
+    """:func:`start` for state that grows with the input, which is kept on disk and checkpointed by its changes.
+
+    The first start fixes the number of its partitions: the session's on a cluster, at most one per core otherwise.
+    """
+    spark, partitions = warehouse.spark, shuffle_partitions(warehouse.spark)
+    if is_local(spark):
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
     with (
-        using_setting(warehouse.spark, f"{_STATE_STORE}.providerClass", _ROCKSDB),
-        using_setting(warehouse.spark, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
+        using_setting(spark, "spark.sql.shuffle.partitions", partitions),
+        using_setting(spark, f"{_STATE_STORE}.providerClass", _ROCKSDB),
+        using_setting(spark, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
     ):
         return start(writer, warehouse, name, every)
 

@@ -11,7 +11,7 @@ from tapedeck.functions.times import utc_date
 from tapedeck.operators.audit import IS_FAILURE
 from tapedeck.sources.warehouse import Warehouse
 from tapedeck.storage.tables import KeyedTable
-from tapedeck.streaming.batches import each_batch, start, start_with_large_state
+from tapedeck.streaming.batches import each_batch, start_with_large_state, start_with_small_state
 
 STALLED_AFTER_SECONDS = 3600
 
@@ -35,7 +35,7 @@ def track_daily_volume(attempts: DataFrame, warehouse: Warehouse, every: str | N
         *(F.sum(name).alias(name) for name in ("rows_parsed", "rows_loaded", "errors_seen")),
         F.max("attempted_at").alias("last_attempt_at"),
     )
-    return start(_upserts(totals, daily_volume(warehouse)), warehouse, "track_daily_volume", every)
+    return start_with_small_state(_upserts(totals, daily_volume(warehouse)), warehouse, "track_daily_volume", every)
 
 
 def track_runs(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
