@@ -34,7 +34,7 @@ def compact_files(stage: Stage, contract: Contract, root: str, max_file_bytes: i
         FileExistsError: If ``root`` holds anything.
         RuntimeError: If a month reads back with another number of records than was staged.
     """
-    files = store(stage.listing().select(PATH))
+    files = store(stage.listing())
     spark = files.rows.sparkSession
     output = LandingFolder(spark, root)
     if not Location(spark, root).is_vacant():

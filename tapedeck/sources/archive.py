@@ -34,7 +34,10 @@ class ArchivedStage:
         return ArchivedStage(listed.rows, self.lines_of(listed))
 
     def restore(self, root: str | None = None) -> LandingFolder:
-        """Write the listed files below ``root``, or into scratch space, gzipped if their paths end in ``.gz``."""
+        """Write the listed files below ``root``, or into scratch space, gzipped if their paths end in ``.gz``.
+
+        A file that is there already is left as it is.
+        """
         spark = self.files.sparkSession
         landing = LandingFolder(spark, root or scratch_folder(spark, "landing"))
         blocked = self.lines.selectExpr("*", f"line_number DIV {LINES_PER_BLOCK} AS block")

@@ -83,6 +83,7 @@ def test_restoring_refuses_what_a_folder_cannot_hold(spark, sender, path, text,
 
 def test_repacking_splits_only_months_that_exceed_the_size(spark, sender, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(repack, "LINES_PER_BLOCK", 100)
+    monkeypatch.setattr(landing_module, "MAX_NAMED_FILES", 10)
     for pool in range(40):
         sender.send(monthly(1, f"pool{pool}"), loans(100, first=100 * pool))
     sender.send(monthly(2), [*loans(3, 2), "malformed"])

@@ -17,7 +17,8 @@ def test_quarantine_adds_no_row_twice(spark, warehouse):
     assert [quarantine_records(warehouse).read().count() for _ in range(2)] == [2, 2]
 
 
-def test_corrections_and_purges_touch_only_their_own_parts(spark, warehouse, tmp_path):
+def test_corrections_and_purges_touch_only_their_own_parts(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("tapedeck.sources.landing.MAX_NAMED_FILES", 1)
     sender, bronze = Sender(spark, tmp_path / "landing"), warehouse.bronze
     bronze.append(bronze_of(spark, load("unconfirmed", loans(4))))
     (unconfirmed_part,) = bronze.version().parts
