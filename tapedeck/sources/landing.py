@@ -74,7 +74,11 @@ class LandingFolder:
             r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
         )
         # By default Spark reckons 4 MB for opening a file, which would give every few small files a task of their own.
-        with using_setting(self.spark, "spark.sql.files.openCostInBytes", "256k"):
+        # Small row groups let the lines of one large file be split among tasks afterwards.
+        with (
+            using_setting(self.spark, "spark.sql.files.openCostInBytes", "256k"),
+            using_setting(self.spark, "parquet.block.size", 4 * 1024**2),
+        ):
             lines = store(scan).rows
         splits = lines.groupBy("url", "split").agg(F.expr("min(id) AS first_id"), F.expr("count(*) AS lines"))
         earlier = Window.partitionBy("url").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
