@@ -67,19 +67,23 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def write_measured(rows: DataFrame, path: str, **metrics: Column) -> Stored:
-    """Write ``rows`` to a new Parquet folder, computing their size and the aggregates ``metrics`` in the same pass."""
+def write_measured(rows: DataFrame, path: str, options: Mapping[str, Any] | None = None, **metrics: Column) -> Stored:
+    """Write ``rows`` to a new Parquet folder, computing their size and the aggregates ``metrics`` in the same pass.
+
+    ``options`` go to the Parquet writer.
+    """
     observation = Observation()
     sizes = [F.expr("count(*) AS row_count"), F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0) AS byte_count")]
-    rows.observe(observation, *sizes, *(value.alias(name) for name, value in metrics.items())).write.parquet(path)
+    observed = rows.observe(observation, *sizes, *(value.alias(name) for name, value in metrics.items()))
+    observed.write.options(**(options or {})).parquet(path)
     measured = dict(observation.get)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return Stored(path, written, measured.pop("row_count"), measured.pop("byte_count"), measured)
 
 
-def store(rows: DataFrame, **metrics: Column) -> Stored:
+def store(rows: DataFrame, options: Mapping[str, Any] | None = None, **metrics: Column) -> Stored:
     """:func:`write_measured` into scratch space."""
-    return write_measured(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows", **metrics)
+    return write_measured(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows", options, **metrics)
 
 
 def _row_bytes(schema: StructType) -> str:
