@@ -79,7 +79,7 @@ class ToxicityModel:
         words, features = _word_features(sentences.words.vocabulary)
         weights = np.append(self.weights, 0)[lookup(features, self.features)]
         word_evidence = np.bincount(words, weights, len(sentences.words.vocabulary))
-        hazards = _hazard(np.bincount(sentences.of_word, word_evidence[sentences.words.codes], len(sentences.docs)))
+        hazards = _hazard(np.bincount(sentences.users, word_evidence[sentences.used], len(sentences.docs)))
         scores = -np.expm1(-self.leak - np.bincount(sentences.docs, hazards, len(texts)))
         offending = sentences.report(-np.expm1(-hazards), report_from)
         return pa.StructArray.from_arrays([scores, offending], ["score", "offending_sentences"])
@@ -94,9 +94,9 @@ def train_toxicity_model(
     label_col: str = "toxic",
     max_examples: int = 20_000,
     max_bytes: int = 16 << 20,
-    sparsity: float = 0.1,
-    features_per_pass: int = 4096,
-    passes: int = 3,
+    sparsity: float = 0.2,
+    features_per_pass: int = 2048,
+    passes: int = 2,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as 0 (clean) or 1 (toxic).
 
@@ -138,7 +138,8 @@ def _sample(texts: DataFrame, marks: DataFrame, max_examples: int, max_bytes: in
 
     classes = examples["toxic"].to_numpy().astype(int)
     population = np.array([stored.row_count - stored.metrics["toxic_count"], stored.metrics["toxic_count"]])
-    return examples, population[classes] / max(stored.row_count, 1) * len(classes) / np.bincount(classes)[classes]
+    importance = population[classes] / np.bincount(classes)[classes]
+    return examples, importance / importance.min(initial=np.inf)
 
 
 class _Sentences:
@@ -146,7 +147,7 @@ class _Sentences:
 
     Attributes:
         words: The runs of letters and digits.
-        of_word: The sentence of each word.
+        users, used: Pairs of a sentence and a word of the vocabulary. A word that is repeated in it counts once.
         docs: The text of each sentence.
     """
 
@@ -159,7 +160,7 @@ class _Sentences:
         pieces = -(-np.diff(bounds) // _LONGEST_SENTENCE)
         firsts = np.repeat(bounds[:-1], pieces) + _LONGEST_SENTENCE * expand(0, pieces)
         self._bounds = np.append(firsts, bounds[-1])
-        self.of_word = owners_of(np.diff(self._bounds))
+        self.users, self.used = _distinct_pairs(owners_of(np.diff(self._bounds)), self.words.codes)
         self.docs = np.searchsorted(self.words.offsets, firsts, "right") - 1
 
     def report(self, scores: np.ndarray, least: float) -> pa.Array:
@@ -173,6 +174,12 @@ class _Sentences:
         return lists_by_owner(found, self.docs[chosen], len(self._offsets) - 1)
 
 
+def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(firsts.astype(np.int64) << 32 | seconds)
+    pairs = pairs[run_starts(pairs)]
+    return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+
+
 def _word_features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a word and a feature's hash: the lower-cased word, and its byte n-grams with a space at each end."""
     data, offsets = raw_bytes(pc.binary_join_element_wise("", pc.utf8_lower(vocabulary.view(pa.string())), "", " "))
@@ -197,13 +204,16 @@ class _Training:
 
     # A feature's mean residual is shrunk as if it also occurred in this many explained documents.
     _SHRINKAGE = 5
+    # Each step hides this share of the sentences. Otherwise an insult that always has company would learn no weight.
+    _DROPOUT = 0.5
+    _LEAST_LOG_LEAK = -6.0
     _WORDS_AT_A_TIME = 1 << 15
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, sparsity: float) -> None:
         self._toxic, self._importance, self._sparsity = toxic, importance, sparsity
         sentences = _Sentences(texts)
-        vocabulary, self._codes = sentences.words.vocabulary, sentences.words.codes
-        self._vocabulary_size, self._sentence_of_word, self._docs = len(vocabulary), sentences.of_word, sentences.docs
+        vocabulary, self._codes = sentences.words.vocabulary, sentences.used
+        self._vocabulary_size, self._sentence_of_word, self._docs = len(vocabulary), sentences.users, sentences.docs
         del sentences
 
         words, hashes = [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
@@ -216,11 +226,10 @@ class _Training:
         self._hashes = encoded.dictionary.to_numpy()
         del words, hashes
 
-        uses = np.sort(self._docs[self._sentence_of_word] << 32 | self._codes)
-        uses = uses[run_starts(uses)]
-        self._using_docs, self._used_words = (uses >> 32).astype(np.int32), uses.astype(np.int32)
+        self._using_docs, self._used_words = _distinct_pairs(self._docs[self._sentence_of_word], self._codes)
         self._active, self._weights = np.zeros(0, np.int64), np.zeros(0)
-        self._log_leak, self._scores = -5.0, np.zeros(len(toxic))
+        self._log_leak, self._scores = self._LEAST_LOG_LEAK, np.zeros(len(toxic))
+        self._chance = np.random.default_rng(0)
 
     def admit(self, count: int) -> None:
         """Add the features whose documents are, on average, most underrated."""
@@ -237,17 +246,22 @@ class _Training:
         touched, sentences = np.unique(sentences, return_inverse=True)
         docs = self._docs[touched]
 
+        def predict(parameters: np.ndarray, shown: np.ndarray | bool) -> tuple[np.ndarray, np.ndarray]:
+            evidence = np.bincount(sentences, parameters[1:][features], len(docs))
+            hazards = np.exp(parameters[0]) + np.bincount(docs, shown * _hazard(evidence), len(self._toxic))
+            return evidence, -np.expm1(-hazards)
+
         def gradient(parameters: np.ndarray) -> np.ndarray:
-            leak, evidence = np.exp(parameters[0]), np.bincount(sentences, parameters[1:][features], len(docs))
-            self._scores = -np.expm1(-leak - np.bincount(docs, _hazard(evidence), len(self._toxic)))
-            by_hazard = self._importance * (1 - self._toxic / self._scores)
-            by_evidence = by_hazard[docs] / (1 + np.exp(_MIDPOINT - evidence))
+            shown = self._chance.random(len(docs)) >= self._DROPOUT
+            evidence, scores = predict(parameters, shown)
+            by_hazard = self._importance * (1 - self._toxic / scores)
+            by_evidence = shown * by_hazard[docs] / (1 + np.exp(_MIDPOINT - evidence))
             by_weight = np.bincount(features, by_evidence[sentences], len(self._active)) + self._sparsity
-            return np.append(leak * by_hazard.sum(), by_weight)
+            return np.append(np.exp(parameters[0]) * by_hazard.sum(), by_weight)
 
-        lower_bounds = np.append(-12.0, np.zeros(len(self._active)))
+        lower_bounds = np.append(self._LEAST_LOG_LEAK, np.zeros(len(self._active)))
         fitted = _descend(gradient, np.append(self._log_leak, self._weights), lower_bounds)
-        self._log_leak, kept = fitted[0], fitted[1:] > 0
+        self._log_leak, self._scores, kept = fitted[0], predict(fitted, True)[1], fitted[1:] > 0
         self._active, self._weights = self._active[kept], fitted[1:][kept]
 
     def model(self) -> ToxicityModel:
@@ -269,7 +283,7 @@ class _Training:
 
 
 def _descend(
-    gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, lower_bounds: np.ndarray, steps: int = 150
+    gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, lower_bounds: np.ndarray, steps: int = 120
 ) -> np.ndarray:
     """Projected Adam with a short memory and a falling step size."""
     point, mean, square = start, 0.0, 0.0
