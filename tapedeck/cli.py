@@ -13,12 +13,13 @@ from tapedeck.loans import LOAN_FEED, LOAN_FILE_COLUMNS
 from tapedeck.operators.records import PATH
 from tapedeck.operators.silver import register_clean_view
 from tapedeck.plans import upkeep
+from tapedeck.plans.archiving import archive_loaded_files
 from tapedeck.plans.backfill import backfill_gold
 from tapedeck.plans.ingest import ingest, ingest_previous_month
 from tapedeck.plans.merge import merge_into_gold, upsert_into_gold
 from tapedeck.plans.monthly import run_incremental, run_monthly
 from tapedeck.plans.repack import compact_files
-from tapedeck.plans.runs import RunResult, describe_error
+from tapedeck.plans.runs import RunResult, describe_error, report_of
 from tapedeck.policy import INCREMENTAL, STANDARD, Gate, LoadPolicy, Memory, OnError
 from tapedeck.queries.catalog import all_queries
 from tapedeck.session import build_session
@@ -42,7 +43,7 @@ class Call:
 
     @property
     def landing(self) -> LandingFolder:
-        return LandingFolder(self.spark, self.args.landing)
+        return LandingFolder(self.spark, self.args.landing, self.args.in_progress)
 
     def policy(self, default: LoadPolicy) -> LoadPolicy:
         args = self.args
@@ -89,7 +90,9 @@ def _watch(call: Call) -> None:
 
 def _merge(call: Call) -> RunResult:
     """Merge the clean view into gold."""
-    return upsert_into_gold(call.warehouse) if call.args.upsert else merge_into_gold(call.warehouse)
+    if call.args.upsert:
+        return upsert_into_gold(call.warehouse)
+    return merge_into_gold(call.warehouse, strict=call.args.strict)
 
 
 def _backfill(call: Call) -> RunResult:
@@ -107,6 +110,27 @@ def _purge(call: Call) -> DataFrame:
     return upkeep.purge_partial_loads(call.warehouse)
 
 
+def _recover(call: Call) -> RunResult:
+    """Purge unfinished loads, and load their files again from a folder of files that were sent again."""
+    return upkeep.reload_after_purge(call.landing, call.warehouse)
+
+
+def _set_aside(call: Call) -> DataFrame:
+    """Move the loads that fail a strict merge out of bronze."""
+    return upkeep.set_aside_unreadable_loads(call.warehouse)
+
+
+def _archive(call: Call) -> DataFrame:
+    """Move the files whose records bronze holds out of the landing folder."""
+    archive = LandingFolder(call.spark, call.args.target)
+    return archive_loaded_files(call.landing, call.warehouse, archive).groupBy("finding").count()
+
+
+def _report(call: Call) -> DataFrame:
+    """Show everything that is stored about one run."""
+    return report_of(call.warehouse, call.args.run_id)
+
+
 def _reload(call: Call) -> DataFrame | None:
     """Replace the rows of files that came again with other content."""
     reloaded = upkeep.reload_corrected_files(call.landing, call.warehouse)
@@ -127,8 +151,7 @@ def _sql(call: Call) -> DataFrame:
     """Run Spark SQL on the warehouse's tables and the clean view."""
     warehouse = call.warehouse
     warehouse.register_views()
-    if f"{LOAN_FEED.name}_clean" in call.args.statement.lower():
-        register_clean_view(warehouse.bronze.read(), LOAN_FEED)
+    register_clean_view(warehouse.bronze, LOAN_FEED)
     return call.spark.sql(call.args.statement)
 
 
@@ -141,6 +164,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tapedeck", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one that Spark is configured with")
     parser.add_argument("--output", help="write a resulting table to this new Parquet folder instead of showing it")
+    parser.add_argument("--in-progress", metavar="REGEX", help="paths in the landing folder that are still uploading")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     loading = argparse.ArgumentParser(add_help=False)
@@ -150,7 +174,7 @@ def build_parser() -> argparse.ArgumentParser:
     loading.add_argument("--separators", default="", help="detect each file's separator among these characters")
 
     def command(handler: Callable[[Call], object], *positional: str, loads: bool = False) -> argparse.ArgumentParser:
-        name, text = handler.__name__.lstrip("_"), handler.__doc__
+        name, text = handler.__name__.lstrip("_").replace("_", "-"), handler.__doc__
         subparser = commands.add_parser(name, help=text, description=text, parents=[loading] if loads else [])
         subparser.set_defaults(handler=handler)
         for argument in positional:
@@ -168,10 +192,15 @@ def build_parser() -> argparse.ArgumentParser:
     command(_watch, "warehouse", "landing", loads=True).add_argument(
         "--every", help="keep running and look this often, such as '5 minutes'"
     )
-    command(_merge, "warehouse").add_argument("--upsert", action="store_true", help="keep one current row per loan")
-    for handler in (_backfill, _quarantine, _purge):
+    kind = command(_merge, "warehouse").add_mutually_exclusive_group()
+    kind.add_argument("--upsert", action="store_true", help="keep one current row per loan")
+    kind.add_argument("--strict", action="store_true", help="fail if any amount in bronze is no number")
+    for handler in (_backfill, _quarantine, _purge, _set_aside):
         command(handler, "warehouse")
     command(_reload, "warehouse", "landing")
+    command(_recover, "warehouse", "landing")
+    command(_archive, "warehouse", "landing", "target")
+    command(_report, "warehouse", "run_id")
     command(_repack, "warehouse", "landing", "target")
     command(_compact, "warehouse", "table")
     command(_sql, "warehouse", "statement")

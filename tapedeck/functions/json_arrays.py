@@ -1,15 +1,26 @@
 """Read the JSON arrays in which steps log their results."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_elements(text: Column | str, keys: Sequence[str]) -> Column:
+    """The elements of a complete JSON array, as variants; null for any other text.
 
-def json_elements(text: Column | str) -> Column:
-    """The elements of a complete JSON array, as variants; null for any other text."""
-    # Spark's parser ignores whatever follows the first value. Inside an outer array, that becomes an error.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    complete = F.try_variant_get(wrapped, "$[1]", "string") == "end"
-    return F.when(complete, F.try_variant_get(wrapped, "$[0]", "array<variant>"))
+    A variant cannot hold a repeated key. Where one occurs, objects are cut down to ``keys`` and the last value counts.
+    """
+    # Spark's parsers ignore whatever follows the first value, so the text must be directly followed by a mark that it
+    # cannot contain: its own digest.
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]'))
+    complete = F.get(F.from_json(wrapped, "array<string>", _STRICT), 1) == F.md5(text)
+    fields = ", ".join(f"`{key}`: variant" for key in keys)
+    cut_down = F.to_variant_object(F.from_json(text, f"array<struct<{fields}>>", _STRICT))
+    parsed = F.coalesce(F.try_parse_json(text), F.when(F.rlike(text, F.lit(r"\A\s*\[")), cut_down))
+    return F.when(complete, parsed.try_cast("array<variant>"))
 
 
 def is_object(element: Column) -> Column:

@@ -77,11 +77,18 @@ class Amount:
         check = check_percent if self.percent else check_amount
         return check(self.column, self.high)
 
+    def unreadable(self) -> Column:
+        """True if the column is filled, but not with a number."""
+        return F.isnotnull(self.column) & F.isnull(self._amount())
+
     def reason(self) -> Column:
-        amount = read_amount(strip_percent(self.column) if self.percent else self.column)
+        amount = self._amount()
         fault = F.when(F.isnull(amount), "unreadable").when(amount < 0, "negative").otherwise("too_high")
         return F.concat(F.lit(f"{self.label}_"), fault)
 
+    def _amount(self) -> Column:
+        return read_amount(strip_percent(self.column) if self.percent else self.column)
+
 
 @dataclass(frozen=True)
 class Forbidden:

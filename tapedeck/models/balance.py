@@ -7,7 +7,7 @@ learned separately for each length of history.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapedeck.models.metrics import record_metrics
@@ -15,22 +15,21 @@ from tapedeck.reports.portfolio import by_month, loan_months
 from tapedeck.sources.warehouse import Warehouse
 from tapedeck.storage.scratch import store
 
-# The pace is taken from at most this many earlier reports.
-_MEMORY = 12
 # Steps and errors beyond 2% are prepayments or typos. They count as 2%, so that they cannot steer the fit.
 _ORDINARY_STEP = 20_000
 # The weights tried for the pace are 0 to 1 in this many parts.
 _WEIGHT_STEPS = 10
 
 
-def examples(bronze: DataFrame) -> DataFrame:
+def examples(bronze: DataFrame, look_back: int | None = None) -> DataFrame:
     """The monthly reports whose ``balance`` and ``previous_balance`` are positive. Features use earlier months only."""
     before = F.lag(F.struct("month_start", "balance")).over(by_month())
     reports = loan_months(bronze, "balance").withColumn("before", before)
     follows = "before.month_start = add_months(month_start, -1) AND before.balance > 0 AND balance > 0"
     step = "bigint(1e6 * (ln(balance) - ln(before.balance)))"
     stepped = reports.selectExpr("*", f"IF({follows}, {step}, NULL) AS step")
-    earlier_steps = F.sort_array(F.collect_list(F.expr(_capped("step"))).over(by_month().rowsBetween(-_MEMORY, -1)))
+    earlier = by_month().rowsBetween(-look_back if look_back else Window.unboundedPreceding, -1)
+    earlier_steps = F.sort_array(F.collect_list(F.expr(_capped("step"))).over(earlier))
     return stepped.withColumn("steps", earlier_steps).where("step IS NOT NULL").selectExpr(
         "loan_id",
         "month_start",
@@ -70,9 +69,13 @@ def score(reports: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
-def score_balances(warehouse: Warehouse, learn_before: date) -> DataFrame:
-    """Learn from the months before ``learn_before``, save the model, score all later reports and record the errors."""
-    reports, earlier = store(examples(warehouse.bronze.read())).rows, F.col("month_start") < F.lit(learn_before)
+def score_balances(warehouse: Warehouse, learn_before: date, look_back: int | None = None) -> DataFrame:
+    """Learn from the months before ``learn_before``, save the model, score all later reports and record the errors.
+
+    A loan's pace is taken from all its earlier reports, or from the last ``look_back`` of them.
+    """
+    reports = store(examples(warehouse.bronze.read(), look_back)).rows
+    earlier = F.col("month_start") < F.lit(learn_before)
     model = warehouse.table("balance_model")
     model.replace(fit(reports.where(earlier)))
     scores = warehouse.table("balance_scores").replace(

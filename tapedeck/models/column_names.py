@@ -78,7 +78,8 @@ def suggest_column_names(stage: Stage, warehouse: Warehouse, learn_before: datet
     The accuracy on the later columns that carry an expected name is recorded.
     """
     contract, files = warehouse.contract(), store(stage.listing())
-    traits = store(sample_traits(sample_wordings(files.rows, stage.lines_of(files), warehouse.spec.separator))).rows
+    wordings = sample_wordings(files.rows, stage.read(files).whole(), warehouse.spec.separator)
+    traits = store(sample_traits(wordings)).rows
     earlier, labelled = F.col("last_modified") < F.lit(learn_before), F.col("column_name").isin(contract.names)
     model = warehouse.table("column_name_model")
     learned = model.replace(fit(traits.where(earlier & labelled))).row_count > 0

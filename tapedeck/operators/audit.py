@@ -23,6 +23,7 @@ RUNS_SCHEMA = """
 # The steps of a run, in order. SYSTEM stands for an unexpected error.
 STEPS = ("START", "DISCOVER", "SCHEMA_CHECK", "COPY", "MERGE", "SYSTEM", "END")
 EXCEPTION_PREFIX = "\n--"
+CLOSING_WORDS = "Closed with outcome "
 ROWS_INSERTED = "number of rows inserted"
 ROWS_UPDATED = "number of rows updated"
 
@@ -63,7 +64,7 @@ def run_totals(results: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     Rows without a ``file_status`` stand for files that are not new.
     """
-    rejection = "concat_ws(': ', file_name, mismatch_report)"
+    rejection = "concat_ws(': ', file_name, coalesce(first_error, mismatch_report))"
     totals = results.groupBy(*keys).agg(
         F.expr("count(file_status) AS new_files"),
         F.expr("count_if(file_status = 'SCHEMA_REJECTED') AS rejected_files"),
@@ -71,7 +72,7 @@ def run_totals(results: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.expr("count_if(file_status IN ('LOAD_FAILED', 'HELD_BACK')) AS failed_files"),
         F.expr("count_if(file_status = 'LOADED') AS loaded_files"),
         F.expr("coalesce(sum(rows_loaded), 0) AS rows_loaded"),
-        F.expr("min(concat(file_name, ': ', first_error)) AS first_error"),
+        F.expr("min(concat(file_name, ': ', first_error)) FILTER (WHERE errors_seen > 0) AS first_error"),
         F.expr(f"min(IF(file_status = 'SCHEMA_REJECTED', {rejection}, NULL)) AS first_rejection"),
     )
     return totals.selectExpr(
@@ -91,17 +92,22 @@ def ingestion_steps(totals: DataFrame) -> DataFrame:
     return totals.selectExpr("*", f"inline(slice({steps}, 1, {reached})) AS (step_name, severity, message)")
 
 
-def ingestion_events(totals: DataFrame, subject: Column, start: datetime, end: datetime) -> DataFrame:
-    """All events of runs that ingested a ``subject`` each and did nothing else, from ``START`` to ``END``."""
+def opening_events(runs: DataFrame, subject: Column, start: datetime) -> DataFrame:
+    """The ``START`` event of each ``run_id``, for runs that ingest a ``subject`` each."""
+    return _as_events(_step(runs, "START", "INFO", F.concat(F.lit("Opened the ingestion of "), subject)), F.lit(start))
 
-    def step(name: str, message: Column) -> DataFrame:
-        return totals.withColumns({"step_name": F.lit(name), "severity": F.lit("INFO"), "message": message})
 
-    opening = step("START", F.concat(F.lit("Opened the ingestion of "), subject))
-    closing = step("END", F.concat(F.lit("Closed with outcome "), "outcome"))
-    steps = opening.unionByName(ingestion_steps(totals)).unionByName(closing)
-    event_time = F.when(F.expr("step_name = 'START'"), start).otherwise(end)
-    return _as_events(steps.selectExpr("*", "CAST(NULL AS string) AS result_json"), event_time)
+def closing_events(totals: DataFrame, end: datetime) -> DataFrame:
+    """All further events of such runs, from their :func:`run_totals` and the ``error`` that stopped them, if any."""
+    ingested = ingestion_steps(totals.where("error IS NULL"))
+    failed = _step(totals.where("error IS NOT NULL"), "SYSTEM", "EXCEPTION", F.col("error"))
+    closed = _step(totals, "END", "INFO", F.concat(F.lit(CLOSING_WORDS), "outcome"))
+    return _as_events(failed.union(closed).unionByName(ingested, allowMissingColumns=True), F.lit(end))
+
+
+def _step(runs: DataFrame, name: str, severity: str, message: Column) -> DataFrame:
+    labels = {"step_name": F.lit(name), "severity": F.lit(severity), "result_json": F.lit(None).cast("string")}
+    return runs.withColumns({**labels, "message": message})
 
 
 def file_events(results: DataFrame, event_time: Column) -> DataFrame:

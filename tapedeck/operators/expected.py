@@ -60,6 +60,10 @@ class Contract:
     def extended(self, added: Sequence[ExpectedColumn]) -> "Contract":
         return Contract(self.spec, (*self.columns, *added))
 
+    def required(self) -> "Contract":
+        """Only the feed's own columns, which every file must have."""
+        return Contract(self.spec, self.columns[: len(self.spec.payload)])
+
     def _storable(self, name: str) -> str:
         """Headers are case-sensitive free text and Spark's column names are not; a digest keeps odd ones apart."""
         if re.fullmatch("[a-z][a-z0-9_]*", name) and name not in (*self.spec.columns, *PROVENANCE_COLUMNS):
@@ -85,6 +89,25 @@ def added_columns(profiles: DataFrame, contract: Contract) -> list[ExpectedColum
     return [ExpectedColumn(i, *row) for i, row in enumerate(_fetch_columns(agreed.orderBy("column_name")), first_free)]
 
 
+def refuse_surplus_columns(results: DataFrame, contract: Contract) -> DataFrame:
+    """File results in which the files are rejected that would widen the feed beyond ``MAX_COLUMNS``.
+
+    Narrower files get room first, so one sender's runaway header keeps nobody else's columns out.
+    """
+    room = MAX_COLUMNS - len(contract.columns)
+    unknown = F.array_except("columns.column_name", contract.names_array())
+    claim = F.struct(F.size("columns").alias("width"), "file_name")
+    claims = results.where("file_status = 'LOADED'").select(F.explode(unknown).alias("name"), claim.alias("claim"))
+    first_claims = claims.groupBy("name").agg(F.min("claim").alias("claim")).orderBy("claim").take(room + 1)
+    if len(first_claims) <= room:
+        return results
+    cutoff = F.struct(*(F.lit(value).alias(name) for name, value in first_claims[-1].claim.asDict().items()))
+    refused = F.expr("file_status = 'LOADED'") & (F.size(unknown) > 0) & (claim >= cutoff)
+    reason = f"Its columns would widen the feed beyond {MAX_COLUMNS}"
+    verdict = {"file_status": "SCHEMA_REJECTED", "rows_parsed": 0, "rows_loaded": 0, "first_error": reason}
+    return results.withColumns({name: F.when(refused, value).otherwise(F.col(name)) for name, value in verdict.items()})
+
+
 def _fetch_columns(columns: DataFrame) -> list[Row]:
     rows = columns.take(MAX_COLUMNS + 1)
     if len(rows) > MAX_COLUMNS:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapedeck.operators.expected import Contract
-from tapedeck.operators.records import PATH, file_headers
+from tapedeck.operators.records import PATH, header_names
 from tapedeck.policy import Gate
 
 TypeMatch = Callable[[Column, Column], Column]
@@ -109,7 +109,11 @@ def widened_verdict(contract: Contract) -> Column:
 
 
 def schema_gate(profiles: DataFrame, contract: Contract, gate: Gate = Gate.STANDARD) -> DataFrame:
-    """Add each file's ``mismatches`` as the gate sees them, and whether it ``passes``."""
+    """Add each file's ``mismatches`` as the gate sees them, and whether it ``passes``.
+
+    Columns that senders have added are never required, and only the evolving gate lets them in.
+    """
+    contract = contract.required()
     match gate:
         case Gate.STANDARD:
             passes = F.expr("size(mismatches) = 0")
@@ -118,7 +122,7 @@ def schema_gate(profiles: DataFrame, contract: Contract, gate: Gate = Gate.STAND
         case Gate.SAME_HEADER:
             passes = has_expected_header(contract)
         case Gate.EVOLVING:
-            lacking = F.array_except(F.slice(contract.names_array(), 1, len(contract.spec.payload)), "names")
+            lacking = F.array_except(contract.names_array(), "names")
             passes = (F.size(lacking) == 0) & F.expr("names = array_distinct(names)")
     return with_mismatches(profiles, contract, TYPE_MATCHES[gate]).withColumn("passes", passes)
 
@@ -128,7 +132,7 @@ def header_alerts(files: DataFrame, lines: DataFrame, contract: Contract) -> Dat
 
     An added or missing name shifts its neighbours, so moves count only in files that have neither.
     """
-    headers = files.join(file_headers(lines, [contract.spec.separator]), PATH, "left").withColumns(
+    headers = files.join(header_names(lines, [contract.spec.separator]), PATH, "left").withColumns(
         {"names": F.expr("coalesce(names, array())"), "wanted": contract.as_array()}
     )
     named = headers.selectExpr(

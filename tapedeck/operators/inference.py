@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tapedeck.functions.delimited import split_fields_by, unquote
 from tapedeck.functions.values import INSTANT_LENGTH, NUMBER, read_instant
 from tapedeck.operators.joins import lookup_join
-from tapedeck.operators.records import PATH, content_lines, file_headers
+from tapedeck.operators.records import PATH, content_lines, header_names
 from tapedeck.storage.scratch import store
 
 COLUMNS_TYPE = "array<struct<order_id: bigint, column_name: string, data_type: string, value_count: bigint>>"
@@ -102,7 +102,7 @@ def infer_file_schemas(lines: DataFrame, separator: str) -> DataFrame:
 
 def _split_lines(lines: DataFrame, separators: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The files' headers, and their non-empty lines with ``fields``."""
-    headers, lines = file_headers(lines, separators), content_lines(lines)
+    headers, lines = header_names(lines, separators), content_lines(lines)
     if len(separators) > 1:
         stored = store(headers)
         headers = stored.rows

@@ -1,23 +1,21 @@
 """A join for the common case of many rows looking something up by a key that may be hot."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapedeck.session import shuffle_partitions
+from tapedeck.session import shuffle_partitions, size_setting
 from tapedeck.storage.scratch import store
 
-# A key with more than this share of the rows is salted. At most 1 / share keys can have it.
-HOT_KEY_SHARE = 0.005
+# A key with more than half of one task's share of the rows is salted, within these bounds on that share. The lower one
+# is the least that Spark's search for frequent items takes; rarer keys are left to its adaptive skew joins.
+_LEAST_HOT_SHARE, _GREATEST_HOT_SHARE = 0.0001, 0.005
 
 
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if the session forbids broadcasts."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def lookup_join(
@@ -49,7 +47,7 @@ def lookup_join(
         joined = rows.join(F.broadcast(table), keys, how)
     else:
         joined = _salted_join(rows, table, keys, how, [spread_by] if spread_by else rows.columns)
-    return joined.selectExpr(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
+    return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: list[str]) -> DataFrame:
@@ -58,9 +56,11 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, s
     The salt is a hash of the row, not a random number, so a retried task sends each row to the same place.
     """
     key_hash = F.xxhash64(*keys)
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    tasks = shuffle_partitions(rows.sparkSession)
+    hot_share = min(max(0.5 / tasks, _LEAST_HOT_SHARE), _GREATEST_HOT_SHARE)
+    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], hot_share).first()[0]
     is_hot = key_hash.isin(hot_hashes)
-    salts = shuffle_partitions(rows.sparkSession) * 4
+    salts = tasks * 4
     salt = F.when(is_hot, F.pmod(F.hash(F.xxhash64(*spread_by)), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     # The table is known to be large, so Spark must not broadcast it on the strength of its compressed size.

@@ -100,6 +100,7 @@ def project_by_contract(contract: Contract, *, by_name: bool = False) -> list[Co
     def index(position: int, name: str) -> Column:
         return F.array_position("names", name).cast("int") - 1 if by_name else F.lit(position)
 
+    contract = contract if by_name else contract.required()
     pairs = enumerate(zip(contract.names, contract.stored_names, strict=True))
     return [unquote(F.get("fields", index(position, name))).alias(stored) for position, (name, stored) in pairs]
 

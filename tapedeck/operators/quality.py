@@ -6,8 +6,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapedeck.functions.rules import breaks_any, broken_rules
+from tapedeck.functions.rules import Amount, breaks_any, broken_rules
 from tapedeck.operators.joins import lookup_join
+from tapedeck.operators.merging import ConversionError
 from tapedeck.spec import LOAD_KEY, RECORD_KEY, FeedSpec
 from tapedeck.storage.scratch import store
 
@@ -27,6 +28,29 @@ def explain_bad_records(rows: DataFrame, spec: FeedSpec) -> DataFrame:
     return bad_records(rows, spec).withColumn("broken_rules", broken_rules(spec.rules))
 
 
+def unreadable_amounts(rows: DataFrame, spec: FeedSpec) -> DataFrame:
+    """One row for each amount that is no number: the keys of its load and record, its ``column_name`` and ``value``."""
+    faults = (
+        F.when(rule.unreadable(), F.struct(F.lit(rule.column).alias("column_name"), F.col(rule.column).alias("value")))
+        for rule in spec.rules
+        if isinstance(rule, Amount)
+    )
+    found = F.array(*faults).cast("array<struct<column_name: string, value: string>>")
+    return rows.select(LOAD_KEY, RECORD_KEY, F.inline(found)).where("value IS NOT NULL")
+
+
+def require_readable_amounts(rows: DataFrame, spec: FeedSpec) -> None:
+    """Make sure that every amount is a number or null.
+
+    Raises:
+        ConversionError: For the first column, by name, that holds anything else.
+    """
+    faults = unreadable_amounts(rows, spec).groupBy("column_name").agg(F.count("*"), F.min("value")).collect()
+    if faults:
+        column, count, example = min(faults)
+        raise ConversionError(column, "a number", count, example)
+
+
 def file_row_counts(bronze: DataFrame) -> DataFrame:
     """One row per load with its ``file_name``, ``loaded_at`` and ``record_count``, bad and repeated rows included."""
     # Taking the least name at once would sort every bronze row; counting first keeps that pass a hash aggregate.
@@ -100,6 +124,14 @@ def judge_loads(bronze: DataFrame, spec: FeedSpec) -> JudgedLoads:
     return judge_sizes(load_counts(bronze, spec), spec)
 
 
+def rejected_loads(bronze: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The keys of the loads that :func:`judge_loads` rejects, as a plan that runs no job until it is used."""
+    counts = load_counts(bronze, spec)
+    moments = counts.agg(*(moment.alias(name) for name, moment in count_moments().items()))
+    judged = counts.withColumn("threshold", moments.select(row_count_threshold(spec)).scalar())
+    return judged.where(~is_large_enough() | (F.col("bad_rows") > 0)).select(LOAD_KEY)
+
+
 def row_count_verdicts(bronze: DataFrame, spec: FeedSpec) -> DataFrame:
     """Each load's row count and the threshold, with ``Pass`` or ``Fail``."""
     loads = judge_sizes(file_row_counts(bronze), spec).rows

@@ -1,7 +1,8 @@
 """From the lines of staged files to their headers and numbered records.
 
 Lines have the columns ``relative_path``, ``line_number`` and ``line_text``. Of a file's non-empty lines the first is
-its header; the others are its records, numbered from 1.
+its header; the others are its records, numbered from 1. Lines that were read in order, as from a landing folder, come
+with that ``file_row_number`` already, which saves two passes over them.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from tapedeck.operators.joins import broadcast_limit, lookup_join
 from tapedeck.storage.scratch import store
 
 PATH = "relative_path"
+ROW_NUMBER = "file_row_number"
 
 # The most lines of one file that are ever sorted together.
 BLOCK_LINES = 32_768
@@ -31,6 +33,18 @@ def file_headers(lines: DataFrame, separators: Sequence[str]) -> DataFrame:
         F.expr("min_by(line_text, line_number) AS header"),
         F.expr("count(*) - 1 AS record_count"),
     )
+    return _split_headers(firsts, separators)
+
+
+def header_names(lines: DataFrame, separators: Sequence[str]) -> DataFrame:
+    """:func:`file_headers` without ``record_count``, which for numbered lines takes a filter and no aggregate."""
+    if ROW_NUMBER not in lines.columns:
+        return file_headers(lines, separators).drop("record_count")
+    firsts = content_lines(lines).where(f"{ROW_NUMBER} = 0")
+    return _split_headers(firsts.selectExpr(PATH, "line_number AS header_line", "line_text AS header"), separators)
+
+
+def _split_headers(firsts: DataFrame, separators: Sequence[str]) -> DataFrame:
     names = F.transform(split_fields_by("header", "separator", separators), lambda f: F.coalesce(unquote(f), F.lit("")))
     separated = firsts.withColumn("separator", detect_separator("header", separators))
     return separated.withColumn("names", names).drop("header")
@@ -67,7 +81,9 @@ def number_within(rows: DataFrame, groups: DataFrame, keys: Sequence[str], posit
 
 def number_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The non-empty lines of ``files`` with their ``file_row_number``, which is 0 for the header."""
-    return number_within(content_lines(lines), files, [PATH], "line_number", "file_row_number")
+    if ROW_NUMBER in lines.columns:
+        return lookup_join(content_lines(lines), files, PATH, spread_by="line_number")
+    return number_within(content_lines(lines), files, [PATH], "line_number", ROW_NUMBER)
 
 
 def file_records(lines: DataFrame, files: DataFrame, separators: Sequence[str]) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapedeck.functions.values import read_instant, read_month
-from tapedeck.operators.quality import JudgedLoads, good_records, trusted_rows
+from tapedeck.operators.quality import JudgedLoads, good_records, rejected_loads, require_readable_amounts, trusted_rows
 from tapedeck.operators.ranking import TIE_BREAKERS, by_instant, by_text, latest_per_key, ranked
-from tapedeck.spec import RECORD_KEY, FeedSpec
+from tapedeck.spec import LOAD_KEY, RECORD_KEY, FeedSpec
+from tapedeck.storage.tables import Table
 
 
 def tidy(rows: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -22,7 +23,12 @@ def best_versions(rows: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def clean_view(
-    bronze: DataFrame, spec: FeedSpec, loads: JudgedLoads | None = None, columns: Sequence[str] | None = None
+    bronze: DataFrame,
+    spec: FeedSpec,
+    loads: JudgedLoads | None = None,
+    columns: Sequence[str] | None = None,
+    *,
+    strict: bool = False,
 ) -> DataFrame:
     """The best record of each key, from the loads that are large enough and hold no bad row.
 
@@ -32,10 +38,13 @@ def clean_view(
     Args:
         loads: The verdicts on the loads of ``bronze``, if they are at hand.
         columns: The columns wanted, if not all. Spark cannot prune them later, as whole rows compete.
+        strict: Raise ``ConversionError`` if any amount in bronze is no number, instead of leaving its load out.
     """
+    if strict:
+        require_readable_amounts(bronze, spec)
     columns = columns or bronze.columns
-    competing = trusted_rows(bronze, spec, loads).selectExpr(*_with_ranking(columns, spec))
-    return best_versions(competing, spec).selectExpr(*columns)
+    competing = trusted_rows(bronze, spec, loads).select(*_with_ranking(columns, spec))
+    return best_versions(competing, spec).select(*columns)
 
 
 def sort_clean(rows: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -43,11 +52,24 @@ def sort_clean(rows: DataFrame, spec: FeedSpec) -> DataFrame:
     return rows.orderBy(*map(F.asc_nulls_last, [*spec.sort_by, spec.key]), F.desc_nulls_first(spec.updated_at))
 
 
-def register_clean_view(bronze: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Offer the sorted clean view to SQL as ``<feed name>_clean``, and return it."""
-    view = sort_clean(clean_view(bronze, spec), spec)
-    view.createOrReplaceTempView(f"{spec.name}_clean")
-    return view
+def register_clean_view(bronze: Table | DataFrame, spec: FeedSpec) -> DataFrame:
+    """Offer the sorted clean view to SQL as ``<feed name>_clean``, and return it as it is now.
+
+    The view of a table follows every change that this session makes to it. Loads are judged when it is queried, so
+    keeping it current costs writers no Spark job.
+    """
+    name = f"{spec.name}_clean"
+    if isinstance(bronze, DataFrame):
+        view = sort_clean(clean_view(bronze, spec), spec)
+        view.createOrReplaceTempView(name)
+        return view
+
+    def derive(rows: DataFrame) -> DataFrame:
+        trusted = rows.join(rejected_loads(rows, spec), LOAD_KEY, "left_anti").select(*rows.columns)
+        return sort_clean(best_versions(trusted, spec), spec)
+
+    bronze.register_view(name, derive)
+    return bronze.spark.table(name)
 
 
 def clean_view_by_row(bronze: DataFrame, spec: FeedSpec) -> DataFrame:

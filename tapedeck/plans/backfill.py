@@ -15,7 +15,7 @@ from tapedeck.operators.merging import missing_rows
 from tapedeck.operators.quality import count_moments, is_large_enough, row_count_threshold
 from tapedeck.operators.ranking import by_text, latest_per_key
 from tapedeck.operators.silver import tidy
-from tapedeck.plans.runs import RunResult, audited_run
+from tapedeck.plans.runs import Run, RunResult, audited_run
 from tapedeck.sources.warehouse import Warehouse
 from tapedeck.spec import LOAD_KEY, RECORD_KEY, FeedSpec
 from tapedeck.storage.scratch import store
@@ -30,7 +30,8 @@ def backfill_gold(warehouse: Warehouse, months_per_pass: int = MAX_MONTHS_PER_PA
     Each pass publishes its rows together with the last month that it covers, so a restart carries on from there.
     """
     gold = warehouse.gold
-    with audited_run(warehouse, "a backfill") as run:
+
+    def work(run: Run) -> None:
         if "merged_month" not in gold.read().columns:
             gold.publish(columns=StructType().add("merged_month", "string"))
         bronze, done = warehouse.bronze.read(), gold.note("replayed_through") or ""
@@ -43,7 +44,8 @@ def backfill_gold(warehouse: Warehouse, months_per_pass: int = MAX_MONTHS_PER_PA
             for month in months:
                 inserted = written.metrics[month]
                 run.log("MERGE", f"Rows inserted into gold for {month}: {inserted}", counts={ROWS_INSERTED: inserted})
-    return run.result
+
+    return audited_run(warehouse, "a backfill", work)
 
 
 def replay_merges(bronze: DataFrame, spec: FeedSpec, months: Sequence[str]) -> DataFrame:

@@ -11,11 +11,13 @@ from tapedeck.functions.times import utc_month
 from tapedeck.operators import audit
 from tapedeck.operators.discovery import new_files, receipts, select_period_files
 from tapedeck.operators.inference import file_layouts
+from tapedeck.operators.joins import lookup_join
 from tapedeck.operators.records import PATH
-from tapedeck.plans.loads import prepare_load, publish_load
-from tapedeck.plans.runs import Outcome, Run, RunResult, audited_run
+from tapedeck.plans.loads import load_files
+from tapedeck.plans.runs import Outcome, Run, RunResult, audited_run, describe_error
 from tapedeck.policy import STANDARD, LoadPolicy
-from tapedeck.sources.stage import Stage
+from tapedeck.session import small_frame
+from tapedeck.sources.stage import Reading, Stage
 from tapedeck.sources.warehouse import Warehouse
 from tapedeck.storage.scratch import store
 
@@ -32,19 +34,19 @@ def ingest(
 
     The run fails if a file that passed the gate was not loaded; the files that were loaded stay.
     """
-    with audited_run(warehouse, "an ingestion") as run:
-        ingestion_step(run, stage, policy, loaded_at, files)
-    return run.result
+    return audited_run(warehouse, "an ingestion", lambda run: ingestion_step(run, stage, policy, loaded_at, files))
 
 
 def ingest_previous_month(
     stage: Stage, warehouse: Warehouse, run_date: date, policy: LoadPolicy = STANDARD
 ) -> RunResult:
     """Ingest only the files named for the month before ``run_date``, with the start of that day as load time."""
-    with audited_run(warehouse, "an ingestion of the previous month") as run:
+
+    def work(run: Run) -> None:
         files = select_period_files(stage.listing(), run_date, warehouse.spec)
         ingestion_step(run, stage, policy, datetime.combine(run_date, time(), UTC), files)
-    return run.result
+
+    return audited_run(warehouse, "an ingestion of the previous month", work)
 
 
 def ingestion_step(
@@ -53,8 +55,7 @@ def ingestion_step(
     """Ingest within ``run``, log the steps and fill in the run's result."""
     warehouse, result = run.warehouse, run.result
     files = (stage.listing() if files is None else files).withColumn("run_id", F.lit(result.run_id))
-    if load := prepare_load(stage, warehouse, policy, files, loaded_at):
-        publish_load(warehouse, load)
+    if load := load_files(stage, warehouse, policy, files, loaded_at):
         results, added_columns = load.results.rows, load.added_columns
     else:
         results, added_columns = warehouse.file_results.no_rows(), ()
@@ -77,27 +78,43 @@ def ingest_by_delivery(
 ) -> DataFrame:
     """Ingest each pool's files of each arrival month as a run of its own, and return the runs' totals and outcomes.
 
-    The runs share one pass over the data, so their number does not change the number of Spark jobs. It also means
-    that an unexpected error, such as a corrupt archive, is raised for all of them, with nothing loaded.
+    The runs share one pass over the data, so their number does not change the number of Spark jobs. A file that cannot
+    be read ends its own run in ``OTHER_ERROR``, with nothing loaded and the reason in ``error``. Only a failure of the
+    shared pass itself does that to all of them.
     """
-    started = datetime.now(UTC)
     delivery = {"pool": pool_of(PATH), "arrival_month": utc_month("last_modified")}
     run_id = F.md5(F.concat(F.lit(uuid.uuid4().hex), "arrival_month", "pool"))
-    files = stage.listing().withColumns(delivery).withColumn("run_id", run_id)
-    if load := prepare_load(stage, warehouse, policy, files, loaded_at):
-        publish_load(warehouse, load)
+    files = store(stage.listing().withColumns(delivery).withColumn("run_id", run_id)).rows
+    runs, history = files.select("run_id", *delivery).distinct(), warehouse.audit_runs
+    subject = F.expr("concat(pool, ' for ', arrival_month)")
+    opened = warehouse.audit_events.append(audit.opening_events(runs, subject, datetime.now(UTC))).rows
+    history.upsert(audit.updated_rows(opened, history.no_rows()))
+    errors = small_frame(warehouse.spark, [], "run_id string, error string")
+
+    def without_broken_deliveries(new: DataFrame, reading: Reading) -> DataFrame:
+        nonlocal errors
+        if reading.unreadable is None:
+            errors = errors.limit(0)
+            return new
+        errors = new.join(reading.unreadable, PATH).groupBy("run_id").agg(F.min("error").alias("error"))
+        return lookup_join(new, errors, "run_id", "left_anti", spread_by=PATH)
+
+    try:
+        load = load_files(stage, warehouse, policy, files, loaded_at, without_broken_deliveries)
+    except Exception as error:
+        load, errors = None, runs.select("run_id", F.lit(describe_error(error)).alias("error"))
 
     results = load.results.rows if load else warehouse.file_results.no_rows()
     described = files.withColumnRenamed(PATH, "file_name").join(results.drop("run_id"), "file_name", "left")
-    totals = store(audit.run_totals(described, ["run_id", *delivery])).rows
-    subject = F.expr("concat(pool, ' for ', arrival_month)")
-    events = warehouse.audit_events.append(audit.ingestion_events(totals, subject, started, datetime.now(UTC)))
-    warehouse.audit_runs.upsert(audit.updated_rows(events.rows, warehouse.audit_runs.no_rows()))
+    counted = audit.run_totals(described, ["run_id", *delivery]).join(errors, "run_id", "left")
+    totals = store(counted.withColumn("outcome", F.expr(f"IF(error IS NULL, outcome, '{Outcome.OTHER_ERROR}')"))).rows
+    closed = warehouse.audit_events.append(audit.closing_events(totals, datetime.now(UTC))).rows
+    history.upsert(audit.updated_rows(opened.union(closed), history.no_rows()))
     return totals
 
 
 def without_halting_files(stage: Stage, ledger: DataFrame, separator: str) -> DataFrame:
     """The listing without the files that would fail a run: those loaded before and those with a malformed record."""
     unloaded = store(new_files(stage.listing(), receipts(ledger)))
-    malformed = file_layouts(stage.lines_of(unloaded), [separator]).where("malformed_count > 0")
+    malformed = file_layouts(stage.read(unloaded).whole(), [separator]).where("malformed_count > 0")
     return unloaded.rows.join(malformed, PATH, "left_anti")

@@ -3,10 +3,11 @@
 A load first writes all that it has to say as unpublished parts. Publishing bronze's part is the point of no return,
 and names the other tables' parts, its *companions*, in a note. Whoever runs next publishes any that a stop left
 behind, so rows never stay without their ledger entries and are never loaded twice. Of two runs that overlap, the
-later one finds that bronze has moved on and publishes nothing.
+later one finds that bronze has moved on, publishes nothing, and works its load out again.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -17,17 +18,30 @@ from pyspark.sql import functions as F
 from tapedeck.operators import loading
 from tapedeck.operators.audit import file_events
 from tapedeck.operators.discovery import mark_loaded_before, new_files, receipts
-from tapedeck.operators.expected import EXPECTED_COLUMNS_SCHEMA, Contract, ExpectedColumn, added_columns
+from tapedeck.operators.expected import (
+    EXPECTED_COLUMNS_SCHEMA,
+    Contract,
+    ExpectedColumn,
+    added_columns,
+    refuse_surplus_columns,
+)
 from tapedeck.operators.gate import schema_gate
 from tapedeck.operators.inference import file_layouts, file_profiles, with_profiles
 from tapedeck.policy import Gate, LoadPolicy, Memory, OnError
 from tapedeck.session import concurrently, small_frame
-from tapedeck.sources.stage import Stage
+from tapedeck.sources.stage import Reading, Stage
 from tapedeck.sources.warehouse import Warehouse
 from tapedeck.storage.scratch import Stored, store
-from tapedeck.storage.tables import filled
+from tapedeck.storage.tables import ConcurrentChange, filled
 
 _LOAD_NOTE = "load"
+_LOAD_NUMBER_NOTE = "load_number"
+
+# How often a run works its load out before it gives way to the runs that keep overtaking it.
+_ATTEMPTS = 5
+
+# Given the new files and what reading them gave, returns the files to go on with.
+Triage = Callable[[DataFrame, Reading], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -49,18 +63,52 @@ class PreparedLoad:
     added_columns: Sequence[ExpectedColumn] = ()
 
 
+def load_files(
+    stage: Stage,
+    warehouse: Warehouse,
+    policy: LoadPolicy,
+    files: DataFrame,
+    loaded_at: datetime | None,
+    triage: Triage | None = None,
+) -> PreparedLoad | None:
+    """:func:`prepare_load` and :func:`publish_load`, from the start again if another run gets in between."""
+
+    def attempt() -> PreparedLoad | None:
+        if load := prepare_load(stage, warehouse, policy, files, loaded_at, triage):
+            publish_load(warehouse, load)
+        return load
+
+    for _ in range(_ATTEMPTS - 1):
+        with suppress(ConcurrentChange):
+            return attempt()
+    return attempt()
+
+
 def prepare_load(
-    stage: Stage, warehouse: Warehouse, policy: LoadPolicy, files: DataFrame, loaded_at: datetime | None
+    stage: Stage,
+    warehouse: Warehouse,
+    policy: LoadPolicy,
+    files: DataFrame,
+    loaded_at: datetime | None,
+    triage: Triage | None = None,
 ) -> PreparedLoad | None:
-    """Judge the new ones among ``files``, a listing with ``run_id``, and write the load. None if no file is new."""
+    """Judge the new ones among ``files``, a listing with ``run_id``, and write the load. None if no file is new.
+
+    Raises:
+        UnreadableFile: If a new file cannot be read and there is no ``triage`` to leave it out.
+    """
     spark, spec, based_on = warehouse.spark, warehouse.spec, finish_last_load(warehouse)
-    candidates = _discover(files, warehouse, policy).withColumn("loaded_at", F.lit(loaded_at or datetime.now(UTC)))
+    candidates = discover(files, warehouse, policy).withColumn("loaded_at", F.lit(loaded_at or datetime.now(UTC)))
     new, contract = concurrently(spark, partial(store, candidates), warehouse.contract)
     if not new.row_count:
         return None
 
-    lines, separators = stage.lines_of(new), policy.separators or [spec.separator]
-    results = warehouse.file_results.write(judge_files(new.rows, lines, contract, policy), due=F.sum("rows_loaded"))
+    reading, separators = stage.read(new), policy.separators or [spec.separator]
+    readable, lines = (triage(new.rows, reading), reading.lines) if triage else (new.rows, reading.whole())
+    judged = judge_files(readable, lines, contract, policy)
+    if policy.gate is Gate.EVOLVING:
+        judged = refuse_surplus_columns(store(judged).rows, contract)
+    results = warehouse.file_results.write(judged, due=F.sum("rows_loaded"))
     accepted = results.rows.where("file_status = 'LOADED'")
     added = added_columns(accepted, contract) if policy.gate is Gate.EVOLVING else []
     skips_records = policy.on_error is OnError.SKIP_RECORD
@@ -102,34 +150,39 @@ def write_companions(warehouse: Warehouse, results: Stored, **extras: DataFrame)
     return {name: getattr(warehouse, name).part_name(part.path) for name, part in parts.items() if part.row_count}
 
 
-def publish_load(warehouse: Warehouse, load: PreparedLoad, add: Sequence[str] = (), drop: Sequence[str] = ()) -> None:
+def publish_load(warehouse: Warehouse, load: PreparedLoad, add: Sequence[str] = (), retire: Sequence[str] = ()) -> None:
     """Make a load visible in all tables."""
-    publish_rows(warehouse, load, add, drop)
+    publish_rows(warehouse, load, add, retire)
     finish_last_load(warehouse)
 
 
-def publish_rows(warehouse: Warehouse, load: PreparedLoad, add: Sequence[str] = (), drop: Sequence[str] = ()) -> None:
-    """Make a load's rows visible in bronze, in the same step as adding and dropping other parts of it."""
-    parts, notes = [*add, *filled(load.rows)], {_LOAD_NOTE: load.companions}
-    warehouse.bronze.publish(parts, drop, load.rows.rows.schema, notes, load.based_on)
+def publish_rows(warehouse: Warehouse, load: PreparedLoad, add: Sequence[str] = (), retire: Sequence[str] = ()) -> None:
+    """Make a load's rows visible in bronze, in the same step as adding other parts and retiring files of it."""
+    parts, notes = [*add, *filled(load.rows)], {_LOAD_NOTE: load.companions, _LOAD_NUMBER_NOTE: load.based_on + 1}
+    warehouse.bronze.publish(parts, (), load.rows.rows.schema, notes, load.based_on, retire)
 
 
 def finish_last_load(warehouse: Warehouse) -> int:
-    """Publish the companions of bronze's newest load, if that is still to do, and return bronze's version."""
+    """Publish the companions of bronze's newest load, if that is still to do, and return bronze's version.
+
+    Several runs may do this at once. Each table notes the number of its newest load, so only one of them succeeds.
+    """
     bronze = warehouse.bronze.version()
+    number = bronze.notes.get(_LOAD_NUMBER_NOTE, 0)
     for name, part in bronze.notes.get(_LOAD_NOTE, {}).items():
         table = getattr(warehouse, name)
-        state = table.version()
-        if state.notes.get(_LOAD_NOTE) != part:
-            table.publish([part], notes={_LOAD_NOTE: part}, based_on=state.number)
+        while (state := table.version()).notes.get(_LOAD_NUMBER_NOTE, 0) < number:
+            with suppress(ConcurrentChange):
+                table.publish([part], notes={_LOAD_NUMBER_NOTE: number}, based_on=state.number)
     return bronze.number
 
 
-def _discover(files: DataFrame, warehouse: Warehouse, policy: LoadPolicy) -> DataFrame:
+def discover(files: DataFrame, warehouse: Warehouse, policy: LoadPolicy) -> DataFrame:
     """The files that none of the policy's memories knows, with ``run_id`` and ``loaded_before``."""
     ledger = warehouse.ledger.read()
     memories = {
         Memory.GOLD: warehouse.gold.read,
+        Memory.BRONZE: warehouse.bronze.read,
         Memory.LEDGER: lambda: receipts(ledger),
         Memory.RESULTS: lambda: warehouse.file_results.read().where("blocking_file IS NULL"),
     }

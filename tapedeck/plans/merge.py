@@ -16,24 +16,25 @@ from tapedeck.storage.tables import KeyedTable
 _MERGED_NOTE = "merged_bronze_version"
 
 
-def merge_into_gold(warehouse: Warehouse, declared_types: Mapping[str, str] | None = None) -> RunResult:
+def merge_into_gold(
+    warehouse: Warehouse, declared_types: Mapping[str, str] | None = None, *, strict: bool = False
+) -> RunResult:
     """Insert the clean view's rows that gold lacks, as one audited run. Earlier versions of a key stay.
 
     Every column must fit gold's type for it, and the type in ``declared_types`` if it has one there; that is for
-    readers of gold who need a stricter type than is stored.
+    readers of gold who need a stricter type than is stored. A ``strict`` merge also fails if any amount in bronze is no
+    number.
     """
-    with audited_run(warehouse, "a merge") as run:
-        merge_step(run, declared_types)
-    return run.result
+    return audited_run(warehouse, "a merge", lambda run: merge_step(run, declared_types, strict))
 
 
-def merge_step(run: Run, declared_types: Mapping[str, str] | None = None) -> None:
+def merge_step(run: Run, declared_types: Mapping[str, str] | None = None, strict: bool = False) -> None:
     """Merge within ``run``, log the step and fill in the run's result."""
     warehouse, result = run.warehouse, run.result
     bronze_version, gold_version = warehouse.bronze.version().number, warehouse.gold.version().number
     gold = warehouse.gold.read(gold_version)
-    pending = missing_rows(clean_view(warehouse.bronze.read(bronze_version), warehouse.spec), gold)
     try:
+        pending = missing_rows(clean_view(warehouse.bronze.read(bronze_version), warehouse.spec, strict=strict), gold)
         conformed = conform_to_target(validated(pending, declared_types or {}), dict(gold.dtypes))
     except ConversionError as error:
         result.outcome = Outcome.MERGE_FAILURE
@@ -65,13 +66,15 @@ def current_gold(warehouse: Warehouse) -> KeyedTable:
 
 def upsert_into_gold(warehouse: Warehouse) -> RunResult:
     """Bring :func:`current_gold` up to date with the clean view, as one audited run. Nothing is deleted."""
-    with audited_run(warehouse, "an upsert") as run:
+
+    def work(run: Run) -> None:
         source = clean_view(warehouse.bronze.read(), warehouse.spec)
         inserted, updated = upsert_rows(warehouse, source)
         run.result.gold_rows_inserted, run.result.gold_rows_updated = inserted, updated
         counts = {ROWS_INSERTED: inserted, ROWS_UPDATED: updated}
         run.log("MERGE", f"Current rows inserted: {inserted}; updated: {updated}", counts=counts)
-    return run.result
+
+    return audited_run(warehouse, "an upsert", work)
 
 
 def upsert_rows(warehouse: Warehouse, source: DataFrame) -> tuple[int, int]:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from tapedeck.plans.ingest import ingestion_step
 from tapedeck.plans.merge import gold_lags_bronze, merge_step
-from tapedeck.plans.runs import RunResult, audited_run
+from tapedeck.plans.runs import Run, RunResult, audited_run
 from tapedeck.policy import INCREMENTAL, STANDARD, LoadPolicy
 from tapedeck.sources.stage import Stage
 from tapedeck.sources.warehouse import Warehouse
@@ -14,11 +14,13 @@ def run_monthly(
     stage: Stage, warehouse: Warehouse, policy: LoadPolicy = STANDARD, *, loaded_at: datetime | None = None
 ) -> RunResult:
     """Ingest, and merge only if that succeeded. Rejected files are a warning; skipped or failed ones halt the run."""
-    with audited_run(warehouse, "the monthly run") as run:
+
+    def work(run: Run) -> None:
         ingestion_step(run, stage, policy, loaded_at)
         if run.result.outcome.succeeded:
             merge_step(run)
-    return run.result
+
+    return audited_run(warehouse, "the monthly run", work)
 
 
 def run_incremental(
@@ -28,8 +30,10 @@ def run_incremental(
 
     The merge runs whenever gold lags bronze, so one that failed earlier is retried even if no file is new.
     """
-    with audited_run(warehouse, "an incremental run") as run:
+
+    def work(run: Run) -> None:
         ingestion_step(run, stage, policy, loaded_at)
         if gold_lags_bronze(warehouse):
             merge_step(run)
-    return run.result
+
+    return audited_run(warehouse, "an incremental run", work)

@@ -9,7 +9,7 @@ from tapedeck.functions.lineage import file_month
 from tapedeck.operators.expected import Contract
 from tapedeck.operators.gate import has_expected_header
 from tapedeck.operators.loading import project_by_contract
-from tapedeck.operators.records import PATH, file_headers, sound_records
+from tapedeck.operators.records import PATH, header_names, sound_records
 from tapedeck.sources.landing import LandingFolder
 from tapedeck.sources.stage import Stage
 from tapedeck.sources.text_files import LINES_PER_BLOCK, pack_blocks, write_files
@@ -40,7 +40,7 @@ def compact_files(stage: Stage, contract: Contract, root: str, max_file_bytes: i
     if not Location(spark, root).is_vacant():
         raise FileExistsError(f"{root} is not empty")
     Location(spark, root).make_folder()
-    staged = store(_dated_records(stage.lines_of(files), contract, files.rows).drop("fields")).rows
+    staged = store(_dated_records(stage.read(files).whole(), contract, files.rows).drop("fields")).rows
 
     # There are at most 13,201 file months, so tables with a row per month can be broadcast.
     counts = staged.groupBy("month").agg(F.count("*").alias("records"))
@@ -61,7 +61,7 @@ def compact_files(stage: Stage, contract: Contract, root: str, max_file_bytes: i
 def _dated_records(lines: DataFrame, contract: Contract, files: DataFrame | None = None) -> DataFrame:
     """The well-formed records under the expected header, with ``fields`` and ``month``, which is empty if unknown."""
     spec = contract.spec
-    headers = file_headers(lines, [spec.separator]).where(has_expected_header(contract))
+    headers = header_names(lines, [spec.separator]).where(has_expected_header(contract))
     if files is not None:
         headers = headers.join(files, PATH, "left_semi")
     dated = headers.withColumn("month", F.coalesce(file_month(PATH, spec), F.lit("")))

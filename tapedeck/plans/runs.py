@@ -4,7 +4,7 @@ import json
 import logging
 import secrets
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, fields
 from datetime import UTC, datetime
@@ -13,8 +13,10 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapedeck.operators.audit import EVENTS_SCHEMA, EXCEPTION_PREFIX, RUNS_SCHEMA, STEPS, updated_rows
+from tapedeck.operators.audit import CLOSING_WORDS, EVENTS_SCHEMA, EXCEPTION_PREFIX, RUNS_SCHEMA, STEPS, updated_rows
+from tapedeck.reports.runs import full_reports
 from tapedeck.session import concurrently, small_frame
 from tapedeck.sources.warehouse import Warehouse
 from tapedeck.storage.scratch import scratch_scope
@@ -106,6 +108,21 @@ class Run:
         self._events.append(event)
         logger.info("Run %s, %s: %s", self.result.run_id, step, message)
 
+    def open(self, job: str) -> None:
+        """Store the run's opening row, which shows even if the process dies."""
+        self.log("START", f"Opened {job} of feed {self.warehouse.spec.name}")
+        self.save()
+
+    @contextmanager
+    def absorbing_errors(self) -> Iterator[None]:
+        """Turn an error in a ``with`` block into the run's outcome."""
+        try:
+            yield
+        except Exception as error:
+            logger.debug("Run %s failed", self.result.run_id, exc_info=True)
+            self.result.outcome, self.result.error = Outcome.OTHER_ERROR, self.result.error or error
+            self.log("SYSTEM", describe_error(error), "EXCEPTION")
+
     def save(self) -> None:
         """Store the new events and bring the run's row in the audit history up to date."""
         warehouse, spark = self.warehouse, self.warehouse.spark
@@ -128,26 +145,28 @@ class Run:
 
 
 def open_run(warehouse: Warehouse, job: str) -> Run:
-    """Start a run and store its opening row, which shows even if the process dies."""
+    """Start a run that the caller has to close."""
     run = Run(warehouse)
-    run.log("START", f"Opened {job} of feed {warehouse.spec.name}")
-    run.save()
+    run.open(job)
     return run
 
 
-@contextmanager
-def audited_run(warehouse: Warehouse, job: str) -> Iterator[Run]:
-    """Open a run for a ``with`` block and close it afterwards. An error in the block becomes ``OTHER_ERROR``."""
-    run = open_run(warehouse, job)
-    try:
-        with scratch_scope():
-            yield run
-    except Exception as error:
-        logger.debug("Run %s failed", run.result.run_id, exc_info=True)
-        run.result.outcome, run.result.error = Outcome.OTHER_ERROR, error
-        run.log("SYSTEM", describe_error(error), "EXCEPTION")
-    run.log("END", f"Closed with outcome {run.result.outcome}")
-    run.save()
+def audited_run(warehouse: Warehouse, job: str, work: Callable[[Run], object]) -> RunResult:
+    """Open a run, do its ``work`` and close it. Any error, even in the audit tables, becomes ``OTHER_ERROR``."""
+    run = Run(warehouse)
+    with run.absorbing_errors(), scratch_scope():
+        run.open(job)
+        work(run)
+    with run.absorbing_errors():
+        run.log("END", f"{CLOSING_WORDS}{run.result.outcome}")
+        run.save()
+    return run.result
+
+
+def report_of(warehouse: Warehouse, run_id: str) -> DataFrame:
+    """A run's complete report, from what the warehouse has stored alone."""
+    tables = warehouse.file_results, warehouse.audit_events
+    return full_reports(*(table.read().where(F.col("run_id") == run_id) for table in tables))
 
 
 def apply_logged_events(warehouse: Warehouse) -> int:

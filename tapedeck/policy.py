@@ -11,6 +11,8 @@ class Memory(StrEnum):
 
     GOLD = "gold"
     """Gold has a row of it. A loaded file without one looks new forever, is skipped, and so fails every run."""
+    BRONZE = "bronze"
+    """Bronze has a row of it."""
     LEDGER = "ledger"
     """The ledger says that it was loaded."""
     RESULTS = "results"

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapedeck.loans import LOAN_FEED
+from tapedeck.operators.quality import unreadable_amounts
 from tapedeck.plans import marts, merge
 from tapedeck.plans.backfill import backfill_gold
+from tapedeck.plans.upkeep import set_aside_unreadable_loads
 from tapedeck.reports.lineage import gold_lineage
 from tapedeck.session import small_frame
 from tapedeck.sources.dataset import Dataset
+from tapedeck.spec import RECORD_KEY
 
 
 def merge_into_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +35,24 @@ def merge_retry_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, schema)
 
 
+def merge_strict_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge strictly, set aside the loads with amounts that are no numbers, and merge again; one row per attempt."""
+    warehouse = Dataset(spark, data_dir).working_copy("bronze", "gold")
+
+    def attempt(number: int) -> tuple:
+        faults = unreadable_amounts(warehouse.bronze.read(), LOAN_FEED).selectExpr(
+            "count_if(column_name = 'balance')", "count_if(column_name = 'interest_rate')", f"min({RECORD_KEY})"
+        )
+        run = merge.merge_into_gold(warehouse, strict=True).raise_for_error()
+        return number, run.outcome, *faults.first(), run.gold_rows_inserted, warehouse.gold.read().count()
+
+    first = attempt(1)
+    set_aside_unreadable_loads(warehouse)
+    schema = """attempt bigint, outcome string, unreadable_balances bigint, unreadable_rates bigint,
+                first_record_key string, rows_inserted bigint, gold_rows bigint"""
+    return small_frame(spark, [first, attempt(2)], schema)
+
+
 def gold_upsert_by_loan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the clean view into a table with one current row per loan, and return it with each ``merge_action``."""
     warehouse = Dataset(spark, data_dir).working_copy("bronze", "gold")

@@ -13,7 +13,9 @@ from tapedeck.queries.shared_sql import (
     UNMERGED,
     best_per,
     instant,
+    is_number,
     month,
+    silver,
     utc_month,
 )
 
@@ -96,3 +98,22 @@ SELECT file_record_unique_key, loan_id,
        (SELECT file_record_unique_key FROM silver WHERE loan_id = g.loan_id) AS current_key
 FROM gold_loans g LEFT JOIN sources USING (file_record_unique_key)
 """
+
+MERGE_STRICT_AMOUNTS = f"""
+WITH offending AS (
+    SELECT file_unique_key, file_record_unique_key, NOT {is_number("balance")} AS in_balance,
+           NOT {is_number("replace(interest_rate, '%', '')")} AS in_rate
+    FROM bronze_loans WHERE in_balance OR in_rate),
+remaining AS (FROM bronze_loans ANTI JOIN offending USING (file_unique_key)),
+{silver("remaining")},
+attempts AS (
+    SELECT unnest(range(1, 3)) AS attempt, *, IF(first_key IS NULL, 1, 2) AS first_success,
+           (SELECT count(*) FROM silver WHERE {UNMERGED}) AS pending
+    FROM (SELECT count(*) FILTER (in_balance) AS balances, count(*) FILTER (in_rate) AS rates,
+                 min(file_record_unique_key) AS first_key FROM offending))
+SELECT attempt, IF(attempt < first_success, 'MERGE_FAILURE', 'SUCCESS') AS outcome,
+       IF(attempt = 1, balances, 0) AS unreadable_balances, IF(attempt = 1, rates, 0) AS unreadable_rates,
+       IF(attempt = 1, first_key, NULL) AS first_record_key, IF(attempt = first_success, pending, 0) AS rows_inserted,
+       (SELECT count(*) FROM gold_loans) + IF(attempt < first_success, 0, pending) AS gold_rows
+FROM attempts
+"""

@@ -1,25 +1,31 @@
 """Ingestion under each policy, the monthly job, and the upkeep of bronze and the landing folder."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from functools import partial
+from threading import Barrier
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapedeck.functions.lineage import pool_of
 from tapedeck.loans import LOAN_FEED
-from tapedeck.operators.records import PATH
+from tapedeck.operators.discovery import receipts
+from tapedeck.operators.records import PATH, content_lines
+from tapedeck.plans import archiving, upkeep
 from tapedeck.plans import ingest as ingestion
-from tapedeck.plans import upkeep
 from tapedeck.plans.ingest import ingest
 from tapedeck.plans.loads import prepare_load, publish_rows
 from tapedeck.plans.monthly import run_incremental, run_monthly
 from tapedeck.plans.repack import compact_files
-from tapedeck.plans.runs import open_run, results_frame
+from tapedeck.plans.runs import Run, audited_run, open_run, report_of, results_frame
 from tapedeck.policy import Gate, LoadPolicy, Memory, OnError
 from tapedeck.queries.dates import EARLIER_RUN_TIME, RUN_TIME
-from tapedeck.session import small_frame
+from tapedeck.session import concurrently, small_frame
+from tapedeck.sources.archive import ArchivedStage
 from tapedeck.sources.dataset import Dataset
-from tapedeck.storage.scratch import scratch_folder
+from tapedeck.sources.landing import LandingFolder
+from tapedeck.storage.scratch import scratch_folder, store
+from tapedeck.storage.tables import Table
 
 PAYLOAD = LOAN_FEED.payload
 
@@ -52,9 +58,7 @@ def monthly_run_to_gold(spark: SparkSession, data_dir: str, loaded_at: datetime
     data = Dataset(spark, data_dir)
     warehouse = data.working_copy("expected_columns", "bronze", "gold", "ledger")
     before = warehouse.gold.version().number
-    archive = data.stage()
-    landing = archive.only(ingestion.without_halting_files(archive, data.ledger, LOAN_FEED.separator)).restore()
-    run_monthly(landing, warehouse, loaded_at=loaded_at).raise_for_error()
+    run_monthly(_without_halting_files(data).restore(), warehouse, loaded_at=loaded_at).raise_for_error()
     return warehouse.gold.added_since(before)
 
 
@@ -66,6 +70,16 @@ def monthly_run_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return results_frame(spark, [result]).drop("gold_rows_updated", "failed_column", "unconvertible_rows")
 
 
+def run_full_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the monthly job without the files that would halt it and then with all, and return both runs' reports."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.working_copy("expected_columns", "bronze", "gold", "ledger")
+    stages = _without_halting_files(data), data.stage()
+    runs = [run_monthly(stage, warehouse, loaded_at=RUN_TIME).raise_for_error() for stage in stages]
+    first, second = (report_of(warehouse, run.run_id) for run in runs)
+    return first.selectExpr("1L AS run_number", "*").union(second.selectExpr("2L", "*"))
+
+
 def monthly_runs_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the incremental job when only the early files have come, when all have, and once more; one row per run."""
     data = Dataset(spark, data_dir)
@@ -97,6 +111,28 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return gained.select("file_name", "file_row_number", "loaded_at", "file_unique_key", *PAYLOAD)
 
 
+def overlapping_ingestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill: run two ingestions of one folder at once, and return what bronze gained with each file's receipts."""
+    data, both_open = Dataset(spark, data_dir), Barrier(2, timeout=600)
+    warehouse = data.working_copy("expected_columns", "bronze", "gold", "ledger")
+    landing, before = data.stage().restore(), warehouse.bronze.version().number
+
+    def work(delay: int, run: Run) -> None:
+        both_open.wait()
+        ingestion.ingestion_step(run, landing, LoadPolicy(), RUN_TIME + timedelta(seconds=delay))
+
+    runs = (partial(audited_run, warehouse, "an ingestion", partial(work, delay)) for delay in (0, 1))
+    for result in concurrently(spark, *runs):
+        result.raise_for_error()
+    confirmed = receipts(warehouse.ledger.read()).groupBy("file_name").agg(
+        F.count("*").alias("receipts"),
+        F.max("rows_loaded").alias("receipt_rows"),
+        F.max("attempted_at").alias("receipt_at"),
+    )
+    gained = warehouse.bronze.added_since(before).join(store(confirmed).rows, "file_name", "left").fillna(0, "receipts")
+    return gained.select("file_name", "file_row_number", "file_month", "loaded_at", *PAYLOAD, *confirmed.columns[1:])
+
+
 def ingest_previous_month(spark: SparkSession, data_dir: str, run_date: date = RUN_TIME.date()) -> DataFrame:
     """Load only the gzip files named for the month before ``run_date``, and return their rows."""
     data = Dataset(spark, data_dir)
@@ -117,6 +153,21 @@ def ingest_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.selectExpr("file_name", "loaded_at", "file_row_number", *PAYLOAD, *optional)
 
 
+def evolve_schema_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the columns that files add through two runs into gold, and return it with each row's ``run_number``."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.working_copy("expected_columns", "bronze", "gold", "ledger")
+    gold, policy = warehouse.gold, LoadPolicy(remember=(Memory.LEDGER,), gate=Gate.EVOLVING)
+    parts = [gold.version().parts]
+    for files, loaded_at in ((_early_files(data), EARLIER_RUN_TIME), (data.files, RUN_TIME)):
+        run_incremental(data.stage(files), warehouse, policy, loaded_at=loaded_at).raise_for_error()
+        parts.append(gold.version().parts[sum(map(len, parts)) :])
+    columns = [*LOAN_FEED.columns, *_text_columns(gold.read(), *OPTIONAL_COLUMNS)]
+    old, first, second = (gold.read_parts(some).selectExpr(*columns) for some in parts)
+    inserted = first.selectExpr("*", "1L AS run_number").union(second.selectExpr("*", "2L"))
+    return inserted.unionByName(old, allowMissingColumns=True)
+
+
 def load_skip_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the well-formed records and set the others aside; return both, each with its line and ``outcome``."""
     data = Dataset(spark, data_dir)
@@ -180,9 +231,7 @@ def reload_corrected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.working_copy("expected_columns", "bronze")
     bronze, reloaded = warehouse.bronze, upkeep.reload_corrected_files(data.stage(), warehouse, RUN_TIME)
-    fresh = [bronze.part_name(reloaded.path)] if reloaded else []
-    kept = bronze.read_parts([part for part in bronze.version().parts if part not in fresh])
-    marked = kept.selectExpr("*", "false AS reloaded").union(bronze.read_parts(fresh).selectExpr("*", "true"))
+    marked = _mark_reloaded(bronze, [bronze.part_name(reloaded.path)] if reloaded else [])
     return marked.select("file_name", "loaded_at", "file_row_number", *PAYLOAD, "reloaded")
 
 
@@ -191,12 +240,47 @@ def purge_partial_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.purge_partial_loads(Dataset(spark, data_dir).working_copy("bronze", "ledger"))
 
 
+def reload_after_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge unfinished loads, load their files from the recovery folder, and return bronze with the new rows marked."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.working_copy("expected_columns", "bronze", "ledger")
+    run = upkeep.reload_after_purge(data.recovery().restore(), warehouse, RUN_TIME).raise_for_error()
+    return _mark_reloaded(warehouse.bronze, warehouse.bronze.version().parts[-1:] if run.bronze_rows_added else [])
+
+
+def archive_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest a landing folder and archive the files that bronze verifiably holds; one row per file of either folder."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.working_copy("expected_columns", "bronze", "gold", "ledger")
+    landing, archive = data.stage().restore(), LandingFolder(spark, scratch_folder(spark, "archive"))
+    ingest(landing, warehouse, loaded_at=RUN_TIME).raise_for_error()
+    findings = archiving.archive_loaded_files(landing, warehouse, archive)
+    found = _inventory(landing, "LANDING").union(_inventory(archive, "ARCHIVE"))
+    return found.join(findings, PATH, "left").select(PATH, "location", "finding", "record_count")
+
+
 def compact_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repack the staged files into few gzip files per month, and return their records as read back."""
     data = Dataset(spark, data_dir)
     return compact_files(data.stage(), data.contract, scratch_folder(spark, "compacted"))
 
 
+def _without_halting_files(data: Dataset) -> ArchivedStage:
+    return data.stage().only(ingestion.without_halting_files(data.stage(), data.ledger, LOAN_FEED.separator))
+
+
+def _mark_reloaded(bronze: Table, fresh_parts: list[str]) -> DataFrame:
+    kept = bronze.read_parts([part for part in bronze.version().parts if part not in fresh_parts])
+    return kept.selectExpr("*", "false AS reloaded").union(bronze.read_parts(fresh_parts).selectExpr("*", "true"))
+
+
+def _inventory(folder: LandingFolder, location: str) -> DataFrame:
+    """The files that a folder holds, with the records that each has."""
+    files = store(folder.listing())
+    sizes = content_lines(folder.read(files).whole()).groupBy(PATH).agg(F.expr("count(*) - 1 AS record_count"))
+    return files.rows.join(sizes, PATH, "left").fillna(0, "record_count").withColumn("location", F.lit(location))
+
+
 def _early_files(data: Dataset) -> DataFrame:
     return data.files.where(F.col("last_modified") < F.lit(EARLIER_RUN_TIME))
 

@@ -11,6 +11,7 @@ from tapedeck.queries.shared_sql import (
     PAYLOAD_COLUMNS,
     UNMERGED,
     loaded_rows,
+    mismatches,
     month_of_path,
     parsed,
     silver,
@@ -95,7 +96,7 @@ _PAYLOAD_BY_NAME = ", ".join(
     f"fields[list_position(names, (SELECT column_name FROM expected_columns WHERE order_id = {i}))] AS {name}"
     for i, name in enumerate(PAYLOAD_COLUMNS)
 )
-INGEST_EVOLVING_SCHEMA = f"""
+_EVOLVED_ROWS = f"""
 WITH {PARSED}
 SELECT relative_path AS file_name, TIMESTAMPTZ '2024-04-10 00:00:00+00' AS loaded_at, file_row_number,
        {_PAYLOAD_BY_NAME},
@@ -105,7 +106,9 @@ SELECT relative_path AS file_name, TIMESTAMPTZ '2024-04-10 00:00:00+00' AS loade
 FROM records WHERE relative_path IN (
     SELECT relative_path FROM layouts
     WHERE NOT loaded_before AND malformed_count = 0 AND list_unique(names) = len(names)
-      AND list_has_all(names, (SELECT list(column_name) FROM expected_columns)))
+      AND list_has_all(names, (SELECT list(column_name) FROM expected_columns)))"""
+INGEST_EVOLVING_SCHEMA = f"""
+{_EVOLVED_ROWS}
 UNION ALL
 SELECT file_name, loaded_at, file_row_number, {PAYLOAD}, NULL, NULL, NULL FROM bronze_loans
 """
@@ -186,3 +189,89 @@ WITH {PARSED}
 SELECT {month_of_path("relative_path")} AS file_month, {PAYLOAD_BY_POSITION}
 FROM records WHERE NOT malformed AND relative_path IN (SELECT relative_path FROM layouts WHERE expected_header)
 """
+
+RELOAD_AFTER_PURGE = f"""
+WITH stage_files AS (FROM recovery_files), stage_lines AS (FROM recovery_lines), {GATED},
+purged AS ({PURGE_PARTIAL_LOADS})
+SELECT {COLUMNS}, false AS reloaded FROM bronze_loans ANTI JOIN purged USING (file_unique_key)
+UNION ALL
+SELECT *, true FROM ({loaded_rows("relative_path IN (SELECT file_name FROM purged WHERE needs_reload)", again=True)})
+"""
+
+OVERLAPPING_INGESTIONS = f"""
+SELECT file_name, file_row_number, file_month, {PAYLOAD}, CAST(1 AS BIGINT) AS receipts,
+       count(*) OVER (PARTITION BY file_name) AS receipt_rows
+FROM ({INGEST_TO_BRONZE})
+"""
+
+_ADDED_COLUMNS = "days_past_due, escrow_balance, investor_code"
+EVOLVE_SCHEMA_TO_GOLD = f"""
+WITH evolved AS (
+    SELECT *, IF({_EARLY}, '2024-03-01', '2024-04-10') || ' 00:00:00.000' AS label, {_EARLY} AS early
+    FROM ({_EVOLVED_ROWS}) JOIN stage_files ON file_name = relative_path),
+added AS (
+    SELECT CAST(label || '+00' AS TIMESTAMPTZ) AS loaded_at, file_name, {month_of_path("file_name")} AS file_month,
+           md5(label || file_name) AS file_unique_key, file_row_number,
+           md5(label || file_name || file_row_number) AS file_record_unique_key, {PAYLOAD}, {_ADDED_COLUMNS}, early
+    FROM evolved),
+bronze1 AS (SELECT {COLUMNS} FROM bronze_loans UNION ALL SELECT {COLUMNS} FROM added WHERE early),
+bronze2 AS (SELECT {COLUMNS} FROM bronze_loans UNION ALL SELECT {COLUMNS} FROM added),
+{silver("bronze1", "silver1")},
+{silver("bronze2", "silver2")},
+merged AS (
+    SELECT DISTINCT ON (file_record_unique_key) *
+    FROM (SELECT *, CAST(1 AS BIGINT) AS run_number FROM silver1 UNION ALL SELECT *, 2 FROM silver2)
+    WHERE {UNMERGED} ORDER BY file_record_unique_key, run_number)
+SELECT {COLUMNS}, {_ADDED_COLUMNS}, run_number
+FROM merged LEFT JOIN (SELECT file_record_unique_key, {_ADDED_COLUMNS} FROM added) USING (file_record_unique_key)
+UNION ALL
+SELECT {COLUMNS}, NULL, NULL, NULL, NULL FROM gold_loans
+"""
+
+# The first run loads every file that can be loaded, so the second skips or fails those that fit, and never merges.
+RUN_FULL_REPORT = f"""
+WITH {_GROWN_SILVER},
+merged AS (FROM silver WHERE {UNMERGED} AND EXISTS (FROM added)),
+judged AS (
+    SELECT CAST(1 AS BIGINT) AS run_number, * FROM gated WHERE is_new AND NOT loaded_before AND malformed_count = 0
+    UNION ALL
+    SELECT 2, * REPLACE (IF(status = 'LOADED', 'LOAD_SKIPPED', status) AS status) FROM gated
+    WHERE is_new AND relative_path NOT IN (SELECT file_name FROM merged))
+SELECT * EXCLUDE (first_error_line) FROM (
+    SELECT run_number, 'DISCOVER' AS step_name, relative_path AS file_name, 'NEW' AS status FROM judged
+    UNION ALL BY NAME
+    SELECT run_number, 'SCHEMA_CHECK' AS step_name, relative_path AS file_name,
+           IF(inbound_file_order_id IS NULL, 'MISSING', 'UNEXPECTED') AS status,
+           coalesce(inbound_file_column_name, admin_file_schema_column_name) AS column_name,
+           coalesce(inbound_file_order_id, admin_file_schema_order_id) AS order_id,
+           coalesce(inbound_file_datatype, admin_file_schema_datatype) AS data_type
+    FROM judged JOIN ({mismatches()}) ON relative_path = inbound_file_name
+    UNION ALL BY NAME
+    SELECT run_number, 'COPY' AS step_name, relative_path AS file_name, status, {LOAD_COUNTS}
+    FROM (SELECT *, status AS file_status FROM judged WHERE fits)
+    UNION ALL BY NAME
+    SELECT 1 AS run_number, 'MERGE' AS step_name, 'SUCCESS' AS status, (SELECT count(*) FROM merged) AS rows_loaded
+    WHERE EXISTS (FROM added)
+    UNION ALL BY NAME
+    SELECT run_number, 'END' AS step_name, {_OUTCOME} AS status
+    FROM (SELECT run_number, {_FILE_COUNTS} FROM range(1, 3) runs(run_number) LEFT JOIN judged USING (run_number)
+          GROUP BY run_number))
+"""
+
+ARCHIVE_LOADED_FILES = f"""
+WITH {GATED},
+grown AS (SELECT {COLUMNS} FROM bronze_loans UNION ALL {loaded_rows("is_new")}),
+staged AS (
+    SELECT relative_path, list([{PAYLOAD}] ORDER BY file_row_number) AS staged_content
+    FROM (SELECT relative_path, file_row_number, {PAYLOAD_BY_POSITION} FROM records) GROUP BY ALL),
+newest AS (
+    SELECT file_name AS relative_path, list([{PAYLOAD}] ORDER BY file_row_number) AS loaded_content
+    FROM (FROM grown QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY file_name)) GROUP BY ALL),
+findings AS (
+    SELECT relative_path, record_count,
+           CASE WHEN NOT (loaded_before OR (is_new AND status = 'LOADED')) THEN 'NOT_LOADED'
+                WHEN malformed_count = 0 AND staged_content IS NOT DISTINCT FROM loaded_content THEN 'VERIFIED'
+                ELSE 'CONTENT_DIFFERS' END AS finding
+    FROM gated LEFT JOIN staged USING (relative_path) LEFT JOIN newest USING (relative_path))
+SELECT relative_path, IF(finding = 'VERIFIED', 'ARCHIVE', 'LANDING') AS location, finding, record_count FROM findings
+"""

@@ -155,15 +155,16 @@ LOAD_COUNTS = """
     IF(file_status = 'LOAD_FAILED', malformed_line, NULL) AS first_error_line"""
 
 
-def loaded_rows(condition: str, day: str = "2024-04-10") -> str:
-    """The bronze rows of the ``gated`` files that load and meet ``condition``, loaded at the start of ``day``."""
+def loaded_rows(condition: str, day: str = "2024-04-10", again: bool = False) -> str:
+    """The bronze rows of the ``gated`` files that load, or load ``again``, at the start of ``day`` if ``condition``."""
+    loads = "fits AND malformed_count = 0" if again else "status = 'LOADED'"
     return f"""
     SELECT TIMESTAMPTZ '{day} 00:00:00+00' AS loaded_at, relative_path AS file_name,
            {month_of_path("relative_path")} AS file_month,
            md5('{day} 00:00:00.000' || relative_path) AS file_unique_key,
            file_row_number, md5('{day} 00:00:00.000' || relative_path || file_row_number) AS file_record_unique_key,
            {PAYLOAD_BY_POSITION}
-    FROM records WHERE relative_path IN (SELECT relative_path FROM gated WHERE status = 'LOADED' AND {condition})"""
+    FROM records WHERE relative_path IN (SELECT relative_path FROM gated WHERE {loads} AND {condition})"""
 
 
 def widened(data_type: str) -> str:

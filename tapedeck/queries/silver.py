@@ -3,13 +3,16 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapedeck.loans import LOAN_FEED
 from tapedeck.operators import silver
-from tapedeck.queries.dates import LOAD_HISTORY_END
+from tapedeck.plans.ingest import ingest
+from tapedeck.queries.dates import LOAD_HISTORY_END, RUN_TIME
 from tapedeck.reports import portfolio
 from tapedeck.reports.lineage import changes_since
 from tapedeck.sources.dataset import Dataset
+from tapedeck.storage.scratch import store
 
 
 def silver_clean_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +20,23 @@ def silver_clean_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.register_clean_view(Dataset(spark, data_dir).bronze, LOAN_FEED)
 
 
+def clean_view_follows_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the clean view once, and read it over early history, over all of it, and after an ingestion."""
+    data, early = Dataset(spark, data_dir), F.col("loaded_at") < F.lit(LOAD_HISTORY_END)
+    warehouse = data.working_copy("expected_columns", "gold", "ledger")
+
+    def reading(number: int) -> DataFrame:
+        return store(spark.sql("SELECT * FROM loan_monthly_clean")).rows.selectExpr(f"{number}L AS reading", "*")
+
+    warehouse.bronze.append(data.bronze.where(early))
+    silver.register_clean_view(warehouse.bronze, LOAN_FEED)
+    first = reading(1)
+    warehouse.bronze.append(data.bronze.where(~early))
+    second = reading(2)
+    ingest(data.stage(), warehouse, loaded_at=RUN_TIME).raise_for_error()
+    return first.union(second).union(reading(3))
+
+
 def silver_drop_bad_rows_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best record of each loan when a bad row costs only itself, not its load."""
     return silver.clean_view_by_row(Dataset(spark, data_dir).bronze, LOAN_FEED)

@@ -1,6 +1,19 @@
 """The results of ``silver`` in DuckDB SQL."""
 
-from tapedeck.queries.shared_sql import BALANCE, COLUMNS, IS_BAD, RATE, SILVER, TIES, best_per, instant, month, silver
+from tapedeck.queries.shared_sql import (
+    BALANCE,
+    COLUMNS,
+    GATED,
+    IS_BAD,
+    RATE,
+    SILVER,
+    TIES,
+    best_per,
+    instant,
+    loaded_rows,
+    month,
+    silver,
+)
 
 _LOAN_MONTHS = f"""{SILVER},
 dated AS (
@@ -78,3 +91,15 @@ FROM held n FULL JOIN carried o
   ON n.loan_id = o.loan_id AND n.month_start = o.month_start AND n.servicer_name IS NOT DISTINCT FROM o.servicer_name
 WHERE coalesce(n.month_start, o.month_start) <= (SELECT max(month_start) FROM held) GROUP BY 1, 2
 """
+
+CLEAN_VIEW_FOLLOWS_BRONZE = f"""
+WITH {GATED},
+early AS (FROM bronze_loans WHERE loaded_at < TIMESTAMPTZ '2023-10-01 00:00:00+00'),
+grown AS (SELECT {COLUMNS} FROM bronze_loans UNION ALL {loaded_rows("is_new")}),
+{silver("early", "silver1")},
+{silver("bronze_loans", "silver2")},
+{silver("grown", "silver3")}
+SELECT CAST(1 AS BIGINT) AS reading, * FROM silver1
+UNION ALL SELECT 2, * FROM silver2
+UNION ALL SELECT 3, * FROM silver3
+"""

@@ -7,9 +7,9 @@ from tapedeck.functions import lineage, rules, states, times
 from tapedeck.functions.delimited import unquote
 from tapedeck.functions.values import AMOUNT
 from tapedeck.loans import LOAN_FEED, MAX_RATE_PERCENT
-from tapedeck.operators import audit, discovery, gate, loading, merging, quality, ranking, silver
+from tapedeck.operators import audit, discovery, expected, gate, loading, merging, quality, ranking, silver
 from tapedeck.operators.inference import infer_file_schemas
-from tapedeck.operators.records import PATH, file_headers, file_records, number_lines, sound_records
+from tapedeck.operators.records import PATH, file_records, header_names, number_lines, sound_records
 from tapedeck.plans.ingest import ingest
 from tapedeck.plans.loads import judge_files
 from tapedeck.plans.merge import merge_into_gold
@@ -29,6 +29,12 @@ def list_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).stage().restore().listing().select(PATH)
 
 
+def ordered_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected columns in load order, each with the position, from 1, of the field that fills it."""
+    columns = expected.ordered_contract(Dataset(spark, data_dir).read("expected_columns"))
+    return columns.selectExpr("order_id", "data_type", "column_name", "order_id + 1 AS field_number")
+
+
 def select_period_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged files that are named for the month before the run."""
     return discovery.select_period_files(Dataset(spark, data_dir).files, RUN_TIME.date(), LOAN_FEED)
@@ -56,7 +62,7 @@ def file_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every record, by position, read from a real landing folder of gzip files."""
     lines = Dataset(spark, data_dir).stage().restore().lines()
-    records = file_records(lines, file_headers(lines, [SEPARATOR]), [SEPARATOR])
+    records = file_records(lines, header_names(lines, [SEPARATOR]), [SEPARATOR])
     fields = records.selectExpr(PATH, "file_row_number", "posexplode_outer(fields) AS (position, field)")
     values = fields.withColumn("value", unquote("field"))
     return values.selectExpr(PATH, "file_row_number", "bigint(position) AS order_id", "value")
@@ -80,7 +86,7 @@ def attach_file_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed records of all staged files, with their fields named by position, whatever the header says."""
     data = Dataset(spark, data_dir)
-    headers = file_headers(data.lines, [SEPARATOR]).join(data.files, PATH, "left_semi")
+    headers = header_names(data.lines, [SEPARATOR]).join(data.files, PATH, "left_semi")
     records = sound_records(data.lines, headers, SEPARATOR)
     return records.select(PATH, "line_number", *loading.project_by_contract(data.contract))
 

@@ -163,3 +163,5 @@ SELECT run_id, processing_time_hhmmss,
        IF(s < 0, '-', '') || printf('%02d:%02d:%02d', abs(s) // 3600, abs(s) // 60 % 60, abs(s) % 60) AS duration
 FROM (SELECT *, {seconds_between("start_time", "end_time")} AS s FROM audit_runs)
 """
+
+ORDERED_CONTRACT = "SELECT order_id, data_type, column_name, order_id + 1 AS field_number FROM expected_columns"

@@ -1,19 +1,22 @@
 """Reports on runs, from their logged steps and from the audit history."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapedeck.functions.json_arrays import is_object, json_elements, sum_whole_numbers, text_field
 from tapedeck.functions.times import elapsed_seconds, utc_month
-from tapedeck.operators.audit import END_TIME, EXCEPTION_PREFIX, IS_FAILURE, ROWS_INSERTED, START_TIME
+from tapedeck.operators.audit import CLOSING_WORDS, END_TIME, EXCEPTION_PREFIX, IS_FAILURE, ROWS_INSERTED, START_TIME
 from tapedeck.operators.discovery import receipts
+from tapedeck.operators.gate import MISMATCH_COLUMNS
 from tapedeck.operators.running import accumulate, total_after, total_before
 
 
-def step_results(events: DataFrame, step: str) -> DataFrame:
+def step_results(events: DataFrame, step: str, *keys: str) -> DataFrame:
     """The distinct events of a step with the ``elements`` of their JSON array, null if it is not a complete one."""
     distinct = events.where(F.col("step_name") == step).select("event_id", "run_id", "result_json").distinct()
-    return distinct.select("event_id", "run_id", json_elements("result_json").alias("elements"))
+    return distinct.select("event_id", "run_id", json_elements("result_json", keys).alias("elements"))
 
 
 def run_outcomes(events: DataFrame) -> DataFrame:
@@ -25,10 +28,11 @@ def run_outcomes(events: DataFrame) -> DataFrame:
         F.expr("bool_or(severity = 'WARNING') AS warned"),
     )
     file_names = F.transform("elements", lambda mismatch: text_field(mismatch, "INBOUND_FILE_NAME"))
-    mismatches = step_results(events, "SCHEMA_CHECK").select("run_id", F.explode(file_names).alias("file"))
+    checks = step_results(events, "SCHEMA_CHECK", "INBOUND_FILE_NAME")
+    mismatches = checks.select("run_id", F.explode(file_names).alias("file"))
     rejections = mismatches.groupBy("run_id").agg(F.count_distinct("file").alias("rejected_files"))
     inserted = F.sum(sum_whole_numbers("elements", ROWS_INSERTED))
-    merges = step_results(events, "MERGE").groupBy("run_id").agg(inserted.alias("rows_inserted"))
+    merges = step_results(events, "MERGE", ROWS_INSERTED).groupBy("run_id").agg(inserted.alias("rows_inserted"))
     outcome = """
         CASE WHEN failed_step = 'DISCOVER' THEN 'NO_NEW_FILES'
              WHEN failed_step = 'SCHEMA_CHECK' THEN 'ALL_REJECTED'
@@ -47,7 +51,8 @@ def run_outcomes(events: DataFrame) -> DataFrame:
 
 def check_copy_results(events: DataFrame) -> DataFrame:
     """Unpack each logged load. It ``failed`` if any file's status is not ``LOADED``, so a skipped file counts."""
-    loads = step_results(events, "COPY").withColumn("files", F.when(F.forall("elements", is_object), F.col("elements")))
+    logged = step_results(events, "COPY", "status", "rows_loaded", "first_error")
+    loads = logged.withColumn("files", F.when(F.forall("elements", is_object), F.col("elements")))
     not_loaded = F.array_size(F.filter("files", lambda file: text_field(file, "status") != "LOADED"))
     errors = F.array_compact(F.transform("files", lambda file: text_field(file, "first_error")))
     return loads.select(
@@ -62,6 +67,39 @@ def check_copy_results(events: DataFrame) -> DataFrame:
     )
 
 
+def full_reports(file_results: DataFrame, events: DataFrame) -> DataFrame:
+    """All that is stored about some runs, as one row per ``run_id``, ``step_name`` and finding.
+
+    ``DISCOVER`` has every new file, ``SCHEMA_CHECK`` every ``UNEXPECTED`` or ``MISSING`` column, and ``COPY`` the
+    result of every file that passed. ``MERGE``, ``SYSTEM`` and ``END`` have a row each if the run got there.
+    """
+    discovered = file_results.selectExpr("run_id", "'DISCOVER' AS step_name", "file_name", "'NEW' AS status")
+    fields = ", ".join(f"{name.upper()}: string" for name in MISMATCH_COLUMNS)
+    mismatches = F.from_json(F.expr("concat('[', mismatch_report, ']')"), f"array<struct<{fields}>>")
+    checked = file_results.where("file_status = 'SCHEMA_REJECTED'").select("*", F.inline_outer(mismatches)).selectExpr(
+        *("run_id", "'SCHEMA_CHECK' AS step_name", "file_name"),
+        """CASE WHEN INBOUND_FILE_ORDER_ID IS NOT NULL THEN 'UNEXPECTED'
+                WHEN ADMIN_FILE_SCHEMA_ORDER_ID IS NOT NULL THEN 'MISSING' ELSE file_status END AS status""",
+        "coalesce(INBOUND_FILE_COLUMN_NAME, ADMIN_FILE_SCHEMA_COLUMN_NAME) AS column_name",
+        "bigint(coalesce(INBOUND_FILE_ORDER_ID, ADMIN_FILE_SCHEMA_ORDER_ID)) AS order_id",
+        "coalesce(INBOUND_FILE_DATATYPE, ADMIN_FILE_SCHEMA_DATATYPE) AS data_type",
+    )
+    copied = file_results.where("file_status <> 'SCHEMA_REJECTED'").selectExpr(
+        *("run_id", "'COPY' AS step_name", "file_name", "file_status AS status"),
+        *("rows_parsed", "rows_loaded", "errors_seen", "first_error"),
+    )
+    ended = events.where("step_name IN ('MERGE', 'SYSTEM', 'END')").distinct().selectExpr(
+        *("run_id", "step_name"),
+        f"""CASE WHEN step_name = 'END' THEN replace(message, '{CLOSING_WORDS}')
+                 WHEN step_name = 'SYSTEM' THEN 'OTHER_ERROR'
+                 WHEN severity = 'EXCEPTION' THEN 'MERGE_FAILURE' ELSE 'SUCCESS' END AS status""",
+        f"""try_cast(get_json_object(result_json, "$[0]['{ROWS_INSERTED}']") AS bigint) AS rows_loaded""",
+        "IF(severity = 'EXCEPTION', message, NULL) AS first_error",
+    )
+    steps = discovered, checked, copied, ended
+    return reduce(lambda report, step: report.unionByName(step, allowMissingColumns=True), steps)
+
+
 def latest_run(history: DataFrame) -> DataFrame:
     """The newest run, also as ``run_json``: an object of its non-null columns under upper-case keys."""
     newest = history.orderBy(F.desc("start_time"), F.desc("run_id")).limit(1)

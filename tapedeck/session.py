@@ -1,5 +1,6 @@
 """A Spark session tuned for the library. Everything also works in a session that you bring."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -43,6 +44,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as ``10m``, in bytes."""
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 @contextmanager
 def using_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Change a session setting for the length of a ``with`` block."""

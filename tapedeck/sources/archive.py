@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tapedeck.operators.joins import broadcast_limit
 from tapedeck.operators.records import PATH
 from tapedeck.sources.landing import LandingFolder
+from tapedeck.sources.stage import Reading
 from tapedeck.sources.text_files import LINES_PER_BLOCK, pack_blocks, write_files
 from tapedeck.storage.scratch import Stored, scratch_folder, store
 
@@ -22,16 +23,16 @@ class ArchivedStage:
     def listing(self) -> DataFrame:
         return self.files
 
-    def lines_of(self, files: Stored) -> DataFrame:
+    def read(self, files: Stored, headers_only: bool = False) -> Reading:
         # Leaving out the other files' lines saves parsing them, but is not worth a shuffle.
         if files.byte_count > broadcast_limit(self.lines.sparkSession):
-            return self.lines
-        return self.lines.join(F.broadcast(files.rows.select(PATH)), PATH, "left_semi")
+            return Reading(self.lines)
+        return Reading(self.lines.join(F.broadcast(files.rows.select(PATH)), PATH, "left_semi"))
 
     def only(self, files: DataFrame) -> "ArchivedStage":
         """The same stage with just a part of its listing."""
         listed = store(files)
-        return ArchivedStage(listed.rows, self.lines_of(listed))
+        return ArchivedStage(listed.rows, self.read(listed).lines)
 
     def restore(self, root: str | None = None) -> LandingFolder:
         """Write the listed files below ``root``, or into scratch space, gzipped if their paths end in ``.gz``.

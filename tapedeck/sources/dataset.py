@@ -16,6 +16,8 @@ from tapedeck.storage.scratch import scratch_folder
 SCHEMAS = {
     "stage_files": LISTING_SCHEMA,
     "stage_lines": LINES_SCHEMA,
+    "recovery_files": LISTING_SCHEMA,
+    "recovery_lines": LINES_SCHEMA,
     "expected_columns": EXPECTED_COLUMNS_SCHEMA,
     "bronze_loans": LOAN_FEED.schema,
     "gold_loans": LOAN_FEED.schema,
@@ -85,6 +87,10 @@ class Dataset:
         """The staged files, or only those listed in ``files``."""
         return ArchivedStage(self.files if files is None else files, self.lines)
 
+    def recovery(self) -> ArchivedStage:
+        """The files of earlier months that senders have delivered again on request."""
+        return ArchivedStage(self.read("recovery_files"), self.read("recovery_lines"))
+
     def working_copy(self, *tables: str, root: str | None = None) -> Warehouse:
         """A warehouse in which ``tables`` start with the exported rows and all others start empty.
 

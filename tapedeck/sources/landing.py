@@ -1,112 +1,179 @@
-"""A landing folder of plain or gzip text files on any file system that Spark can read."""
+"""A landing folder of plain or gzip text files. Tasks list it and read it, so neither is bounded by one machine."""
 
 import re
-from collections.abc import Sequence
-from datetime import UTC, datetime
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapedeck.operators.joins import lookup_join
 from tapedeck.operators.records import PATH
-from tapedeck.session import using_setting
-from tapedeck.sources.stage import LISTING_COLUMNS
+from tapedeck.session import size_setting
+from tapedeck.shipping import ship_library
+from tapedeck.sources.folders import DRAFT_SUFFIX, FILE_FAULTS, WITHDRAWN_SUFFIX, Folder
+from tapedeck.sources.stage import Reading
 from tapedeck.storage.files import Location
 from tapedeck.storage.scratch import Stored, store
 
-# Up to this many files are named to the reader one by one. For more, it scans all that arrived since the oldest.
-MAX_NAMED_FILES = 20_000
+_ENTRIES_SCHEMA = f"{PATH} string, is_file boolean, size_bytes bigint, modified_micros bigint"
+_READ_SCHEMA = f"{PATH} string, start bigint, line_number bigint, file_row_number bigint, line binary, error string"
+
+_CHUNK_BYTES = 4 * 1024**2
+_HEADER_CHUNK_BYTES = 1024
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Opening a file costs about as much as reading so many bytes of it.
+_OPEN_COST_BYTES = 256 * 1024
 
 
 class LandingFolder:
-    """The files below ``root``.
+    """The files below ``root``, whatever their names or sizes.
 
-    As usual in Spark, names that start with ``_`` or ``.`` and files of zero bytes count as uploads in progress and
-    are not listed.
+    Args:
+        in_progress: A regular expression for the paths under which senders upload files that are not whole yet, such as
+            ``\\.part$``. Only these are left out of the listing.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, in_progress: str | None = None) -> None:
         self.spark = spark
         self.root = Location(spark, root).qualified().rstrip("/")
+        self._in_progress = re.compile(in_progress) if in_progress else None
+        ship_library(spark)
 
     def listing(self) -> DataFrame:
-        """Path, size and arrival time of every file. No file is opened."""
-        return self._as_listing(self._load(self.spark.read.format("binaryFile"), [self.root]))
-
-    def arrivals(self, max_files_per_batch: int = MAX_NAMED_FILES) -> DataFrame:
-        """:meth:`listing` as a stream in which each file appears once."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        # By default Spark ignores a file that is dated a week before the newest one, but no delivery is too late.
-        options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
-        return self._as_listing(reader.options(**options).load(_escape_glob(self.root)))
-
-    def lines_of(self, files: Stored) -> DataFrame:
-        """The numbered lines of some listed files."""
-        if files.row_count <= MAX_NAMED_FILES:
-            return self._read_lines([f"{self.root}/{path}" for (path,) in files.rows.select(PATH).collect()])
-        (oldest,) = files.rows.agg(F.min(F.unix_seconds("last_modified"))).first()
-        since = f"{datetime.fromtimestamp(oldest - 1, UTC):%Y-%m-%dT%H:%M:%S}"
-        return self._read_lines([self.root], files.rows, modifiedAfter=since, timeZone="UTC")
+        """Path, size and arrival time of every file, as they are whenever the result is computed. No file is opened."""
+        entries = self.spark.range(1, numPartitions=1).selectExpr(f"'' AS {PATH}", "false AS is_file")
+        # The folders of the top two levels are dealt out among tasks, so one large pool is listed by many.
+        for depth in range(3):
+            dealt = entries.repartition(self.spark.sparkContext.defaultParallelism, PATH) if depth else entries
+            open_folders = partial(_open_folders, self.root, self._in_progress, depth == 2)
+            entries = dealt.mapInArrow(open_folders, _ENTRIES_SCHEMA)
+        return entries.selectExpr(PATH, "size_bytes", "timestamp_micros(modified_micros) AS last_modified")
+
+    def read(self, files: Stored, headers_only: bool = False) -> Reading:
+        """Read exactly these files, once, into a stored table of lines that also have their ``file_row_number``.
+
+        Checking and loading then see the same bytes, and a large gzip file, which only one task can unpack, is parsed
+        by many. A large plain file is read in splits.
+        """
+        splits, some_file_is_split = self._splits(files.rows, whole=headers_only)
+        scan = splits.mapInArrow(partial(_read_splits, self.root, headers_only), _READ_SCHEMA)
+        stored = store(scan, {"parquet.block.size": _CHUNK_BYTES}, errors=F.count("error"))
+        lines = stored.rows.where("line IS NOT NULL")
+        if some_file_is_split:
+            lines = _number_across_splits(lines)
+        unreadable = stored.rows.where("error IS NOT NULL").groupBy(PATH).agg(F.min("error").alias("error"))
+        lines = lines.selectExpr(PATH, "line_number", "string(line) AS line_text", "file_row_number")
+        return Reading(lines, unreadable if stored.metrics["errors"] else None)
 
     def lines(self) -> DataFrame:
         """The numbered lines of all files."""
-        return self._read_lines([self.root])
+        return self.read(store(self.listing())).whole()
 
     def withdraw(self, relative_path: str) -> None:
-        """Take a file out of the listing, for instance a corrupt one. It stays in its folder under a hidden name."""
-        folder, _, name = f"{self.root}/{relative_path}".rpartition("/")
-        Location(self.spark, f"{folder}/{name}").rename(f"{folder}/_withdrawn_{name}")
-
-    def _read_lines(self, paths: Sequence[str], wanted: DataFrame | None = None, **options: str) -> DataFrame:
-        """Read the files once into a stored table and number their lines without sorting them.
-
-        Checking and loading then see the same bytes, and a large gzip file, which only one task can unpack, is parsed
-        by many. Ids are consecutive within each split of a file, so a line's number is its id plus a shift per split.
-        """
-        # Splitting at line feeds alone keeps a carriage return inside a field from ending the record.
-        reader = self.spark.read.format("text").options(lineSep="\n", ignoreCorruptFiles=False, **options)
-        scan = self._load(reader, paths).selectExpr(
-            "_metadata.file_path AS url",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS id",
-            r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+        """Take a file out of the listing, for instance a corrupt one. It stays in its folder under a marked name."""
+        Folder(self.root).withdraw(relative_path)
+
+    def move(self, files: DataFrame, target: "LandingFolder") -> None:
+        """Move files to the same paths in ``target``. Those that are gone already are skipped, so tasks can retry."""
+        spread = files.select(PATH).repartition(self.spark.sparkContext.defaultParallelism, PATH)
+        moved = spread.mapInArrow(partial(_move_files, self.root, target.root), f"{PATH} string")
+        moved.write.format("noop").mode("append").save()
+
+    def _splits(self, files: DataFrame, whole: bool) -> tuple[DataFrame, bool]:
+        """The byte ranges to read, dealt out among tasks, and whether any file has several."""
+        limit = size_setting(self.spark, "spark.sql.files.maxPartitionBytes")
+        last_start = f"IF({whole} OR endswith({PATH}, '.gz'), 0, greatest(size_bytes - 1, 0) DIV {limit} * {limit})"
+        sized = files.selectExpr(PATH, "size_bytes", f"{last_start} AS last_start")
+        cost = f"sum(IF({whole}, 0, size_bytes) + {_OPEN_COST_BYTES})"
+        work, is_split = sized.selectExpr(f"coalesce({cost}, 0)", "count_if(last_start > 0) > 0").first()
+        splits = sized.selectExpr("*", f"explode(sequence(0L, last_start, {limit}L)) AS start").selectExpr(
+            PATH, "start", f"IF(start < last_start, start + {limit}, NULL) AS end"
         )
-        # By default Spark reckons 4 MB for opening a file, which would give every few small files a task of their own.
-        # Small row groups let the lines of one large file be split among tasks afterwards.
-        with (
-            using_setting(self.spark, "spark.sql.files.openCostInBytes", "256k"),
-            using_setting(self.spark, "parquet.block.size", 4 * 1024**2),
-        ):
-            lines = store(scan).rows
-        splits = lines.groupBy("url", "split").agg(F.expr("min(id) AS first_id"), F.expr("count(*) AS lines"))
-        earlier = Window.partitionBy("url").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-        shifts = splits.withColumn("lines_before", F.sum("lines").over(earlier)).select(
-            "url",
-            "split",
-            self._relative(F.expr("url_decode(replace(url, '+', '%2B'))")),
-            F.expr("coalesce(lines_before, 0) + 1 - first_id AS shift"),
+        tasks = max(self.spark.sparkContext.defaultParallelism, work // limit)
+        return splits.repartition(tasks, PATH, "start"), is_split
+
+
+def _number_across_splits(lines: DataFrame) -> DataFrame:
+    """Each split numbers its lines from the start; add the lines of the file's earlier splits."""
+    earlier = Window.partitionBy(PATH).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = {"line_number": F.max("line_number"), "file_row_number": F.max("file_row_number") + 1}
+    shifts = lines.groupBy(PATH, "start").agg(
+        *(F.zeroifnull(F.sum(size).over(earlier)).alias(f"{name}_shift") for name, size in sizes.items())
+    )
+    shifted = lookup_join(lines, shifts, [PATH, "start"], spread_by="line_number")
+    return shifted.withColumns({name: F.col(name) + F.col(f"{name}_shift") for name in sizes})
+
+
+def _open_folders(
+    root: str, in_progress: re.Pattern | None, to_the_bottom: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Pass files on, and replace each folder by what it holds."""
+
+    def is_delivery(path: str) -> bool:
+        return not path.endswith((DRAFT_SUFFIX, WITHDRAWN_SUFFIX)) and not (in_progress and in_progress.search(path))
+
+    folder = Folder(root)
+    for batch in batches:
+        if len(files := batch.filter(batch["is_file"])):
+            yield files
+        entries = (
+            (path, info.is_file, info.size or 0, (info.mtime_ns or 0) // 1000)
+            for parent in batch[PATH].filter(pc.invert(batch["is_file"])).to_pylist()
+            for path, info in folder.entries(parent, to_the_bottom)
+            if (is_delivery(path) if info.is_file else not to_the_bottom)
         )
-        if wanted is not None:
-            shifts = shifts.join(wanted, PATH, "left_semi")
-        shifted = lookup_join(lines, shifts, ["url", "split"], spread_by="id")
-        return shifted.selectExpr(PATH, "id + shift AS line_number", "line_text")
-
-    def _load(self, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
-        # Spark would otherwise start one listing task for each folder or named file.
-        tasks = self.spark.sparkContext.defaultParallelism
-        with using_setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
-            return reader.option("recursiveFileLookup", True).load([_escape_glob(path) for path in paths])
-
-    def _as_listing(self, files: DataFrame) -> DataFrame:
-        # Spark sizes tasks by the bytes in the files, but a listing reads none of them.
-        few_tasks = files.coalesce(self.spark.sparkContext.defaultParallelism)
-        return few_tasks.select(self._relative("path"), "length", "modificationTime").toDF(*LISTING_COLUMNS)
-
-    def _relative(self, path: Column | str) -> Column:
-        return F.substr(path, F.lit(len(self.root) + 2)).alias(PATH)
-
-
-def _escape_glob(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+        for some in batched(entries, 10_000):
+            columns = [pa.array(values) for values in zip(*some, strict=True)]
+            yield pa.record_batch(columns, [PATH, "is_file", "size_bytes", "modified_micros"])
+
+
+def _read_splits(root: str, headers_only: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all splits, with those of small files gathered into batches of a useful size."""
+    folder, pending, pending_bytes = Folder(root), [], 0
+    for split in (split for batch in batches for split in batch.to_pylist()):
+        for rows in _read_split(folder, *split.values(), headers_only):
+            pending.append(rows)
+            pending_bytes += rows.nbytes
+            if pending_bytes >= _CHUNK_BYTES:
+                yield pa.concat_batches(pending)
+                pending, pending_bytes = [], 0
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def _read_split(folder: Folder, path: str, start: int, end: int | None, headers_only: bool) -> Iterator[pa.RecordBatch]:
+    """Rows of ``_READ_SCHEMA``: the numbered lines, and then one row with the error if the file is at fault."""
+
+    def rows(line_numbers: np.ndarray, row_numbers: np.ndarray, lines: pa.Array, error: str | None) -> pa.RecordBatch:
+        paths, starts, errors = (pa.repeat(value, len(lines)) for value in (path, start, pa.scalar(error, pa.string())))
+        columns = [paths, starts, line_numbers, row_numbers, lines, errors]
+        return pa.record_batch(columns, [PATH, "start", "line_number", "file_row_number", "line", "error"])
+
+    last_line, last_row = 0, -1
+    try:
+        for lines in folder.read_lines(path, start, end, _HEADER_CHUNK_BYTES if headers_only else _CHUNK_BYTES):
+            line_numbers = last_line + 1 + np.arange(len(lines))
+            row_numbers = last_row + np.cumsum(pc.binary_length(lines).to_numpy() > 0)
+            last_line, last_row = line_numbers[-1], row_numbers[-1]
+            if not headers_only:
+                yield rows(line_numbers, row_numbers, lines, None)
+            elif last_row >= 0:
+                yield rows(line_numbers, row_numbers, lines, None).slice(np.searchsorted(row_numbers, 0), 1)
+                return
+    except FILE_FAULTS as error:
+        is_closed = isinstance(error, FileNotFoundError | PermissionError)
+        fault = "cannot be opened" if is_closed else "is not a gzip file, or not a whole one"
+        yield rows(np.zeros(1, np.int64), np.zeros(1, np.int64), pa.nulls(1, pa.binary()), f"{path} {fault}: {error}")
+
+
+def _move_files(root: str, target_root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folder, target = Folder(root), Folder(target_root)
+    for batch in batches:
+        for path in filter(folder.has, batch[PATH].to_pylist()):
+            folder.move(path, target)
+        yield batch

@@ -1,21 +1,48 @@
 """What an ingestion needs from the place where files wait."""
 
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from tapedeck.storage.scratch import Stored
 
-LISTING_COLUMNS = ("relative_path", "size_bytes", "last_modified")
 LISTING_SCHEMA = "relative_path string, size_bytes bigint, last_modified timestamp"
 LINES_SCHEMA = "relative_path string, line_number bigint, line_text string"
 
 
+class UnreadableFile(OSError):
+    """A staged file is corrupt, cut short or gone."""
+
+
+@dataclass(frozen=True)
+class Reading:
+    """What reading some staged files gave.
+
+    Attributes:
+        lines: Rows with the columns of ``LINES_SCHEMA``. Those of an unreadable file may be incomplete.
+        unreadable: The path and ``error`` of each file that could not be read to its end; None if all could.
+    """
+
+    lines: DataFrame
+    unreadable: DataFrame | None = None
+
+    def whole(self) -> DataFrame:
+        """The lines, if every file could be read.
+
+        Raises:
+            UnreadableFile: For the first file that could not.
+        """
+        if self.unreadable is not None:
+            raise UnreadableFile(self.unreadable.orderBy("relative_path").first().error)
+        return self.lines
+
+
 class Stage(Protocol):
     """Staged files, as real files in a landing folder or as archived tables."""
 
     def listing(self) -> DataFrame:
         """One row of ``LISTING_SCHEMA`` per file."""
 
-    def lines_of(self, files: Stored) -> DataFrame:
-        """The lines of some rows of the listing, as ``LINES_SCHEMA``. Others may be included where that is cheaper."""
+    def read(self, files: Stored, headers_only: bool = False) -> Reading:
+        """The lines, or just the headers, of some listed files. Other lines may come along where that is cheaper."""

@@ -1,25 +1,24 @@
 """Write text files under names of the caller's choosing, which Spark's own writers cannot do.
 
 Lines are packed into blocks, and compressed, by all tasks. A file is then only strung together from its blocks, which
-for gzip gives a valid archive. Tasks write through Arrow's file systems: local or mounted, HDFS, S3 and GCS.
-
-The task functions are closures, which are shipped by value, so executors need not have this package installed.
+for gzip gives a valid archive.
 """
 
+import codecs
 import gzip
-import posixpath
-import uuid
+import zlib
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from functools import partial
+from itertools import chain, groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapedeck.operators.records import PATH
+from tapedeck.shipping import ship_library
+from tapedeck.sources.folders import Folder
 
 # So many lines make a block that compresses well and is still small.
 LINES_PER_BLOCK = 8192
@@ -35,7 +34,11 @@ def pack_blocks(lines: DataFrame, keys: Sequence[str], order_by: Sequence[str],
             packed = [gzip.compress(content, GZIP_LEVEL, mtime=0) if wanted else content for content, wanted in blocks]
             yield batch.set_column(0, "content", pa.array(packed, batch["content"].type))
 
-    one_line = F.expr(r"IF(contains(line_text, '\n'), raise_error('A line holds a line feed'), line_text) AS line_text")
+    # Readers take one carriage return before a line feed as part of the line's end, so a final one is doubled.
+    one_line = F.expr(
+        r"""CASE WHEN contains(line_text, '\n') THEN raise_error('A line holds a line feed')
+                 WHEN endswith(line_text, '\r') THEN concat(line_text, '\r') ELSE line_text END AS line_text"""
+    )
     texts = F.sort_array(F.collect_list(F.struct(*order_by, one_line)))["line_text"]
     content = F.concat(F.array_join(texts, "\n"), F.lit("\n")).cast("binary")
     plain = lines.groupBy(*keys).agg(content.alias("content")).select("content", compress.alias("compress"), *keys)
@@ -46,26 +49,27 @@ def write_files(blocks: DataFrame, root: str) -> None:
     """Write each ``relative_path`` below the qualified folder ``root`` from its ``content`` in ``block`` order.
 
     A file appears only when it is whole and one that exists is left alone, so a task can be retried. A null block
-    stands for one empty line.
+    stands for a file without lines.
     """
-    uri = quote(root.replace("s3a://", "s3://", 1), safe=":/@")
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        for path, pieces in groupby(rows, itemgetter(0)):
-            if {"", ".", ".."} & set(path.split("/")):
-                raise ValueError(f"Not a path inside the folder: {path!r}")
-            if file_system.get_file_info(f"{base}/{path}").is_file:
-                continue
-            folder = posixpath.dirname(f"{base}/{path}")
-            draft = f"{folder}/.{uuid.uuid4().hex}"
-            file_system.create_dir(folder)
-            with file_system.open_output_stream(draft, compression=None) as out:
-                for _, content in pieces:
-                    out.write(content or (gzip.compress(b"\n") if path.endswith(".gz") else b"\n"))
-            file_system.move(draft, f"{base}/{path}")
-        yield from ()
-
+    ship_library(blocks.sparkSession)
     ordered = blocks.repartition(PATH).sortWithinPartitions(PATH, "block").select(PATH, "content")
-    ordered.mapInArrow(write, "unused int").write.format("noop").mode("append").save()
+    ordered.mapInArrow(partial(_write, root), "unused int").write.format("noop").mode("append").save()
+
+
+def _write(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folder = Folder(root)
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    for path, blocks in groupby(rows, itemgetter(0)):
+        if not folder.has(path):
+            contents = (content for _, content in blocks)
+            folder.write(path, chain([_opening(next(contents), path.endswith(".gz"))], contents))
+    yield from ()
+
+
+def _opening(block: bytes | None, compressed: bool) -> bytes:
+    """A file's first block. Readers skip one byte order mark, so a text that begins with one gets another."""
+    encode = partial(gzip.compress, mtime=0) if compressed else bytes
+    if block is None:
+        return encode(b"")
+    head = zlib.decompressobj(wbits=31).decompress(block, len(codecs.BOM_UTF8)) if compressed else block
+    return encode(codecs.BOM_UTF8) + block if head.startswith(codecs.BOM_UTF8) else block

@@ -47,10 +47,10 @@ class Warehouse:
         return KeyedTable(self.spark, f"{self.root}/{name}", keys, schema)
 
     def register_views(self) -> None:
-        """Offer every table that has been written to Spark SQL, under its name."""
+        """Offer every table that has been written to Spark SQL, as a view of its name that follows it."""
         for versions in Location(self.spark, f"{self.root}/*/_versions").matches():
             path = versions.removesuffix("/_versions")
-            open_table(self.spark, path).read().createOrReplaceTempView(path.rpartition("/")[2])
+            open_table(self.spark, path).register_view(path.rpartition("/")[2])
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: beside the tables that it feeds, so that they cannot drift apart."""

@@ -1,5 +1,9 @@
 """The few file operations that Spark has no API for, on any file system that it can read."""
 
+import os
+import uuid
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 
@@ -15,9 +19,12 @@ class Location:
         """The absolute path with its scheme, as Spark reports the paths of files."""
         return self._fs.makeQualified(self._path).toString()
 
-    def count_matches(self) -> int:
-        """How many files match the path, read as a glob."""
-        return len(self._fs.globStatus(self._path) or ())
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def matches(self) -> list[str]:
         """The qualified paths that match the path, read as a glob."""
@@ -45,13 +52,33 @@ class Location:
         finally:
             stream.close()
 
+    def claim(self, content: bytes) -> None:
+        """Create the file in one step, so that nobody sees it unfinished and only one of several writers succeeds.
+
+        Raises:
+            FileExistsError: For the others.
+        """
+        suffix, uri = f".{uuid.uuid4().hex}.draft", self._fs.makeQualified(self._path).toUri()
+        if uri.getScheme() != "file":
+            remote_draft = Location(self._spark, self.qualified() + suffix)
+            remote_draft.write_bytes(content)
+            remote_draft.rename(self.qualified())
+            return
+        # A local rename replaces its target, but making a second link to a file never does.
+        draft = Path(uri.getPath() + suffix)
+        draft.parent.mkdir(parents=True, exist_ok=True)
+        draft.write_bytes(content)
+        try:
+            os.link(draft, uri.getPath())
+        finally:
+            draft.unlink()
+
     def rename(self, target: str) -> None:
         """Give the file or folder a path that is not taken yet."""
         destination = Location(self._spark, target)._path
-        if self._fs.exists(destination):
-            raise FileExistsError(target)
-        if not self._fs.rename(self._path, destination):
-            raise OSError(f"Could not rename {self._path.toString()} to {target}")
+        if self._fs.exists(destination) or not self._fs.rename(self._path, destination):
+            error = FileExistsError if self._fs.exists(destination) else OSError
+            raise error(f"Could not rename {self._path.toString()} to {target}")
 
     def make_temporary_folder(self) -> "TemporaryFolder":
         """Create the folder, which must not exist, and have it removed when Spark exits at the latest."""
@@ -63,7 +90,7 @@ class Location:
 
 
 class TemporaryFolder:
-    """A folder that this process created, and the only kind of path that the library ever removes."""
+    """A folder that this process created, and the only kind of folder that the library ever removes."""
 
     def __init__(self, location: Location) -> None:
         self._location = location

@@ -6,11 +6,14 @@ lists the table's parts is published. Nothing is ever deleted.
 """
 
 import json
+import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +24,15 @@ from tapedeck.storage.files import Location
 from tapedeck.storage.scratch import Stored, write_measured
 
 Notes = Mapping[str, Any]
+Derive = Callable[[DataFrame], DataFrame]
+
+# SQL that names the Parquet file of a row. The table's own files are named without its path, so that it can be moved.
+_FILE = "regexp_replace(_metadata.file_path, '^.*/(part-[0-9a-f]{32}/[^/]+)$', '$1')"
+_DELETED = "_deleted"
+
+# For each session, the names of the views that follow a table, with its path and what they make of its rows.
+_views: WeakKeyDictionary[SparkSession, dict[str, tuple[str, Derive]]] = WeakKeyDictionary()
+_refreshing = threading.Lock()
 
 
 class ConcurrentChange(RuntimeError):
@@ -29,28 +41,37 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``notes`` let a writer record its progress in the same step as its rows."""
+    """One state of a table.
+
+    Attributes:
+        notes: Let a writer record its progress in the same step as its rows.
+        retired: Files inside the parts that no longer count, because they were rewritten.
+    """
 
     number: int = 0
     schema: dict[str, Any] | None = None
     parts: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
     keys: list[str] = field(default_factory=list)
+    retired: list[str] = field(default_factory=list)
 
 
 class Table:
     """The table at ``path``. It has the DDL ``schema`` until rows bring further columns."""
 
+    MAX_PARTS = 64
+
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
         self.spark = spark
         self.path = path
         self.keys: list[str] = []
         self._declared = schema
+        self._newest_seen = 0
 
     def version(self, number: int | None = None) -> Version:
         """The current state, or an earlier one. Version 0 is the empty table."""
         if number is None:
-            number = Location(self.spark, f"{self.path}/_versions/*.json").count_matches()
+            number = self._newest_number()
         if number == 0:
             return Version()
         return Version(**json.loads(Location(self.spark, self._version_path(number)).read_text()))
@@ -68,6 +89,17 @@ class Table:
         """The rows of some parts, published or not."""
         return self._scan(self.version(), parts)
 
+    def read_with_files(self) -> DataFrame:
+        """The table's rows with the ``_file`` that holds each. A filter on that column skips the other files."""
+        state = self.version()
+        return self._scan(state, state.parts).withColumn("_file", F.expr(_FILE if state.parts else "''"))
+
+    def register_view(self, name: str, derive: Derive = lambda rows: rows) -> None:
+        """Offer the rows, or what ``derive`` makes of them, to SQL. The view follows every change by this session."""
+        with _refreshing:
+            _views.setdefault(self.spark, {})[name] = self.path, derive
+        self._refresh_views()
+
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's columns."""
         return self.read_parts([])
@@ -88,22 +120,33 @@ class Table:
         columns: StructType | None = None,
         notes: Notes | None = None,
         based_on: int | None = None,
+        retire: Sequence[str] = (),
     ) -> None:
-        """In one step add and drop parts, widen the schema to hold ``columns`` and update the notes.
+        """In one step add and drop parts, retire files, widen the schema to hold ``columns`` and update the notes.
 
         Raises:
             ConcurrentChange: If the change was worked out from version ``based_on`` and that is no longer the newest.
+                Without ``based_on``, the change is made on top of whatever other writers publish meanwhile.
         """
-        state = self.version()
-        if based_on not in (None, state.number):
-            raise ConcurrentChange(f"Another run changed {self.path} after version {based_on}")
-        schema = self._schema(state)
-        widened = StructType([*schema, *(column for column in columns or () if column.name not in schema.names)])
-        parts = [part for part in state.parts if part not in drop] + [self.part_name(path) for path in add]
-        following = Version(state.number + 1, widened.jsonValue(), parts, {**state.notes, **(notes or {})}, self.keys)
-        draft = Location(self.spark, f"{self.path}/_versions/{uuid.uuid4().hex}.draft")
-        draft.write_bytes(json.dumps(asdict(following)).encode())
-        draft.rename(self._version_path(following.number))
+        while True:
+            state = self.version()
+            if based_on not in (None, state.number):
+                raise ConcurrentChange(f"Another run changed {self.path} after version {based_on}")
+            schema = self._schema(state)
+            widened = StructType([*schema, *(column for column in columns or () if column.name not in schema.names)])
+            kept = [part for part in state.parts if part not in drop]
+            following = Version(
+                number=state.number + 1,
+                schema=widened.jsonValue(),
+                parts=kept + [self.part_name(path) for path in add],
+                notes={**state.notes, **(notes or {})},
+                keys=self.keys,
+                retired=[*state.retired, *retire] if kept else [],
+            )
+            with suppress(FileExistsError):
+                Location(self.spark, self._version_path(following.number)).claim(json.dumps(asdict(following)).encode())
+                break
+        self._refresh_views()
 
     def append(
         self, rows: DataFrame, notes: Notes | None = None, based_on: int | None = None, **metrics: Column
@@ -128,10 +171,46 @@ class Table:
         """Rewrite the table as one part with files of an even size."""
         self.replace(self.read().hint("rebalance"))
 
+    def fold(self) -> None:
+        """If there are more than ``MAX_PARTS`` parts, rewrite the smaller half as one. Other writers go first."""
+        state = self.version()
+        if len(state.parts) > self.MAX_PARTS:
+            parts, rows = self._foldable(state)
+            with suppress(ConcurrentChange):
+                self.publish(filled(self.write(rows.hint("rebalance"))), parts, based_on=state.number)
+
     def part_name(self, path: str) -> str:
         """How versions list a part: relative to the table if it lies inside, so that the table can be moved."""
         return path.removeprefix(f"{self.path}/")
 
+    def _part_path(self, part: str) -> str:
+        return part if "/" in part else f"{self.path}/{part}"
+
+    def _part_bytes(self, part: str) -> int:
+        return Location(self.spark, self._part_path(part)).size()
+
+    def _foldable(self, state: Version) -> tuple[list[str], DataFrame]:
+        """Some parts, and the rows that can stand in for them."""
+        smaller = sorted(state.parts, key=self._part_bytes)[: len(state.parts) // 2 + 1]
+        return smaller, self._scan(state, smaller)
+
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so probing from the last one seen finds the newest without a listing."""
+        number, step = self._newest_seen, 1
+        while step:
+            if Location(self.spark, self._version_path(number + step)).exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        self._newest_seen = number
+        return number
+
+    def _refresh_views(self) -> None:
+        with _refreshing:
+            for name, (path, derive) in _views.get(self.spark, {}).items():
+                if path == self.path:
+                    derive(self.read()).createOrReplaceTempView(name)
+
     def _version_path(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 
@@ -146,15 +225,16 @@ class Table:
             raise FileNotFoundError(f"Nothing has been written to the table at {self.path}")
         if not parts:
             return small_frame(self.spark, [], schema)
-        paths = [part if "/" in part else f"{self.path}/{part}" for part in parts]
-        return self.spark.read.schema(schema).parquet(*paths)
+        rows = self.spark.read.schema(schema).parquet(*map(self._part_path, parts))
+        return rows.where(~F.expr(_FILE).isin(state.retired)) if state.retired else rows
 
 
 class KeyedTable(Table):
     """A table with one row per key.
 
     An upsert writes only the changed rows and reading lets later parts override earlier ones, so a small batch does
-    not rewrite a large table. Every ``MAX_PARTS`` upserts the parts are folded into one.
+    not rewrite a large table. Every ``MAX_PARTS`` upserts the changes are folded into one part, and into the first part
+    only once they have grown to a quarter of its size.
     """
 
     MAX_PARTS = 16
@@ -165,21 +245,34 @@ class KeyedTable(Table):
 
     def read(self, version: int | None = None) -> DataFrame:
         state = self.version(version)
-        base = self._scan(state, state.parts[:1])
-        if len(state.parts) <= 1:
-            return base
-        changes = self._latest_changes(state)
-        changed_keys = self._scan(state, state.parts[1:]).select(self.keys)
-        same_key = [base[key].eqNullSafe(changed_keys[key]) for key in self.keys]
-        return base.join(changed_keys, same_key, "left_anti").unionByName(changes)
-
-    def upsert(self, rows: DataFrame, based_on: int | None = None, **metrics: Column) -> Stored:
-        """Insert or replace ``rows``, which must be unique by key."""
-        part = self.append(rows, based_on=based_on, **metrics)
-        if len(self.version().parts) > self.MAX_PARTS:
-            self.compact()
+        rows = self._scan(state, state.parts[:1])
+        if len(state.parts) > 1:
+            changed_keys = self._scan(state, state.parts[1:]).select(self.keys)
+            same_key = [rows[key].eqNullSafe(changed_keys[key]) for key in self.keys]
+            rows = rows.join(changed_keys, same_key, "left_anti").unionByName(self._latest_changes(state))
+        return rows.where(F.isnull(_DELETED)).drop(_DELETED) if _DELETED in rows.columns else rows
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        based_on: int | None = None,
+        deleted: DataFrame | None = None,
+        notes: Notes | None = None,
+        **metrics: Column,
+    ) -> Stored:
+        """Insert or replace ``rows``, and delete the keys in ``deleted``. No key may occur twice among them."""
+        if deleted is not None:
+            rows = rows.unionByName(deleted.select(*self.keys, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
+        part = self.append(rows, notes, based_on, **metrics)
+        self.fold()
         return part
 
+    def _foldable(self, state: Version) -> tuple[list[str], DataFrame]:
+        first, *changes = state.parts
+        if 4 * sum(map(self._part_bytes, changes)) < self._part_bytes(first):
+            return changes, self._latest_changes(state)
+        return state.parts, self.read(state.number)
+
     def _latest_changes(self, state: Version) -> DataFrame:
         parts = [self._scan(state, [part]) for part in state.parts[1:]]
         if len(parts) == 1:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapedeck.session import is_local, shuffle_partitions, using_setting
@@ -25,6 +25,12 @@ def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object]) ->
     return stream.writeStream.foreachBatch(scoped)
 
 
+def each_trigger(spark: SparkSession, handle: Callable[[int], object]) -> DataStreamWriter:
+    """A writer that calls ``handle`` with a batch id at every trigger, for jobs that look for new input themselves."""
+    triggers = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return each_batch(triggers, lambda _, batch_id: handle(batch_id))
+
+
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
     """Start the stream called ``name``, or resume it where it stopped."""
     writer = writer.option("checkpointLocation", warehouse.checkpoint(name))
@@ -68,3 +74,4 @@ def append_once(table: Table, rows: DataFrame, stream: str, batch_id: int) -> No
     """Append a batch's rows together with its id, unless the table has that batch already."""
     if not has_batch(table, stream, batch_id):
         table.append(rows, {stream: batch_id})
+        table.fold()

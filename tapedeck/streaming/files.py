@@ -1,17 +1,26 @@
-"""Streams of arriving files."""
+"""Streams of arriving files.
+
+Spark's file stream would overlook empty files and some names, and keeps every path that it has seen in one process. So
+at each trigger tasks list the folder, and a table tells which files are new.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tapedeck.operators.discovery import new_files
 from tapedeck.operators.gate import header_alerts
+from tapedeck.operators.records import PATH
 from tapedeck.plans.ingest import ingest
+from tapedeck.plans.loads import discover
 from tapedeck.policy import LoadPolicy, Memory
 from tapedeck.sources.landing import LandingFolder
 from tapedeck.sources.stage import Stage
 from tapedeck.sources.warehouse import Warehouse
 from tapedeck.storage.scratch import store
 from tapedeck.storage.tables import Table
-from tapedeck.streaming.batches import append_once, each_batch, start
+from tapedeck.streaming.batches import append_once, each_batch, each_trigger, start
 
 # A replayed batch finds its files among the results, and a file that the ledger knows is recorded as skipped.
 ON_ARRIVAL = LoadPolicy(remember=(Memory.RESULTS,))
@@ -31,10 +40,15 @@ def ingest_on_arrival(
     batch is tried again; a corrupt file can be replaced or withdrawn before that.
     """
 
-    def load(files: DataFrame, _: int) -> None:
-        ingest(landing, warehouse, policy, files=files).raise_for_error()
+    def load(_: int) -> None:
+        judged_once = replace(policy, remember=tuple({*policy.remember, Memory.RESULTS}))
+        arrivals = store(discover(landing.listing(), warehouse, judged_once).drop("loaded_before"))
+        if arrivals.row_count:
+            ingest(landing, warehouse, judged_once, files=arrivals.rows).raise_for_error()
+            for table in (warehouse.bronze, warehouse.ledger, warehouse.file_results, warehouse.audit_events):
+                table.fold()
 
-    return start(each_batch(landing.arrivals(), load), warehouse, "ingest_on_arrival", every)
+    return start(each_trigger(warehouse.spark, load), warehouse, "ingest_on_arrival", every)
 
 
 def schema_alerts(warehouse: Warehouse) -> Table:
@@ -45,11 +59,29 @@ def alert_on_schema_drift(
     arrivals: DataFrame, stage: Stage, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append to :func:`schema_alerts` whenever a file in the streamed listing adds, lacks or moves a column."""
-    name, contract = "alert_on_schema_drift", warehouse.contract()
+    name, contract = "alert_on_schema_drift", warehouse.contract().required()
 
     def check(batch: DataFrame, batch_id: int) -> None:
         files = store(batch)
-        alerts = header_alerts(files.rows, stage.lines_of(files), contract)
+        alerts = header_alerts(files.rows, stage.read(files, headers_only=True).lines, contract)
         append_once(schema_alerts(warehouse), alerts, name, batch_id)
 
     return start(each_batch(arrivals, check), warehouse, name, every)
+
+
+def watch_headers(landing: LandingFolder, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """:func:`alert_on_schema_drift` for a landing folder. Each file is opened once, and read only up to its header."""
+    contract, alerts = warehouse.contract().required(), schema_alerts(warehouse)
+    checked = warehouse.table("checked_headers", "file_name string")
+
+    def check(_: int) -> None:
+        files = store(new_files(landing.listing(), checked.read()))
+        if files.row_count:
+            raised = header_alerts(files.rows, landing.read(files, headers_only=True).lines, contract)
+            # After a stop between the two appends, the files come again but their alerts do not.
+            alerts.append(raised.join(alerts.read().select(PATH).distinct(), PATH, "left_anti"))
+            checked.append(files.rows.selectExpr(f"{PATH} AS file_name"))
+            alerts.fold()
+            checked.fold()
+
+    return start(each_trigger(warehouse.spark, check), warehouse, "watch_headers", every)

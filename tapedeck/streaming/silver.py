@@ -3,6 +3,7 @@
 The view is not monotone: a late bad row or a moved threshold withdraws a load, and a small load can come back. A batch
 therefore updates the running counts per load and lets its own rows compete with the stored winners. Earlier rows are
 read only if some load's verdict changed, and only those of readmitted loads and of keys that lost their winner compete.
+Only new winners and withdrawals are written.
 """
 
 from functools import partial
@@ -12,21 +13,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapedeck.operators.joins import lookup_join
+from tapedeck.operators.merging import upsert_changes
 from tapedeck.operators.quality import JudgedLoads, judge_sizes, load_counts, only_loads, trusted_rows
-from tapedeck.operators.ranking import by_text, latest_per_key
-from tapedeck.operators.silver import tidy
+from tapedeck.operators.silver import best_versions
 from tapedeck.session import concurrently
 from tapedeck.sources.warehouse import Warehouse
 from tapedeck.spec import LOAD_KEY, RECORD_KEY, FeedSpec
-from tapedeck.storage.tables import Table
+from tapedeck.storage.scratch import Stored, store
+from tapedeck.storage.tables import KeyedTable
 from tapedeck.streaming.batches import append_once, each_batch, has_batch, start
 
 _STREAM = "keep_silver_current"
 _VERDICTS_SCHEMA = f"{LOAD_KEY} string, record_count bigint, bad_rows bigint, was_trusted boolean, trusted boolean"
 
 
-def silver_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("silver", warehouse.spec.schema)
+def silver_table(warehouse: Warehouse) -> KeyedTable:
+    return warehouse.keyed_table("silver", [warehouse.spec.key], warehouse.spec.schema)
 
 
 def keep_silver_current(rows: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -50,12 +52,17 @@ def refresh_silver(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> Non
     judged = loads.rows.selectExpr("*", "NOT small AND bad_rows = 0 AS trusted").drop("threshold", "small")
     written = verdicts.replace(judged, changed=F.expr("count_if(trusted <> was_trusted)"))
 
-    winners, challengers = silver.read(), batch.select(*spec.columns)
+    winners, challengers, orphans = silver.read(), batch.select(*spec.columns), None
     if written.metrics["changed"]:
-        challengers = challengers.union(_second_chances(received.read(), winners, loads, spec))
-    competing = trusted_rows(winners.union(tidy(challengers, spec)), spec, loads)
-    notes = {_STREAM: batch_id, "verdicts_version": verdicts.version().number}
-    silver.replace(latest_per_key(competing, [spec.key], by_text(spec)), notes)
+        orphans = store(only_loads(winners, loads.rejected(), loads.size_bound).select(spec.key))
+        challengers = challengers.union(_second_chances(received.read(), orphans, loads, spec))
+        winners = trusted_rows(winners, spec, loads)
+    best = best_versions(trusted_rows(challengers, spec, loads), spec)
+    changes, withdrawn = upsert_changes(best, winners, spec).drop("merge_action"), None
+    if orphans and orphans.row_count:
+        changes = store(changes).rows
+        withdrawn = orphans.rows.join(changes, spec.key, "left_anti")
+    silver.upsert(changes, deleted=withdrawn, notes={_STREAM: batch_id, "verdicts_version": verdicts.version().number})
 
 
 def _add_counts(verdicts: DataFrame, batch: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -67,11 +74,10 @@ def _add_counts(verdicts: DataFrame, batch: DataFrame, spec: FeedSpec) -> DataFr
     )
 
 
-def _second_chances(received: DataFrame, winners: DataFrame, loads: JudgedLoads, spec: FeedSpec) -> DataFrame:
+def _second_chances(received: DataFrame, orphans: Stored, loads: JudgedLoads, spec: FeedSpec) -> DataFrame:
     """The earlier rows that may win now: those of readmitted loads, and those of keys whose winner was withdrawn."""
     readmitted = loads.rows.where("NOT was_trusted AND NOT small AND bad_rows = 0")
-    orphans = only_loads(winners, loads.rejected(), loads.size_bound).select(spec.key)
     rows = received.select(*spec.columns)
     return only_loads(rows, readmitted, loads.size_bound).union(
-        lookup_join(rows, orphans, spec.key, "left_semi", spread_by=RECORD_KEY)
+        lookup_join(rows, orphans.rows, spec.key, "left_semi", size_bound=orphans.byte_count, spread_by=RECORD_KEY)
     )

@@ -7,6 +7,7 @@ import hashlib
 import json
 import random
 from datetime import UTC, datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -78,6 +79,7 @@ def write_odd_export(folder: Path, seed: int = 1) -> None:
         load_ledger=_ledger(rng, bronze),
         audit_runs=runs,
         audit_events=rng.sample(events, len(events)),
+        **_recovery(bronze, lines),
     )
 
 
@@ -188,6 +190,10 @@ def _stage(rng: random.Random, bronze: list[tuple]) -> tuple[list[tuple], list[t
         "pool1/k=v/LOAN_MONTHLY_202413.csv.gz": twin,
         "LOAN_MONTHLY_202403.csv.gz": text([NAMES, *records()]),
         "pool2/LOAN_MONTHLY_202403.csv": text([NAMES, *records()]),
+        "_pool5/.late/LOAN_MONTHLY_202403.csv.gz": text([NAMES, *records()]),
+        "pool5/_LOAN_MONTHLY_202402.csv.gz": text([NAMES, *records()]),
+        "pool5/.sent 10:30.csv": [*sound, *(line + "tail\r" for line in text([[*row[:8], None] for row in records()]))],
+        "pool5/marked.csv.gz": ["\ufeff" + "|".join(NAMES), *sound[1:]],
         "pool2/no lines.csv": [],
         "pool2/LOAN_MONTHLY_202402.csv.gz": [],
         "pool2/blank.csv.gz": ["", ""],
@@ -224,6 +230,15 @@ def _stage(rng: random.Random, bronze: list[tuple]) -> tuple[list[tuple], list[t
     return files, lines
 
 
+def _recovery(bronze: list[tuple], staged_lines: list[tuple]) -> dict[str, list[tuple]]:
+    """Most loaded files sent again, with the lines of some staged file: sound, malformed, misfitting or none."""
+    models = ["pool3/LOAN_MONTHLY_202403.csv.gz"] * 4 + ["pool3/LOAN_MONTHLY_202401.csv.gz", "pool4/narrow.csv", None]
+    names = sorted({row[1] for row in bronze})
+    pairs = zip(names, cycle(models))
+    lines = [(name, *line[1:]) for name, model in pairs for line in staged_lines if line[0] == model]
+    return {"recovery_files": [(name, 0, _time(16)) for name in names[4:]], "recovery_lines": lines}
+
+
 def _audit(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     steps = ["START", "DISCOVER", "SCHEMA_CHECK", "COPY", "COPY", "MERGE", "SYSTEM", "END", "END", "end"]
     accumulated = [None, "", "\n--a", "\n--a\n--b\n--a", "lead\n---dash\n--\n--two\nlines\n--"]

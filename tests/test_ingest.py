@@ -1,14 +1,20 @@
 """Load policies and recovery: what each leaves in the tables beside bronze."""
 
+from threading import Barrier
+
 import pytest
 
-from tapedeck import Gate, LoadPolicy, Memory, OnError, Outcome, Warehouse, ingest
+from tapedeck import Gate, LoadPolicy, Memory, OnError, Outcome, Warehouse, ingest, run_incremental
+from tapedeck.plans import loads
 from tapedeck.plans.ingest import ingest_by_delivery
 from tapedeck.plans.loads import prepare_load, publish_load
 from tapedeck.policy import INCREMENTAL, STANDARD
+from tapedeck.queries.ingestion import ingest_load_results, ingest_to_bronze
 from tapedeck.reports.runs import run_outcomes
+from tapedeck.session import concurrently
 from tapedeck.storage.tables import ConcurrentChange, Table
 from tests.builders import HEADER, Sender, line, loan, loans, monthly, rows_of
+from tests.odd_data import write_odd_export
 
 
 @pytest.fixture
@@ -53,6 +59,48 @@ def test_of_two_overlapping_loads_only_one_is_published(sender, warehouse):
     assert (warehouse.bronze.read().count(), warehouse.ledger.read().count()) == (3, 1)
 
 
+def test_runs_that_publish_together_both_end_and_store_each_record_once(spark, sender, warehouse, monkeypatch):
+    sender.send(monthly(1), loans(3))
+    both_ready = Barrier(2, timeout=120)
+
+    def publish_together(*args):
+        both_ready.wait()
+        publish_load(*args)
+
+    def run():
+        return ingest(sender.landing, Warehouse(spark, warehouse.root, warehouse.spec), INCREMENTAL)
+
+    monkeypatch.setattr(loads, "publish_load", publish_together)
+    results = concurrently(spark, run, run)
+    assert {result.outcome for result in results} == {Outcome.SUCCESS, Outcome.NO_NEW_FILES}
+    closed = warehouse.audit_runs.read().where("end_time IS NOT NULL")
+    assert rows_of(closed, "run_id") == sorted(result.run_id for result in results)
+    assert (rows_of(warehouse.bronze.read(), "file_row_number"), warehouse.ledger.read().count()) == ([1, 2, 3], 1)
+
+
+def test_a_run_that_cannot_write_its_audit_row_still_returns(sender, warehouse, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise OSError("the disk is full")
+
+    sender.send(monthly(1), loans(1))
+    monkeypatch.setattr(warehouse.audit_runs, "publish", refuse)
+    assert ingest(sender.landing, warehouse).outcome is Outcome.OTHER_ERROR
+    assert warehouse.bronze.version().number == 0
+
+
+def test_a_file_of_zero_bytes_is_rejected(sender, warehouse):
+    sender.send_bytes(monthly(1), b"")
+    assert ingest(sender.landing, warehouse).outcome is Outcome.ALL_REJECTED
+    assert rows_of(warehouse.file_results.read(), "file_name", "file_status") == [(monthly(1), "SCHEMA_REJECTED")]
+
+
+def test_real_files_and_archived_lines_load_the_same_rows(spark, tmp_path):
+    write_odd_export(tmp_path)
+    loaded = rows_of(ingest_to_bronze(spark, str(tmp_path)).groupBy("file_name").count())
+    results = ingest_load_results(spark, str(tmp_path)).where("file_status = 'LOADED'")
+    assert loaded == rows_of(results, "file_name", "rows_loaded") and ("pool5/.sent 10:30.csv", 22) in loaded
+
+
 def test_only_force_loads_a_file_again(sender, warehouse):
     sender.send(monthly(1), loans(3))
     runs = [ingest(sender.landing, warehouse, LoadPolicy(force=force)) for force in (False, False, True)]
@@ -119,3 +167,30 @@ def test_each_delivery_has_its_own_closed_run(sender, warehouse):
     logged = run_outcomes(warehouse.audit_events.read())
     assert rows_of(logged, "run_id", "outcome") == rows_of(runs, "run_id", "outcome")
     assert warehouse.ledger.read().join(runs, "run_id").count() == warehouse.bronze.read().count() == 2
+
+
+def test_a_corrupt_archive_fails_only_its_own_delivery(sender, warehouse):
+    sender.send(monthly(1), loans(2))
+    sender.send(monthly(1, "south"), loans(3))
+    # Made up for the test: an archive that was cut short.
+    sender.send_bytes(monthly(2, "south"), (sender.folder / monthly(1)).read_bytes()[:-20])
+    runs = ingest_by_delivery(sender.landing, warehouse)
+
+    assert rows_of(runs, "pool", "outcome") == [("north", "SUCCESS"), ("south", "OTHER_ERROR")]
+    assert rows_of(warehouse.bronze.read(), "file_name") == [monthly(1)] * 2
+    closed = warehouse.audit_runs.read().where("end_time IS NOT NULL")
+    quiet, failed = rows_of(closed, "exception_messages")
+    assert quiet is None and monthly(2, "south") in failed
+
+
+def test_a_runaway_header_is_rejected_alone_and_added_columns_bind_no_later_file(sender, warehouse, monkeypatch):
+    monkeypatch.setattr("tapedeck.operators.expected.MAX_COLUMNS", 12)
+    sender.send(monthly(1), [f"{line(loan('A'))}|1|2|3|4"], header=f"{HEADER}|a|b|c|null")
+    sender.send(monthly(2), [f"{line(loan('B'))}|kept"], header=f"{HEADER}|null")
+    assert ingest(sender.landing, warehouse, LoadPolicy(gate=Gate.EVOLVING)).outcome is Outcome.SUCCESS_WITH_SKIPS
+    (reason,) = rows_of(warehouse.file_results.read().where("file_status = 'SCHEMA_REJECTED'"), "first_error")
+    assert "beyond 12" in reason
+
+    sender.send(monthly(3), [loan("C")])
+    assert run_incremental(sender.landing, warehouse).outcome is Outcome.SUCCESS
+    assert rows_of(warehouse.gold.read(), "loan_id", "null") == [("B", "kept"), ("C", None)]

@@ -1,17 +1,14 @@
 """Real files: listing, numbering lines, and repacking."""
 
 import gzip
-import os
-import time
 
 import pytest
 
 from tapedeck import LandingFolder
 from tapedeck.plans import repack
 from tapedeck.session import small_frame, using_setting
-from tapedeck.sources import landing as landing_module
 from tapedeck.sources.archive import ArchivedStage
-from tapedeck.sources.stage import LINES_SCHEMA, LISTING_SCHEMA
+from tapedeck.sources.stage import LINES_SCHEMA, LISTING_SCHEMA, UnreadableFile
 from tapedeck.storage.scratch import store
 from tests.builders import HEADER, Sender, at, loans, monthly, rows_of
 
@@ -21,34 +18,54 @@ def sender(spark, tmp_path):
     return Sender(spark, tmp_path / "landing [1] 50%+")
 
 
-@pytest.mark.parametrize("named_files", [0, 100])
-def test_awkward_names_survive_listing_and_reading(sender, monkeypatch, named_files):
-    monkeypatch.setattr(landing_module, "MAX_NAMED_FILES", named_files)
-    paths = sorted(["a b/c+d 100%.csv.gz", "é/[x]{y}*?.csv", "k=v/%2B.txt", "top"])
-    for path in [*paths, "_uploading.csv", "a b/.partial"]:
+def test_awkward_names_survive_listing_and_reading(sender):
+    awkward = ["a b/c+d 100%.csv.gz", "é/[x]{y}*?.csv", "k=v/%2B.txt", "top", "_a/.b/c/d/_e", ".f", "sent 10:30.gz"]
+    for path in awkward:
         sender.send(path, [], header=path)
+    sender.send_bytes("empty.gz", b"")
     listing = store(sender.landing.listing())
-    assert rows_of(listing.rows, "relative_path") == paths
-    assert rows_of(sender.landing.lines_of(listing)) == [(path, 1, path) for path in paths]
+    assert rows_of(listing.rows, "relative_path") == sorted([*awkward, "empty.gz"])
+    assert rows_of(sender.landing.read(listing).whole()) == [(path, 1, path, 0) for path in sorted(awkward)]
 
 
-def test_many_files_are_read_without_opening_older_ones(sender, monkeypatch):
-    monkeypatch.setattr(landing_module, "MAX_NAMED_FILES", 0)
-    # Made up for the test: these bytes are not gzip.
-    sender.send_bytes("old.gz", b"not an archive")
-    os.utime(sender.folder / "old.gz", (0, time.time() - 60))
-    for path in ("wanted", "unwanted"):
-        sender.send(path, [], header=path)
-    files = store(sender.landing.listing().where("relative_path = 'wanted'"))
-    assert rows_of(sender.landing.lines_of(files), "line_text") == ["wanted"]
+def test_only_paths_declared_as_uploads_are_left_out(spark, sender):
+    for path in ("a.csv", "a.csv.part"):
+        sender.send(path, [])
+    assert rows_of(LandingFolder(spark, str(sender.folder), r"\.part$").listing(), "relative_path") == ["a.csv"]
+
+
+def test_only_wanted_files_are_opened_and_each_fault_is_its_own(sender):
+    # Made up for the test: one file is not gzip and one is cut short.
+    sender.send_bytes("corrupt.gz", b"not an archive")
+    sender.send_bytes("cut.gz", gzip.compress(b"line\n" * 999)[:-9])
+    sender.send("wanted", [], header="wanted")
+    listing = store(sender.landing.listing())
+    wanted = store(listing.rows.where("relative_path = 'wanted'"))
+    assert rows_of(sender.landing.read(wanted).whole(), "line_text") == ["wanted"]
+
+    reading = sender.landing.read(listing)
+    assert rows_of(reading.unreadable, "relative_path") == ["corrupt.gz", "cut.gz"]
+    with pytest.raises(UnreadableFile, match="corrupt.gz"):
+        reading.whole()
+
+
+def test_headers_are_read_without_the_records(sender):
+    sender.send("late.gz", ["", "first", *map(str, range(9000))], header="\n" * 3000)
+    sender.send_bytes("blank", b"\n\n")
+    headers = sender.landing.read(store(sender.landing.listing()), headers_only=True).whole()
+    assert rows_of(headers) == [("late.gz", 3003, "first", 0)]
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, sender):
+    texts = ["" if n % 7 == 1 or 2000 < n < 7000 else str(n) * (2000 if n == 99 else 1) for n in range(1, 9001)]
     for path in ("plain.csv", "packed.csv.gz"):
-        sender.send(path, map(str, range(2, 5001)), header="1")
+        sender.send(path, texts[1:], header=texts[0])
     with using_setting(spark, "spark.sql.files.maxPartitionBytes", 2000):
         lines = sender.landing.lines()
-    assert lines.count() == lines.where("string(line_number) = line_text").count() == 10_000
+    filled = [(number, text) for number, text in enumerate(texts, 1) if text]
+    assert rows_of(lines.where("line_text <> ''"), "line_number", "line_text", "file_row_number") == sorted(
+        [(*line, row_number) for row_number, line in enumerate(filled)] * 2
+    )
 
 
 def test_line_ends_and_byte_order_mark(sender):
@@ -75,6 +92,12 @@ def test_a_restored_file_is_ordinary_gzip(spark, sender):
     assert gzip.decompress((sender.folder / "p/f.gz").read_bytes()).decode() == "é\n\nlast\n"
 
 
+@pytest.mark.parametrize("path", ["_p/10:30.gz", ".f"])
+def test_restored_lines_read_back_unchanged(spark, path):
+    lines = [(1, "\ufeffmarked"), (2, "tail\r"), (3, "\r"), (4, "")]
+    assert rows_of(archive(spark, path, lines).restore().lines(), "line_number", "line_text") == lines
+
+
 @pytest.mark.parametrize(("path", "text", "error"), [("../out", "a", "inside the folder"), ("f", "a\nb", "line feed")])
 def test_restoring_refuses_what_a_folder_cannot_hold(spark, sender, path, text, error):
     with pytest.raises(Exception, match=error):
@@ -83,7 +106,6 @@ def test_restoring_refuses_what_a_folder_cannot_hold(spark, sender, path, text,
 
 def test_repacking_splits_only_months_that_exceed_the_size(spark, sender, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(repack, "LINES_PER_BLOCK", 100)
-    monkeypatch.setattr(landing_module, "MAX_NAMED_FILES", 10)
     for pool in range(40):
         sender.send(monthly(1, f"pool{pool}"), loans(100, first=100 * pool))
     sender.send(monthly(2), [*loans(3, 2), "malformed"])

@@ -6,10 +6,11 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tapedeck import LOAN_FEED, FeedSpec, Outcome, Warehouse, run_incremental, run_monthly
+from tapedeck import LOAN_FEED, FeedSpec, Outcome, Warehouse, register_clean_view, run_incremental, run_monthly
 from tapedeck.functions.rules import Amount
 from tapedeck.plans.merge import current_gold, merge_into_gold, upsert_into_gold
-from tapedeck.plans.runs import apply_logged_events
+from tapedeck.plans.runs import apply_logged_events, report_of
+from tapedeck.plans.upkeep import set_aside_unreadable_loads
 from tapedeck.reports.runs import latest_run, run_outcomes
 from tests.builders import HEADER, Sender, at, bronze_of, line, load, loan, loans, monthly, rows_of
 
@@ -57,6 +58,18 @@ def test_success_with_rejected_files(sender, warehouse):
     assert monthly(4) in row.exception_messages and "interest_rate" in row.exception_messages
     logged = run_outcomes(warehouse.audit_events.read())
     assert rows_of(logged, "outcome", "rejected_files", "rows_inserted") == [("SUCCESS_WITH_SKIPS", 2, 12)]
+    report = report_of(warehouse, result.run_id)
+    assert rows_of(report, "step_name", "file_name", "status", "column_name", "rows_loaded") == [
+        ("COPY", monthly(1), "LOADED", None, 10),
+        ("COPY", monthly(2), "LOADED", None, 12),
+        ("COPY", monthly(3), "LOADED", None, 5),
+        *(("DISCOVER", monthly(month), "NEW", None, None) for month in range(1, 6)),
+        ("END", None, "SUCCESS_WITH_SKIPS", None, None),
+        ("MERGE", None, "SUCCESS", None, 12),
+        ("SCHEMA_CHECK", monthly(4), "MISSING", "interest_rate", None),
+        ("SCHEMA_CHECK", monthly(5), "MISSING", "state", None),
+        ("SCHEMA_CHECK", monthly(5), "UNEXPECTED", "servicer_id", None),
+    ]
     assert apply_logged_events(warehouse) == 1
     assert audit_row(warehouse, result) == row
 
@@ -117,6 +130,33 @@ def test_a_merge_converts_to_golds_types_or_names_the_column(spark, warehouse):
     assert list(map(str, rows_of(warehouse.gold.read().selectExpr("sum(balance) AS total")))) == ["246913.56"]
 
 
+def test_a_strict_merge_halts_on_a_load_that_would_be_dropped_anyway(spark, warehouse):
+    faulty = load("c", [loan("A", balance="-1"), loan("B", interest_rate="n/a"), loan("C", balance=None)])
+    warehouse.bronze.append(bronze_of(spark, load("a", loans(3)), load("b", loans(3)), faulty))
+    failed = merge_into_gold(warehouse, strict=True)
+    assert (failed.outcome, failed.failed_column) == (Outcome.MERGE_FAILURE, "interest_rate")
+    assert "'n/a'" in audit_row(warehouse, failed).exception_messages and warehouse.gold.version().number == 0
+
+    assert set_aside_unreadable_loads(warehouse).count() == 1
+    assert merge_into_gold(warehouse, strict=True).gold_rows_inserted == 3
+    assert rows_of(warehouse.table("set_aside_rows").read(), "loan_id") == ["A", "B", "C"]
+
+
+def test_the_named_view_shows_new_rows_and_the_moved_threshold(spark, sender, warehouse):
+    def sources():
+        return rows_of(spark.sql("SELECT file_name, count(*) AS loans FROM loan_monthly_clean GROUP BY 1"))
+
+    register_clean_view(warehouse.bronze, LOAN_FEED)
+    assert sources() == []
+    send_sound_files(sender)
+    run_incremental(sender.landing, Warehouse(spark, warehouse.root, LOAN_FEED))
+    assert sources() == [(monthly(1), 3), (monthly(2), 9)]
+    # Loads of 10, 12 and 18 rows move the threshold to 11, which evicts the first.
+    sender.send(monthly(3), loans(18, 3, first=100))
+    run_incremental(sender.landing, warehouse)
+    assert sources() == [(monthly(2), 9), (monthly(3), 18)]
+
+
 def test_a_merge_keeps_versions_and_an_upsert_replaces_them(spark, warehouse):
     warehouse.bronze.append(bronze_of(spark, load("a", loans(2)), load("b", loans(2))))
     merge_into_gold(warehouse)

@@ -1,5 +1,6 @@
 """Tables change wholly or not at all, and scratch space is shared and cleaned up."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,6 +8,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from tapedeck.session import concurrently
+from tapedeck.storage.files import Location
 from tapedeck.storage.scratch import scratch_scope, shared_folder, store
 from tapedeck.storage.tables import KeyedTable, Table, open_table
 from tests.builders import rows_of
@@ -67,6 +70,35 @@ def test_upserts_override_and_are_folded(spark, tmp_path, monkeypatch):
         assert len(table.version().parts) <= 3
 
 
+def test_deleted_keys_stay_deleted_when_only_the_changes_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MAX_PARTS", 2)
+    table = KeyedTable(spark, str(tmp_path / "keyed"), ["id"])
+    table.upsert(spark.range(50_000).selectExpr("id", "'old' AS value"))
+    (first,) = table.version().parts
+    table.upsert(spark.sql("SELECT 0L AS id, 'new' AS value"), deleted=spark.range(1, 3, numPartitions=1))
+    table.upsert(spark.sql("SELECT 2L AS id, 'back' AS value"))
+    assert table.version().parts[0] == first and len(table.version().parts) == 2
+    assert rows_of(table.read().where("id < 4")) == [(0, "new"), (2, "back"), (3, "old")]
+
+
+def test_simultaneous_appends_all_count_and_small_parts_are_folded(spark, table, monkeypatch):
+    parts = [table.write(spark.range(n, n + 1, numPartitions=1)).path for n in range(8)]
+    concurrently(spark, *(partial(Table(spark, table.path, "id bigint").publish, [part]) for part in parts))
+    assert table.version().number == 8
+    monkeypatch.setattr(Table, "MAX_PARTS", 7)
+    table.fold()
+    assert len(table.version().parts) == 4 and rows_of(table.read()) == list(range(8))
+
+
+def test_finding_the_newest_version_does_not_grow_with_history(table, monkeypatch):
+    for _ in range(100):
+        table.publish()
+    table.version()
+    probes, exists = [], Location.exists
+    monkeypatch.setattr(Location, "exists", lambda location: probes.append(location) or exists(location))
+    assert table.version().number == 100 and len(probes) == 1
+
+
 def test_storing_measures_rows_and_lasts_for_the_scope(spark):
     with scratch_scope():
         stored = store(spark.range(10).selectExpr("id", "repeat('é', 50) AS text"), top=F.max("id"))

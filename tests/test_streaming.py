@@ -18,7 +18,7 @@ from tapedeck.sources.stage import LINES_SCHEMA
 from tapedeck.streaming import files, monitoring, records
 from tapedeck.streaming.replay import replay_table
 from tapedeck.streaming.silver import keep_silver_current, refresh_silver, silver_table
-from tests.builders import Sender, bronze_of, load, loan, loans, monthly, rows_of
+from tests.builders import HEADER, Sender, bronze_of, load, loan, loans, monthly, rows_of
 
 
 def alert_on_empty_files(arrivals, warehouse):
@@ -104,3 +104,21 @@ def test_silver_follows_withdrawals_and_readmissions(spark, warehouse):
         stored = rows_of(silver_table(warehouse).read())
         assert stored == rows_of(clean_view(bronze_of(spark, received), LOAN_FEED))
         assert {row[1] for row in stored} == sources
+
+
+def test_a_batch_writes_only_the_silver_rows_that_it_changes(spark, warehouse):
+    january, february = load("a", loans(41)), load("b", loans(41, 2))
+    refresh_silver(warehouse, bronze_of(spark, january, february[:-1]), 0)
+    before = silver_table(warehouse).version().number
+    refresh_silver(warehouse, bronze_of(spark, february[-1:]), 1)
+    assert rows_of(silver_table(warehouse).added_since(before), "loan_id") == ["L40"]
+    assert rows_of(silver_table(warehouse).read(), "file_name") == ["b"] * 41
+
+
+def test_each_file_of_a_folder_raises_its_alerts_once(spark, warehouse, tmp_path):
+    sender = Sender(spark, tmp_path / "landing")
+    for path in ("_first.gz", "second"):
+        sender.send(path, loans(2), header=f"{HEADER}|extra")
+        files.watch_headers(sender.landing, warehouse).awaitTermination()
+    alerts = rows_of(files.schema_alerts(warehouse).read(), "relative_path", "column_name", "alert")
+    assert alerts == [("_first.gz", "extra", "ADDED"), ("second", "extra", "ADDED")]

@@ -2,9 +2,16 @@
 
 import pytest
 
-from tapedeck import Outcome, ingest
+from tapedeck import LandingFolder, Outcome, ingest
 from tapedeck.plans import backfill
-from tapedeck.plans.upkeep import purge_partial_loads, quarantine_records, reload_corrected_files
+from tapedeck.plans.archiving import archive_loaded_files
+from tapedeck.plans.upkeep import (
+    owed_files,
+    purge_partial_loads,
+    quarantine_records,
+    reload_after_purge,
+    reload_corrected_files,
+)
 from tapedeck.queries.gold_sql import GOLD_BACKFILL_REPLAY
 from tapedeck.sources.dataset import Dataset
 from tests.builders import Sender, at, bronze_of, load, loan, loans, monthly, rows_of
@@ -17,8 +24,7 @@ def test_quarantine_adds_no_row_twice(spark, warehouse):
     assert [quarantine_records(warehouse).read().count() for _ in range(2)] == [2, 2]
 
 
-def test_corrections_and_purges_touch_only_their_own_parts(spark, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr("tapedeck.sources.landing.MAX_NAMED_FILES", 1)
+def test_corrections_and_purges_touch_only_their_own_parts(spark, warehouse, tmp_path):
     sender, bronze = Sender(spark, tmp_path / "landing"), warehouse.bronze
     bronze.append(bronze_of(spark, load("unconfirmed", loans(4))))
     (unconfirmed_part,) = bronze.version().parts
@@ -42,6 +48,54 @@ def test_corrections_and_purges_touch_only_their_own_parts(spark, warehouse, tmp
     assert purge_partial_loads(warehouse).count() == 0
 
 
+def test_a_correction_rewrites_one_parquet_file_of_an_adopted_table(spark, warehouse, tmp_path):
+    sender, bronze = Sender(spark, tmp_path / "landing"), warehouse.bronze
+    for month in (1, 3, 5):
+        rows = bronze_of(spark, load(monthly(month), loans(2)), load(monthly(month + 1), loans(2)))
+        rows.write.mode("append").parquet(str(tmp_path / "old export"))
+    bronze.adopt(str(tmp_path / "old export"))
+    sender.send(monthly(3), loans(1))
+    reload_corrected_files(sender.landing, warehouse, at(7))
+
+    assert rows_of(bronze.added_since(1), "file_name") == [monthly(3), monthly(4), monthly(4)]
+    expected = [monthly(month) for month in (1, 1, 2, 2, 3, 4, 4, 5, 5, 6, 6)]
+    assert rows_of(bronze.read(), "file_name") == expected and bronze.read(1).count() == 12
+    assert purge_partial_loads(warehouse).count() == 5 and rows_of(bronze.read(), "file_name") == [monthly(3)]
+
+
+def test_purged_files_are_owed_until_a_sound_copy_comes(spark, warehouse, tmp_path):
+    sender = Sender(spark, tmp_path / "recovery")
+    warehouse.bronze.append(bronze_of(spark, *(load(monthly(month), loans(1)) for month in (1, 2, 3))))
+    sender.send(monthly(1), loans(4))
+    sender.send(monthly(2), [loan("A"), "too|few"])
+    sender.send(monthly(9), loans(1))
+    assert reload_after_purge(sender.landing, warehouse).raise_for_error().bronze_rows_added == 4
+    owed = rows_of(owed_files(warehouse).read(), "file_name", "reason")
+    assert owed == [(monthly(2), "LOAD_FAILED"), (monthly(3), "ABSENT")]
+
+    sender.send(monthly(2), loans(2))
+    reload_after_purge(sender.landing, warehouse).raise_for_error()
+    assert rows_of(warehouse.bronze.read().groupBy("file_name").count()) == [(monthly(1), 4), (monthly(2), 2)]
+    assert rows_of(owed_files(warehouse).read(), "file_name") == [monthly(3)]
+
+
+def test_archived_files_keep_their_bytes_and_fail_no_later_run(spark, warehouse, tmp_path):
+    sender, archive = Sender(spark, tmp_path / "landing"), LandingFolder(spark, str(tmp_path / "archive"))
+    for month in (1, 2):
+        sender.send(monthly(month), loans(2))
+    ingest(sender.landing, warehouse).raise_for_error()
+    sent = (sender.folder / monthly(1)).read_bytes()
+    sender.send(monthly(2), loans(2)[::-1])
+    sender.send(monthly(3), loans(2))
+
+    remaining = [(monthly(2), "CONTENT_DIFFERS"), (monthly(3), "NOT_LOADED")]
+    assert rows_of(archive_loaded_files(sender.landing, warehouse, archive)) == [(monthly(1), "VERIFIED"), *remaining]
+    assert rows_of(archive_loaded_files(sender.landing, warehouse, archive)) == remaining
+    assert (tmp_path / "archive" / monthly(1)).read_bytes() == sent and warehouse.bronze.version().number == 1
+    with pytest.raises(ValueError, match="outside"):
+        archive_loaded_files(sender.landing, warehouse, LandingFolder(spark, str(sender.folder / "done")))
+
+
 def test_a_stopped_backfill_resumes_to_the_same_table(spark, tmp_path, monkeypatch):
     write_odd_export(tmp_path)
     warehouse, replay = Dataset(spark, str(tmp_path)).working_copy("bronze"), backfill.replay_merges
