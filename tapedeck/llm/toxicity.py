@@ -24,6 +24,7 @@ from tapedeck.llm.arrays import (
     chain_hashes,
     expand,
     fold_windows,
+    least_by_label,
     lists_by_owner,
     lookup,
     mix,
@@ -94,7 +95,7 @@ def train_toxicity_model(
     label_col: str = "toxic",
     max_examples: int = 20_000,
     max_bytes: int = 16 << 20,
-    sparsity: float = 0.2,
+    sparsity: float = 0.3,
     features_per_pass: int = 2048,
     passes: int = 2,
 ) -> ToxicityModel:
@@ -204,8 +205,7 @@ class _Training:
 
     # A feature's mean residual is shrunk as if it also occurred in this many explained documents.
     _SHRINKAGE = 5
-    # Each step hides this share of the sentences. Otherwise an insult that always has company would learn no weight.
-    _DROPOUT = 0.5
+    _DROPOUT = 0.75
     _LEAST_LOG_LEAK = -6.0
     _WORDS_AT_A_TIME = 1 << 15
 
@@ -238,7 +238,8 @@ class _Training:
         promise[self._active] = 0
         best = np.argsort(-promise, kind="stable")[:count]
         best = best[promise[best] > 0]
-        self._active, self._weights = np.append(self._active, best), np.append(self._weights, promise[best])
+        # The most promising start well ahead, so that a crowd of chance features cannot take their place.
+        self._active, self._weights = np.append(self._active, best), np.append(self._weights, 4 * promise[best] ** 4)
 
     def fit(self) -> None:
         """Fit the leak and the weights of the admitted features, and dismiss those that end at 0."""
@@ -246,27 +247,37 @@ class _Training:
         touched, sentences = np.unique(sentences, return_inverse=True)
         docs = self._docs[touched]
 
-        def predict(parameters: np.ndarray, shown: np.ndarray | bool) -> tuple[np.ndarray, np.ndarray]:
-            evidence = np.bincount(sentences, parameters[1:][features], len(docs))
-            hazards = np.exp(parameters[0]) + np.bincount(docs, shown * _hazard(evidence), len(self._toxic))
-            return evidence, -np.expm1(-hazards)
+        def evidence_of(parameters: np.ndarray) -> np.ndarray:
+            return np.bincount(sentences, parameters[1:][features], len(docs))
+
+        def noisy_or(parameters: np.ndarray, hazards: np.ndarray) -> np.ndarray:
+            return -np.expm1(-np.exp(parameters[0]) - np.bincount(docs, hazards, len(self._toxic)))
 
         def gradient(parameters: np.ndarray) -> np.ndarray:
-            shown = self._chance.random(len(docs)) >= self._DROPOUT
-            evidence, scores = predict(parameters, shown)
-            by_hazard = self._importance * (1 - self._toxic / scores)
+            hazards = _hazard(evidence := evidence_of(parameters))
+            shown = self._shown(docs, hazards)
+            by_hazard = self._importance * (1 - self._toxic / noisy_or(parameters, shown * hazards))
             by_evidence = shown * by_hazard[docs] / (1 + np.exp(_MIDPOINT - evidence))
             by_weight = np.bincount(features, by_evidence[sentences], len(self._active)) + self._sparsity
             return np.append(np.exp(parameters[0]) * by_hazard.sum(), by_weight)
 
         lower_bounds = np.append(self._LEAST_LOG_LEAK, np.zeros(len(self._active)))
         fitted = _descend(gradient, np.append(self._log_leak, self._weights), lower_bounds)
-        self._log_leak, self._scores, kept = fitted[0], predict(fitted, True)[1], fitted[1:] > 0
+        self._log_leak, self._scores, kept = fitted[0], noisy_or(fitted, _hazard(evidence_of(fitted))), fitted[1:] > 0
         self._active, self._weights = self._active[kept], fitted[1:][kept]
 
     def model(self) -> ToxicityModel:
         return ToxicityModel(self._hashes[self._active], self._weights, float(np.exp(self._log_leak)))
 
+    def _shown(self, docs: np.ndarray, hazards: np.ndarray) -> np.ndarray:
+        """Hide most sentences of toxic documents for one step, or an insult that always has company learns no weight.
+
+        One sentence of each, drawn by its score, always stays. Otherwise harmless words would take the blame.
+        """
+        draws = self._chance.exponential(size=len(docs)) / (1e-12 - np.expm1(-hazards))
+        lucky = self._chance.random(len(docs)) >= self._DROPOUT
+        return ~self._toxic[docs] | lucky | (draws == least_by_label(docs, draws))
+
     def _sum_by_feature(self, by_doc: np.ndarray) -> np.ndarray:
         by_word = np.bincount(self._used_words, by_doc[self._using_docs], self._vocabulary_size)
         return np.bincount(self._features, by_word[self._words], len(self._hashes))

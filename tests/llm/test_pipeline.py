@@ -13,7 +13,7 @@ PASSAGE = prose(1, 60)
 CLEAN = {n: prose(n, 200) for n in range(100, 160)} | {160: f"start {PASSAGE} end"}
 TOXIC = {n: f"{prose(n, 90)}. You zorblat. {prose(n + 500, 90)}" for n in range(200, 230)}
 COPIES = {300: CLEAN[100], 301: edited(CLEAN[101], 1, 2), 302: CLEAN[102].replace("w", "W")}
-QUOTING = {400: f"own words;{PASSAGE};more of them"}
+QUOTING = {400: f"{prose(2, 99)};{PASSAGE};more"}
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +38,7 @@ def test_planted_cases(spark, folder):
     assert harmless.dtypes == distinct.dtypes == trimmed.dtypes == documents.dtypes
     assert dict(rows_of(harmless, "doc_id", "text")) == CLEAN | COPIES | QUOTING
     assert dict(rows_of(distinct, "doc_id", "text")) == CLEAN | QUOTING
-    assert dict(rows_of(trimmed, "doc_id", "text")) == CLEAN | {400: "own words;;more of them"}
+    assert dict(rows_of(trimmed, "doc_id", "text")) == CLEAN | {400: f"{prose(2, 99)};;more"}
     assert trimmed.where("n_chars != length(text)").count() == 0
 
     totals = rows_of(packed.groupBy("doc_id", "doc_tokens").agg(F.sum("length").alias("packed")))
