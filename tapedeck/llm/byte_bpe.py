@@ -23,6 +23,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tapedeck.llm.arrays import offsets_of
 from tapedeck.llm.execution import map_batches
@@ -30,6 +32,10 @@ from tapedeck.llm.execution import map_batches
 # The usual split of byte-level vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Characters too new for Arrow's tables. The regex module already takes some for letters that tokenizer libraries do
+# not, so the rare texts with one are split by the slower engine of such a library.
+_RECENT_CHARACTER = r"[^\p{L}\p{N}\p{M}\p{P}\p{S}\p{Z}\p{Cc}\p{Cf}\p{Co}]"
+
 _NO_TOKEN = -1
 _MEMO_ENTRIES = 600_000
 _LONGEST_MEMOISED_PIECE = 64
@@ -64,8 +70,8 @@ class ByteBpe:
 
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         """:meth:`encode` inside a task."""
-        encoder = _load(self)
-        encoded = [encoder.encode_text(text or "") for text in texts.to_pylist()]
+        recent = pc.match_substring_regex(texts, _RECENT_CHARACTER).to_pylist()
+        encoded = list(map(_load(self).encode_text, texts.fill_null("").to_pylist(), recent))
         offsets = offsets_of(np.array([len(ids) for ids in encoded], np.int64)) // 4
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.frombuffer(b"".join(encoded), np.int32))
 
@@ -112,12 +118,15 @@ class _Encoder:
         self._automaton.make_automaton()
         self._lengths = [len(token) for token in self._tokens]
         self._split = regex.compile(pattern).findall
+        self._slow_split = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
         self._compatible = _Memo(self._survive_merging)
         self._pieces = _Memo(self._encode_piece, lambda piece: len(piece) <= _LONGEST_MEMOISED_PIECE)
         self.token_bytes = pa.array([token.encode("latin-1") or None for token in self._tokens], pa.binary())
 
-    def encode_text(self, text: str) -> bytes:
+    def encode_text(self, text: str, has_recent_character: bool) -> bytes:
         """The ids of a text, as 32-bit integers."""
+        if has_recent_character:
+            return b"".join(self._pieces[piece] for piece, _ in self._slow_split(text))
         return b"".join(map(self._pieces.__getitem__, self._split(text, concurrent=False)))
 
     def _encode_piece(self, piece: str) -> bytes:

@@ -1,42 +1,18 @@
-"""How the operators run on Spark: shipping code, batching Python calls and writing intermediate tables."""
+"""How the operators run on Spark: batching Python calls and writing intermediate tables."""
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable
-from pathlib import Path
-from weakref import WeakSet
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapedeck.llm.arrays import slices_by_size
 from tapedeck.session import using_setting
-from tapedeck.storage.files import Location
-from tapedeck.storage.scratch import Stored, scratch_folder, shared_folder, write_measured
+from tapedeck.shipping import ship_library
+from tapedeck.storage.scratch import Stored, scratch_folder, write_measured
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_shipped_to: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in tasks, whether or not it is installed on the executors."""
-    package = Path(__file__).parents[1]
-    if spark.sparkContext in _shipped_to or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.write(module, module.relative_to(package.parent))
-    # Executors that join later fetch the archive too, so it must outlive every scratch scope.
-    folder = Location(spark, f"{shared_folder(spark)}/tapedeck-code-{uuid.uuid4().hex}").make_temporary_folder()
-    path = f"{folder.path}/tapedeck-{uuid.uuid4().hex}.zip"
-    Location(spark, path).write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _shipped_to.add(spark.sparkContext)
 
 
 def map_batches(

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapedeck.llm.arrays import binary_array, offsets_of, owners_of, slices_by_size
-from tapedeck.llm.execution import column, ship_library
+from tapedeck.llm.execution import column
 from tapedeck.llm.ranks import rank_in_groups
 from tapedeck.llm.tokenizing import load_tokenizer
+from tapedeck.shipping import ship_library
 
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
 _BATCH_BYTES = 6 << 20

@@ -51,6 +51,11 @@ def test_any_vocabulary_even_with_tokens_that_no_merge_reaches(tokens, text):
     assert ids_of(invented, text) == merging_encoder(invented)(text)
 
 
+def test_letters_newer_than_the_vocabulary_split_as_they_did(vocabulary, expected_ids):
+    text = "".join(f" a{chr(code)}'s 1{chr(code)}." for code in (0x88F, 0x1C89, 0x11DE0, 0x323B0, 0x10FFFF))
+    assert ids_of(vocabulary, text) == expected_ids(text)
+
+
 def test_one_huge_word_takes_linear_time(vocabulary, expected_ids):
     assert ids_of(vocabulary, "aab" * 3000) == expected_ids("aab" * 3000)
     began = time.process_time()
