@@ -250,10 +250,14 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verify_tiles(rows: pa.RecordBatch, rule: PartitionFilter) -> pa.RecordBatch:
-    """Compare each row with those listed under its probes, unless they are connected already."""
+    """Compare each row with those listed under its probes, unless they are connected already.
+
+    The links depend only on each tile's content, so those of a repeated task fit with those that were passed on before.
+    """
     sets = ShingleSets.exact(rows["text"], rule.width)
     sizes, components = sets.sizes, rows["component"].to_numpy()
-    groups, is_own = label(components).copy(), np.zeros(sets.values.max() + 1, bool)
+    groups = label(np.column_stack([rows["tile"].to_numpy(), components]).view("V16").ravel()).copy()
+    is_own = np.zeros(sets.values.max() + 1, bool)
 
     def connect(row: int, others: np.ndarray) -> None:
         others = others[groups[others] != groups[row]]
