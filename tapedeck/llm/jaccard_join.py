@@ -151,8 +151,8 @@ def _link(nodes: DataFrame, rule: PartitionFilter, tile_shingles: int) -> DataFr
 def _neighbourhoods(nodes: DataFrame, tile_shingles: int) -> DataFrame:
     """One row per ``hub`` and ``node``, with the node's signatures there and its ``share`` of a tile's side.
 
-    A signature's hub is the least ``rank`` among the nodes listed under it. Typical nodes rank first, so the original
-    of many edited copies gathers them all.
+    A signature's hub is the least ``rank`` among the nodes listed under it. Typical nodes rank first, and a hub hands
+    its signatures on to the hub under which it has most of its own, so the original of many copies gathers them all.
     """
     rank = F.expr("shiftleft(least(oddity, 16383L), 48) + shiftrightunsigned(xxhash64(node), 16)")
     postings = nodes.select(
@@ -166,15 +166,18 @@ def _neighbourhoods(nodes: DataFrame, tile_shingles: int) -> DataFrame:
         F.expr("any(is_probe) AND min(node) < max(node) AS has_pairs"),
     )
     hubs = materialize(lists.where("has_pairs AND hub IS NOT NULL").select("signature", "hub")).rows
-    members = (
-        postings.join(hubs, "signature")
-        .groupBy("hub", "node")
-        .agg(
-            F.expr("collect_list(if(is_probe, signature, NULL)) AS probes"),
-            F.expr("collect_list(if(is_probe, NULL, signature)) AS listed"),
-            F.expr("any(rank = hub) AS is_hub"),
-            F.least((F.max("n_shingles") + _NODE_OVERHEAD) / tile_shingles, F.lit(0.5)).alias("share"),
-        )
+    memberships = postings.join(hubs, "signature").groupBy("hub", "node", "rank", "n_shingles").agg(
+        F.expr("collect_list(if(is_probe, signature, NULL)) AS probes"),
+        F.expr("collect_list(if(is_probe, NULL, signature)) AS listed"),
+    )
+    memberships = materialize(memberships).rows
+    homes = memberships.groupBy("rank").agg(F.expr("max(struct(size(probes) + size(listed), hub)).hub AS home"))
+    merged = memberships.join(materialize(homes).rows.withColumnRenamed("rank", "hub"), "hub")
+    members = merged.groupBy(F.col("home").alias("hub"), "node").agg(
+        F.expr("flatten(collect_list(probes)) AS probes"),
+        F.expr("flatten(collect_list(listed)) AS listed"),
+        F.expr("any(rank = home) AS is_hub"),
+        F.least((F.max("n_shingles") + _NODE_OVERHEAD) / tile_shingles, F.lit(0.5)).alias("share"),
     )
     return materialize(members).rows
 
