@@ -218,11 +218,13 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _verify(members: DataFrame, grids: DataFrame, nodes: DataFrame, rule: PartitionFilter) -> DataFrame:
     """Send each member's text along its row and its column of tiles, and link the components found similar there."""
+    # Near copies compress so well that Spark might broadcast them on the strength of their size on disk.
+    texts = nodes.select("node", "n_shingles", "text").hint("merge")
     placed = (
         members.join(grids, "hub")
         .withColumn("row", F.expr("pmod(xxhash64(node), height)"))
         .withColumn("col", F.expr("if(is_hub, 0, pmod(xxhash64(node, hub), width))"))
-        .join(nodes.select("node", "n_shingles", "text"), "node")
+        .join(texts, "node")
     )
     along_row = "if(size(probes) > 0, sequence(row * width, row * width + columns_used - 1), array())"
     down_column = "if(size(listed) > 0 AND col < columns_used, sequence(col, height * width - 1, width), array())"

@@ -13,12 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapedeck.llm.arrays import binary_array, expand, list_values, raw_bytes
 from tapedeck.llm.execution import column, map_batches, materialize
-from tapedeck.session import shuffle_partitions
+from tapedeck.session import shuffle_partitions, small_frame
 
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
@@ -107,6 +107,18 @@ class BitIndex:
         rows = usable.rows.withColumn("encoded", encoded).select("id", "vector", "encoded.*")
         return cls(rows, usable.row_count, quantizer)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "BitIndex":
+        rows = spark.read.parquet(f"{path}/rows")
+        return cls(rows, rows.count(), Quantizer(*map(np.array, spark.read.parquet(f"{path}/quantizer").first())))
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, so that later searches need not encode the vectors again."""
+        self.rows.write.parquet(f"{path}/rows")
+        row = self.quantizer.centre.tolist(), self.quantizer.rotation.tolist()
+        quantizer = small_frame(self.rows.sparkSession, [row], "centre array<double>, rotation array<array<double>>")
+        quantizer.write.parquet(f"{path}/quantizer")
+
     def search(
         self,
         queries: DataFrame,

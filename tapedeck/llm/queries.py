@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tapedeck.llm.arrays import list_values, offsets_of, raw_bytes
 from tapedeck.llm.byte_bpe import ByteBpe
@@ -29,8 +30,15 @@ from tapedeck.llm.substring_dedup import remove_repeated_windows
 from tapedeck.llm.suffix_dedup import remove_repeated_bytes
 from tapedeck.llm.toxicity import ToxicityModel, train_toxicity_model
 
-_CONVERSATION_DIGESTS = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_CONVERSATION_DIGESTS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
 )
 
 
@@ -60,7 +68,7 @@ def conversation_digests(records: DataFrame) -> DataFrame:
         template.masked_text("formatted", "loss_spans").alias("masked"),
         F.length("formatted").alias("formatted_chars"),
     )
-    return read_back.mapInArrow(_digest_conversations, _CONVERSATION_DIGESTS)
+    return read_back.mapInArrow(_digest_conversations, from_arrow_schema(_CONVERSATION_DIGESTS))
 
 
 def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +189,7 @@ def _sha256(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in batch.to_pylist())
     for some in batched((_digest_conversation(*group) for group in groupby(rows, itemgetter("conv_id"))), 4096):
-        yield pa.RecordBatch.from_pylist(list(some))
+        yield pa.RecordBatch.from_pylist(list(some), _CONVERSATION_DIGESTS)
 
 
 def _digest_conversation(conv_id: int, parts: Iterator[dict]) -> dict:

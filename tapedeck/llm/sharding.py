@@ -95,6 +95,16 @@ def assign_shards(
     return placed.withColumns({"shard": stretch["shard"], "slot": slot}).drop(arc, rank, name)
 
 
+def write_shards(placed: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+    """Write the result of :func:`assign_shards` to a new folder, as ``shard=<n>/part=<n>`` with one Parquet file each.
+
+    Reading a shard's parts in order gives its rows in slot order. Each part is a task's work, not each shard.
+    """
+    part = unused_name(placed, "part")
+    parted = placed.withColumn(part, F.expr(f"slot DIV {rows_per_file}")).repartition("shard", part)
+    parted.sortWithinPartitions("shard", part, "slot").write.partitionBy("shard", part).parquet(path)
+
+
 def _capacities(total: int, shards: int, slack: float) -> list[int]:
     if slack:
         return [math.ceil(total * (1 + slack) / shards)] * shards

@@ -38,7 +38,7 @@ class BatchTokenizer:
     def _ids_of(self, vocabulary: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
             self._forget_words()
-        # Hashing the batch's words and scanning the remembered ones is cheaper than the other way round.
+        # Hashing the batch's words and scanning the remembered ones is cheaper than the reverse.
         wanted_as = pc.index_in(self._words, value_set=vocabulary).fill_null(-1).to_numpy()
         places = np.full(len(vocabulary), -1)
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapedeck.llm.arrays import (
@@ -55,6 +55,16 @@ class ToxicityModel:
     weights: np.ndarray
     leak: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        features, weights, leak = spark.read.parquet(path).first()
+        return cls(np.array(features, np.int64).view(np.uint64), np.array(weights, float), leak)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new Parquet folder."""
+        row = self.features.view(np.int64).tolist(), self.weights.tolist(), self.leak
+        small_frame(spark, [row], "features array<long>, weights array<double>, leak double").write.parquet(path)
+
     def score(self, docs: DataFrame, *, text_col: str = "text", report_from: float = 0.25) -> DataFrame:
         """Score every whole text, by nothing but that text.
 

@@ -50,6 +50,13 @@ def test_recall_with_unequal_norms_across_blocks(spark):
     assert recall(found, vectors, range(0, 3000, 4), 10) > 0.99
 
 
+def test_a_saved_index_finds_the_same(spark, tmp_path):
+    table = vectors_of(spark, enumerate(np.random.default_rng(4).normal(size=(200, 8)).tolist()))
+    index = BitIndex.build(table)
+    index.save(str(tmp_path))
+    assert rows_of(BitIndex.load(spark, str(tmp_path)).search(table, 3)) == rows_of(index.search(table, 3))
+
+
 def test_ties_go_to_smaller_ids(spark):
     table = vectors_of(spark, ((n, [0.1, 0.7] if n % 3 == 0 else [-0.01 * n, 0.1]) for n in range(300)))
     found = BitIndex.build(table).search(table.where("vec_id = 3"), 3, block_rows=200)

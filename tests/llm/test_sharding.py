@@ -3,11 +3,12 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tapedeck.llm import queries
-from tapedeck.llm.sharding import Ring, assign_shards
+from tapedeck.llm.sharding import Ring, assign_shards, write_shards
 from tests.builders import rows_of
 from tests.llm.corpora import assert_clashes_kept, frame, odd_documents, with_clashes
 
@@ -50,6 +51,14 @@ def test_odd_rows_and_other_columns(spark):
     assert sorted(loads(placed, 40)) == [0] * 20 + [1] * 20
 
 
+def test_written_shards_read_back_in_slot_order(spark, tmp_path):
+    write_shards(assign_shards(spark.range(75).toDF("doc_id"), 3), str(tmp_path / "shards"), rows_per_file=10)
+    for shard in range(3):
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/part=*/*.parquet"))
+        slots = [pq.read_table(file, partitioning=None)["slot"].to_pylist() for file in files]
+        assert slots == [list(range(10)), list(range(10, 20)), list(range(20, 25))]
+
+
 def test_no_rows(spark):
     assert assign_shards(frame(spark, []), 3).collect() == []
 

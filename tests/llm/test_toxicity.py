@@ -3,7 +3,7 @@
 import pytest
 
 from tapedeck.llm import queries
-from tapedeck.llm.toxicity import train_toxicity_model
+from tapedeck.llm.toxicity import ToxicityModel, train_toxicity_model
 from tapedeck.session import small_frame
 from tests.builders import rows_of
 from tests.llm.corpora import assert_clashes_kept, frame, odd_documents, prose, with_clashes
@@ -63,6 +63,12 @@ def test_odd_rows_and_other_columns(spark, model):
     assert model.score(frame(spark, [(1, None)])).first().offending_sentences == []
 
 
+def test_a_saved_model_scores_the_same(spark, examples, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    loaded = ToxicityModel.load(spark, str(tmp_path / "model"))
+    assert rows_of(loaded.score(examples[0]), "doc_id", "score") == rows_of(model.score(examples[0]), "doc_id", "score")
+
+
 def test_training_does_not_depend_on_partitions(examples):
     docs, labels = examples
     one, other = (train_toxicity_model(docs.repartition(n), labels, max_examples=90, max_bytes=20_000) for n in (1, 5))
