@@ -1,5 +1,6 @@
 """From raw documents to training sequences: drop toxic ones and near duplicates, cut repeated passages, and pack."""
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from tapedeck.llm.jaccard_join import drop_near_duplicates
 from tapedeck.llm.packing import bucket_pieces
 from tapedeck.llm.queries import fit_without_held_out, read_table, training_pieces
 from tapedeck.llm.suffix_dedup import remove_repeated_bytes
+from tapedeck.session import build_session
 from tapedeck.storage.scratch import scratch_folder, scratch_scope
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -77,3 +79,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope():
             docs = materialize(stage(spark, docs, sf_dir), folder).rows
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences, with a subfolder for each length")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.partitionBy("length").parquet(arguments.output)
