@@ -27,7 +27,7 @@ from tapedeck.sources.dataset import EXPORTED_AS, Dataset
 from tapedeck.sources.landing import LandingFolder
 from tapedeck.sources.warehouse import Warehouse
 from tapedeck.storage.tables import open_table
-from tapedeck.streaming.files import ON_ARRIVAL, ingest_on_arrival
+from tapedeck.streaming.files import ON_ARRIVAL, ingest_on_arrival, watch_headers
 
 
 class Call:
@@ -88,6 +88,11 @@ def _watch(call: Call) -> None:
     ingest_on_arrival(call.landing, call.warehouse, call.policy(ON_ARRIVAL), call.args.every).awaitTermination()
 
 
+def _alerts(call: Call) -> None:
+    """Add to schema_alerts whenever a file arrives that adds, lacks or moves a column."""
+    watch_headers(call.landing, call.warehouse, call.args.every).awaitTermination()
+
+
 def _merge(call: Call) -> RunResult:
     """Merge the clean view into gold."""
     if call.args.upsert:
@@ -189,9 +194,8 @@ def build_parser() -> argparse.ArgumentParser:
     choice = command(_ingest, "warehouse", "landing", loads=True).add_mutually_exclusive_group()
     choice.add_argument("--run-date", type=date.fromisoformat, help="load only the files named for the month before")
     choice.add_argument("--force", nargs="+", metavar="PATH", help="load only these files, even if loaded before")
-    command(_watch, "warehouse", "landing", loads=True).add_argument(
-        "--every", help="keep running and look this often, such as '5 minutes'"
-    )
+    for stream in (command(_watch, "warehouse", "landing", loads=True), command(_alerts, "warehouse", "landing")):
+        stream.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
     kind = command(_merge, "warehouse").add_mutually_exclusive_group()
     kind.add_argument("--upsert", action="store_true", help="keep one current row per loan")
     kind.add_argument("--strict", action="store_true", help="fail if any amount in bronze is no number")

@@ -1,6 +1,5 @@
 """The few file operations that Spark has no API for, on any file system that it can read."""
 
-import os
 import uuid
 from pathlib import Path
 
@@ -52,26 +51,21 @@ class Location:
         finally:
             stream.close()
 
-    def claim(self, content: bytes) -> None:
-        """Create the file in one step, so that nobody sees it unfinished and only one of several writers succeeds.
-
-        Raises:
-            FileExistsError: For the others.
-        """
+    def claim(self, content: bytes) -> bool:
+        """Create the file in one step, so that nobody sees it unfinished. False if another writer came first."""
         suffix, uri = f".{uuid.uuid4().hex}.draft", self._fs.makeQualified(self._path).toUri()
-        if uri.getScheme() != "file":
-            remote_draft = Location(self._spark, self.qualified() + suffix)
-            remote_draft.write_bytes(content)
-            remote_draft.rename(self.qualified())
-            return
-        # A local rename replaces its target, but making a second link to a file never does.
-        draft = Path(uri.getPath() + suffix)
-        draft.parent.mkdir(parents=True, exist_ok=True)
-        draft.write_bytes(content)
         try:
-            os.link(draft, uri.getPath())
-        finally:
-            draft.unlink()
+            if uri.getScheme() == "file":
+                _link_new_file(Path(uri.getPath()), suffix, content)
+            else:
+                draft = Location(self._spark, self.qualified() + suffix)
+                draft.write_bytes(content)
+                draft.rename(self.qualified())
+        except FileExistsError:
+            if self.exists():
+                return False
+            raise
+        return True
 
     def rename(self, target: str) -> None:
         """Give the file or folder a path that is not taken yet."""
@@ -89,6 +83,17 @@ class Location:
         return TemporaryFolder(self)
 
 
+def _link_new_file(target: Path, draft_suffix: str, content: bytes) -> None:
+    """A local rename replaces its target, but making a second link to a finished draft never does."""
+    draft = target.with_name(target.name + draft_suffix)
+    draft.parent.mkdir(parents=True, exist_ok=True)
+    draft.write_bytes(content)
+    try:
+        target.hardlink_to(draft)
+    finally:
+        draft.unlink()
+
+
 class TemporaryFolder:
     """A folder that this process created, and the only kind of folder that the library ever removes."""
 

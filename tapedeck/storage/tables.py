@@ -27,7 +27,8 @@ Notes = Mapping[str, Any]
 Derive = Callable[[DataFrame], DataFrame]
 
 # SQL that names the Parquet file of a row. The table's own files are named without its path, so that it can be moved.
-_FILE = "regexp_replace(_metadata.file_path, '^.*/(part-[0-9a-f]{32}/[^/]+)$', '$1')"
+_PART_AND_FILE = "substring_index(_metadata.file_path, '/', -2)"
+_FILE = f"IF(startswith({_PART_AND_FILE}, 'part-'), {_PART_AND_FILE}, _metadata.file_path)"
 _DELETED = "_deleted"
 
 # For each session, the names of the views that follow a table, with its path and what they make of its rows.
@@ -143,8 +144,7 @@ class Table:
                 keys=self.keys,
                 retired=[*state.retired, *retire] if kept else [],
             )
-            with suppress(FileExistsError):
-                Location(self.spark, self._version_path(following.number)).claim(json.dumps(asdict(following)).encode())
+            if Location(self.spark, self._version_path(following.number)).claim(json.dumps(asdict(following)).encode()):
                 break
         self._refresh_views()
 

@@ -32,6 +32,10 @@ def test_a_new_warehouse_is_run_and_queried(spark, run, tmp_path):
     assert (code, json.loads(printed)["outcome"], json.loads(printed)["gold_rows_inserted"]) == (0, "SUCCESS", 3)
     statement = "SELECT concat('rows=', count(*)) FROM bronze JOIN loan_monthly_clean USING (loan_id)"
     assert "rows=6" in run("sql", warehouse, statement)[1]
+    assert run("report", warehouse, json.loads(printed)["run_id"])[1].count("LOADED") == 2
+    assert "VERIFIED" in run("archive", warehouse, sender.folder, tmp_path / "archive")[1]
+    run("alerts", warehouse, sender.folder)
+    assert "hello" in run("sql", warehouse, "SELECT column_name FROM schema_alerts WHERE alert = 'ADDED'")[1]
 
 
 def test_an_export_becomes_a_working_warehouse(spark, run, data_root, tmp_path):
