@@ -20,6 +20,7 @@ from pyspark.sql.types import BinaryType, IntegralType, StructType
 from tapedeck.llm.arrays import offsets_of, raw_bytes
 from tapedeck.llm.execution import materialize
 from tapedeck.llm.parcels import PARCEL_SCHEMA, Parcels, pack, parcel_rows, unpack
+from tapedeck.session import shuffle_partitions
 from tapedeck.shipping import ship_library
 from tapedeck.storage.scratch import Stored
 
@@ -71,8 +72,8 @@ class Blocks:
         )
         ship_library(docs.sparkSession)
         packed = rows.mapInArrow(lambda batches: _pack_blocks(batches, block_bytes), "text_bytes long, payload binary")
-        numbered = packed.withColumn("block", F.monotonically_increasing_id())
-        stored = materialize(numbered, row_group_bytes=1 << 20, text_bytes=F.sum("text_bytes"))
+        placed = packed.withColumns({"task": F.spark_partition_id(), "turn": F.monotonically_increasing_id() % 2**33})
+        stored = materialize(placed, row_group_bytes=1 << 20, text_bytes=F.sum("text_bytes"), last_task=F.max("task"))
         return cls(stored, rows.schema.toNullable(), names, (stored.metrics["text_bytes"] or 0) // block_bytes + 1)
 
     def send(self, function: Callable[..., Mail], dtype: np.dtype, replies: Parcels | None = None) -> Parcels:
@@ -91,7 +92,7 @@ class Blocks:
     ) -> DataFrame:
         """The rows that ``function`` makes of each block, and of the block's ``replies`` if given."""
         shards, arrow_schema, dtype = self.shards, to_arrow_schema(schema), replies.dtype if replies else None
-        blocks = self.stored.rows.sparkSession.read.schema("block long, payload binary").parquet(self.stored.path)
+        blocks, tasks = self._numbered()
 
         def visit_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -106,7 +107,8 @@ class Blocks:
 
         if replies is None:
             return blocks.mapInArrow(visit_alone, schema)
-        return blocks.groupBy("block").cogroup(replies.rows.groupBy("block")).applyInArrow(visit_with_replies, schema)
+        own, received = (rows.repartitionById(tasks, "block").groupBy("block") for rows in (blocks, replies.rows))
+        return own.cogroup(received).applyInArrow(visit_with_replies, schema)
 
     def rewrite(
         self, function: Callable[[Block, np.ndarray], Sequence[pa.Array]], added: str, replies: Parcels
@@ -124,6 +126,18 @@ class Blocks:
         kept = [F.col(own).alias(name) for own, name in self.names.items() if name.lower() not in new_fields.names]
         return self.visit(rewrite_block, schema, replies).select(*kept, *new_fields.names)
 
+    def _numbered(self) -> tuple[DataFrame, int]:
+        """Each ``block`` number with its ``payload``, and the number of tasks to deal them out to by remainder.
+
+        Blocks are few and heavy, so hashing would give some tasks twice their share. With these numbers, the blocks
+        that one task wrote go to consecutive tasks.
+        """
+        spark = self.stored.rows.sparkSession
+        tasks = max(min(self.stored.row_count, shuffle_partitions(spark)), 1)
+        stride = ((self.stored.metrics["last_task"] or 0) // tasks + 1) * tasks + 1
+        written = spark.read.schema(self.stored.rows.schema).parquet(self.stored.path)
+        return written.selectExpr(f"int(task + turn * {stride}) AS block", "payload"), tasks
+
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)

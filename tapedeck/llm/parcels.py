@@ -20,7 +20,7 @@ from tapedeck.llm.execution import materialize
 from tapedeck.session import shuffle_partitions
 
 # A parcel that is ``answered`` is on its way back to its block.
-PARCEL_SCHEMA = "block long, shard int, answered boolean, compressed boolean, payload binary"
+PARCEL_SCHEMA = "block int, shard int, answered boolean, compressed boolean, payload binary"
 
 # How often a key from :func:`shard_keys` occurs.
 TALLY = np.dtype([("key", "<u8"), ("count", "<u4")])
@@ -93,7 +93,7 @@ def parcel_rows(
     size = len(payloads)
     return pa.table(
         {
-            "block": np.full(size, block, np.int64),
+            "block": np.full(size, block, np.int32),
             "shard": np.full(size, shard, np.int32),
             "answered": np.full(size, answered),
             "compressed": np.full(size, compressed),
