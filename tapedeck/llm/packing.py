@@ -20,7 +20,7 @@ from tapedeck.llm.tokenizing import load_tokenizer
 from tapedeck.shipping import ship_library
 
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
-_BATCH_BYTES = 6 << 20
+_BATCH_BYTES = 3 << 20
 
 
 def split_into_pieces(
@@ -60,6 +60,8 @@ def split_into_pieces(
                 ids, counts = encode(batch["text"][part])
                 ended = np.insert(ids, np.cumsum(counts), end_id)
                 yield _pieces(batch["doc_id"][part], ended, counts.astype(np.int64) + 1, max_length)
+        # The worker lives on for other tasks, and its tokenizer takes room enough.
+        pa.default_memory_pool().release_unused()
 
     ship_library(docs.sparkSession)
     texts = docs.select(column(id_col).cast("long").alias("doc_id"), F.make_valid_utf8(column(text_col)).alias("text"))

@@ -12,7 +12,7 @@ from tapedeck.llm.words import Words
 
 _IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 256
-_MEMORY_BYTES = 48 << 20
+_MEMORY_BYTES = 32 << 20
 
 
 class BatchTokenizer:
