@@ -20,7 +20,7 @@ from tapedeck.llm.tokenizing import load_tokenizer
 from tapedeck.shipping import ship_library
 
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
-_BATCH_BYTES = 3 << 20
+_BATCH_BYTES = 4 << 20
 
 
 def split_into_pieces(

@@ -1,6 +1,9 @@
 """Turn batches of texts into ids with a vocabulary file of the ``tokenizers`` library."""
 
+from collections.abc import Sequence
 from functools import lru_cache
+from itertools import batched
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +15,7 @@ from tapedeck.llm.words import Words
 
 _IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 256
-_MEMORY_BYTES = 32 << 20
+_MEMORY_BYTES = 48 << 20
 
 
 class BatchTokenizer:
@@ -22,6 +25,9 @@ class BatchTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probes = [ascii_lowercase, *filter(str.isalpha, added)]
+        self._passes_plain_words = self._merge_words(probes) == self._encode_words(probes)
         self._forget_words()
 
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,18 +48,26 @@ class BatchTokenizer:
         wanted_as = pc.index_in(self._words, value_set=vocabulary).fill_null(-1).to_numpy()
         places = np.full(len(vocabulary), -1)
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new_words = vocabulary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        portions = (new_words.slice(start, _WORDS_PER_CALL) for start in range(0, len(new_words), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._encode_words, portions)])
-        self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(places)
+        is_plain = pc.match_substring_regex(vocabulary.filter(places < 0), "^[a-z]+$").to_numpy(zero_copy_only=False)
+        is_plain, new = is_plain & self._passes_plain_words, np.flatnonzero(places < 0)
+        words, ids = [self._words], [self._ids]
+        for chosen, encode in ((new[is_plain], self._merge_words), (new[~is_plain], self._encode_words)):
+            places[chosen] = sum(map(len, words)) + np.arange(len(chosen))
+            words.append(vocabulary.take(chosen))
+            texts = words[-1].cast(pa.string()).to_numpy(zero_copy_only=False)
+            ids += map(encode, batched(texts, _WORDS_PER_CALL))
+        self._words, self._ids = pa.concat_arrays(words), pa.concat_arrays(ids)
+        return self._ids.take(places)
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+    def _encode_words(self, words: Sequence[str]) -> pa.Array:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         return lists_by_owner(np.array(encoding.ids, np.uint32), np.array(encoding.word_ids, np.int64), len(words))
 
+    def _merge_words(self, words: Sequence[str]) -> pa.Array:
+        """Four times as fast, for words that the steps before the tokenizer's model would leave as they are."""
+        tokenize = self._tokenizer.model.tokenize
+        return pa.array([[token.id for token in tokenize(word)] for word in words], _IDS)
+
     def _forget_words(self) -> None:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
 
