@@ -7,7 +7,7 @@
 ``toxicity``           A sentence-level classifier that learns from document labels
 ``suffix_dedup``       Removal of byte strings that an earlier document holds
 ``substring_dedup``    Removal of word windows that an earlier document holds
-``jaccard_join``       Exact groups of near duplicates
+``jaccard_join``       Exact links and groups of near duplicates
 ``fingerprints``       Chunk fingerprints that measure how much of one text lies in another
 ``neighbours``         Nearest vectors by inner product
 ``byte_bpe``           Byte-level BPE encoding and decoding

@@ -1,4 +1,4 @@
-"""Exact groups of near duplicates: a self-join on the Jaccard similarity of word shingles.
+"""Exact links and groups of near duplicates: a self-join on the Jaccard similarity of word shingles.
 
 1. Equal texts are folded into one *node*, named after their least id.
 2. The partition filter (:mod:`tapedeck.llm.pigeonhole`) counts all signatures and lets each node choose which to probe.
@@ -8,10 +8,12 @@
 4. A tile returns only enough links to connect what it found, and the links are closed into components.
 
 A huge group of near copies is not expanded into pairs. Its members first meet only one tile's worth of each other,
-which connects nearly all of them; then every candidate pair that is still in two components is verified.
+which connects nearly all of them; then every candidate pair that is still in two components is verified. Only
+:func:`jaccard_join`, which is asked for the links themselves, verifies every candidate pair of different texts.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -41,6 +43,58 @@ from tapedeck.storage.scratch import Stored, scratch_folder, scratch_scope
 TILE_SHINGLES = 1 << 17
 _NODE_OVERHEAD = 256
 
+_LINK_COLUMNS = ["left_id", "right_id", "n_common", "n_union"]
+
+
+@dataclass(frozen=True)
+class JaccardJoin:
+    """Who is similar to whom. The copies of a text are represented by the least of their ids.
+
+    Attributes:
+        links: A row for each similar pair of representatives: ``left_id`` (the smaller), ``right_id``, the sizes
+            ``n_common`` and ``n_union`` of their sets' intersection and union, and the quotient ``similarity``.
+        members: Every row and column of the documents, plus ``representative_id`` and ``n_links`` (how many other rows
+            it is similar to, copies included). They replace columns of the same names.
+    """
+
+    links: DataFrame
+    members: DataFrame
+
+
+def jaccard_join(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    tile_shingles: int = TILE_SHINGLES,
+    block_bytes: int = BLOCK_BYTES,
+) -> JaccardJoin:
+    """Find every link between different texts, with its exact similarity, and count each document's links.
+
+    Sets and options are those of :func:`jaccard_components`, which is the one to use for groups alone: here, n texts
+    that differ but are all alike have n * (n - 1) / 2 links. That work is spread over tiles of bounded size.
+
+    A null or wordless text represents itself and has no links. A row without an id has neither links nor a
+    representative. Repeated rows are copies of each other. Different texts with the same least id share that
+    representative and its links, each with its best similarity. Long texts are read whole, and no rows give no rows.
+    """
+    rule = _rule(shingle_words, threshold)
+    links_folder, texts_folder = (scratch_folder(docs.sparkSession, name) for name in ("links", "texts"))
+    with scratch_scope():
+        nodes = _signed_nodes(docs, rule, id_col, text_col, block_bytes)
+        links = materialize(_all_links(nodes.where("text IS NOT NULL"), rule, tile_shingles), links_folder).rows
+        copies = docs.groupBy(_digest(text_col).alias("digest")).agg(F.count(column(id_col)).alias("copies"))
+        texts = materialize(nodes.where("n_shingles > 0").select("digest", "node").join(copies, "digest")).rows
+        counted = materialize(_count_links(texts, links), texts_folder).rows
+
+    joined, name = _with_verdict(docs, counted, text_col)
+    own_id = column(id_col).cast("long")
+    verdict = F.when(own_id.isNotNull(), F.col(name))
+    added = {"representative_id": F.coalesce(verdict["node"], own_id), "n_links": F.zeroifnull(verdict["n_links"])}
+    return JaccardJoin(links, joined.withColumns(added).drop(name))
+
 
 def jaccard_components(
     docs: DataFrame,
@@ -67,12 +121,10 @@ def jaccard_components(
         that links reach, its own included). They replace columns of the same names.
     """
     texts = _components_of_texts(docs, shingle_words, threshold, id_col, text_col, tile_shingles, block_bytes)
-    digest, name = unused_name(docs, "digest"), unused_name(docs, "verdict")
+    joined, name = _with_verdict(docs, texts.drop("node"), text_col)
     verdict, own_id = F.col(name), column(id_col).cast("long")
-    verdicts = texts.select(F.col("digest").alias(digest), F.struct("n_shingles", "component").alias(name))
-    joined = docs.withColumn(digest, _digest(text_col)).join(verdicts, digest, "left")
     component = F.when(own_id.isNotNull() & (verdict["n_shingles"] > 0), verdict["component"]).otherwise(own_id)
-    return joined.withColumns({"n_shingles": verdict["n_shingles"], "component_id": component}).drop(digest, name)
+    return joined.withColumns({"n_shingles": verdict["n_shingles"], "component_id": component}).drop(name)
 
 
 def drop_near_duplicates(
@@ -104,25 +156,39 @@ def _digest(text_col: str) -> Column:
     return F.unhex(F.sha2(F.coalesce(column(text_col), F.lit("")), 256))
 
 
+def _with_verdict(docs: DataFrame, texts: DataFrame, text_col: str) -> tuple[DataFrame, str]:
+    """Give each document a struct of what ``texts`` has under its ``digest``. Returns the rows and its name."""
+    digest, name = unused_name(docs, "digest"), unused_name(docs, "verdict")
+    verdicts = texts.select(F.col("digest").alias(digest), F.struct(*texts.drop("digest").columns).alias(name))
+    return docs.withColumn(digest, _digest(text_col)).join(verdicts, digest, "left").drop(digest), name
+
+
+def _rule(width: int, threshold: float) -> PartitionFilter:
+    if width < 1 or not 0.01 <= threshold <= 1:
+        raise ValueError("Shingles need at least one word, and the threshold must lie between 0.01 and 1")
+    return PartitionFilter(width, Fraction(threshold).limit_denominator(10_000))
+
+
 def _components_of_texts(
     docs: DataFrame, width: int, threshold: float, id_col: str, text_col: str, tile_shingles: int, block_bytes: int
 ) -> DataFrame:
     """One row per distinct text: its ``digest``, ``node``, ``n_shingles`` and ``component``."""
-    if width < 1 or not 0.01 <= threshold <= 1:
-        raise ValueError("Shingles need at least one word, and the threshold must lie between 0.01 and 1")
-    rule = PartitionFilter(width, Fraction(threshold).limit_denominator(10_000))
+    rule = _rule(width, threshold)
     result_folder = scratch_folder(docs.sparkSession, "components")
     with scratch_scope():
-        distinct = docs.groupBy(_digest(text_col).alias("digest")).agg(
-            F.min(column(id_col).cast("long")).alias("node"), F.first(column(text_col)).alias("text")
-        )
-        nodes = _signed_nodes(Blocks.write(distinct, "node", "text", block_bytes), rule)
+        nodes = _signed_nodes(docs, rule, id_col, text_col, block_bytes)
         components = _link(nodes.where("text IS NOT NULL"), rule, tile_shingles)
         result = _with_component(nodes.select("digest", "node", "n_shingles"), components)
         return materialize(result, result_folder).rows
 
 
-def _signed_nodes(blocks: Blocks, rule: PartitionFilter) -> DataFrame:
+def _signed_nodes(
+    docs: DataFrame, rule: PartitionFilter, id_col: str, text_col: str, block_bytes: int
+) -> DataFrame:
+    distinct = docs.groupBy(_digest(text_col).alias("digest")).agg(
+        F.min(column(id_col).cast("long")).alias("node"), F.first(column(text_col)).alias("text")
+    )
+    blocks = Blocks.write(distinct, "node", "text", block_bytes)
     schema = StructType.fromDDL(f"digest binary, node long, {SIGNED_SCHEMA}")
 
     def sign(block: Block, lengths: np.ndarray) -> list[pa.Table]:
@@ -148,6 +214,30 @@ def _link(nodes: DataFrame, rule: PartitionFilter, tile_shingles: int) -> DataFr
     return connected_components(_verify(remaining, complete, nodes, rule).unionByName(components))
 
 
+def _all_links(nodes: DataFrame, rule: PartitionFilter, tile_shingles: int) -> DataFrame:
+    """Every similar pair of nodes once, in however many neighbourhoods it meets."""
+    members = _neighbourhoods(nodes, tile_shingles)
+    grids = _grids(members).rows.withColumn("columns_used", F.col("width"))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_measure_tiles(tiles, rule) for tiles in _whole_tiles(batches))
+
+    tiles = _tiles(members.withColumn("component", F.col("node")), grids, nodes)
+    found = tiles.mapInArrow(measure, ", ".join(f"{name} long" for name in _LINK_COLUMNS))
+    best = F.expr("max(struct(n_common / n_union AS similarity, n_common, n_union)) AS best")
+    distinct = found.groupBy("left_id", "right_id").agg(best).select("left_id", "right_id", "best.*")
+    return distinct.select(*_LINK_COLUMNS, "similarity")
+
+
+def _count_links(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """Each text's ``n_links``: its further ``copies``, and all copies of the texts that it is linked with."""
+    weights = materialize(texts.groupBy(F.col("node").alias("other")).agg(F.sum("copies").alias("weight"))).rows
+    ends = links.selectExpr("stack(2, left_id, right_id, right_id, left_id) AS (node, other)")
+    partners = ends.join(weights, "other").groupBy("node").agg(F.sum("weight").alias("partners"))
+    counted = texts.join(partners, "node", "left")
+    return counted.selectExpr("digest", "node", "copies - 1 + zeroifnull(partners) AS n_links")
+
+
 def _neighbourhoods(nodes: DataFrame, tile_shingles: int) -> DataFrame:
     """One row per ``hub`` and ``node``, with the node's signatures there and its ``share`` of a tile's side.
 
@@ -217,7 +307,16 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _verify(members: DataFrame, grids: DataFrame, nodes: DataFrame, rule: PartitionFilter) -> DataFrame:
-    """Send each member's text along its row and its column of tiles, and link the components found similar there."""
+    """Link the components that are found similar in some tile."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_verify_tiles(tiles, rule) for tiles in _whole_tiles(batches))
+
+    return _tiles(members, grids, nodes).mapInArrow(verify, "node long, component long")
+
+
+def _tiles(members: DataFrame, grids: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Send each member's text along its row and its column of tiles, and bring each tile's rows together."""
     # Near copies compress so well that Spark might broadcast them on the strength of their size on disk.
     texts = nodes.select("node", "n_shingles", "text").hint("merge")
     placed = (
@@ -234,11 +333,7 @@ def _verify(members: DataFrame, grids: DataFrame, nodes: DataFrame, rule: Partit
         "if(cell DIV width = row, probes, array()) AS probes",
         "if(cell % width = col, listed, array()) AS listed",
     )
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_verify_tiles(tiles, rule) for tiles in _whole_tiles(batches))
-
-    return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(verify, "node long, component long")
+    return tiled.repartition("tile").sortWithinPartitions("tile")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -267,8 +362,7 @@ def _verify_tiles(rows: pa.RecordBatch, rule: PartitionFilter) -> pa.RecordBatch
     def connect(row: int, others: np.ndarray) -> None:
         others = others[groups[others] != groups[row]]
         if len(others):
-            hits = is_own[sets.values[expand(sets.offsets[others], sizes[others])]]
-            common = np.add.reduceat(hits, offsets_of(sizes[others])[:-1], dtype=np.int64)
+            common = _count_marked(sets, others, is_own)
             joined = np.zeros(len(groups), bool)
             joined[groups[others[rule.are_similar(common, sizes[row], sizes[others])]]] = True
             groups[joined[groups]] = groups[row]
@@ -287,6 +381,30 @@ def _verify_tiles(rows: pa.RecordBatch, rule: PartitionFilter) -> pa.RecordBatch
     return pa.record_batch({"node": components[components != least], "component": least[components != least]})
 
 
+def _measure_tiles(rows: pa.RecordBatch, rule: PartitionFilter) -> pa.RecordBatch:
+    """The similar pairs among the candidates. Each is found from both sides, so only its smaller node measures it."""
+    sets = ShingleSets.exact(rows["text"], rule.width)
+    sizes, nodes = sets.sizes, rows["component"].to_numpy()
+    is_own, found = np.zeros(sets.values.max() + 1, bool), [np.zeros((len(_LINK_COLUMNS), 0), np.int64)]
+    for row, others in _candidates(rows):
+        if len(others := others[nodes[others] > nodes[row]]):
+            own = sets.values[sets.offsets[row] : sets.offsets[row + 1]]
+            is_own[own] = True
+            common = _count_marked(sets, others, is_own)
+            is_own[own] = False
+            union = sizes[row] + sizes[others] - common
+            pairs = np.array([np.full(len(others), nodes[row]), nodes[others], common, union])
+            found.append(pairs[:, rule.are_similar(common, sizes[row], sizes[others])])
+    return pa.record_batch(list(np.concatenate(found, axis=1)), _LINK_COLUMNS)
+
+
+def _count_marked(sets: ShingleSets, rows: np.ndarray, is_marked: np.ndarray) -> np.ndarray:
+    """How many marked shingles each of some sets has."""
+    starts = sets.offsets[rows]
+    sizes = sets.offsets[rows + 1] - starts
+    return np.add.reduceat(is_marked[sets.values[expand(starts, sizes)]], offsets_of(sizes)[:-1], dtype=np.int64)
+
+
 def _candidates(rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
     """Each probing row, with the rows of its tile that are listed under one of its probes."""
     tiles = rows["tile"].to_numpy()

@@ -52,3 +52,22 @@ def jaccard_groups(docs: Docs, width: int, threshold: float) -> list[tuple[int |
             low, high = sorted((component[left], component[right]))
             component = {doc_id: low if label == high else label for doc_id, label in component.items()}
     return [(doc_id, len(members), component[doc_id]) for doc_id, members in sets]
+
+
+def jaccard_links(docs: Docs, width: int, threshold: float) -> tuple[list[tuple], list[tuple]]:
+    """From all pairs: the links between different texts, and each row's id, representative and number of links."""
+    sets = [shingles(text, width) if doc_id is not None else frozenset() for doc_id, text in docs]
+    firsts: dict[str, int] = {}
+    for doc_id, text in sorted(doc for doc, members in zip(docs, sets, strict=True) if members):
+        firsts.setdefault(text, doc_id)
+    owners = [firsts[text] if members else doc_id for (doc_id, text), members in zip(docs, sets, strict=True)]
+    least, links, counts = Fraction(str(threshold)), set(), [0] * len(docs)
+    for one, other in combinations([row for row, members in enumerate(sets) if members], 2):
+        common = len(sets[one] & sets[other])
+        union = len(sets[one]) + len(sets[other]) - common
+        if common >= least * union:
+            counts[one] += 1
+            counts[other] += 1
+            if owners[one] != owners[other]:
+                links.add((*sorted((owners[one], owners[other])), common, union, common / union))
+    return sorted(links), [(doc_id, *rest) for (doc_id, _), *rest in zip(docs, owners, counts, strict=True)]

@@ -1,4 +1,4 @@
-"""The join finds the components that comparing all pairs finds."""
+"""The join finds the links and components that comparing all pairs finds."""
 
 import random
 from collections import Counter
@@ -9,11 +9,11 @@ import pytest
 
 from tapedeck.llm import queries
 from tapedeck.llm.components import connected_components
-from tapedeck.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from tapedeck.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_join
 from tapedeck.llm.pigeonhole import allocate
 from tapedeck.session import small_frame
 from tests.builders import rows_of
-from tests.llm.brute_force import jaccard_groups
+from tests.llm.brute_force import jaccard_groups, jaccard_links
 from tests.llm.corpora import assert_clashes_kept, edited, frame, odd_documents, prose, with_clashes
 
 
@@ -24,8 +24,17 @@ def assert_exact(spark, docs, width, threshold, **options):
     return Counter(component for _, _, component in expected)
 
 
+def assert_links_exact(spark, docs, width, threshold, **options):
+    found = jaccard_join(frame(spark, docs), width, threshold, **options)
+    links, members = jaccard_links(docs, width, threshold)
+    assert rows_of(found.links) == links
+    assert Counter(rows_of(found.members, "doc_id", "representative_id", "n_links")) == Counter(members)
+    return links
+
+
 def test_odd_rows(spark):
     assert assert_exact(spark, odd_documents(), 5, 0.8)[15] == 2
+    assert [link[:2] for link in assert_links_exact(spark, odd_documents(), 5, 0.8)] == [(7, 8), (15, 16)]
 
 
 def test_pairs_on_either_side_of_the_threshold_in_every_band(spark):
@@ -35,6 +44,7 @@ def test_pairs_on_either_side_of_the_threshold_in_every_band(spark):
             words = [f"{size}.{dropped}.{number}" for number in range(size)]
             docs += [(len(docs), " ".join(words)), (len(docs) + 1, " ".join(words[dropped:]))]
     assert Counter(assert_exact(spark, docs, 1, 0.9, block_bytes=50_000).values()) == {2: 120, 1: 240}
+    assert len(assert_links_exact(spark, docs, 1, 0.9, block_bytes=50_000)) == 120
 
 
 def test_a_large_group_with_stragglers_spans_many_tiles(spark, no_broadcasts):
@@ -44,6 +54,20 @@ def test_a_large_group_with_stragglers_spans_many_tiles(spark, no_broadcasts):
     assert 50 < max(sizes.values()) < 200
 
 
+def test_links_that_meet_in_many_tiles_are_listed_once_and_count_for_every_copy(spark, no_broadcasts):
+    original = prose(1, 100)
+    texts = [edited(original, seed % 150, 1 + seed % 3) for seed in range(200)]
+    assert len(assert_links_exact(spark, list(enumerate(texts)), 3, 0.9, tile_shingles=4000)) > 1000
+
+
+def test_different_texts_with_one_id_share_their_best_link(spark):
+    docs = frame(spark, [(1, "a b c d"), (1, "a b c d e"), (2, "A b c d e"), (3, None)])
+    found = jaccard_join(with_clashes(docs, "representative_id", "n_links", "copies"), 1, 0.8)
+    assert_clashes_kept(found.members)
+    assert rows_of(found.links) == [(1, 2, 5, 5, 1.0)]
+    assert rows_of(found.members, "representative_id", "n_links") == [(1, 1), (1, 1), (2, 2), (3, 0)]
+
+
 def test_dense_small_sets_form_chains(spark):
     chooser = random.Random(5)
     docs = [(n, " ".join(chooser.sample("abcdefghijklmnopq", chooser.randint(1, 10)))) for n in range(300)]
@@ -78,6 +102,7 @@ def test_one_row_of_each_group_stays(spark):
 @pytest.mark.parametrize("docs", [[], [(1, None)]])
 def test_nothing_to_compare(spark, docs):
     assert_exact(spark, docs, 3, 0.9)
+    assert_links_exact(spark, docs, 3, 0.9)
 
 
 def test_query(spark, small_folder, small_corpus):
