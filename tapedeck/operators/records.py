@@ -55,7 +55,8 @@ def number_within(rows: DataFrame, groups: DataFrame, keys: Sequence[str], posit
 
     Only rows whose keys are in ``groups`` are kept, and they gain its other columns. A row's number is its rank in a
     block of neighbouring positions plus the size of the earlier blocks, so a huge group spreads over many tasks.
-    In a block without gaps the rank is a subtraction: if the blocks can be broadcast, those rows are not shuffled.
+    In a block without gaps the rank is a subtraction, so those rows are never sorted; if the blocks can be broadcast,
+    they are not shuffled either.
     """
     block = [*keys, "_block"]
     blocked = rows.selectExpr("*", f"{position} DIV {BLOCK_LINES} AS _block")
@@ -68,14 +69,12 @@ def number_within(rows: DataFrame, groups: DataFrame, keys: Sequence[str], posit
     offsets = sizes.withColumn("_offset", F.zeroifnull(F.sum("_size").over(earlier)))
     blocks = store(offsets.join(groups, list(keys)), with_gaps=F.count_if("_has_gaps"))
 
-    by_rank = F.col("_offset") + F.row_number().over(Window.partitionBy(*block).orderBy(position)) - 1
-    if blocks.byte_count > broadcast_limit(rows.sparkSession):
-        numbered = blocked.join(blocks.rows.hint("shuffle_hash"), block).withColumn(name, by_rank)
-    else:
-        placed = blocked.join(F.broadcast(blocks.rows), block)
-        numbered = placed.where("NOT _has_gaps").selectExpr("*", f"_offset + {position} - _first AS {name}")
-        if blocks.metrics["with_gaps"]:
-            numbered = numbered.union(placed.where("_has_gaps").withColumn(name, by_rank))
+    strategy = "broadcast" if blocks.byte_count <= broadcast_limit(rows.sparkSession) else "shuffle_hash"
+    placed = blocked.join(blocks.rows.hint(strategy), block)
+    numbered = placed.where("NOT _has_gaps").selectExpr("*", f"_offset + {position} - _first AS {name}")
+    if blocks.metrics["with_gaps"]:
+        by_rank = F.col("_offset") + F.row_number().over(Window.partitionBy(*block).orderBy(position)) - 1
+        numbered = numbered.union(placed.where("_has_gaps").withColumn(name, by_rank))
     return numbered.drop("_block", "_size", "_first", "_has_gaps", "_offset")
 
 

@@ -90,3 +90,20 @@ def test_rows_without_gaps_are_numbered_without_a_shuffle(spark, capsys):
     numbered.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
     assert numbered.where("number = position - IF(key = 0, 5, 20000)").count() == rows.count()
+
+
+def test_rows_without_gaps_are_not_sorted_however_many_the_groups(spark, no_broadcasts, capsys):
+    rows = spark.range(5, 3 * BLOCK_LINES).selectExpr("IF(id < 20000, 0L, 1L) AS key", "id AS position")
+    numbered = number_within(rows, spark.range(2).selectExpr("id AS key"), ["key"], "position", "number")
+    numbered.explain()
+    plan = capsys.readouterr().out
+    assert "Sort" not in plan and "Broadcast" not in plan
+    assert numbered.where("number = position - IF(key = 0, 5, 20000)").count() == rows.count()
+
+
+def test_blocks_with_and_without_gaps_are_numbered_as_one_group(spark, no_broadcasts):
+    gap, end = BLOCK_LINES + 7, 3 * BLOCK_LINES
+    rows = spark.range(end).where(f"id <> {gap}").selectExpr("0L AS key", "id AS position")
+    numbered = number_within(rows, spark.range(1).selectExpr("id AS key"), ["key"], "position", "number")
+    right = F.count_if(F.expr(f"number = position - IF(position > {gap}, 1, 0)"))
+    assert tuple(numbered.agg(F.count("*"), right).first()) == (end - 1, end - 1)
