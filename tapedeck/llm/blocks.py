@@ -12,7 +12,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegralType, StructType
@@ -20,13 +20,16 @@ from pyspark.sql.types import BinaryType, IntegralType, StructType
 from tapedeck.llm.arrays import offsets_of, raw_bytes
 from tapedeck.llm.execution import materialize
 from tapedeck.llm.parcels import PARCEL_SCHEMA, Parcels, pack, parcel_rows, unpack
-from tapedeck.session import shuffle_partitions
+from tapedeck.session import shuffle_partitions, size_setting
 from tapedeck.shipping import ship_library
 from tapedeck.storage.scratch import Stored
 
 # A task needs about 30 times this much memory, or 30 times the longest text if that is more.
 BLOCK_BYTES = 6 << 20
 
+# A session setting, such as ``300m``, that replaces this default for every operator of a job.
+BLOCK_BYTES_SETTING = "spark.tapedeck.llm.blockBytes"
+
 # Shard numbers and a record for each. Without shard numbers, the records are replies from a block to itself.
 Mail = Iterable[tuple[np.ndarray | None, np.ndarray]]
 
@@ -60,8 +63,9 @@ class Blocks:
     shards: int
 
     @classmethod
-    def write(cls, docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> "Blocks":
+    def write(cls, docs: DataFrame, id_col: str, text_col: str, block_bytes: int | None) -> "Blocks":
         """Read ``docs`` once, without a shuffle. There will be one shard for every ``block_bytes`` of text."""
+        block_bytes = _block_size(docs.sparkSession, block_bytes)
         if not isinstance(docs.schema[id_col].dataType, IntegralType):
             raise TypeError(f"The column {id_col} must hold integers")
         names = {"text" if name == text_col else f"c{index}": name for index, name in enumerate(docs.columns)}
@@ -139,6 +143,15 @@ class Blocks:
         return written.selectExpr(f"int(task + turn * {stride}) AS block", "payload"), tasks
 
 
+def _block_size(spark: SparkSession, size: int | None) -> int:
+    """The caller's size, or else the session's, or else the default."""
+    if size is None:
+        size = size_setting(spark, BLOCK_BYTES_SETTING) if spark.conf.get(BLOCK_BYTES_SETTING, None) else BLOCK_BYTES
+    if not 1 <= size <= 1 << 30:
+        raise ValueError("A block must hold between one byte and one gibibyte, since positions in it have 32 bits")
+    return size
+
+
 def _pack_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for _, pieces in groupby(_cut_batches(batches, block_bytes), itemgetter(0)):

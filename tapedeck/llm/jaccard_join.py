@@ -32,7 +32,7 @@ from tapedeck.llm.arrays import (
     run_starts,
     slices_by_size,
 )
-from tapedeck.llm.blocks import BLOCK_BYTES, Block, Blocks
+from tapedeck.llm.blocks import Block, Blocks
 from tapedeck.llm.components import connected_components
 from tapedeck.llm.execution import column, materialize, unused_name
 from tapedeck.llm.parcels import TALLY
@@ -69,7 +69,7 @@ def jaccard_join(
     id_col: str = "doc_id",
     text_col: str = "text",
     tile_shingles: int = TILE_SHINGLES,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> JaccardJoin:
     """Find every link between different texts, with its exact similarity, and count each document's links.
 
@@ -104,7 +104,7 @@ def jaccard_components(
     id_col: str = "doc_id",
     text_col: str = "text",
     tile_shingles: int = TILE_SHINGLES,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Link documents whose sets of shingles have a Jaccard similarity of at least ``threshold``, losing no link.
 
@@ -114,7 +114,8 @@ def jaccard_components(
     id, so those of different texts with one id may merge. No rows give no rows.
 
     Args:
-        tile_shingles, block_bytes: How much a task holds at a time. Neither affects the result.
+        tile_shingles, block_bytes: How much a task holds at a time. Neither affects the result. For the default block
+            size, see :mod:`tapedeck.llm.blocks`.
 
     Returns:
         Every row and column of ``docs``, plus ``n_shingles`` (the size of its set) and ``component_id`` (the least id
@@ -135,7 +136,7 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
     tile_shingles: int = TILE_SHINGLES,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Keep the row with the least id of each group of :func:`jaccard_components`, once even if it is repeated.
 
@@ -170,7 +171,13 @@ def _rule(width: int, threshold: float) -> PartitionFilter:
 
 
 def _components_of_texts(
-    docs: DataFrame, width: int, threshold: float, id_col: str, text_col: str, tile_shingles: int, block_bytes: int
+    docs: DataFrame,
+    width: int,
+    threshold: float,
+    id_col: str,
+    text_col: str,
+    tile_shingles: int,
+    block_bytes: int | None,
 ) -> DataFrame:
     """One row per distinct text: its ``digest``, ``node``, ``n_shingles`` and ``component``."""
     rule = _rule(width, threshold)
@@ -183,7 +190,7 @@ def _components_of_texts(
 
 
 def _signed_nodes(
-    docs: DataFrame, rule: PartitionFilter, id_col: str, text_col: str, block_bytes: int
+    docs: DataFrame, rule: PartitionFilter, id_col: str, text_col: str, block_bytes: int | None
 ) -> DataFrame:
     distinct = docs.groupBy(_digest(text_col).alias("digest")).agg(
         F.min(column(id_col).cast("long")).alias("node"), F.first(column(text_col)).alias("text")

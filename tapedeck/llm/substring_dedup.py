@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tapedeck.llm.arrays import chain_hashes, fold_windows, label, least_by_label, lookup, records, span_mask
-from tapedeck.llm.blocks import BLOCK_BYTES, Block, Blocks, Mail
+from tapedeck.llm.blocks import Block, Blocks, Mail
 from tapedeck.llm.count_min import CountMin
 from tapedeck.llm.parcels import TALLY, shard_keys, tally
 from tapedeck.llm.repeats import MARK, REPEATED, SPANS_TYPE, covered_spans, cut_spans, settle_locally
@@ -34,7 +34,7 @@ def remove_repeated_windows(
     text_col: str = "text",
     sketch_depth: int = 3,
     counters_per_window: float = 4.0,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Remove every word covered by ``window`` consecutive words that a document with a smaller id holds too.
 
@@ -47,7 +47,7 @@ def remove_repeated_windows(
     Args:
         sketch_depth, counters_per_window: The rows of the sketch, and the counters in a row for each window. By default
             about one in a hundred unique windows is grouped in vain. No setting affects the result.
-        block_bytes: How much text a task holds at a time.
+        block_bytes: How much text a task holds at a time; for the default, see :mod:`tapedeck.llm.blocks`.
 
     Returns:
         Every row and column of ``docs`` with the text cut, plus ``n_words`` (before cutting), ``n_removed`` (words) and

@@ -32,7 +32,7 @@ from tapedeck.llm.arrays import (
     span_mask,
     true_spans,
 )
-from tapedeck.llm.blocks import BLOCK_BYTES, Block, Blocks, Mail
+from tapedeck.llm.blocks import Block, Blocks, Mail
 from tapedeck.llm.parcels import TALLY, shard_keys, tally, totals
 from tapedeck.llm.repeats import MARK, REPEATED, SPANS_TYPE, covered_spans, cut_spans, settle_locally
 from tapedeck.llm.suffix_arrays import longest_previous_factors, substrings, suffix_array
@@ -51,7 +51,7 @@ def remove_repeated_bytes(
     id_col: str = "doc_id",
     text_col: str = "text",
     hot_count: int = 1 << 14,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Remove every byte covered by a string of ``min_length`` bytes that a document with a smaller id holds too.
 
@@ -63,7 +63,8 @@ def remove_repeated_bytes(
 
     Args:
         hot_count: The windows of an anchor that occurs more often are spread over all shards by their whole content.
-        block_bytes: How much text a task holds at a time. Neither this nor ``hot_count`` affects the result.
+        block_bytes: How much text a task holds at a time; for the default, see :mod:`tapedeck.llm.blocks`. Neither this
+            nor ``hot_count`` affects the result.
 
     Returns:
         Every row and column of ``docs`` with the text cut, plus ``n_bytes`` (before cutting) and ``removed_spans`` (the
