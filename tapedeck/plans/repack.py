@@ -12,7 +12,7 @@ from tapedeck.operators.loading import project_by_contract
 from tapedeck.operators.records import PATH, header_names, sound_records
 from tapedeck.sources.landing import LandingFolder
 from tapedeck.sources.stage import Stage
-from tapedeck.sources.text_files import LINES_PER_BLOCK, pack_blocks, write_files
+from tapedeck.sources.text_files import LINES_PER_BLOCK, pack_blocks, small_batches, write_files
 from tapedeck.storage.files import Location
 from tapedeck.storage.scratch import store
 
@@ -46,7 +46,8 @@ def compact_files(stage: Stage, contract: Contract, root: str, max_file_bytes: i
     counts = staged.groupBy("month").agg(F.count("*").alias("records"))
     block = f"pmod(xxhash64({PATH}, line_number DIV {_NEIGHBOURS}), records DIV {LINES_PER_BLOCK} + 1) AS block"
     blocked = staged.join(F.broadcast(counts), "month").selectExpr("*", block)
-    blocks = store(pack_blocks(blocked, ["month", "block"], [PATH, "line_number"], F.lit(True))).rows
+    with small_batches(spark):
+        blocks = store(pack_blocks(blocked, ["month", "block"], [PATH, "line_number"], F.lit(True))).rows
     write_files(_assign_files(blocks, contract, max_file_bytes), output.root)
 
     read_back = _dated_records(output.lines(), contract)

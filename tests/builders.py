@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tapedeck import LOAN_FEED, LandingFolder
 from tapedeck.loans import LOAN_FILE_COLUMNS
 from tapedeck.session import small_frame
+from tapedeck.sources.archive import ArchivedStage
 
 HEADER = "|".join(LOAN_FILE_COLUMNS)
 
@@ -69,6 +70,18 @@ class Sender:
         (self.folder / path).write_bytes(content)
 
 
+def bulky_archive(spark: SparkSession) -> ArchivedStage:
+    """Forty sound files of ten records, 4 MB in all."""
+    record = line(loan("L1", testing_note="x" * 10_000))
+    path = "concat('pool', id % 40, '/loans.csv.gz') AS relative_path"
+    return ArchivedStage(
+        spark.range(40).selectExpr(path, "0L AS size_bytes", "timestamp'2025-01-01' AS last_modified"),
+        spark.range(440).selectExpr(
+            path, "id DIV 40 + 1 AS line_number", f"IF(id < 40, '{HEADER}', '{record}') AS line_text"
+        ),
+    )
+
+
 def monthly(month: int, pool: str = "north") -> str:
     return f"{pool}/LOAN_MONTHLY_2025{month:02d}.csv.gz"
 

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import SparkSession
 
 from tapedeck import LOAN_FEED, Warehouse, build_session
@@ -46,6 +47,24 @@ def no_broadcasts(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def large_batches(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[Accumulator]:
+    """Counts the batches of more than 2 MB that Python workers get, while one task gets all rows of a shuffle."""
+    found, frame = spark.sparkContext.accumulator(0), type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def counted(batch):
+        found.add(int(batch.nbytes > 2 * 1024**2))
+        return batch
+
+    def watched(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(counted, batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    with using_setting(spark, "spark.sql.shuffle.partitions", 1):
+        yield found
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     empty = Warehouse(spark, str(tmp_path / "warehouse"), LOAN_FEED)

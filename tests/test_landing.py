@@ -10,7 +10,7 @@ from tapedeck.session import small_frame, using_setting
 from tapedeck.sources.archive import ArchivedStage
 from tapedeck.sources.stage import LINES_SCHEMA, LISTING_SCHEMA, UnreadableFile
 from tapedeck.storage.scratch import store
-from tests.builders import HEADER, Sender, at, loans, monthly, rows_of
+from tests.builders import HEADER, Sender, at, bulky_archive, loans, monthly, rows_of
 
 
 @pytest.fixture
@@ -104,6 +104,13 @@ def test_restoring_refuses_what_a_folder_cannot_hold(spark, sender, path, text,
         archive(spark, path, [(1, text)]).restore(str(sender.folder))
 
 
+def test_restoring_gives_workers_a_few_blocks_at_a_time(spark, large_batches):
+    setting = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert bulky_archive(spark).restore().listing().count() == 40
+    assert large_batches.value == 0
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == setting
+
+
 def test_repacking_splits_only_months_that_exceed_the_size(spark, sender, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(repack, "LINES_PER_BLOCK", 100)
     for pool in range(40):
