@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapedeck.functions.values import read_instant, read_month
-from tapedeck.operators.quality import JudgedLoads, good_records, rejected_loads, require_readable_amounts, trusted_rows
+from tapedeck.operators.quality import (
+    JudgedLoads,
+    good_records,
+    require_readable_amounts,
+    trusted_rows,
+    trusted_rows_on_demand,
+)
 from tapedeck.operators.ranking import TIE_BREAKERS, by_instant, by_text, latest_per_key, ranked
 from tapedeck.spec import LOAD_KEY, RECORD_KEY, FeedSpec
 from tapedeck.storage.tables import Table
@@ -65,8 +71,7 @@ def register_clean_view(bronze: Table | DataFrame, spec: FeedSpec) -> DataFrame:
         return view
 
     def derive(rows: DataFrame) -> DataFrame:
-        trusted = rows.join(rejected_loads(rows, spec), LOAD_KEY, "left_anti").select(*rows.columns)
-        return sort_clean(best_versions(trusted, spec), spec)
+        return sort_clean(best_versions(trusted_rows_on_demand(rows, spec), spec), spec)
 
     bronze.register_view(name, derive)
     return bronze.spark.table(name)

@@ -10,9 +10,10 @@ from tapedeck import LOAN_FEED, FeedSpec, clean_view, register_clean_view
 from tapedeck.functions.rules import Forbidden
 from tapedeck.operators.quality import explain_bad_records, load_counts, row_count_threshold, row_count_verdicts
 from tapedeck.operators.silver import clean_view_by_instant, clean_view_by_row
-from tapedeck.session import small_frame
+from tapedeck.session import small_frame, using_setting
 from tapedeck.sources.dataset import Dataset
 from tests.builders import at, bronze_of, load, loan, loans, rows_of
+from tests.costs import generated_bronze, shuffled_rows
 
 ANY_SIZE = replace(LOAN_FEED, min_rows=0)
 
@@ -98,3 +99,21 @@ def test_the_view_shuffles_once_after_reducing_and_runs_no_python(spark, data_ro
     load_counts(bronze, LOAN_FEED).explain("formatted")
     clean_view(bronze, LOAN_FEED, columns=["balance"]).explain("formatted")
     assert "testing_note" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("named", [True, False])
+def test_rejected_loads_beyond_the_broadcast_limit_cost_no_shuffle_of_bronze(spark, warehouse, named):
+    load_key = "md5(string(nullif(id DIV 200, 3)))"
+    balance = "IF(id % 600 = 0, '-1', '1')"
+    bronze = generated_bronze(spark, 30_000, file_unique_key=load_key, loan_id="string(id DIV 200)", balance=balance)
+    warehouse.bronze.append(bronze)
+
+    def check():
+        view = register_clean_view(warehouse.bronze, LOAN_FEED) if named else clean_view(bronze, LOAN_FEED)
+        assert rows_of(view, "file_row_number") == [200 * n + 199 for n in range(150) if n % 3 or n == 3]
+
+    with using_setting(spark, "spark.sql.autoBroadcastJoinThreshold", 1024):
+        assert 0 < shuffled_rows(spark, check) < 5000
+    # So small a summary leaves most loads in doubt.
+    with using_setting(spark, "spark.sql.autoBroadcastJoinThreshold", 64):
+        check()
