@@ -1,9 +1,18 @@
 """From the archive to bronze, Python workers hold a few files at a time, however many their task has."""
 
+from functools import partial
+
 from tapedeck import ingest
+from tapedeck.session import concurrently
 from tests.builders import bulky_archive
 
 
 def test_an_ingestion_keeps_batches_small(spark, warehouse, large_batches):
     assert ingest(bulky_archive(spark).restore(), warehouse).bronze_rows_added == 400
     assert large_batches.value == 0
+
+
+def test_overlapping_ingestions_keep_batches_small(spark, warehouse, large_batches):
+    run = partial(ingest, bulky_archive(spark).restore(), warehouse)
+    assert sum(result.bronze_rows_added for result in concurrently(spark, run, run)) == 400
+    assert large_batches.value == 0
