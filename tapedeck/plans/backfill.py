@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tapedeck.functions.rules import breaks_any
 from tapedeck.functions.times import utc_month
 from tapedeck.operators.audit import ROWS_INSERTED
-from tapedeck.operators.joins import lookup_join
+from tapedeck.operators.joins import KeyScreen, broadcast_limit, has_hot_key, lookup_join
 from tapedeck.operators.merging import missing_rows
 from tapedeck.operators.quality import count_moments, is_large_enough, row_count_threshold
 from tapedeck.operators.ranking import by_text, latest_per_key
@@ -52,8 +52,8 @@ def replay_merges(bronze: DataFrame, spec: FeedSpec, months: Sequence[str]) -> D
     """Every row that is in the clean view at the end of one of ``months``, with the first such as ``merged_month``.
 
     ``months`` ascend and skip no month with a load. Instead of building the view once per month, each row gets the set
-    of merges in which it competes; it wins those that no better row of its key takes part in. That reads bronze twice,
-    whatever the number of months.
+    of merges in which it competes; it wins those that no better row of its key takes part in. Whatever the number of
+    months, that takes a few scans of bronze and one shuffle of its rows.
     """
     if len(months) > MAX_MONTHS_PER_PASS:
         raise ValueError(f"One pass replays at most {MAX_MONTHS_PER_PASS} months")
@@ -61,19 +61,35 @@ def replay_merges(bronze: DataFrame, spec: FeedSpec, months: Sequence[str]) -> D
     month_list = f"split('{','.join(months)}', ',')"
     rows = loaded.selectExpr(*bronze.columns, f"greatest(int(array_position({month_list}, _month)) - 1, 0) AS _since")
 
-    trusted = lookup_join(rows, _trusting_merges(rows, spec, len(months)), LOAD_KEY, spread_by=RECORD_KEY)
+    trusted = _with_trusting_merges(rows, spec, len(months))
     competing = trusted.selectExpr(*bronze.columns, "shiftleft(shiftright(_trusted, _since), _since) AS _merges")
-    # One candidate per key and set of merges leaves even the hottest key few rows for the window.
-    candidates = latest_per_key(competing.where("_merges <> 0"), [spec.key, "_merges"], by_text(spec))
-    better = Window.partitionBy(spec.key).orderBy(*map(F.desc, [*by_text(spec), RECORD_KEY]))
+    competing, is_hot = competing.where("_merges <> 0"), has_hot_key(loaded, [spec.key])
+    # One candidate per set of merges leaves a hot key few rows for the window. For others that is not worth a shuffle.
+    reduced = latest_per_key(competing.where(is_hot), [spec.key, "_merges"], by_text(spec))
+    candidates = competing.where(~is_hot).union(reduced)
+    better = Window.partitionBy(spec.key).orderBy(*map(F.desc, [*by_text(spec), "file_month", LOAD_KEY, RECORD_KEY]))
     taken = F.bit_or("_merges").over(better.rowsBetween(Window.unboundedPreceding, -1))
     winners = candidates.withColumn("_taken", taken).selectExpr("*", "_merges & ~coalesce(_taken, 0L) AS _won")
     first_won = f"{month_list}[bit_count((_won & -_won) - 1)] AS merged_month"
     return tidy(winners.where("_won <> 0").selectExpr(*bronze.columns, first_won), spec)
 
 
+def _with_trusting_merges(rows: DataFrame, spec: FeedSpec, merges: int) -> DataFrame:
+    """The rows of loads that some merge trusts, with the set ``_trusted``, which holds from the row's ``_since`` on."""
+    loads, ever_trusted = store(_trusting_merges(rows, spec, merges)), F.col("_trusted") != 0
+    sets = loads.rows.where(ever_trusted).drop("_always")
+    if loads.byte_count <= broadcast_limit(rows.sparkSession):
+        return lookup_join(rows, sets, LOAD_KEY, size_bound=loads.byte_count)
+    screen = KeyScreen(loads.rows, LOAD_KEY, special=~F.col("_always"), wanted=ever_trusted)
+    looked_up = lookup_join(screen.doubtful(rows), screen.doubtful(sets), LOAD_KEY, spread_by=RECORD_KEY)
+    return screen.ordinary(rows).selectExpr("*", f"{2**merges - 1}L AS _trusted").union(looked_up)
+
+
 def _trusting_merges(rows: DataFrame, spec: FeedSpec, merges: int) -> DataFrame:
-    """For each load, the set ``_trusted`` of the merges at which it is large enough and has no bad row so far."""
+    """For each load, the set ``_trusted`` of the merges at which it is large enough and has no bad row so far.
+
+    ``_always`` tells whether these are all merges since its first row arrived.
+    """
     bad_rows = F.count_if(breaks_any(spec.rules))
     arrived = rows.groupBy(LOAD_KEY, "_since").agg(F.count("*").alias("n"), bad_rows.alias("bad"))
     so_far = store(
@@ -83,5 +99,7 @@ def _trusting_merges(rows: DataFrame, spec: FeedSpec, merges: int) -> DataFrame:
     ).rows
     moments = so_far.groupBy("merge").agg(*(value.alias(name) for name, value in count_moments().items()))
     one_per_merge = F.broadcast(moments.select("merge", row_count_threshold(spec).alias("threshold")))
-    trusted = so_far.join(one_per_merge, "merge").where(is_large_enough()).where("bad_rows = 0")
-    return trusted.groupBy(LOAD_KEY).agg(F.expr("bit_or(shiftleft(1L, merge)) AS _trusted"))
+    judged = so_far.join(one_per_merge, "merge").withColumn("trusted", is_large_enough() & (F.col("bad_rows") == 0))
+    return judged.groupBy(LOAD_KEY).agg(
+        F.expr("bit_or(IF(trusted, shiftleft(1L, merge), 0L)) AS _trusted"), F.expr("bool_and(trusted) AS _always")
+    )

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tapedeck import LandingFolder, Outcome, ingest
+from tapedeck import LOAN_FEED, LandingFolder, Outcome, ingest
 from tapedeck.plans import backfill
 from tapedeck.plans.archiving import archive_loaded_files
 from tapedeck.plans.upkeep import (
@@ -13,9 +13,11 @@ from tapedeck.plans.upkeep import (
     reload_corrected_files,
 )
 from tapedeck.queries.gold_sql import GOLD_BACKFILL_REPLAY
+from tapedeck.session import using_setting
 from tapedeck.sources.dataset import Dataset
 from tests.builders import Sender, at, bronze_of, load, loan, loans, monthly, rows_of
 from tests.compare import assert_matches_sql
+from tests.costs import generated_bronze, shuffled_rows
 from tests.odd_data import write_odd_export
 
 
@@ -119,3 +121,23 @@ def test_a_stopped_backfill_resumes_to_the_same_table(spark, tmp_path, monkeypat
 def test_one_pass_cannot_replay_more_months_than_fit_a_long(warehouse):
     with pytest.raises(ValueError):
         backfill.replay_merges(warehouse.bronze.read(), warehouse.spec, [f"{year}-01" for year in range(1900, 2000)])
+
+
+def test_a_replay_shuffles_bronze_once_although_its_loads_cannot_be_broadcast(spark):
+    bronze = generated_bronze(
+        spark,
+        30_000,
+        loaded_at="IF(id % 200 < 100, timestamp'2025-05-15', timestamp'2025-06-15')",
+        loan_id="IF(id % 10 = 0, 'hot', string(id % 9950))",
+        balance="IF(id % 3000 IN (0, 399), '-1', '1')",
+    )
+
+    def replayed():
+        return rows_of(backfill.replay_merges(bronze, LOAN_FEED, ["2025-05", "2025-06"]))
+
+    def check():
+        assert replayed() == with_broadcast
+
+    with_broadcast = replayed()
+    with using_setting(spark, "spark.sql.autoBroadcastJoinThreshold", 1024):
+        assert 0 < shuffled_rows(spark, check) < 30_000
