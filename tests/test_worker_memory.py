@@ -2,8 +2,9 @@
 
 from functools import partial
 
-from tapedeck import ingest
+from tapedeck import Outcome, ingest
 from tapedeck.session import concurrently
+from tapedeck.sources.folders import Folder
 from tests.builders import bulky_archive
 
 
@@ -16,3 +17,13 @@ def test_overlapping_ingestions_keep_batches_small(spark, warehouse, large_batch
     run = partial(ingest, bulky_archive(spark).restore(), warehouse)
     assert sum(result.bronze_rows_added for result in concurrently(spark, run, run)) == 400
     assert large_batches.value == 0
+
+
+def test_a_recovery_keeps_batches_small(spark, warehouse, large_batches):
+    landing = bulky_archive(spark).restore()
+    # Made up for the test: these bytes are not gzip.
+    Folder(landing.root).write("broken.gz", [b"not an archive"])
+    assert ingest(landing, warehouse).outcome is Outcome.OTHER_ERROR
+    landing.withdraw("broken.gz")
+    assert ingest(landing, warehouse).bronze_rows_added == 400
+    assert large_batches.value == 0
