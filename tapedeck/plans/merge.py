@@ -1,6 +1,7 @@
 """Merges of the clean view into gold. Each is published in one step, so a failure leaves gold as it was."""
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,15 @@ from tapedeck.operators.merging import ConversionError, conform_to_target, missi
 from tapedeck.operators.ranking import by_text, latest_per_key
 from tapedeck.operators.silver import clean_view
 from tapedeck.plans.runs import Outcome, Run, RunResult, audited_run
+from tapedeck.session import size_at_most
 from tapedeck.sources.warehouse import Warehouse
 from tapedeck.storage.tables import KeyedTable
 
 _MERGED_NOTE = "merged_bronze_version"
 
+# A task sorts all rows that it reads to find each key's best, and in memory they take ten times their size on disk.
+_SCAN_BYTES = 32 * 1024**2
+
 
 def merge_into_gold(
     warehouse: Warehouse, declared_types: Mapping[str, str] | None = None, *, strict: bool = False
@@ -30,6 +35,16 @@ def merge_into_gold(
 
 def merge_step(run: Run, declared_types: Mapping[str, str] | None = None, strict: bool = False) -> None:
     """Merge within ``run``, log the step and fill in the run's result."""
+    with _small_scans(run.warehouse):
+        _insert_missing_rows(run, declared_types, strict)
+
+
+def _small_scans(warehouse: Warehouse) -> AbstractContextManager[None]:
+    """Read tables in portions that a task can sort without spilling."""
+    return size_at_most(warehouse.spark, "spark.sql.files.maxPartitionBytes", _SCAN_BYTES)
+
+
+def _insert_missing_rows(run: Run, declared_types: Mapping[str, str] | None, strict: bool) -> None:
     warehouse, result = run.warehouse, run.result
     bronze_version, gold_version = warehouse.bronze.version().number, warehouse.gold.version().number
     gold = warehouse.gold.read(gold_version)
@@ -68,8 +83,9 @@ def upsert_into_gold(warehouse: Warehouse) -> RunResult:
     """Bring :func:`current_gold` up to date with the clean view, as one audited run. Nothing is deleted."""
 
     def work(run: Run) -> None:
-        source = clean_view(warehouse.bronze.read(), warehouse.spec)
-        inserted, updated = upsert_rows(warehouse, source)
+        with _small_scans(warehouse):
+            source = clean_view(warehouse.bronze.read(), warehouse.spec)
+            inserted, updated = upsert_rows(warehouse, source)
         run.result.gold_rows_inserted, run.result.gold_rows_updated = inserted, updated
         counts = {ROWS_INSERTED: inserted, ROWS_UPDATED: updated}
         run.log("MERGE", f"Current rows inserted: {inserted}; updated: {updated}", counts=counts)

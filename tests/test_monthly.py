@@ -12,7 +12,9 @@ from tapedeck.plans.merge import current_gold, merge_into_gold, upsert_into_gold
 from tapedeck.plans.runs import apply_logged_events, report_of
 from tapedeck.plans.upkeep import set_aside_unreadable_loads
 from tapedeck.reports.runs import latest_run, run_outcomes
+from tapedeck.session import using_setting
 from tests.builders import HEADER, Sender, at, bronze_of, line, load, loan, loans, monthly, rows_of
+from tests.costs import generated_bronze, stages_of
 
 
 @pytest.fixture
@@ -180,3 +182,12 @@ def test_another_feed_needs_only_a_specification(spark, sender, tmp_path):
     assert run_monthly(sender.landing, warehouse).outcome is Outcome.SUCCESS
     merged = rows_of(warehouse.gold.read(), "file_month", "meter", "reading")
     assert merged == [("2025-01", "a", "12"), ("2025-01", "b", "7")]
+
+
+@pytest.mark.parametrize("merge", [merge_into_gold, upsert_into_gold])
+def test_a_merge_sorts_a_large_bronze_file_in_portions(spark, warehouse, merge):
+    noise = "array_join(transform(sequence(1, 24), i -> sha2(concat(id, ':', i), 512)), '')"
+    warehouse.bronze.adopt(*generated_bronze(spark, 20_000, loan_id="string(id % 9)", testing_note=noise).inputFiles())
+    with using_setting(spark, "spark.sql.files.minPartitionNum", 1):
+        stages = stages_of(spark, lambda: merge(warehouse).raise_for_error())
+    assert 0 < max(stage.inputRecords() / stage.numTasks() for stage in stages) <= 10_000
