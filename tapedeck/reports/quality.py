@@ -17,9 +17,14 @@ from tapedeck.functions.values import read_instant, read_month
 from tapedeck.loans import LOAN_FEED, LOAN_READERS
 from tapedeck.operators.joins import lookup_join
 from tapedeck.operators.running import accumulate, greatest_before
+from tapedeck.session import shuffle_partitions, size_at_most, using_setting
 from tapedeck.spec import LOAD_KEY, RECORD_KEY
 from tapedeck.storage.scratch import store
 
+# A task of the column profile keeps every distinct value that it meets, so it reads this much at most.
+_PROFILE_TASK_BYTES = 8 * 1024**2
+_PROFILE_TASK_CELLS = 2_000_000
+
 
 def duplicate_business_keys(bronze: DataFrame) -> DataFrame:
     """The business keys with several rows.
@@ -57,7 +62,21 @@ def business_key_mismatches(bronze: DataFrame) -> DataFrame:
 
 
 def column_profile(bronze: DataFrame) -> DataFrame:
-    """Per file month and payload column: nulls, empty texts, distinct values, the longest, and the unreadable."""
+    """Per file month and payload column: nulls, empty texts, distinct values, the longest, and the unreadable.
+
+    The profile is computed at once. A larger table gets more tasks, not larger ones.
+    """
+    spark = bronze.sparkSession
+    tasks = max(shuffle_partitions(spark), bronze.count() * len(LOAN_FEED.payload) // _PROFILE_TASK_CELLS + 1)
+    with (
+        size_at_most(spark, "spark.sql.files.maxPartitionBytes", _PROFILE_TASK_BYTES),
+        size_at_most(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", _PROFILE_TASK_BYTES),
+        using_setting(spark, "spark.sql.shuffle.partitions", tasks),
+    ):
+        return store(_profile_columns(bronze)).rows
+
+
+def _profile_columns(bronze: DataFrame) -> DataFrame:
     cells = bronze.unpivot("file_month", list(LOAN_FEED.payload), "column_name", "value")
     values = cells.groupBy("file_month", "column_name", "value").agg(F.count("*").alias("n"))
     checks = [F.when(F.col("column_name") == name, F.isnull(read("value"))) for name, read in LOAN_READERS.items()]

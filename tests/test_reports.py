@@ -6,7 +6,10 @@ from itertools import count
 import pytest
 
 from tapedeck.queries import audit, gold, quality, silver, steps
+from tapedeck.reports.quality import column_profile
+from tapedeck.session import using_setting
 from tests.builders import at, load, loan, loans, rows_of
+from tests.costs import generated_bronze, stages_of
 from tests.odd_data import write_export
 
 
@@ -143,3 +146,20 @@ def test_the_contract_comes_in_load_order(run):
     columns = run(steps.ordered_contract).collect()
     assert [column.field_number for column in columns] == list(range(1, 10))
     assert columns[7] == (7, "TEXT", "loan_id + reporting_month", 8)
+
+
+def test_a_larger_table_is_profiled_by_more_tasks(spark):
+    bronze = generated_bronze(spark, 240_000, file_month="'2025-06'", testing_note="md5(string(id))")
+
+    def check():
+        counts = dict(rows_of(column_profile(bronze), "column_name", "distinct_count"))
+        assert (counts["balance"], counts["testing_note"]) == (1, 240_000)
+
+    with (
+        using_setting(spark, "spark.sql.files.minPartitionNum", 1),
+        using_setting(spark, "spark.sql.shuffle.partitions", 1),
+    ):
+        stages = stages_of(spark, check)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    heavy = [stage for stage in stages if stage.shuffleWriteRecords() + stage.shuffleReadRecords() > 240_000]
+    assert min(stage.numTasks() for stage in heavy) > 1
