@@ -2,12 +2,21 @@
 
 from functools import partial
 
+import pyarrow as pa
+
 from tapedeck import Outcome, ingest
 from tapedeck.session import concurrently
+from tapedeck.sources import landing as landing_source
 from tapedeck.sources.folders import Folder
 from tests.builders import bulky_archive
 
 
+def batches_of(folder, paths):
+    """What one task returns for these whole files."""
+    splits = pa.RecordBatch.from_pylist([{"relative_path": path, "start": 0, "end": None} for path in paths])
+    return list(landing_source._read_splits(f"file:{folder}", False, iter([splits])))
+
+
 def test_an_ingestion_keeps_batches_small(spark, warehouse, large_batches):
     assert ingest(bulky_archive(spark).restore(), warehouse).bronze_rows_added == 400
     assert large_batches.value == 0
@@ -27,3 +36,13 @@ def test_a_recovery_keeps_batches_small(spark, warehouse, large_batches):
     landing.withdraw("broken.gz")
     assert ingest(landing, warehouse).bronze_rows_added == 400
     assert large_batches.value == 0
+
+
+def test_short_lines_are_read_in_small_batches(tmp_path):
+    (tmp_path / "loans.csv").write_text("a\n\n" * 250_000)
+    batches = batches_of(tmp_path, ["loans.csv"])
+    lines = pa.Table.from_batches(batches).to_pydict()
+    assert lines["line"] == [b"a", b""] * 250_000
+    assert lines["line_number"] == list(range(1, 500_001))
+    assert lines["file_row_number"] == [number // 2 for number in range(500_000)]
+    assert max(batch.nbytes for batch in batches) < 5 * 1024**2
