@@ -3,12 +3,13 @@
 from functools import partial
 
 import pyarrow as pa
+import pytest
 
 from tapedeck import Outcome, ingest
 from tapedeck.session import concurrently
 from tapedeck.sources import landing as landing_source
 from tapedeck.sources.folders import Folder
-from tests.builders import bulky_archive
+from tests.builders import Sender, bulky_archive, loans, monthly, rows_of
 
 
 def batches_of(folder, paths):
@@ -46,3 +47,26 @@ def test_short_lines_are_read_in_small_batches(tmp_path):
     assert lines["line_number"] == list(range(1, 500_001))
     assert lines["file_row_number"] == [number // 2 for number in range(500_000)]
     assert max(batch.nbytes for batch in batches) < 5 * 1024**2
+
+
+@pytest.fixture
+def large_readings(spark, monkeypatch):
+    """Counts the batches of more than 5 MB that tasks make of the files they read."""
+    found, read_splits = spark.sparkContext.accumulator(0), landing_source._read_splits
+
+    def watched(*arguments):
+        for batch in read_splits(*arguments):
+            found.add(int(batch.nbytes > 5 * 1024**2))
+            yield batch
+
+    monkeypatch.setattr(landing_source, "_read_splits", watched)
+    return found
+
+
+def test_overlapping_ingestions_read_a_padded_file_in_small_batches(spark, warehouse, tmp_path, large_readings):
+    sender = Sender(spark, tmp_path / "landing")
+    sender.send(monthly(1), [text for record in loans(10) for text in (record, *[""] * 20_000)])
+    run = partial(ingest, sender.landing, warehouse)
+    assert sum(result.bronze_rows_added for result in concurrently(spark, run, run)) == 10
+    assert rows_of(warehouse.bronze.read(), "file_row_number", "loan_id") == [(n + 1, f"L{n}") for n in range(10)]
+    assert large_readings.value == 0
