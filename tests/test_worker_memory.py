@@ -70,3 +70,15 @@ def test_overlapping_ingestions_read_a_padded_file_in_small_batches(spark, wareh
     assert sum(result.bronze_rows_added for result in concurrently(spark, run, run)) == 10
     assert rows_of(warehouse.bronze.read(), "file_row_number", "loan_id") == [(n + 1, f"L{n}") for n in range(10)]
     assert large_readings.value == 0
+
+
+def test_unreadable_files_are_reported_a_few_at_a_time(tmp_path):
+    paths = [f"{number}.gz" for number in range(1000)]
+    for path in paths:
+        # Made up for the test: these bytes are not gzip.
+        (tmp_path / path).write_bytes(b"not an archive")
+    batches = batches_of(tmp_path, paths)
+    faults = pa.Table.from_batches(batches).to_pydict()
+    assert faults["relative_path"] == paths
+    assert all("is not a gzip file" in error for error in faults["error"])
+    assert max(map(len, batches)) <= 256
