@@ -73,9 +73,10 @@ def _assign_files(blocks: DataFrame, contract: Contract, max_file_bytes: int) ->
     """Deal each month's compressed blocks out to as few files as their size allows, each after a header block."""
     spec = contract.spec
     months = blocks.groupBy("month").agg(F.expr(f"ceil(sum(length(content)) / {max_file_bytes}) AS files"))
-    bodies = blocks.join(F.broadcast(months), "month").selectExpr("month", "block % files AS file", "block", "content")
+    sized = blocks.join(F.broadcast(months), "month")
+    bodies = sized.selectExpr("month", "block % files AS file", "block", "piece", "content")
     header = spec.separator.join('"' + name.replace('"', '""') + '"' for name in contract.names)
-    heads = months.selectExpr("month", "explode(sequence(0L, files - 1)) AS file", "-1L AS block")
+    heads = months.selectExpr("month", "explode(sequence(0L, files - 1)) AS file", "-1L AS block", "0 AS piece")
     dealt = bodies.union(heads.withColumn("content", F.lit(gzip.compress(f"{header}\n".encode()))))
     period = F.expr("IF(month = '', 'undated', replace(month, '-'))")
     suffix = spec.file_suffix.removesuffix(".gz") + ".gz"

@@ -11,6 +11,7 @@ from tapedeck import LOAN_FEED, LandingFolder
 from tapedeck.loans import LOAN_FILE_COLUMNS
 from tapedeck.session import small_frame
 from tapedeck.sources.archive import ArchivedStage
+from tapedeck.sources.stage import LINES_SCHEMA, LISTING_SCHEMA
 
 HEADER = "|".join(LOAN_FILE_COLUMNS)
 
@@ -82,6 +83,18 @@ def bulky_archive(spark: SparkSession) -> ArchivedStage:
     )
 
 
+def long_notes(count: int) -> list[dict]:
+    """Sound payloads of 20 KB each, mostly in characters of several bytes."""
+    return [loan(f"L{number}", testing_note=f"{number:04d}" + "é€x" * 3332) for number in range(count)]
+
+
+def archive_of(spark: SparkSession, path: str, payloads: Iterable[dict]) -> ArchivedStage:
+    """One file with the expected header."""
+    lines = [(path, number, text) for number, text in enumerate([HEADER, *map(line, payloads)], 1)]
+    files = small_frame(spark, [(path, 0, at(1))], LISTING_SCHEMA)
+    return ArchivedStage(files, small_frame(spark, lines, LINES_SCHEMA))
+
+
 def monthly(month: int, pool: str = "north") -> str:
     return f"{pool}/LOAN_MONTHLY_2025{month:02d}.csv.gz"
 

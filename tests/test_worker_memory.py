@@ -6,10 +6,11 @@ import pyarrow as pa
 import pytest
 
 from tapedeck import Outcome, ingest
+from tapedeck.plans.repack import compact_files
 from tapedeck.session import concurrently
 from tapedeck.sources import landing as landing_source
 from tapedeck.sources.folders import Folder
-from tests.builders import Sender, bulky_archive, loans, monthly, rows_of
+from tests.builders import Sender, archive_of, bulky_archive, loans, long_notes, monthly, rows_of
 
 
 def batches_of(folder, paths):
@@ -39,6 +40,24 @@ def test_a_recovery_keeps_batches_small(spark, warehouse, large_batches):
     assert large_batches.value == 0
 
 
+@pytest.mark.parametrize("path", ["north/loans.csv", "north/loans.csv.gz"])
+def test_overlapping_ingestions_of_long_lines_keep_batches_small(spark, warehouse, large_batches, path):
+    records = long_notes(300)
+    run = partial(ingest, archive_of(spark, path, records).restore(), warehouse)
+    assert sum(result.bronze_rows_added for result in concurrently(spark, run, run)) == 300
+    notes = [(number, record["testing_note"]) for number, record in enumerate(records, 1)]
+    assert rows_of(warehouse.bronze.read(), "file_row_number", "testing_note") == notes
+    assert large_batches.value == 0
+
+
+def test_repacking_long_lines_keeps_batches_small_and_records_whole(spark, warehouse, tmp_path, large_batches):
+    records = long_notes(300)
+    stage = archive_of(spark, monthly(1), records)
+    repacked = compact_files(stage, warehouse.contract(), str(tmp_path / "repacked"), max_file_bytes=10_000)
+    assert rows_of(repacked, "testing_note") == [record["testing_note"] for record in records]
+    assert large_batches.value == 0
+
+
 def test_short_lines_are_read_in_small_batches(tmp_path):
     (tmp_path / "loans.csv").write_text("a\n\n" * 250_000)
     batches = batches_of(tmp_path, ["loans.csv"])
