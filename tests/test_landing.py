@@ -8,6 +8,7 @@ from tapedeck import LandingFolder
 from tapedeck.plans import repack
 from tapedeck.session import small_frame, using_setting
 from tapedeck.sources.archive import ArchivedStage
+from tapedeck.sources.folders import Folder
 from tapedeck.sources.stage import LINES_SCHEMA, LISTING_SCHEMA, UnreadableFile
 from tapedeck.storage.scratch import store
 from tests.builders import HEADER, Sender, at, bulky_archive, loans, monthly, rows_of
@@ -28,6 +29,20 @@ def test_awkward_names_survive_listing_and_reading(sender):
     assert rows_of(sender.landing.read(listing).whole()) == [(path, 1, path, 0) for path in sorted(awkward)]
 
 
+def test_listing_follows_links_and_requires_only_the_root(tmp_path):
+    (tmp_path / "north").mkdir()
+    (tmp_path / "north/a.csv").write_text("abc")
+    (tmp_path / "linked").symlink_to(tmp_path / "north")
+    (tmp_path / "dangling").symlink_to(tmp_path / "gone")
+    folder = Folder(f"file:{tmp_path}")
+    sizes = {path: info.size for path, info in folder.entries("", True)}
+    assert sizes == {"north": None, "north/a.csv": 3, "linked": None, "linked/a.csv": 3}
+    assert sorted(path for path, _ in folder.entries("", False)) == ["linked", "north"]
+    assert list(folder.entries("gone", True)) == []
+    with pytest.raises(FileNotFoundError):
+        list(Folder(f"file:{tmp_path}/gone").entries("", False))
+
+
 def test_only_paths_declared_as_uploads_are_left_out(spark, sender):
     for path in ("a.csv", "a.csv.part"):
         sender.send(path, [])

@@ -1,5 +1,6 @@
 """From the archive to bronze, Python workers hold a few files at a time, however many their task has."""
 
+import tracemalloc
 from functools import partial
 
 import pyarrow as pa
@@ -50,6 +51,16 @@ def test_overlapping_ingestions_of_long_lines_keep_batches_small(spark, warehous
     assert large_batches.value == 0
 
 
+def test_a_recovery_with_long_lines_keeps_batches_small(spark, warehouse, large_batches):
+    landing = archive_of(spark, monthly(1), long_notes(300)).restore()
+    # Made up for the test: these bytes are not gzip.
+    Folder(landing.root).write("broken.gz", [b"not an archive"])
+    assert ingest(landing, warehouse).outcome is Outcome.OTHER_ERROR
+    landing.withdraw("broken.gz")
+    assert ingest(landing, warehouse).bronze_rows_added == 300
+    assert large_batches.value == 0
+
+
 def test_repacking_long_lines_keeps_batches_small_and_records_whole(spark, warehouse, tmp_path, large_batches):
     records = long_notes(300)
     stage = archive_of(spark, monthly(1), records)
@@ -101,3 +112,19 @@ def test_unreadable_files_are_reported_a_few_at_a_time(tmp_path):
     assert faults["relative_path"] == paths
     assert all("is not a gzip file" in error for error in faults["error"])
     assert max(map(len, batches)) <= 256
+
+
+@pytest.mark.parametrize(("path", "recursive"), [("north", False), ("", True)])
+def test_a_large_folder_is_listed_without_holding_its_entries(tmp_path, path, recursive):
+    (tmp_path / "north").mkdir()
+    for number in range(5000):
+        (tmp_path / "north" / f"{number}.csv").touch()
+    folder = Folder(f"file:{tmp_path}")
+    tracemalloc.start()
+    try:
+        files = sum(info.is_file for _, info in folder.entries(path, recursive))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert files == 5000
+    assert peak_bytes < 100_000
