@@ -8,7 +8,9 @@ from tapedeck.operators.joins import broadcast_limit, lookup_join
 from tapedeck.operators.records import BLOCK_LINES, number_within
 from tapedeck.operators.running import accumulate, greatest_before, least_after, number_rows, total_after, total_before
 from tapedeck.session import using_setting
+from tapedeck.storage.scratch import store
 from tests.builders import rows_of
+from tests.costs import shuffled_rows
 
 ROWS = 6000
 
@@ -107,3 +109,22 @@ def test_blocks_with_and_without_gaps_are_numbered_as_one_group(spark, no_broadc
     numbered = number_within(rows, spark.range(1).selectExpr("id AS key"), ["key"], "position", "number")
     right = F.count_if(F.expr(f"number = position - IF(position > {gap}, 1, 0)"))
     assert tuple(numbered.agg(F.count("*"), right).first()) == (end - 1, end - 1)
+
+
+def test_blocks_with_and_without_gaps_share_one_shuffle_of_the_rows(spark, no_broadcasts):
+    rows = store(spark.range(ROWS).selectExpr("id % 2 AS key", "IF(id % 2 = 0, id, id DIV 2) AS position")).rows
+    numbered = number_within(rows, spark.range(2).selectExpr("id AS key"), ["key"], "position", "number")
+
+    def check():
+        expected = [(key, number) for key in range(2) for number in range(1, ROWS // 2)]
+        assert rows_of(numbered.where("number > 0"), "key", "number") == expected
+
+    assert shuffled_rows(spark, check) < 1.1 * ROWS
+
+
+@pytest.mark.parametrize("limit", ["-1", "10MB"])
+def test_numbering_keeps_repeated_rows_and_drops_those_without_key_or_position(spark, limit):
+    rows = spark.sql("VALUES (0, 1), (0, 5), (0, 5), (1, NULL), (1, 1), (1, 2), (NULL, 1) AS t(key, position)")
+    with using_setting(spark, "spark.sql.autoBroadcastJoinThreshold", limit):
+        numbered = number_within(rows, rows.select("key").distinct(), ["key"], "position", "number")
+        assert rows_of(numbered, "key", "position", "number") == [(0, 1, 0), (0, 5, 1), (0, 5, 2), (1, 1, 1), (1, 2, 2)]
