@@ -28,6 +28,10 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
 def generated_bronze(spark: SparkSession, rows: int, **changes: str) -> DataFrame:
     """Stored rows that are made up for tests: sound loads of 200 records, unless the SQL ``changes`` say otherwise."""
     values = {

@@ -13,7 +13,7 @@ from tapedeck.operators.silver import clean_view_by_instant, clean_view_by_row
 from tapedeck.session import small_frame, using_setting
 from tapedeck.sources.dataset import Dataset
 from tests.builders import at, bronze_of, load, loan, loans, rows_of
-from tests.costs import generated_bronze, shuffled_rows
+from tests.costs import generated_bronze, rows_read, shuffled_rows
 
 ANY_SIZE = replace(LOAN_FEED, min_rows=0)
 
@@ -117,3 +117,33 @@ def test_rejected_loads_beyond_the_broadcast_limit_cost_no_shuffle_of_bronze(spa
     # So small a summary leaves most loads in doubt.
     with using_setting(spark, "spark.sql.autoBroadcastJoinThreshold", 64):
         check()
+
+
+@pytest.mark.parametrize(("limit", "passes"), [("10MB", 2), (1024, 3), (-1, 2)])
+def test_the_named_view_counts_bronze_once_and_screens_only_beyond_the_broadcast_limit(spark, warehouse, limit, passes):
+    bronze = generated_bronze(spark, 30_000, loan_id="string(id DIV 200)", balance="IF(id % 600 = 0, '-1', '1')")
+
+    def check():
+        view = spark.sql("SELECT * FROM loan_monthly_clean")
+        assert rows_of(view, "file_row_number") == [200 * n + 199 for n in range(150) if n % 3]
+
+    with using_setting(spark, "spark.sql.autoBroadcastJoinThreshold", limit):
+        register_clean_view(warehouse.bronze, LOAN_FEED)
+        assert rows_read(spark, lambda: warehouse.bronze.append(bronze)) == 30_000
+        assert rows_read(spark, check) == passes * 30_000
+
+
+@pytest.mark.parametrize(("limit", "adaptive"), [("10MB", True), ("10MB", False), (32, True), (32, False), (-1, True)])
+def test_the_named_view_equals_the_clean_view_with_null_keys_and_repeated_rows(spark, warehouse, limit, adaptive):
+    sound = load("a", [*loans(8), loan("", updated_at=None), loan("")])
+    spoilt = [load(name, [*loans(19, 2), dict.fromkeys(loan("A"))]) for name in "bc"]
+    keyless = [(*row[:3], None, *row[4:]) for row in load("d", [*loans(19, 3, first=7), loan(None)])]
+    bronze = bronze_of(spark, sound, sound, *spoilt, keyless, load("e", loans(9, 4)))
+    warehouse.bronze.append(bronze)
+    with (
+        using_setting(spark, "spark.sql.autoBroadcastJoinThreshold", limit),
+        using_setting(spark, "spark.sql.adaptive.enabled", adaptive),
+    ):
+        named = rows_of(register_clean_view(warehouse.bronze, LOAN_FEED))
+    assert named == rows_of(clean_view(bronze, LOAN_FEED))
+    assert [row[1] for row in named] == ["a"] * 8 + ["d"] * 20
