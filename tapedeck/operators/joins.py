@@ -53,6 +53,11 @@ def lookup_join(
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
 
 
+def same_text(left: str, right: str) -> Column:
+    """``left = right`` for a broadcast join. A table keyed by hashes takes less memory, so the text only confirms."""
+    return F.expr(f"xxhash64({left}) = xxhash64({right}) AND coalesce({left} = {right}, false)")
+
+
 def only_if_any(rows: DataFrame, proof: DataFrame) -> DataFrame:
     """All ``rows`` if the tiny table ``proof`` has a row, else none. Unlike a filter, this spares reading them."""
     return rows.join(F.broadcast(proof), how="left_semi")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapedeck.functions.rules import Amount, breaks_any, broken_rules
-from tapedeck.operators.joins import KeyScreen, broadcast_limit, lookup_join, only_if_any
+from tapedeck.operators.joins import KeyScreen, broadcast_limit, lookup_join, only_if_any, same_text
 from tapedeck.operators.merging import ConversionError
 from tapedeck.spec import LOAD_KEY, RECORD_KEY, FeedSpec
 from tapedeck.storage.scratch import store, total_bytes
@@ -180,9 +180,8 @@ def trusted_rows_on_demand(bronze: DataFrame, spec: FeedSpec) -> DataFrame:
     size = marks.agg((total_bytes(marks.schema) <= broadcast_limit(bronze.sparkSession)).alias("fits"))
     few, many = size.where("fits"), size.where("NOT fits")
 
-    # A broadcast table keyed by numbers takes less memory than one keyed by text, so the text only confirms a match.
-    same_load = F.expr(f"xxhash64({LOAD_KEY}) = xxhash64(_rejected) AND coalesce({LOAD_KEY} = _rejected, false)")
-    in_place = only_if_any(bronze, few).join(F.broadcast(only_if_any(marks, few)), same_load, "left")
+    listed = F.broadcast(only_if_any(marks, few))
+    in_place = only_if_any(bronze, few).join(listed, same_text(LOAD_KEY, "_rejected"), "left")
 
     screen, screened = _screen_loads(only_if_any(judged, many)), only_if_any(bronze, many)
     # A null-safe join adds no filter to the counts, so the screen and the marks share one pass over bronze.

@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -11,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tapedeck import LOAN_FEED, Warehouse, clean_view
 from tapedeck.plans.merge import current_gold
 from tapedeck.plans.upkeep import failover_table
-from tapedeck.session import small_frame
+from tapedeck.session import small_frame, using_setting
 from tapedeck.sources.archive import ArchivedStage
 from tapedeck.sources.dataset import Dataset
 from tapedeck.sources.stage import LINES_SCHEMA
@@ -19,6 +20,7 @@ from tapedeck.streaming import files, monitoring, records
 from tapedeck.streaming.replay import replay_table
 from tapedeck.streaming.silver import keep_silver_current, refresh_silver, silver_table
 from tests.builders import HEADER, Sender, bronze_of, load, loan, loans, monthly, rows_of
+from tests.costs import generated_bronze, rows_read
 
 
 def alert_on_empty_files(arrivals, warehouse):
@@ -115,6 +117,34 @@ def test_a_batch_writes_only_the_silver_rows_that_it_changes(spark, warehouse):
     assert rows_of(silver_table(warehouse).read(), "file_name") == ["b"] * 41
 
 
+def test_a_withdrawal_reads_earlier_rows_once_and_the_batch_not_among_them(spark, warehouse):
+    size = 20_000
+    first = generated_bronze(spark, size, loan_id="string(id % 200)")
+    # The second batch repeats the first, but with a bad row in the load that holds most winners.
+    second = generated_bronze(spark, size, loan_id="string(id % 200)", balance="IF(id = 9999, '-1', '1')")
+    refresh_silver(warehouse, first, 0)
+    assert "49" in rows_of(silver_table(warehouse).read(), "file_name")
+
+    # The batch is stored, counted and ranked, and the earlier rows take one more pass.
+    assert rows_read(spark, lambda: refresh_silver(warehouse, second, 1)) < 4.5 * size
+    stored = rows_of(silver_table(warehouse).read())
+    assert stored == rows_of(clean_view(first.union(second), LOAN_FEED))
+    assert len(stored) == 200 and "49" not in {row[1] for row in stored}
+
+
+@pytest.mark.parametrize("limit", ["10MB", 30])
+def test_silver_follows_changed_verdicts_with_null_keys_and_repeated_rows(spark, warehouse, limit):
+    warehouse = Warehouse(spark, warehouse.root, replace(LOAN_FEED, min_rows=3))
+    short = load("a", [loan("A"), loan("", updated_at=None)])
+    spoilt = load("b", [*(loan(loan_id, 2) for loan_id in "ABC"), dict.fromkeys(loan("A"))])
+    keyless = [(*row[:3], None, *row[4:]) for row in load("c", [loan("B"), loan(None)])]
+    with using_setting(spark, "spark.sql.autoBroadcastJoinThreshold", limit):
+        for batch_id, batch in enumerate([[*short, *spoilt[:3], *keyless], [short[0], spoilt[3]], []]):
+            refresh_silver(warehouse, bronze_of(spark, batch), batch_id)
+    sources = rows_of(silver_table(warehouse).read(), "loan_id", "file_name")
+    assert sources == [(None, "c"), ("", "a"), ("A", "a"), ("B", "c")]
+
+
 def test_each_file_of_a_folder_raises_its_alerts_once(spark, warehouse, tmp_path):
     sender = Sender(spark, tmp_path / "landing")
     for path in ("_first.gz", "second"):
