@@ -20,7 +20,7 @@ from tapedeck.streaming import files, monitoring, records
 from tapedeck.streaming.replay import replay_table
 from tapedeck.streaming.silver import keep_silver_current, refresh_silver, silver_table
 from tests.builders import HEADER, Sender, bronze_of, load, loan, loans, monthly, rows_of
-from tests.costs import generated_bronze, rows_read
+from tests.costs import generated_bronze, rows_read, stages_of
 
 
 def alert_on_empty_files(arrivals, warehouse):
@@ -132,6 +132,21 @@ def test_a_withdrawal_reads_earlier_rows_once_and_the_batch_not_among_them(spark
     assert len(stored) == 200 and "49" not in {row[1] for row in stored}
 
 
+def test_a_short_list_of_rejected_loads_is_not_written_down_for_each_lookup(spark, tmp_path):
+    first = generated_bronze(spark, 4000, loan_id="string(id % 10)")
+    second = generated_bronze(spark, 4000, loan_id="string(id % 10)", balance="IF(id = 999, '-1', '1')")
+
+    def rows_written(limit):
+        warehouse = Warehouse(spark, str(tmp_path / limit), LOAN_FEED)
+        with using_setting(spark, "spark.sql.autoBroadcastJoinThreshold", limit):
+            refresh_silver(warehouse, first, 0)
+            stages = stages_of(spark, lambda: refresh_silver(warehouse, second, 1))
+        return sum(stage.outputRecords() for stage in stages)
+
+    # The lower limit holds the one rejected load and its ten loans, but not the verdicts on all twenty loads.
+    assert rows_written("512") == rows_written("10MB")
+
+
 @pytest.mark.parametrize("limit", ["10MB", 30])
 def test_silver_follows_changed_verdicts_with_null_keys_and_repeated_rows(spark, warehouse, limit):
     warehouse = Warehouse(spark, warehouse.root, replace(LOAN_FEED, min_rows=3))
